@@ -86,7 +86,9 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     bank = Bank.of(_open_store(spark, args.store).read)
     verdicts = QualityHistory(spark, args.results).run(bank, suites.values(), args.label).collect()
     for suite in verdicts:
-        log.info("%s: %d of %d rules passed", suite.suite, suite.rules_passed, suite.rules_evaluated)
+        log.info(
+            "%s: %d of %d rules passed", suite.suite, suite.rules_passed, suite.rules_evaluated
+        )
     if not all(suite.success for suite in verdicts):
         raise QualityError(f"rules failed; see {args.results}/reports/{args.label}")
 
@@ -115,7 +117,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         job = job_type(spark, args.folder)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(read_deliveries(spark, args.inbox, job.reads, args.format), **trigger).awaitTermination()
+    arrivals = read_deliveries(spark, args.inbox, job.reads, args.format)
+    job.start(arrivals, **trigger).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,7 +154,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("extracts", help="the folder with customers.csv, accounts.csv and so on")
     load.add_argument("store", help=_STORE_HELP)
     load.add_argument("--by-month", action="store_true", help="keep transactions by month")
-    load.add_argument("--single-line", action="store_true", help="split files: no field breaks lines")
+    load.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no field has a line break, so files can be split",
+    )
     strictness = load.add_mutually_exclusive_group()
     strictness.add_argument("--quarantine", metavar="FOLDER", help="set faulty rows aside here")
     strictness.add_argument("--keep-null-keys", action="store_true", help="keep all keyless rows")

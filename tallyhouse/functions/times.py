@@ -58,9 +58,3 @@ def hour_start(moment: Column) -> Column:
 def whole_seconds(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, cut toward zero."""
     return (end - start).cast("bigint")
-
-
-def epoch_micros(moment: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 on the same wall clock."""
-    seconds = (moment - timestamp_literal(date(1970, 1, 1))).cast("decimal(19,6)")
-    return (seconds * 1_000_000).cast("bigint")

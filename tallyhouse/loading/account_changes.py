@@ -41,7 +41,7 @@ def merge_account_changes(store: ParquetStore, changes: DataFrame) -> DataFrame:
     origin = F.when(F.col("stored_id").isNull(), "inserted").otherwise("updated")
     matched = with_parent(_final_states(changes), "id", stored, "left", stored_id="id")
     final_states = materialize(matched.withColumn("origin", origin), "account-changes")
-    store.replace(accounts=_merge(stored, final_states))
+    store.overwrite({"accounts": _merge(stored, final_states)})
     merged = with_parent(store.read("accounts"), "id", final_states, "left", origin="origin")
     return merged.fillna({"origin": "kept"})
 

@@ -77,11 +77,12 @@ def reparent_orphans(raw: Bank, store: Store) -> DataFrame:
     Returns:
         ``table_name``, ``id``, ``old_parent_id`` and ``new_parent_id`` of every repaired row.
     """
-    repairs = {}
+    repaired, repairs = {}, {}
     for table, (link, _) in LINKS.items():
         rows = _with_new_parent(raw, table)
-        store.overwrite(table, rows.withColumn(link, F.coalesce("new_parent_id", link)))
+        repaired[table] = rows.withColumn(link, F.coalesce("new_parent_id", link))
         repairs[table] = rows.where(F.col("new_parent_id").isNotNull()).select(
             "id", F.col(link).alias("old_parent_id"), "new_parent_id"
         )
+    store.overwrite(repaired)
     return stack_tables(repairs)

@@ -91,9 +91,9 @@ def _upsert(store: ParquetStore, feed: DataFrame) -> DataFrame:
         return union_all([rows.join(updated, "id", "left_anti"), updated, inserted])
 
     if store.by_month:
-        store.replace_months(months, merged(store.read_months(months)))
+        store.overwrite_months(months, merged(store.read_months(months)))
     else:
-        store.replace(transactions=merged(stored))
+        store.overwrite({"transactions": merged(stored)})
     return planned
 
 
@@ -119,9 +119,9 @@ def _month_totals(store: ParquetStore, name: str) -> DataFrame:
 
 def reload_changed_months(store: ParquetStore, feed: DataFrame) -> DataFrame:
     """Run ``upsert_transactions`` on a store kept by month, and report on every month."""
+    store.recover()
     if not store.by_month:
         raise ValueError("the store does not keep its transactions by month")
-    store.recover()
     before = materialize(_month_totals(store, "before"), "months")
     rewritten = _changed_months(_upsert(store, feed)).withColumn("changed", F.lit(True))
     return (

@@ -50,8 +50,7 @@ def load_report(raw: Bank, stored: Bank) -> DataFrame:
 
 def store_bank(bank: Bank, store: Store) -> Bank:
     """Overwrite the four stored tables, parents first, and return them as stored."""
-    for table, rows in bank.items():
-        store.overwrite(table, rows)
+    store.overwrite(dict(bank.items()))
     return Bank.of(store.read)
 
 

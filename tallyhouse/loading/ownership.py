@@ -35,7 +35,8 @@ def erase_customers(bank: Bank, requests: DataFrame, store: ParquetStore) -> Dat
         The erased rows, as in ``owned_by``.
     """
     requested = requests.select(F.col("customer_id").alias("id")).distinct()
-    erased = materialize(owned_by(bank, children_of(bank.customers, "id", requested)), "erased")
+    leaving = materialize(children_of(bank.customers.select("id"), "id", requested), "leaving")
+    erased = materialize(owned_by(bank, leaving), "erased")
 
     def remaining(table: str) -> DataFrame:
         # Erased parents are far fewer than erased children, so the children go by their link.
@@ -43,7 +44,7 @@ def erase_customers(bank: Bank, requests: DataFrame, store: ParquetStore) -> Dat
         gone = erased.where(F.col("table_name") == parent)
         return with_parent(bank[table], column, gone, "left_anti")
 
-    store.replace(**{table: remaining(table) for table in TABLES})
+    store.overwrite({table: remaining(table) for table in TABLES})
     return erased
 
 
@@ -56,8 +57,8 @@ def sample_bank(bank: Bank, store: Store, fraction: float = 0.1, seed: int = 42)
         The chosen rows, as in ``owned_by``.
     """
     chosen = Draws(seed, "customers").fraction("sample") < fraction
-    store.overwrite("customers", bank.customers.where(chosen))
+    store.overwrite({"customers": bank.customers.where(chosen)})
     for table, (column, parent) in LINKS.items():
-        store.overwrite(table, children_of(bank[table], column, store.read(parent)))
+        store.overwrite({table: children_of(bank[table], column, store.read(parent))})
     sample = Bank.of(store.read)
     return owned_by(sample, sample.customers)

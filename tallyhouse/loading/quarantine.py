@@ -10,11 +10,14 @@ from tallyhouse.functions.basics import any_of
 from tallyhouse.functions.text import names_where
 from tallyhouse.loading.cleaning import clean, loadable, standardise
 from tallyhouse.operators.dedupe import dropped_duplicates, first_per_key
-from tallyhouse.operators.joins import children_of, orphans, with_parent
+from tallyhouse.operators.joins import children_of, with_parent
 from tallyhouse.operators.reshape import stack_tables
 from tallyhouse.quality.constraints import Code, row_faults
-from tallyhouse.schema import BUSINESS_KEYS, LINKS, Bank
+from tallyhouse.schema import BUSINESS_KEYS, LINKS, TABLES, Bank
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.swap import FolderSwap
 
 
 def _accepted(
@@ -44,7 +47,7 @@ def _rejected(table: str, raw: DataFrame, store: Store, today: date) -> DataFram
 
     Reasons are worked out for these rows alone, so the accepted majority is only handled once.
     """
-    left_out = first_per_key(orphans(raw, "id", store.read(table)), ["id"], ["id"])
+    left_out = first_per_key(raw, ["id"], ["id"]).join(store.read(table), "id", "left_anti")
     rows = standardise(table, left_out.withColumn("_raw", F.struct(*raw.columns)))
 
     # A row that cleaning drops has that as its only reason.
@@ -73,11 +76,15 @@ def load_with_quarantine(raw: Bank, store: Store, quarantine: str, today: date)
     Returns:
         ``table_name``, ``id`` and the comma-separated ``codes`` of every rejected row.
     """
-    rejections = {}
     for table, rows in raw.items():
-        store.overwrite(table, _accepted(table, clean(table, rows), store.read, today))
-        rejected, path = _rejected(table, rows, store, today), f"{quarantine}/{table}"
-        rejected.write.mode("overwrite").parquet(path)
-        written = rows.sparkSession.read.schema(rejected.schema).parquet(path)
-        rejections[table] = written.select("id", "codes")
-    return stack_tables(rejections)
+        store.overwrite({table: _accepted(table, clean(table, rows), store.read, today)})
+
+    spark = raw.customers.sparkSession
+    with FolderSwap(Location(spark, quarantine)).replacing() as new:
+
+        def set_aside(table: str) -> None:
+            _rejected(table, raw[table], store, today).write.parquet((new / table).uri)
+
+        side_by_side(spark, set_aside, TABLES)
+    reasons = spark.read.schema("id bigint, codes string")
+    return stack_tables({table: reasons.parquet(f"{quarantine}/{table}") for table in TABLES})

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.basics import record
-from tallyhouse.operators.joins import with_parent
+from tallyhouse.operators.joins import splittable, with_parent
 from tallyhouse.sources.scratch import materialize
 
 _DAY_PARTS = [f"part{n}" for n in range(6)]
@@ -43,7 +43,7 @@ def _habits(observed: DataFrame, accounts: DataFrame) -> tuple[DataFrame, Row]:
     by_account = with_parent(by_account, "owner", accounts, "left", own_currency="currency")
     habits = (
         cells.select("account_id", "currency", F.col("rows").alias("in_currency"))
-        .join(by_account, F.col("account_id").eqNullSafe(F.col("owner")))
+        .join(by_account, splittable("account_id", "owner"))
         .withColumnRenamed("currency", "paid_in")
         .drop("account_id")
     )
@@ -78,13 +78,7 @@ def _currency_score() -> Column:
 
 def anomaly_scores(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Score every cleaned transaction, and name what is most unusual about it."""
-    observed = transactions.select(
-        "id",
-        "account_id",
-        "amount",
-        "currency",
-        "transaction_date",
-    )
+    observed = transactions.select("id", "account_id", "amount", "currency", "transaction_date")
     observed = materialize(observed, "postings").withColumns(
         {
             "size": F.log("amount"),
@@ -92,10 +86,7 @@ def anomaly_scores(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
         }
     )
     habits, bank = _habits(observed, accounts)
-    its_own = [
-        F.col("account_id").eqNullSafe(F.col("owner")),
-        F.col("currency").eqNullSafe(F.col("paid_in")),
-    ]
+    its_own = [splittable("account_id", "owner"), splittable("currency", "paid_in")]
     scores = {
         "amount": _amount_score(bank),
         "time": _time_score(bank),

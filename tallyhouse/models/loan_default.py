@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.features import indicator, signed_log
-from tallyhouse.operators.joins import with_parent
+from tallyhouse.operators.joins import splittable, with_parent
 from tallyhouse.schema import INTEREST_RATE_RANGE, STATUSES, TYPES
 from tallyhouse.sources.scratch import materialize
 
@@ -35,20 +35,13 @@ def _features() -> Column:
 
 def _examples(customers: DataFrame, accounts: DataFrame, loans: DataFrame) -> DataFrame:
     """The loans of known outcome, with what is known about their borrowers."""
-    funds = accounts.groupBy("customer_id").agg(
+    funds = accounts.groupBy(F.col("customer_id").alias("owner")).agg(
         F.avg("balance").alias("balance"), F.min("balance").alias("lowest_balance")
     )
-    borrowers = customers.join(funds.withColumnRenamed("customer_id", "id"), "id", "left")
-    return with_parent(
-        loans.where(F.col("status").isin(*STATUSES["loans"])),
-        "customer_id",
-        materialize(borrowers.drop("name", "email", "phone", "address"), "borrowers"),
-        "left",
-        borrower_status="status",
-        verified="kyc_verified",
-        balance="balance",
-        lowest_balance="lowest_balance",
-    )
+    labelled = loans.where(F.col("status").isin(*STATUSES["loans"]))
+    about_borrower = {"borrower_status": "status", "verified": "kyc_verified"}
+    described = with_parent(labelled, "customer_id", customers, "left", **about_borrower)
+    return described.join(funds.dropna(subset="owner"), splittable("customer_id", "owner"), "left")
 
 
 def score_defaults(

@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.basics import record
+from tallyhouse.functions.basics import or_zero, record
 from tallyhouse.models.features import signed_log
 from tallyhouse.reports.activity import turnover_by_customer
 from tallyhouse.reports.views import balances_by_customer
@@ -20,15 +20,15 @@ _STARTS = 3
 Centres = list[Sequence[float]]
 
 
-def _with_points(figures: DataFrame) -> DataFrame:
-    """Add ``point``: the logarithms of the figures, standardised over all customers."""
+def _axes(figures: DataFrame) -> list[Column]:
+    """The logarithms of the figures, standardised over all customers, unless they are constant."""
     logs = [signed_log(F.col(name)) for name in _FIGURES]
     scales = figures.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    axes = (
-        F.coalesce(F.try_divide(log - mean, F.lit(spread)), F.lit(0.0))
+    return [
+        or_zero((log - mean) / spread)
         for log, (mean, spread) in zip(logs, scales, strict=True)
-    )
-    return figures.withColumn("point", F.array(*axes))
+        if spread
+    ]
 
 
 def _nearest(centres: Centres) -> Column:
@@ -72,14 +72,13 @@ def customer_segments(
         .fillna(dict.fromkeys(_FIGURES, 0))
     )
     figures = materialize(figures, "customer-figures")
-    if figures.isEmpty():
+    axes = _axes(figures)
+    if not axes:
         return figures.withColumn("segment", F.lit(1))
 
-    points = _with_points(figures)
-    fits = (
-        KMeans(featuresCol="point", k=segments, maxIter=100, tol=0.005, seed=seed + start).fit(points)
-        for start in range(_STARTS)
-    )
+    points = figures.withColumn("point", F.array(*axes))
+    k_means = KMeans(featuresCol="point", k=segments, maxIter=100, tol=0.005)
+    fits = (k_means.setSeed(seed + start).fit(points) for start in range(_STARTS))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = _fill_up(points, sorted(map(list, best.clusterCenters()), key=sum), segments)
     return points.withColumn("segment", _nearest(centres)["segment"]).drop("point")

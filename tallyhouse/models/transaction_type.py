@@ -30,10 +30,10 @@ def predict_types(transactions: DataFrame, held_out: Column) -> DataFrame:
     types = F.array(*map(F.lit, _TYPES))
     label = F.nullif(F.array_position(types, F.col("transaction_type")), F.lit(0)) - 1
     use = F.when(label.isNull(), "repair").when(held_out, "test").otherwise("train")
-    examples = transactions.select(
-        "id", use.alias("row_use"), "transaction_type", label.alias("label"), "description", "amount"
+    needed = transactions.select("id", "transaction_type", "description", "amount")
+    examples = materialize(needed, "type-examples").withColumns(
+        {"label": label, "row_use": use, "clues": _clues()}
     )
-    examples = materialize(examples, "type-examples").withColumn("clues", _clues())
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASH_BUCKETS)
 
     # The model numbers only the classes that it sees. One empty example of each keeps its numbers

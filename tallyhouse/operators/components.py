@@ -7,14 +7,14 @@ O(log^2 n) passes however long the chains are, and never has more edges than it
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import splittable
 from tallyhouse.sources.scratch import materialize
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
     """Add ``lowest``: the smallest node at or next to the given ``end`` of each edge."""
     lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    # The null-safe join shuffles both sides anew, so adaptive execution can split a hub's edges.
-    joined = edges.join(lowest, F.col(end).eqNullSafe(F.col("node")), "left")
+    joined = edges.join(lowest, splittable(end, "node"), "left")
     return joined.select("high", "low", F.coalesce("lowest", end).alias("lowest"))
 
 

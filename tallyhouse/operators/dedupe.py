@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import splittable
+
 Keys = Sequence[str | Column]
 
 
@@ -46,17 +48,14 @@ def with_repeats(rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Add ``occurrences`` and the lowest id, ``kept_id``, to rows whose key occurs more than once.
 
     The other rows are dropped, or with ``how="left"`` kept with nulls. All nulls are one key.
-
-    A window over the key would sort a hot key in a single task. Here the counts are
-    pre-aggregated, and the null-safe join shuffles both of its sides anew, which is the shape
-    that adaptive execution can split.
+    This aggregates and joins back, because a window would sort a hot key in a single task.
     """
     repeated = (
         rows.groupBy(F.col(key).alias("_key"))
         .agg(F.count("*").alias("occurrences"), F.min("id").alias("kept_id"))
         .where(F.col("occurrences") > 1)
     )
-    return rows.join(repeated, F.col(key).eqNullSafe(F.col("_key")), how).drop("_key")
+    return rows.join(repeated, splittable(key, "_key"), how).drop("_key")
 
 
 def dropped_duplicates(rows: DataFrame, key: str) -> DataFrame:

@@ -5,10 +5,26 @@ if it measures small. Otherwise the children are always the left side, the one t
 execution can split when a single parent has a large share of them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def splittable(one: str, other: str) -> Column:
+    """A join condition for joining rows to an aggregate by the same key. Nulls match each other.
+
+    Adaptive execution only splits a hot key when both sides come straight from a shuffle. With
+    plain equality the aggregate would keep its partitioning, and the hot key would fall to one
+    task. Null-safe equality has join keys of its own, so both sides are shuffled for the join.
+    """
+    return F.col(one).eqNullSafe(F.col(other))
+
+
+def sharing_key(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    """The rows whose ``key`` also occurs in ``others``. The key may be hot on either side."""
+    keys = others.select(F.col(key).alias("_shared")).distinct()
+    return rows.join(keys, splittable(key, "_shared"), "left_semi")
+
+
 def with_parent(
     children: DataFrame, link: str, parents: DataFrame, how: str = "inner", **columns: str
 ) -> DataFrame:

@@ -26,10 +26,16 @@ def newest_first(column: str) -> list[Column]:
 
 
 def page_count(total: Column, limit: int | Column = DEFAULT_LIMIT) -> Column:
-    """The pages that ``total`` rows fill, which is also the page that row number ``total`` is on."""
+    """The pages that ``total`` rows fill, and so the page that row number ``total`` is on."""
     return whole_quotient(total + limit - 1, limit)
 
 
+def ids_on_page(place: str, offset: str = "row_offset", limit: str = "page_limit") -> Column:
+    """Aggregate: the ids, in order, of the rows whose ``place`` lies on the group's own page."""
+    on_page = F.col(place).between(F.col(offset) + 1, F.col(offset) + F.col(limit))
+    return F.sort_array(F.collect_list(F.when(on_page, F.struct(place, "id"))))["id"]
+
+
 def _read_integer(parameter: int | str | None) -> int:
     if isinstance(parameter, int):
         return parameter

@@ -8,7 +8,7 @@ the one-row summaries of the sequence's other slices.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from tallyhouse.sources.scratch import materialize
 _SLICE = "_slice"
 _PLACE = "_place"
 
+# The lower 33 bits of Spark's increasing ids count the rows of a partition from 0.
+_ROWS_PER_PARTITION = 2**33
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -105,8 +108,9 @@ def following(*columns: str) -> Measure:
 def _slice(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     # Range bounds come from a sample, so the slices are written down before anything reads them.
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(marks), "slices")
+    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    marked = ranged.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
+    return materialize(marked, "slices")
 
 
 @dataclass(frozen=True)
@@ -119,15 +123,18 @@ class Sequences:
 
     _sliced: DataFrame
     _keys: tuple[str, ...]
+    _openers: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> "Sequences":
         """Sort ``rows`` now. End ``order`` with a unique column, as ties cannot be split."""
-        return cls(_slice(rows, [*keys, *order]), tuple(keys))
+        sliced = _slice(rows, [*keys, *order])
+        openers = sliced.where(F.col(_PLACE) == 0).select(F.struct(*keys).alias("_opener"))
+        return cls(sliced, tuple(keys), openers)
 
     def where(self, condition: Column) -> "Sequences":
         """Keep some of the rows, without sorting them again."""
-        return Sequences(self._sliced.where(condition), self._keys)
+        return replace(self, _sliced=self._sliced.where(condition))
 
     def measure(self, **measures: Measure) -> "Sequences":
         """Add a column for each measure."""
@@ -142,51 +149,46 @@ class Sequences:
                 for name, measure in measures.items()
             }
         )
-        return Sequences(merged.drop("_piece", "_carry"), self._keys)
+        return replace(self, _sliced=merged.drop("_piece", "_carry"))
 
     def rows(self) -> DataFrame:
         """The rows with the columns measured so far."""
         return self._sliced.drop(_SLICE, _PLACE)
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
-        """The carries of the sequences that span several slices.
+        """The carries of the sequences that may span several slices.
 
-        Only a slice's first and last key can reach beyond it, so there are at most two rows for
-        each shuffle partition, whatever the size of the data.
+        Such a sequence opens at least one slice. So there are at most two rows for each shuffle
+        partition, whatever the size of the data.
         """
-        summaries = self._sliced.groupBy(_SLICE, *self._keys).agg(
+        opens_a_slice = F.struct(*self._keys) == F.col("_opener")
+        spanning = self._sliced
+        if self._keys:
+            spanning = spanning.join(F.broadcast(self._openers), opens_a_slice, "left_semi")
+        summaries = spanning.groupBy(_SLICE, *self._keys).agg(
             *(measure.summary.alias(name) for name, measure in measures.items())
         )
-        sequence = Window.partitionBy(*self._keys)
-        slices = sequence.orderBy(_SLICE)
+        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
         carries = (
             measure.carry(F.col(name), slices).alias(name) for name, measure in measures.items()
         )
-        return (
-            summaries.select(
-                F.struct(_SLICE, *self._keys).alias("_piece"),
-                F.struct(*carries).alias("_carry"),
-                F.count("*").over(sequence).alias("_slices"),
-            )
-            .where(F.col("_slices") > 1)
-            .drop("_slices")
+        return summaries.select(
+            F.struct(_SLICE, *self._keys).alias("_piece"), F.struct(*carries).alias("_carry")
         )
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows consecutively from 1, with one shuffle and no single-task window.
 
-    Places are consecutive within a slice, so each slice only needs shifting. The table of shifts
-    has one row for each shuffle partition.
+    Each slice only needs to know how many rows precede it: one figure for each shuffle partition.
     """
     sliced = _slice(rows, order)
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.min(_PLACE).alias("first"))
-    before = F.sum("size").over(_so_far(Window.orderBy(_SLICE))) - F.col("size")
-    shifts = sizes.select(_SLICE, (before + 1 - F.col("first")).alias("_shift"))
+    before = F.sum("count").over(_so_far(Window.orderBy(_SLICE))) - F.col("count")
+    starts = sliced.groupBy(_SLICE).count().select(_SLICE, (before + 1).alias("_start"))
     return (
-        sliced.join(F.broadcast(shifts), _SLICE)
-        .withColumn(name, F.col(_PLACE) + F.col("_shift"))
-        .drop(_SLICE, _PLACE, "_shift")
+        sliced.join(F.broadcast(starts), _SLICE)
+        .withColumn(name, F.col("_start") + F.col(_PLACE))
+        .drop(_SLICE, _PLACE, "_start")
     )
 
 

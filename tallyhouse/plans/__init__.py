@@ -10,7 +10,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans import cleansing, csv_files, loading, models, portal, quality, reports, samples
+from tallyhouse.plans import (
+    cleansing,
+    csv_files,
+    loading,
+    models,
+    portal,
+    quality,
+    reports,
+    samples,
+)
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:

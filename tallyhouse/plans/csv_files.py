@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.inputs import EXTRACT_TIME, Inputs, output_folder
 from tallyhouse.quality import profile
 from tallyhouse.schema import TABLES
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import csv_records
 
 
@@ -42,7 +43,9 @@ def apply_defaults(
 ) -> DataFrame:
     """Write each entity's records with omitted columns defaulted, and show where that happened."""
     records, folder = _records(spark, data_dir), output_folder(spark, target)
-    for entity in TABLES:
-        completed = csv_records.complete_records(records, entity, loaded_at)
-        completed.write.parquet(f"{folder}/{entity}", "overwrite")
+
+    def write(entity: str) -> None:
+        csv_records.complete_records(records, entity, loaded_at).write.parquet(f"{folder}/{entity}")
+
+    side_by_side(spark, write, TABLES)
     return csv_records.defaults_audit(records, loaded_at)

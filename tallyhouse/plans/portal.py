@@ -98,7 +98,8 @@ def filter_trailing_days(
 
 def paginate(spark: SparkSession, data_dir: str, page: int = 40, limit: int = 100) -> DataFrame:
     """Any page of all transactions, latest first, however deep in the list it lies."""
-    transactions, order = Inputs(spark, data_dir).transactions, paging.newest_first("transaction_date")
+    transactions = Inputs(spark, data_dir).transactions
+    order = paging.newest_first("transaction_date")
     return paging.paginate(transactions, order, paging.Paging.parse(page, limit))
 
 

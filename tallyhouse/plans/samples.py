@@ -22,7 +22,8 @@ def generate_test_extracts(
     today: date = EXTRACT_DAY,
 ) -> DataFrame:
     """Write invented CSV extracts as large as the landed ones, and check their keys as written."""
-    sizes = sizes or {table: rows.count() for table, rows in Inputs(spark, data_dir).raw_bank.items()}
+    landed = Inputs(spark, data_dir).raw_bank
+    sizes = sizes or {table: rows.count() for table, rows in landed.items()}
     folder = output_folder(spark, target)
     write_extracts(generate_bank(spark, today, sizes, seed), folder)
     return key_summary(read_extracts(spark, folder, multiline=False))

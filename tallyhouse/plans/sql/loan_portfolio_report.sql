@@ -1,5 +1,5 @@
-SELECT CASE grouping(loan_type, start_year) WHEN 0 THEN 'type_year' WHEN 1 THEN 'type' ELSE 'all' END
-        AS grain,
+SELECT CASE grouping(loan_type, start_year)
+        WHEN 0 THEN 'type_year' WHEN 1 THEN 'type' ELSE 'all' END AS grain,
     loan_type, start_year, count(*) AS loan_count,
     count(*) FILTER (status = 'defaulted') AS defaulted_count,
     coalesce(sum(principal_amount), 0)::DECIMAL(25, 2) AS principal_sum,

@@ -1,41 +1,24 @@
-"""Answering every request for a page of one account's transactions, each with its own filters.
-
-Joining requests to their account's transactions would be quadratic, since the busiest accounts
-are also asked about most. So the transactions are sorted into shared lists, in which a request
-only has to find its place:
-
-1. The amount bounds asked of an account cut its amounts into numbered *bands*. Any range of bands
-   is a union of a few aligned *blocks* of 1, 2, 4, ... bands.
-2. A *list* holds the transactions of one account, type, status and block, latest first. Apart
-   from its dates, a request is a union of a few lists.
-3. Its date bounds are sorted into those lists as markers. The ranks of the markers give a *span*
-   in each list, and the sizes of the spans add up to the request's total.
-4. The page is merged from the heads of the spans, whose entries are fetched by rank.
-
-The work is that of sorting transactions and requests, times the logarithm of the number of bands.
-"""
+"""Answering every request for a page of one account's transactions, each with its own filters."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.basics import or_zero, record, whole_quotient
+from tallyhouse.functions.basics import or_zero
 from tallyhouse.functions.money import to_hundredths
-from tallyhouse.functions.text import comma_list
-from tallyhouse.operators import running
-from tallyhouse.operators.joins import children_of
-from tallyhouse.operators.paging import newest_first, page_count
-from tallyhouse.operators.reshape import findings, union_all
+from tallyhouse.functions.text import comma_list, empty_to_null
+from tallyhouse.operators.joins import with_parent
+from tallyhouse.operators.paging import ids_on_page, newest_first, page_count
+from tallyhouse.portal import busy_accounts
 from tallyhouse.portal.requests import parse_list_requests
 from tallyhouse.sources.scratch import materialize
 
-_LIST = ["account_id", "transaction_type", "status", "level", "block"]
-
-# Stands for "any type" or "any status" in a list's key. No filter can ask for it.
-_ANY = ""
+# An account's requests are compared with its transactions directly while that takes at most this
+# many comparisons. The others are answered from sorted lists.
+MAX_COMPARISONS = 1_000_000
 
 
 def _questions(requests: DataFrame) -> DataFrame:
-    """The valid requests, with amounts as a half-open range of cents."""
+    """The valid requests. A filter that is not supplied is null, and amounts are in cents."""
     valid = parse_list_requests(requests).where(
         (F.col("endpoint") == "list_transactions")
         & F.col("account_id").isNotNull()
@@ -44,8 +27,8 @@ def _questions(requests: DataFrame) -> DataFrame:
     return valid.select(
         "request_id",
         "account_id",
-        F.coalesce("kind", F.lit(_ANY)).alias("transaction_type"),
-        F.coalesce("status", F.lit(_ANY)).alias("status"),
+        empty_to_null(F.col("kind")).alias("wanted_type"),
+        empty_to_null(F.col("status")).alias("wanted_status"),
         "earliest",
         "latest",
         to_hundredths(F.col("least")).alias("from_cents"),
@@ -55,166 +38,71 @@ def _questions(requests: DataFrame) -> DataFrame:
     )
 
 
-def _bands(questions: DataFrame, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cuts and the transactions of the asked accounts, each with its ``band``."""
-    cents = F.explode(F.array("from_cents", "until_cents")).alias("cents")
-    cuts = questions.select("account_id", cents).dropna().distinct()
-    asked = transactions.join(questions.select("account_id").distinct(), "account_id", "left_semi")
-    rows = asked.withColumn("cents", to_hundredths(F.col("amount"))).select(
-        "account_id", "cents", "id", "transaction_type", "status", "transaction_date"
-    )
-    # Having no id, a cut sorts before the transactions of exactly its amount.
-    is_cut = F.col("id").isNull()
-    by_amount = running.Sequences.of(union_all([rows, cuts]), ["account_id"], ["cents", "id"])
-    banded = materialize(by_amount.measure(band=running.count(is_cut)).rows(), "bands")
-    return banded.where(is_cut).select("account_id", "cents", "band"), banded.where(~is_cut)
-
-
-def _block_size(level: str) -> Column:
-    return F.pow(2, level).cast("bigint")
-
-
-def _lists_asked(questions: DataFrame, cuts: DataFrame) -> DataFrame:
-    """One row for each request and each list that it is made of."""
-    heights = cuts.groupBy("account_id").agg(F.length(F.bin(F.count("*"))).alias("height"))
-    ranged = questions.join(heights, "account_id", "left").fillna({"height": 0})
-    for end in ("from", "until"):
-        bound = cuts.toDF("account_id", f"{end}_cents", f"{end}_band")
-        ranged = ranged.join(bound, ["account_id", f"{end}_cents"], "left")
-
-    # On each level, the blocks from low up to high lie within the range. Only an odd one out at
-    # either end is needed, because pairs are covered by the level above.
-    size = _block_size("level")
-    levels = ranged.withColumn("level", F.explode(F.sequence(F.lit(0), "height"))).withColumns(
-        {
-            "low": whole_quotient(or_zero("from_band") + size - 1, size),
-            "high": whole_quotient(F.coalesce("until_band", _block_size("height")), size),
-        }
-    )
-    low, high = F.col("low"), F.col("high")
-    odd_ends = [(low % 2 == 1, record(block=low)), (high % 2 == 1, record(block=high - 1))]
-    return findings(levels.where(low < high), [*questions.columns, "level"], odd_ends)
-
-
-def _list_entries(banded: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each transaction once for every kind of list that is asked of its account."""
-    kinds = lists.select(
-        "account_id",
-        "level",
-        (F.col("transaction_type") == _ANY).alias("any_transaction_type"),
-        (F.col("status") == _ANY).alias("any_status"),
-    ).distinct()
+def _busy_accounts(questions: DataFrame, postings: DataFrame, max_comparisons: int) -> DataFrame:
+    asked = questions.groupBy("account_id").agg(F.count("*").alias("asked"))
+    both = asked.join(postings.groupBy("account_id").count(), "account_id")
+    return both.where(F.col("count") > max_comparisons / F.col("asked")).select("account_id")
 
-    def listed_under(name: str) -> Column:
-        return F.when(F.col(f"any_{name}"), _ANY).otherwise(F.nullif(F.col(name), F.lit(_ANY)))
 
-    keys = {name: listed_under(name) for name in ("transaction_type", "status")}
-    return (
-        banded.join(kinds, "account_id")
-        .withColumns({**keys, "block": whole_quotient(F.col("band"), _block_size("level"))})
-        .dropna(subset=list(keys))
-        .select(*_LIST, "transaction_date", "id")
-    )
+def _meets_filters() -> list[Column]:
+    filters = {
+        "wanted_type": F.col("transaction_type") == F.col("wanted_type"),
+        "wanted_status": F.col("status") == F.col("wanted_status"),
+        "earliest": F.col("transaction_date") >= F.col("earliest"),
+        "latest": F.col("transaction_date") <= F.col("latest"),
+        "from_cents": F.col("cents") >= F.col("from_cents"),
+        "until_cents": F.col("cents") < F.col("until_cents"),
+    }
+    return [F.col(name).isNull() | is_met for name, is_met in filters.items()]
 
 
-def _rank(entries: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries with their ``rank``, and each request's spans as ``after`` and ``size``."""
-    earliest, latest = F.col("earliest"), F.col("latest")
-    # A marker goes before (-1) or after (1) the entries of its own time. Undated entries head the
-    # list and fail any bound, so a request with only a lower bound starts after them.
-    starts = F.when(latest.isNull() & earliest.isNotNull(), 1).otherwise(-1)
-    both_ends = F.array(
-        record(at_end=False, transaction_date=latest, side=starts),
-        record(at_end=earliest.isNull(), transaction_date=earliest, side=1),
+def _answer_directly(questions: DataFrame, postings: DataFrame) -> DataFrame:
+    same_account = F.col("account_id") == F.col("posted_to")
+    matches = questions.join(
+        postings.withColumnRenamed("account_id", "posted_to"), [same_account, *_meets_filters()]
     )
-    rows = union_all(
-        [
-            entries.withColumns({"at_end": F.lit(False), "side": F.lit(0)}),
-            lists.select(*_LIST, "request_id", F.inline(both_ends)),
-        ]
-    )
-    order = ["at_end", F.desc_nulls_first("transaction_date"), "side", "id", "request_id"]
-    is_entry = F.col("side") == 0
-    in_order = running.Sequences.of(rows, _LIST, order).measure(rank=running.count(is_entry))
-    ranked = materialize(in_order.rows(), "ranks")
-    spans = (
-        ranked.where(~is_entry)
-        .groupBy("request_id", *_LIST)
-        .agg(F.min("rank").alias("after"), (F.max("rank") - F.min("rank")).alias("size"))
-    )
-    return ranked.where(is_entry).select(*_LIST, "rank", "transaction_date", "id"), spans
-
-
-def _merge(spans: DataFrame, ranked: DataFrame, step: Column, count: Column) -> DataFrame:
-    """Every ``step``-th entry of each span, up to ``count``, with its ``place`` in the request."""
-    taken = F.least(count, whole_quotient(F.col("size"), step))
-    ranks = F.sequence(F.col("after") + step, F.col("after") + taken * step, step)
-    merged = Window.partitionBy("request_id").orderBy(*newest_first("transaction_date"))
+    listed = Window.partitionBy("request_id").orderBy(*newest_first("transaction_date"))
     return (
-        spans.where(taken > 0)
-        .withColumn("rank", F.explode(ranks))
-        .join(ranked, [*_LIST, "rank"])
-        .withColumn("place", F.row_number().over(merged))
-    )
-
-
-def _skip_toward_page(spans: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Advance the spans past entries that surely precede the page, and lower ``row_offset``.
-
-    Only every ``step``-th entry is merged. Between two of them, each other span hides fewer than
-    ``step`` entries, which bounds their true positions. A request thus costs about the square
-    root of its offset, and one with a single span jumps straight to its page.
-    """
-    request = Window.partitionBy("request_id")
-    offset, others, step = F.col("row_offset"), F.col("others"), F.col("step")
-    stride = F.when(others == 0, offset).otherwise(F.ceil(F.sqrt(offset / (others + 1))))
-    stepped = (
-        spans.withColumn("others", F.count("*").over(request) - 1)
-        .withColumn("step", F.greatest(stride, F.lit(1)))
-        .withColumn("safe_steps", whole_quotient(offset - others * (step - 1), step))
-    )
-    passed = (
-        _merge(stepped, ranked, step, F.col("safe_steps"))
-        .where(F.col("place") <= F.col("safe_steps"))
-        .groupBy("request_id", *_LIST)
-        .agg(F.sum(step).alias("skipped"))
-    )
-    skipped = or_zero("skipped")
-    return spans.join(passed, ["request_id", *_LIST], "left").withColumns(
-        {
-            "after": F.col("after") + skipped,
-            "size": F.col("size") - skipped,
-            "row_offset": offset - F.sum(skipped).over(request),
-        }
+        matches.withColumn("place", F.row_number().over(listed))
+        .groupBy("request_id")
+        .agg(F.count("*").alias("total"), ids_on_page("place").alias("ids"))
     )
 
 
 def answer_account_requests(
-    requests: DataFrame, accounts: DataFrame, transactions: DataFrame
+    requests: DataFrame,
+    accounts: DataFrame,
+    transactions: DataFrame,
+    max_comparisons: int = MAX_COMPARISONS,
 ) -> DataFrame:
     """The totals and the page's ``transaction_ids`` for every valid request about one account.
 
     As in ``list_transactions``, the rows of an unknown account are counted but not listed.
     """
     questions = materialize(_questions(requests), "questions")
-    cuts, banded = _bands(questions, transactions)
-    lists = materialize(_lists_asked(questions, cuts), "lists")
-    ranked, spans = _rank(_list_entries(banded, lists), lists)
-
-    spans = spans.join(questions.select("request_id", "page_limit", "row_offset"), "request_id")
-    totals = spans.groupBy("request_id", "page_limit").agg(F.sum("size").alias("total"))
-
-    listed = children_of(spans.where(F.col("size") > 0), "account_id", accounts)
-    offset, page_end = F.col("row_offset"), F.col("row_offset") + F.col("page_limit")
-    pages = (
-        _merge(_skip_toward_page(listed, ranked), ranked, F.lit(1), page_end)
-        .where(F.col("place").between(offset + 1, page_end))
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "id")))["id"].alias("ids"))
-    )
-    return totals.join(pages, "request_id", "left").select(
-        "request_id",
-        "total",
-        page_count(F.col("total"), F.col("page_limit")).alias("total_pages"),
-        comma_list(F.col("ids")).alias("transaction_ids"),
+    cents = to_hundredths(F.col("amount")).alias("cents")
+    searched = ["account_id", "transaction_type", "status", "transaction_date", cents]
+    postings = materialize(transactions.select("id", *searched), "postings")
+    busy = materialize(_busy_accounts(questions, postings, max_comparisons), "busy-accounts")
+
+    def split(how: str) -> list[DataFrame]:
+        return [rows.join(busy, "account_id", how) for rows in (questions, postings)]
+
+    if busy.isEmpty():
+        answers = _answer_directly(questions, postings)
+    else:
+        quiet = _answer_directly(*split("left_anti"))
+        answers = quiet.unionByName(busy_accounts.answer(*split("left_semi")))
+
+    total = or_zero("total")
+    ids = F.when(F.col("known_account").isNotNull(), F.col("ids"))
+    return (
+        with_parent(questions, "account_id", accounts, "left", known_account="id")
+        .join(answers, "request_id", "left")
+        .select(
+            "request_id",
+            total.alias("total"),
+            page_count(total, F.col("page_limit")).alias("total_pages"),
+            comma_list(ids).alias("transaction_ids"),
+        )
     )

@@ -99,7 +99,8 @@ def report_labels(customers: DataFrame, accounts: DataFrame, loans: DataFrame) -
             labels.rate_label(F.col("interest_rate")).alias("rate_label"),
         ),
     }
-    rows = with_parent(stack_tables(products, "product"), "customer_id", customers, kyc="kyc_verified")
+    held = stack_tables(products, "product")
+    rows = with_parent(held, "customer_id", customers, kyc="kyc_verified")
     return rows.withColumn("kyc_label", labels.kyc_label(F.col("kyc"))).select(
         "product", "id", "customer_id", "kyc_label", "type_label", "amount_label", "rate_label"
     )

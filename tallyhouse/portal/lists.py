@@ -7,7 +7,7 @@ Bad parameters raise ``ValueError`` before any data is read.
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.basics import record, sum_or_zero
@@ -29,7 +29,7 @@ from tallyhouse.operators.paging import (
     page_totals,
     paginate,
 )
-from tallyhouse.operators.reshape import stack_tables
+from tallyhouse.operators.reshape import stack_tables, union_all
 from tallyhouse.operators.running import number_rows
 from tallyhouse.portal.details import with_account, with_customer
 from tallyhouse.schema import STATUSES, TABLES, TYPE_COLUMNS, TYPES, Bank
@@ -48,8 +48,14 @@ class Page:
 
     def rows_with_totals(self) -> DataFrame:
         """The rows, each with ``total`` and ``total_pages``."""
-        totals = self.totals.select(F.struct("total", "total_pages")).scalar()
-        return self.rows.withColumn("_totals", totals).select(*self.rows.columns, "_totals.*")
+        # As a further row of the page, the totals are counted while the page is being found.
+        totals = self.totals.select("total", "total_pages")
+        page = Window.orderBy("list_position")
+        return (
+            union_all([self.rows, totals])
+            .withColumns({name: F.first(name).over(page) for name in totals.columns})
+            .dropna(subset="list_position")
+        )
 
 
 def _page(matches: DataFrame, listed: DataFrame, dated_by: str, paging: Paging) -> Page:
@@ -153,7 +159,7 @@ def filter_choice_totals(bank: Bank, limit: int = DEFAULT_LIMIT) -> DataFrame:
 def export_transaction_pages(
     transactions: DataFrame, accounts: DataFrame, target: str, limit: int = MAX_LIMIT
 ) -> DataFrame:
-    """Write the whole transaction list to ``target``, with each row's ``page`` and ``position``.
+    """Write the whole transaction list to a new folder, with ``page`` and ``position``.
 
     Returns:
         An index of the written pages: their sizes and sums, and their first and last rows.
@@ -164,7 +170,7 @@ def export_transaction_pages(
     paged = numbered.withColumns(
         {"page": page_count(place, limit), "position": (place - 1) % limit + 1}
     )
-    paged.write.mode("overwrite").parquet(target)
+    paged.write.parquet(target)
     written = transactions.sparkSession.read.schema(paged.schema).parquet(target)
     return written.groupBy("page").agg(
         F.count("*").alias("row_count"),

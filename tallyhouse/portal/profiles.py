@@ -92,9 +92,9 @@ def customer_profiles(
 
 
 def export_profiles(profiles: DataFrame, target: str) -> DataFrame:
-    """Write ``customer_profiles`` as JSON lines, and return an index of the written documents."""
+    """Write ``customer_profiles`` to a new folder as JSON lines, and index them as written."""
     formats = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    profiles.write.options(**formats).json(target, "overwrite", ignoreNullFields=False)
+    profiles.write.options(**formats).json(target, ignoreNullFields=False)
     indexed = (
         "customer struct<id: bigint, name: string, email: string, status: string>, "
         "accounts array<struct<id: bigint>>, recent_transactions array<struct<id: bigint>>"

@@ -14,7 +14,7 @@ from tallyhouse.functions.basics import any_of, record
 from tallyhouse.functions.times import end_of_day, timestamp_literal
 from tallyhouse.operators.cleanse import trim_strings
 from tallyhouse.operators.dedupe import with_repeats
-from tallyhouse.operators.joins import children_of, orphans, with_parent
+from tallyhouse.operators.joins import children_of, orphans, splittable, with_parent
 from tallyhouse.operators.reshape import findings, stack_tables, union_all
 from tallyhouse.schema import (
     BUSINESS_KEYS,
@@ -187,7 +187,7 @@ def orphan_rows(bank: Bank, raw: Bank) -> DataFrame:
         lost = orphans(bank[table], column, bank[parent]).select("id", column)
         delivered = raw[parent].select(F.col("id").alias("delivered")).distinct()
         cause = F.when(F.col("delivered").isNull(), "unknown").otherwise("dropped")
-        return lost.join(delivered, F.col(column).eqNullSafe(F.col("delivered")), "left").select(
+        return lost.join(delivered, splittable(column, "delivered"), "left").select(
             "id",
             F.lit(column).alias("constraint_name"),
             F.lit(Code.FOREIGN_KEY).alias("code"),

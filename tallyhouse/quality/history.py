@@ -1,9 +1,7 @@
 """Quality runs: evaluating the suites, keeping their results and reporting on them."""
 
 import re
-import uuid
 from collections.abc import Iterable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.quality.rules import Suite
 from tallyhouse.schema import Bank
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.swap import FolderSwap, run_name
 
 ALL_SUITES = "all"
 
@@ -52,17 +52,18 @@ class QualityHistory:
         Returns:
             The run's ``verdicts``.
         """
-        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", label):
+        if not re.fullmatch("[0-9A-Za-z][0-9A-Za-z_-]*", label):
             raise ValueError(f"a label must be a plain folder name, not {label!r}")
-        run_name = f"{datetime.now():%Y%m%d-%H%M%S}-{label}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._folder}/runs/run_name={run_name}"
+        name = run_name(label)
+        path = f"{self._folder}/runs/run_name={name}"
         results = evaluate_bank(bank, suites).withColumn("run_label", F.lit(label))
         results.write.parquet(path)
 
         stored = self._spark.read.schema(results.schema).parquet(path)
-        report = stored.withColumn("run_name", F.lit(run_name)).coalesce(1)
+        report = stored.withColumn("run_name", F.lit(name)).coalesce(1)
         failures_first = report.sortWithinPartitions("success", "suite", "rule", "column_name")
-        failures_first.write.csv(f"{self._folder}/reports/{label}", "overwrite", header=True)
+        with FolderSwap(Location(self._spark, self._folder) / "reports").replacing() as new:
+            failures_first.write.csv((new / label).uri, header=True)
         return verdicts(stored)
 
     def results(self) -> DataFrame:

@@ -65,7 +65,9 @@ def key_uniqueness(raw: Bank) -> DataFrame:
             )
         )
 
-    return stack_tables({table: uniqueness(raw[table], key) for table, key in BUSINESS_KEYS.items()})
+    return stack_tables(
+        {table: uniqueness(raw[table], key) for table, key in BUSINESS_KEYS.items()}
+    )
 
 
 def key_summary(bank: Bank) -> DataFrame:
@@ -105,7 +107,9 @@ def infer_csv_types(records: DataFrame) -> DataFrame:
         "timestamp": strict_timestamp(text, ISO_DATE_OR_TIME).isNotNull(),
     }
     values = F.count(text)
-    fitting = (F.when((values > 0) & (F.count_if(fit) == values), kind) for kind, fit in fits.items())
+    fitting = (
+        F.when((values > 0) & (F.count_if(fit) == values), kind) for kind, fit in fits.items()
+    )
     return cells.groupBy("file_name", "column_name").agg(
         F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
         values.alias("value_count"),

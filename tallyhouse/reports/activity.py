@@ -24,7 +24,9 @@ def turnover_by_customer(accounts: DataFrame, transactions: DataFrame, *keys: st
     return (
         with_parent(by_account, "account_id", accounts, customer_id="customer_id")
         .groupBy("customer_id", *keys)
-        .agg(money_sum(F.col("amount")).alias("turnover"), F.sum("count").alias("transaction_count"))
+        .agg(
+            money_sum(F.col("amount")).alias("turnover"), F.sum("count").alias("transaction_count")
+        )
     )
 
 

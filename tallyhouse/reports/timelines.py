@@ -44,7 +44,9 @@ def account_status_history(accounts: DataFrame, changes: DataFrame) -> DataFrame
     )
 
 
-def account_status_at_posting(accounts: DataFrame, changes: DataFrame, feed: DataFrame) -> DataFrame:
+def account_status_at_posting(
+    accounts: DataFrame, changes: DataFrame, feed: DataFrame
+) -> DataFrame:
     """The status that each message's account had when the message arrived.
 
     This is an as-of join: messages are sorted in among the states and take the last one seen.

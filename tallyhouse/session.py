@@ -1,9 +1,14 @@
 """The Spark settings that the jobs are designed for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     # Joins from children to parents rely on adaptive execution to split a hot parent's rows.
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +21,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -37,3 +44,12 @@ def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the application's own process."""
     master = spark.conf.get("spark.master")
     return master == "local" or master.startswith("local[")
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[str], Result], names: Collection[str]
+) -> list[Result]:
+    """Run an action for a few tables at once, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(max(len(names), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
+        return [future.result() for future in started]

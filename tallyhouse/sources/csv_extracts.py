@@ -1,5 +1,6 @@
 """CSV extracts: ``<folder>/<table>.csv``, either one file or a folder of parts with headers."""
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tallyhouse.operators.cleanse import conform, supply_omitted
 from tallyhouse.schema import DEFAULT_CURRENCY, RAW_SCHEMAS, TABLES, TEXT, Bank
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Location
 
 # RFC 4180: inner quotes are doubled, a backslash means nothing, and spaces are data.
@@ -84,7 +86,8 @@ def read_extracts(
     missing = [path for path in paths if not Location(spark, path).exists()]
     if missing:
         raise FileNotFoundError(f"missing extracts: {', '.join(missing)}")
-    return Bank.of(lambda table: read_extract(spark, folder, table, loaded_at, multiline))
+    read = functools.partial(read_extract, spark, folder, loaded_at=loaded_at, multiline=multiline)
+    return Bank(*side_by_side(spark, read, TABLES))
 
 
 def _as_text(column: StructField) -> Column:
@@ -93,12 +96,12 @@ def _as_text(column: StructField) -> Column:
 
 
 def write_extract(rows: DataFrame, folder: str, table: str) -> None:
-    """Write one extract in parts, in the formats of the source systems."""
+    """Write one new extract in parts, in the formats of the source systems."""
     texts = rows.select(*map(_as_text, rows.schema))
-    texts.write.options(**CSV_DIALECT).csv(extract_path(folder, table), "overwrite", emptyValue="")
+    texts.write.options(**CSV_DIALECT).csv(extract_path(folder, table), emptyValue="")
 
 
 def write_extracts(raw: Bank, folder: str) -> None:
     """Write all four extracts."""
-    for table, rows in raw.items():
-        write_extract(rows, folder, table)
+    spark = raw.customers.sparkSession
+    side_by_side(spark, lambda table: write_extract(raw[table], folder, table), TABLES)

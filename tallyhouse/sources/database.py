@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
-from tallyhouse.schema import STORED_SCHEMAS
+from tallyhouse.schema import STORED_SCHEMAS, TABLES
 from tallyhouse.session import is_local
 
 log = logging.getLogger(__name__)
@@ -69,10 +69,13 @@ class DatabaseStore:
         )
         return rows.to(STORED_SCHEMAS[table])
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, "overwrite", rows_before=0)
+    def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace these tables one after another, parents first."""
+        for table in sorted(tables, key=TABLES.index):
+            self._write(table, tables[table], "overwrite", rows_before=0)
 
     def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to an existing table."""
         self._write(table, rows, "append", rows_before=self._checked_count(table))
 
     def _write(self, table: str, rows: DataFrame, mode: str, rows_before: int) -> None:

@@ -25,8 +25,9 @@ class Location:
         entries = self._fs.globStatus((self / pattern)._path) or ()
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+    def holds(self, pattern: str) -> bool:
+        """Whether any name in this folder fits a glob ``pattern``."""
+        return bool(self._fs.globStatus((self / pattern)._path))
 
     def move_to(self, target: Location) -> None:
         """Rename to a ``target`` that does not exist yet."""
@@ -39,6 +40,6 @@ class Location:
         folder = self / name
         if folder.exists():
             raise FileExistsError(folder.uri)
-        folder.make_folder()
+        self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder

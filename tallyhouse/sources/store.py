@@ -1,8 +1,6 @@
 """The stored tables, as one folder of Parquet files each."""
 
-import uuid
-from collections.abc import Collection
-from datetime import datetime
+from collections.abc import Collection, Mapping
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -10,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import month_key
-from tallyhouse.schema import STORED_SCHEMAS, TEXT
+from tallyhouse.schema import STORED_SCHEMAS, TABLES, TEXT
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.swap import FolderSwap
 
 MONTH = "month_key"
 
@@ -19,11 +19,14 @@ MONTH = "month_key"
 class Store(Protocol):
     """Where a load puts the four tables, and where checks and queries find them."""
 
-    def read(self, table: str) -> DataFrame: ...
+    def read(self, table: str) -> DataFrame:
+        """A table with its stored columns and types."""
 
-    def overwrite(self, table: str, rows: DataFrame) -> None: ...
+    def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace these tables, parents first."""
 
-    def append(self, table: str, rows: DataFrame) -> None: ...
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table."""
 
 
 def storage_month(transaction_date: Column) -> Column:
@@ -34,101 +37,78 @@ def storage_month(transaction_date: Column) -> Column:
 class ParquetStore:
     """Tables at ``<root>/<table>``, readable by any Parquet tool. One job changes it at a time.
 
-    A job that derives a table from itself cannot overwrite it in place. It calls ``replace``,
-    which writes the new folders aside, commits them with one rename and then swaps them in. The
-    previous folders are kept under ``<root>/_replaced``.
+    Replaced data is kept under ``<root>/_swap/*/replaced`` until it is expired from there.
 
     Args:
-        by_month: keep transactions in one folder per month. A store that already does stays so.
+        by_month: keep transactions in one folder per month when they are next overwritten. A store
+            that already does so stays that way.
     """
 
     def __init__(self, spark: SparkSession, root: str, by_month: bool = False):
         self._spark = spark
         self._root = Location(spark, root)
-        self._transactions = self._root / "transactions"
-        self._committed = self._root / "_committed"
-        self.by_month = by_month or any(
-            folder.names(f"{MONTH}=*")
-            for folder in (self._transactions, self._committed / "old/transactions")
-        )
+        self._wants_months = by_month
+        self._tables = FolderSwap(self._root, self._root / "_swap/tables", order=TABLES)
+        self._months = FolderSwap(self._root / "transactions", self._root / "_swap/months")
+
+    @property
+    def by_month(self) -> bool:
+        """Whether the stored transactions are in month folders."""
+        folder = self._root / "transactions"
+        return folder.holds(f"{MONTH}=*") or (self._wants_months and not folder.holds("*.parquet"))
 
     def read(self, table: str) -> DataFrame:
+        """A table with its stored columns and types."""
         return self._scan(table).drop(MONTH)
 
     def read_months(self, months: Collection[str]) -> DataFrame:
         """The transactions of some months, without opening the files of the others."""
         return self._scan("transactions").where(F.col(MONTH).isin(*months)).drop(MONTH)
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Replace a table by ``rows`` that do not come from it."""
+    def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace all of these tables or none. The new rows may be read from the old ones."""
         self.recover()
-        self._writer(table, rows).mode("overwrite").parquet((self._root / table).uri)
+        by_month = self._wants_months or self.by_month
+        with self._tables.replacing() as new:
 
-    def append(self, table: str, rows: DataFrame) -> None:
+            def write(table: str) -> None:
+                _writer(table, tables[table], by_month).parquet((new / table).uri)
+
+            side_by_side(self._spark, write, tables)
+
+    def overwrite_months(self, months: Collection[str], transactions: DataFrame) -> None:
+        """Like ``overwrite``, for these months only. A month that gets no rows ends up empty."""
         self.recover()
-        self._writer(table, rows).mode("append").parquet((self._root / table).uri)
+        nothing = _writer("transactions", transactions.limit(0), by_month=False)
+        with self._months.replacing() as new:
+            _writer("transactions", transactions, by_month=True).parquet(new.uri)
+            for folder in (new / f"{MONTH}={month}" for month in months):
+                if not folder.exists():
+                    nothing.parquet(folder.uri)
 
-    def replace(self, **tables: DataFrame) -> None:
-        """Replace all of these tables or none. The new rows may be read from the old ones."""
-        staging = self._new_staging()
-        for table, rows in tables.items():
-            self._writer(table, rows).parquet((staging / "tables" / table).uri)
-        self._commit(staging)
-
-    def replace_months(self, months: Collection[str], transactions: DataFrame) -> None:
-        """Like ``replace``, for these months only. A month that gets no rows ends up empty."""
-        staging = self._new_staging()
-        self._writer("transactions", transactions).parquet((staging / "months").uri)
-        for month in months:
-            folder = staging / "months" / f"{MONTH}={month}"
-            if not folder.exists():
-                transactions.limit(0).to(STORED_SCHEMAS["transactions"]).write.parquet(folder.uri)
-        self._commit(staging)
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table."""
+        self.recover()
+        _writer(table, rows, self.by_month).parquet((self._root / table).uri, "append")
 
     def recover(self) -> None:
-        """Finish a committed replacement. Jobs call this first, in case the last one stopped."""
-        if not self._committed.exists():
-            return
-        old = self._committed / "old"
-        _swap(self._committed / "tables", self._root, old)
-        _swap(self._committed / "months", self._transactions, old / "transactions")
-        self._committed.move_to(self._root / "_replaced" / _run_name())
+        """Complete an overwrite that was stopped half way. Jobs call this before they read."""
+        self._tables.finish()
+        self._months.finish()
 
     def _scan(self, table: str) -> DataFrame:
-        if self._committed.exists():
+        if self._tables.is_unfinished() or self._months.is_unfinished():
             raise RuntimeError(f"{self._root.uri} is half replaced; rerun the job or recover() it")
         schema = StructType(list(STORED_SCHEMAS[table]))
-        if self._is_monthly(table):
+        if table == "transactions" and self.by_month:
             schema.add(MONTH, TEXT)
         return self._spark.read.schema(schema).parquet((self._root / table).uri)
 
-    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.to(STORED_SCHEMAS[table])
-        if not self._is_monthly(table):
-            return rows.write
-        # Rebalancing gathers each month into few files and still splits a very large month.
-        dated = rows.withColumn(MONTH, storage_month(F.col("transaction_date")))
-        return dated.hint("rebalance", MONTH).write.partitionBy(MONTH)
-
-    def _is_monthly(self, table: str) -> bool:
-        return self.by_month and table == "transactions"
-
-    def _new_staging(self) -> Location:
-        self.recover()
-        return self._root / "_staging" / _run_name()
-
-    def _commit(self, staging: Location) -> None:
-        staging.move_to(self._committed)
-        self.recover()
-
-
-def _run_name() -> str:
-    return f"{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
-
 
-def _swap(new: Location, live: Location, old: Location) -> None:
-    """Move each folder of ``new`` into ``live``. Safe to repeat after a stop at any point."""
-    for name in new.names("[a-z]*"):
-        if (live / name).exists():
-            (live / name).move_to(old / name)
-        (new / name).move_to(live / name)
+def _writer(table: str, rows: DataFrame, by_month: bool) -> DataFrameWriter:
+    rows = rows.to(STORED_SCHEMAS[table])
+    if table != "transactions" or not by_month:
+        return rows.write
+    # Rebalancing gathers each month into few files and still splits a very large month.
+    dated = rows.withColumn(MONTH, storage_month(F.col("transaction_date")))
+    return dated.hint("rebalance", MONTH).write.partitionBy(MONTH)

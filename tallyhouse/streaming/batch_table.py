@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.swap import run_name
 
 BATCH_ID = "batch_id"
 
@@ -19,10 +20,10 @@ def latest_batch_wins(rows: DataFrame, key: str) -> DataFrame:
 
 
 class BatchTable:
-    """Each micro-batch writes a folder of its own, and readers ``combine`` the folders.
+    """Each micro-batch adds a folder of its own, and readers ``combine`` the folders.
 
-    A batch that is replayed after a stop rewrites its own folder, so no row is lost or doubled.
-    Folders without Spark's ``_SUCCESS`` mark are ignored, so no reader sees half a batch.
+    A folder only gets its name once it is complete, and a batch that is replayed after a stop does
+    not add it again. So no row is lost or doubled, and no reader sees half a batch.
 
     Args:
         combine: folds rows into one for each key. Folding its output again, alone or together
@@ -38,11 +39,21 @@ class BatchTable:
         self._snapshot_every = snapshot_every
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch's rows, and return them as stored."""
-        stored = self._write_once(rows, "batch", batch_id)
-        if (batch_id + 1) % self._snapshot_every == 0:
-            self._write_once(self.read(), "snapshot", batch_id)
-        return stored
+        """Store one batch's rows, and return them as stored.
+
+        A snapshot only ever covers earlier batches, so ``versions`` still shows what this one
+        supersedes.
+        """
+        snapshot = self._part("snapshot", batch_id - 1)
+        if batch_id > 0 and batch_id % self._snapshot_every == 0 and not snapshot.exists():
+            self._add(self.read(), snapshot, batch_id - 1)
+        part = self._part("batch", batch_id)
+        if part.exists():
+            # Running through the batch is what commits the stream's own state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._add(rows, part, batch_id)
+        return self._spark.read.schema(rows.schema).parquet(part.uri)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
@@ -50,8 +61,8 @@ class BatchTable:
 
     def versions(self) -> DataFrame:
         """The rows of the last snapshot and of all later batches, not yet combined."""
-        snapshot = max(self._complete("snapshot"), default=-1)
-        parts = [self._part("batch", number) for number in self._complete("batch", snapshot)]
+        snapshot = max(self._numbers("snapshot"), default=-1)
+        parts = [self._part("batch", n) for n in self._numbers("batch") if n > snapshot]
         if snapshot >= 0:
             parts.append(self._part("snapshot", snapshot))
         if not parts:
@@ -61,16 +72,10 @@ class BatchTable:
     def _part(self, kind: str, number: int) -> Location:
         return self._folder / f"{kind}-{number:010d}"
 
-    def _is_complete(self, kind: str, number: int) -> bool:
-        return (self._part(kind, number) / "_SUCCESS").exists()
+    def _numbers(self, kind: str) -> list[int]:
+        return [int(name.removeprefix(f"{kind}-")) for name in self._folder.names(f"{kind}-*")]
 
-    def _complete(self, kind: str, after: int = -1) -> list[int]:
-        numbers = (int(name.removeprefix(f"{kind}-")) for name in self._folder.names(f"{kind}-*"))
-        return [number for number in numbers if number > after and self._is_complete(kind, number)]
-
-    def _write_once(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
-        path = self._part(kind, number).uri
-        # A replayed batch is always consumed, since that is what commits the stream's own state.
-        if kind == "batch" or not self._is_complete(kind, number):
-            rows.withColumn(BATCH_ID, F.lit(number).cast("bigint")).write.parquet(path, "overwrite")
-        return self._spark.read.schema(rows.schema).parquet(path)
+    def _add(self, rows: DataFrame, part: Location, batch_id: int) -> None:
+        unfinished = self._folder / "_writing" / run_name()
+        rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).write.parquet(unfinished.uri)
+        unfinished.move_to(part)

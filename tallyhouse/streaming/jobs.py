@@ -21,7 +21,7 @@ from tallyhouse.loading.feed import last_per_reference, postings
 from tallyhouse.operators.cleanse import keep_positive, trim_strings
 from tallyhouse.operators.dedupe import dedupe_by_key
 from tallyhouse.operators.filters import filter_trailing_days
-from tallyhouse.operators.joins import with_parent
+from tallyhouse.operators.joins import sharing_key, with_parent
 from tallyhouse.quality.rules import Between, InSet, NotNull
 from tallyhouse.reports.views import accounts_with_activity, activity_by_account
 from tallyhouse.schema import ARRIVAL, STATUSES, TYPES
@@ -166,13 +166,10 @@ class AccountSummary(StreamJob):
         messages = self._table("messages", last_per_reference)
         arrived = messages.write(batch, batch_id)
         known = messages.versions()
-
-        def sharing(column: str, others: DataFrame) -> DataFrame:
-            return known.join(others.select(column).distinct(), column, "left_semi")
-
         # Superseded messages count too, since a correction also touches the account it leaves.
-        touched = sharing("reference_id", arrived).select("account_id").dropna().distinct()
-        current = last_per_reference(sharing("reference_id", sharing("account_id", touched)))
+        touched = sharing_key(known, "reference_id", arrived).select("account_id").distinct()
+        ever_theirs = sharing_key(known, "account_id", touched)
+        current = last_per_reference(sharing_key(known, "reference_id", ever_theirs))
         summaries = touched.join(activity_by_account(current), "account_id", "left")
         super()._store(summaries, batch_id)
 

@@ -82,7 +82,7 @@ def _catalogue(raw: Bank, today: date, seed: int) -> dict[str, list[_Defect]]:
 
 
 def _choose(rows: DataFrame, defects: list[_Defect]) -> DataFrame:
-    """``id``, ``column_name`` and ``new_value`` of a table's defects: a few hundred rows at most."""
+    """``id``, ``column_name`` and ``new_value`` of a table's few hundred defects."""
     lowest = rows.select("id").distinct().orderBy("id").limit(max(d.last for d in defects))
     victims = rows.join(F.broadcast(lowest), "id", "left_semi").dropDuplicates(["id"])
     as_text = {

@@ -1,4 +1,4 @@
-"""Generating the four raw extracts. Each row is a function of the seed and its id; none shuffles."""
+"""Generating the four raw extracts. Each row is a function of the seed and its id alone."""
 
 from collections.abc import Mapping
 from datetime import date

@@ -36,7 +36,8 @@ TIMES = [
     "2999-12-31 12:00:00",
 ]
 DAY_FIRST = ["29/02/2020", "01/01/1990", "10/05/2026", "11/05/2026", "12/05/2026", " 05/06/2001 "]
-BAD_DAYS = ["31/02/2020", "1/2/2020", "2020-01-31", "01/01/0000", "01/01/2020\n", "01/01/+10000", ""]
+BAD_DAYS = ["31/02/2020", "1/2/2020", "2020-01-31", "01/01/0000", "01/01/2020\n"]
+BAD_DAYS += ["01/01/+10000", ""]
 TEXTS = [
     "",
     "   ",
@@ -50,14 +51,16 @@ TEXTS = [
     "x" * 256,
     "50%_off",
 ]
-EMAILS = ["", " ", "a@b.co", "A@B.CO", " a@b.co", "a@b.c", "a b@c.de", "a @c.de", "a@b.co\n"]
+EMAILS = ["", " ", "a@b.co", "A@B.CO", " a@b.co", "a@b.c", "a b@c.de", "a\xa0@c.de", "a@b.co\n"]
 EMAILS += ["a@.co", "a@..c", "a@b.", "@b.co", "a@@b.co", "l" * 150 + "@b.co"]
 PHONES = ["0000000", "012345678", "+1 (234) 5678", "123456", "1234567\n", "n/a", "9" * 21]
-NUMBERS = ["7", "-0", "007", " 12 ", "1.005", "-1.005", "1.", ".5", "+1", "1e3", "N/A", "1,250.00", " "]
+NUMBERS = ["7", "-0", "007", " 12 ", "1.005", "-1.005", "1.", ".5", "+1", "1e3"]
+NUMBERS += ["N/A", "1,250.00", " "]
 NUMBERS += ["999.994", "999.995", "9999999999999.99", "9999999999999.995", "9" * 19, "0" * 40 + "1"]
 TYPED_TIMES = ["2026-03-08 02:30:00", "2026-03-31", "2025-06-01", "2026-03-31 00:00:01"]
 BAD_TIMES = ["2026-02-30", "2026-01-01 24:00:00", "2026-1-1", "0000-01-01", "2026-01-01T10:00:00"]
-TERMS = ["ar", "AR", "%", "_", "a_o", "ar%o", "\\%", "\\_", "\\a", "k\\\\s", "0\\", "É", "😀", "ss", "zz"]
+TERMS = ["ar", "AR", "%", "_", "a_o", "ar%o", "\\%", "\\_", "\\a", "k\\\\s", "0\\"]
+TERMS += ["É", "😀", "ss", "zz"]
 
 
 class _Maker:
@@ -73,7 +76,9 @@ class _Maker:
 
     def label(self, domain):
         first = domain[0]
-        return self.pick([first, first, first, *domain], [f" {first} ", first.upper(), "", "a_b_c d"])
+        return self.pick(
+            [first, first, first, *domain], [f" {first} ", first.upper(), "", "a_b_c d"]
+        )
 
     def parent(self, ids):
         return 1 if self.rng.random() < 0.35 else self.pick(ids[:40], [*ids[40:44], 999_999])
@@ -103,7 +108,9 @@ class _Maker:
     def account(self, number):
         return {
             "customer_id": self.parent(self.customer_ids),
-            "account_number": self.pick([f"A{number}"], ["", " ", "A1 ", "a1", "A2", "9" * 21], 0.1),
+            "account_number": self.pick(
+                [f"A{number}"], ["", " ", "A1 ", "a1", "A2", "9" * 21], 0.1
+            ),
             "account_type": self.label(TYPES["accounts"]),
             "balance": self.pick(["0", "0.05", "1234.50", "1000"], ["-0.01", "9999999999999.99"]),
             "currency": self.label(["USD", "EUR"]),

@@ -1,19 +1,25 @@
 """Building small tables, and comparing results with SQL."""
 
+import itertools
 import math
 from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schema import STORED_SCHEMAS
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.landing import LANDING_SCHEMAS
 
 _SCHEMAS = {**LANDING_SCHEMAS, **STORED_SCHEMAS}
@@ -59,7 +65,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in LANDING_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -80,7 +87,7 @@ def column(rows: DataFrame, name: str, order: str = "id") -> list:
 
 def _close(one: tuple, other: tuple) -> bool:
     return all(
-        math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+        math.isclose(a, b, rel_tol=1e-9) if type(a) is type(b) is float else a == b
         for a, b in zip(one, other, strict=True)
     )
 
@@ -94,3 +101,40 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     missing = sorted((want - have).elements(), key=repr)
     agree = len(extra) == len(missing) and all(map(_close, extra, missing))
     assert agree, f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
+
+
+def evaluate(
+    spark: SparkSession, expression: Callable[..., Column], types: str, cases: list[tuple]
+) -> list:
+    """Apply a column function to each case, whose values are cast from text to ``types``."""
+    kinds = types.split()
+    texts = [[None if value is None else str(value) for value in case] for case in cases]
+    rows = spark.createDataFrame(pa.table({"case": pa.array(texts, pa.list_(pa.string()))}))
+    arguments = (F.col("case")[place].cast(kind) for place, kind in enumerate(kinds))
+    return [row[0] for row in rows.select(expression(*arguments)).collect()]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class StoppedError(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping_at_move(number: int, once_done: bool = False) -> Iterator[None]:
+    """Crash at the ``number``-th folder move from now, counting from 0, or just after it."""
+    moves, real_move = itertools.count(), Location.move_to
+
+    def move_to(self: Location, target: Location) -> None:
+        stop = next(moves) == number
+        if once_done or not stop:
+            real_move(self, target)
+        if stop:
+            raise StoppedError
+
+    with mock.patch.object(Location, "move_to", move_to):
+        yield

@@ -15,12 +15,14 @@ UNSTATED = sorted(set(QUERIES) - set(STATED))
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """Start the selected queries side by side: on small tables, one alone leaves most cores idle."""
+    """Start the selected queries side by side: one alone would leave most cores idle."""
 
     def run(name, data_dir):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    selected = [
+        item.callspec.params for item in request.session.items if item.parent is request.node
+    ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["data"]): pool.submit(
