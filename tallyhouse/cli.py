@@ -1,6 +1,7 @@
 """The command line. Every command exits with 0 on success and 1 on failure."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -9,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.loading import account_changes, feed, full_load, ownership, quarantine
+from tallyhouse.operators.paging import MAX_LIMIT
 from tallyhouse.plans import catalogue
 from tallyhouse.quality.history import QualityHistory
 from tallyhouse.quality.suites import parse_suites, standard_suites
@@ -65,7 +67,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=False)
+        rows.show(MAX_LIMIT, truncate=False)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,8 +123,19 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(arrivals, **trigger).awaitTermination()
 
 
+def _read_like(default: object, text: str) -> object:
+    """Read a parameter as a value of the same type as its default."""
+    if isinstance(default, date):
+        return type(default).fromisoformat(text)
+    return type(default)(text) if isinstance(default, int | float) else text
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(catalogue()[args.name](spark, args.landing), args.output)
+    query = catalogue()[args.name]
+    defaults = {name: known.default for name, known in inspect.signature(query).parameters.items()}
+    given = dict(parameter.split("=", 1) for parameter in args.parameters)
+    parameters = {name: _read_like(defaults.get(name), text) for name, text in given.items()}
+    _deliver(query(spark, args.landing, **parameters), args.output)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -191,7 +204,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "run a ready-made query over a landing folder", shown)
     query.add_argument("name", choices=sorted(catalogue()), metavar="NAME", help="%(choices)s")
-    query.add_argument("landing")
+    query.add_argument("landing", help="the folder of landing tables")
+    query.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="the query's own")
 
     sql = command("sql", _sql, "run SQL over the stored tables and the summary views", shown)
     sql.add_argument("store", help=_STORE_HELP)

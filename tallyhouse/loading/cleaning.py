@@ -9,12 +9,14 @@ Cleaning has three steps, and their order is part of the meaning:
 Other faults pass, so that the quality checks can report them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.loans import loan_duration, monthly_instalment
 from tallyhouse.operators import cleanse
-from tallyhouse.operators.dedupe import dedupe_by_key
+from tallyhouse.operators.dedupe import dedupe_by_key, dedupe_selection
 from tallyhouse.schema import (
     BUSINESS_KEYS,
     CUSTOMER_STATUS_CODES,
@@ -73,10 +75,22 @@ def clean(table: str, raw: DataFrame, keep_null_keys: bool = False) -> DataFrame
     """
     rows = loadable(table, raw)
     if table in BUSINESS_KEYS:
-        rows = dedupe_by_key(rows, BUSINESS_KEYS[table], keep_null_keys)
+        rows = dedupe_by_key(rows, BUSINESS_KEYS[table], keep_null_keys=keep_null_keys)
     return rows.to(STORED_SCHEMAS[table])
 
 
+def clean_where(table: str, raw: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``keep(clean(table, raw))`` for a row-by-row filter, but with the filter at the scan.
+
+    Spark cannot move a filter there itself, as a row that fails it may still displace one that
+    passes.
+    """
+    if table not in BUSINESS_KEYS:
+        return keep(clean(table, raw))
+    rows = loadable(table, raw)
+    return dedupe_selection(keep(rows), BUSINESS_KEYS[table], among=rows).to(STORED_SCHEMAS[table])
+
+
 def clean_bank(raw: Bank, keep_null_keys: bool = False) -> Bank:
     """Clean all four extracts."""
     return Bank.of(lambda table: clean(table, raw[table], keep_null_keys))

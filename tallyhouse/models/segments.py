@@ -14,9 +14,6 @@ from tallyhouse.sources.scratch import materialize
 
 _FIGURES = ("total_balance", "transaction_count", "turnover")
 
-# K-means finds a local optimum, so the best of a few starts is kept.
-_STARTS = 3
-
 Centres = list[Sequence[float]]
 
 
@@ -77,8 +74,6 @@ def customer_segments(
         return figures.withColumn("segment", F.lit(1))
 
     points = figures.withColumn("point", F.array(*axes))
-    k_means = KMeans(featuresCol="point", k=segments, maxIter=100, tol=0.005)
-    fits = (k_means.setSeed(seed + start).fit(points) for start in range(_STARTS))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = _fill_up(points, sorted(map(list, best.clusterCenters()), key=sum), segments)
+    model = KMeans(featuresCol="point", k=segments, maxIter=100, tol=0.005, seed=seed).fit(points)
+    centres = _fill_up(points, sorted(map(list, model.clusterCenters()), key=sum), segments)
     return points.withColumn("segment", _nearest(centres)["segment"]).drop("point")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.basics import any_of
 from tallyhouse.operators.joins import splittable
 
 Keys = Sequence[str | Column]
@@ -30,13 +31,28 @@ def first_per_key(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
-def dedupe_by_key(rows: DataFrame, key: str, keep_null_keys: bool = False) -> DataFrame:
-    """Keep the row with the lowest ``id`` for each value of ``key``.
+def dedupe_by_key(rows: DataFrame, *keys: str, keep_null_keys: bool = False) -> DataFrame:
+    """Keep the row with the lowest ``id`` for each value of the key columns.
 
-    Rows without a key collapse into one, unless ``keep_null_keys`` keeps one for each id.
+    Nulls equal each other. With ``keep_null_keys``, a row with a null in its key only equals its
+    own copies.
     """
-    keys = [key, F.when(F.col(key).isNull(), F.col("id"))] if keep_null_keys else [key]
-    return first_per_key(rows, keys, ["id"])
+    keyless_id = F.when(any_of(F.isnull(key) for key in keys), F.col("id"))
+    return first_per_key(rows, [*keys, keyless_id] if keep_null_keys else keys, ["id"])
+
+
+def dedupe_selection(selection: DataFrame, key: str, among: DataFrame) -> DataFrame:
+    """The rows of ``selection``, a part of ``among``, that ``dedupe_by_key(among)`` would keep.
+
+    Of the rows outside the selection, only the key and the id are read and shuffled.
+    """
+    contested = (
+        among.groupBy(F.col(key).alias("_key"))
+        .agg(F.min("id").alias("_lowest"), F.max("id").alias("_highest"))
+        .where(F.col("_lowest") < F.col("_highest"))
+    )
+    beaten = F.col(key).eqNullSafe(F.col("_key")) & (F.col("id") > F.col("_lowest"))
+    return dedupe_by_key(selection, key).join(contested, beaten, "left_anti")
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:

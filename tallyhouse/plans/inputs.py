@@ -1,12 +1,13 @@
 """What the ready-made queries start from."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import end_of_day
-from tallyhouse.loading.cleaning import clean
+from tallyhouse.loading.cleaning import clean, clean_where
 from tallyhouse.schema import Bank
 from tallyhouse.sources.landing import read_landing
 from tallyhouse.sources.scratch import scratch_folder
@@ -34,6 +35,11 @@ class Inputs:
     def cleaned(self, table: str) -> DataFrame:
         return clean(table, self.raw(table))
 
+    def transactions_where(self, keep: Callable[..., DataFrame], *args, **kwargs) -> DataFrame:
+        """The cleaned transactions that pass a filter, which is applied as they are read."""
+        raw = self.raw("transactions")
+        return clean_where("transactions", raw, lambda rows: keep(rows, *args, **kwargs))
+
     @property
     def customers(self) -> DataFrame:
         return self.cleaned("customers")

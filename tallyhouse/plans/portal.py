@@ -20,7 +20,7 @@ _LOAN_VIEW = {"status": "active", "loan_type": "home"}
 _SETTLED_DEBITS = {"transaction_type": "debit", "status": "completed"}
 _PERIOD = {"from_date": "2025-06-01", "to_date": "2026-03-31"}
 _AMOUNTS = {"min_amount": 50, "max_amount": 5000}
-_TRANSACTION_VIEW = {**_SETTLED_DEBITS, **_PERIOD, **_AMOUNTS, "page": 3, "limit": 50}
+_TRANSACTION_VIEW = _SETTLED_DEBITS | _PERIOD | _AMOUNTS
 
 
 def list_customers(spark: SparkSession, data_dir: str, **view: object) -> DataFrame:
@@ -36,11 +36,14 @@ def list_accounts(spark: SparkSession, data_dir: str, **view: object) -> DataFra
     return page.rows_with_totals()
 
 
-def list_transactions(spark: SparkSession, data_dir: str, **view: object) -> DataFrame:
+def list_transactions(
+    spark: SparkSession, data_dir: str, page: int = 3, limit: int = 50, **view: object
+) -> DataFrame:
     """A page of the transactions of a type, status, period and size, with the list's totals."""
     data = Inputs(spark, data_dir)
-    page = lists.list_transactions(data.transactions, data.accounts, **_TRANSACTION_VIEW | view)
-    return page.rows_with_totals()
+    matches = data.transactions_where(lists.filter_transactions, **_TRANSACTION_VIEW | view)
+    listed = lists.list_transactions(matches, data.accounts, page=page, limit=limit)
+    return listed.rows_with_totals()
 
 
 def list_loans(spark: SparkSession, data_dir: str, **view: object) -> DataFrame:
@@ -51,7 +54,8 @@ def list_loans(spark: SparkSession, data_dir: str, **view: object) -> DataFrame:
 
 def filter_equals(spark: SparkSession, data_dir: str, **wanted: object) -> DataFrame:
     """All transactions with the given column values; by default the completed debits."""
-    return filters.filter_equals(Inputs(spark, data_dir).transactions, **_SETTLED_DEBITS | wanted)
+    data = Inputs(spark, data_dir)
+    return data.transactions_where(filters.filter_equals, **_SETTLED_DEBITS | wanted)
 
 
 def search_text(
@@ -68,8 +72,10 @@ def filter_time_range(
     to_date: filters.TimeBound = _PERIOD["to_date"],
 ) -> DataFrame:
     """All transactions of a period."""
-    transactions = Inputs(spark, data_dir).transactions
-    return filters.filter_time_range(transactions, "transaction_date", from_date, to_date)
+    data = Inputs(spark, data_dir)
+    return data.transactions_where(
+        filters.filter_time_range, "transaction_date", from_date, to_date
+    )
 
 
 def filter_amount_range(
@@ -79,21 +85,22 @@ def filter_amount_range(
     max_amount: filters.AmountBound = _AMOUNTS["max_amount"],
 ) -> DataFrame:
     """All transactions within a range of amounts."""
-    transactions = Inputs(spark, data_dir).transactions
-    return filters.filter_amount_range(transactions, "amount", min_amount, max_amount)
+    data = Inputs(spark, data_dir)
+    return data.transactions_where(filters.filter_amount_range, "amount", min_amount, max_amount)
 
 
 def filter_on_day(spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY) -> DataFrame:
     """Today's transactions."""
-    return filters.filter_on_day(Inputs(spark, data_dir).transactions, "transaction_date", today)
+    data = Inputs(spark, data_dir)
+    return data.transactions_where(filters.filter_on_day, "transaction_date", today)
 
 
 def filter_trailing_days(
     spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY
 ) -> DataFrame:
     """The transactions behind the dashboard's chart of the last 30 days."""
-    transactions = Inputs(spark, data_dir).transactions
-    return filters.filter_trailing_days(transactions, "transaction_date", today)
+    data = Inputs(spark, data_dir)
+    return data.transactions_where(filters.filter_trailing_days, "transaction_date", today)
 
 
 def paginate(spark: SparkSession, data_dir: str, page: int = 40, limit: int = 100) -> DataFrame:

@@ -16,6 +16,8 @@ from tallyhouse.sources.scratch import materialize
 # many comparisons. The others are answered from sorted lists.
 MAX_COMPARISONS = 1_000_000
 
+_MAX_BROADCAST_IDS = 2_000_000
+
 
 def _questions(requests: DataFrame) -> DataFrame:
     """The valid requests. A filter that is not supplied is null, and amounts are in cents."""
@@ -84,11 +86,14 @@ def answer_account_requests(
     searched = ["account_id", "transaction_type", "status", "transaction_date", cents]
     postings = materialize(transactions.select("id", *searched), "postings")
     busy = materialize(_busy_accounts(questions, postings, max_comparisons), "busy-accounts")
+    busy_count = busy.count()
+    if busy_count <= _MAX_BROADCAST_IDS:
+        busy = F.broadcast(busy)
 
     def split(how: str) -> list[DataFrame]:
         return [rows.join(busy, "account_id", how) for rows in (questions, postings)]
 
-    if busy.isEmpty():
+    if busy_count == 0:
         answers = _answer_directly(questions, postings)
     else:
         quiet = _answer_directly(*split("left_anti"))

@@ -4,13 +4,11 @@ Totals are counted before rows are joined to their parents, so orphans are count
 Bad parameters raise ``ValueError`` before any data is read.
 """
 
-import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.basics import record, sum_or_zero
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.filters import (
     AmountBound,
@@ -93,9 +91,8 @@ def list_accounts(
     return _page(matches, listed, "opened_date", Paging.parse(page, limit))
 
 
-def list_transactions(
+def filter_transactions(
     transactions: DataFrame,
-    accounts: DataFrame,
     *,
     account_id: int | None = None,
     transaction_type: str | None = None,
@@ -104,17 +101,27 @@ def list_transactions(
     to_date: TimeBound = None,
     min_amount: AmountBound = None,
     max_amount: AmountBound = None,
-    page: PageParameter = None,
-    limit: PageParameter = None,
-) -> Page:
-    """Transactions with their accounts, latest first."""
-    matches = (
+) -> DataFrame:
+    """The transactions that meet every supplied filter."""
+    return (
         filter_equals(
             transactions, account_id=account_id, transaction_type=transaction_type, status=status
         )
         .transform(filter_time_range, "transaction_date", from_date, to_date)
         .transform(filter_amount_range, "amount", min_amount, max_amount)
     )
+
+
+def list_transactions(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    *,
+    page: PageParameter = None,
+    limit: PageParameter = None,
+    **filters: object,
+) -> Page:
+    """The result of ``filter_transactions``, with the accounts, latest first."""
+    matches = filter_transactions(transactions, **filters)
     listed = with_account(matches, accounts)
     return _page(matches, listed, "transaction_date", Paging.parse(page, limit))
 
@@ -138,22 +145,33 @@ def list_loans(
 def filter_choice_totals(bank: Bank, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Row and page totals of each list, for every status and type on offer and for ``any``."""
 
-    def fits(column: str, choice: str) -> Column:
-        return F.lit(True) if choice == _NO_FILTER else F.col(column) == choice
-
-    def choice_total(status: str, kind: str) -> Column:
-        total = sum_or_zero(F.when(fits("status", status) & fits("kind", kind), F.col("count")))
-        return record(status_filter=status, type_filter=kind, total=total)
-
-    def totals(table: str) -> DataFrame:
-        kind = F.col(TYPE_COLUMNS[table]) if table in TYPES else F.lit(_NO_FILTER)
-        counts = bank[table].groupBy("status", kind.alias("kind")).count()
-        offered = (_NO_FILTER, *STATUSES[table]), (_NO_FILTER, *TYPES.get(table, ()))
-        choices = F.array(*itertools.starmap(choice_total, itertools.product(*offered)))
-        return counts.agg(choices.alias("choices")).select(F.inline("choices"))
-
-    stacked = stack_tables({table: totals(table) for table in TABLES}, "list_name")
-    return stacked.withColumn("total_pages", page_count(F.col("total"), limit))
+    def cells(table: str) -> DataFrame:
+        """Counts by status and type, with null for a value that is not on offer."""
+        rows, statuses, kinds = bank[table], list(STATUSES[table]), list(TYPES.get(table, [None]))
+        status = F.col("status")
+        kind = F.col(TYPE_COLUMNS[table]) if table in TYPES else F.lit(None)
+        counts = rows.groupBy(
+            F.when(status.isin(statuses), status).alias("status"),
+            F.when(kind.isin(kinds), kind).alias("kind"),
+        ).count()
+        zeros = (
+            rows.sparkSession.range(1, numPartitions=1)
+            .select(F.explode(F.lit(statuses)).alias("status"), F.lit(0).alias("count"))
+            .withColumn("kind", F.explode(F.lit(kinds)))
+        )
+        return counts.unionByName(zeros)
+
+    def chosen_by(value: str) -> Column:
+        return F.explode(F.array_compact(F.array(value, F.lit(_NO_FILTER))))
+
+    return (
+        stack_tables({table: cells(table) for table in TABLES}, "list_name")
+        .withColumn("status_filter", chosen_by("status"))
+        .withColumn("type_filter", chosen_by("kind"))
+        .groupBy("list_name", "status_filter", "type_filter")
+        .agg(F.sum("count").alias("total"))
+        .withColumn("total_pages", page_count(F.col("total"), limit))
+    )
 
 
 def export_transaction_pages(

@@ -7,9 +7,9 @@ from tallyhouse.functions.basics import record
 from tallyhouse.functions.text import comma_list
 from tallyhouse.operators import running
 from tallyhouse.operators.dedupe import top_per_key
-from tallyhouse.operators.joins import children_of
+from tallyhouse.operators.joins import children_of, lookup
 from tallyhouse.operators.paging import newest_first, page_count
-from tallyhouse.portal.details import with_account
+from tallyhouse.portal.details import Ids, with_account
 
 RECENT_COUNT = 50
 
@@ -58,13 +58,21 @@ def customer_profiles(
     customers: DataFrame,
     accounts: DataFrame,
     transactions: DataFrame,
+    ids: Ids = None,
     accounts_per_document: int = ACCOUNTS_PER_DOCUMENT,
 ) -> DataFrame:
     """One document for each customer: ``customer``, ``accounts`` and ``recent_transactions``.
 
     Accounts that do not fit into one document continue in further ones, numbered by ``part``, so
     no list is cut short and none grows without bound. The transactions are in part 1.
+
+    Args:
+        ids: one customer's id or a frame of ids, if not all customers are wanted.
     """
+    if ids is not None:
+        customers = lookup(customers, ids)
+        accounts = children_of(accounts, "customer_id", customers)
+        transactions = children_of(transactions, "account_id", accounts)
     part = page_count(F.col("list_position"), accounts_per_document).alias("part")
     held = (
         customer_accounts(customers, accounts)

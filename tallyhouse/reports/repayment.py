@@ -4,6 +4,7 @@ Interest is rounded every month, so no closed formula gives a balance. Each loan
 its months in whole cents, with Spark's array functions.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from tallyhouse.functions.basics import record, whole_quotient
 from tallyhouse.functions.loans import DAYS_PER_INSTALMENT, instalment_count
 from tallyhouse.functions.money import from_cents, to_hundredths
 from tallyhouse.schema import INTEREST_RATE_RANGE, MONEY, MONEY_TOTAL
+from tallyhouse.session import shuffle_partitions
 
 # Cents times basis points a year, divided by this, are cents a month.
 _RATE_SCALE = 12 * 100 * 100
@@ -21,6 +23,8 @@ _HALF_CENT = _RATE_SCALE // 2
 # Appending to an array copies it, so a term is built in stretches. Some run to the year 9999.
 _STRETCH = 60
 
+Step = Callable[[Column], Column]
+
 
 def _repaying(loans: DataFrame, owed: str) -> DataFrame:
     """The active loans with sound terms, with ``debt`` and ``emi`` in cents and ``rate`` in bp."""
@@ -51,12 +55,12 @@ def _after_payment(balance: Column) -> Column:
     return F.when(balance < 10**MONEY.precision, left)
 
 
-def _iterate(start: Column, step, times: Column) -> Column:
+def _iterate(start: Column, step: Step, times: Column) -> Column:
     """``step`` applied to ``start`` so many ``times``."""
     return F.aggregate(F.array_repeat(F.lit(0), times), start, lambda value, _: step(value))
 
 
-def _trail(start: Column, step, length: Column) -> Column:
+def _trail(start: Column, step: Step, length: Column) -> Column:
     """The array of ``start``, ``step(start)`` and so on, of the given ``length``."""
 
     def extend(values: Column) -> Column:
@@ -83,6 +87,8 @@ def amortisation_schedule(loans: DataFrame) -> DataFrame:
     return (
         _repaying(loans, "principal_amount")
         .select("*", F.posexplode(openings).alias("stretch", "opening"))
+        # Stretches are equal pieces of work. Left to itself, Spark would size tasks by their bytes.
+        .repartition(shuffle_partitions(loans.sparkSession), "loan_id", "stretch")
         .select("*", F.posexplode(balances).alias("month", "balance"))
         .withColumn("instalment_number", paid_before + F.col("month") + 1)
         .select(

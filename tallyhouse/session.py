@@ -46,6 +46,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before any are coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[str], Result], names: Collection[str]
 ) -> list[Result]:

@@ -99,19 +99,25 @@ class DailyTotals(StreamJob):
 
     def _prepare(self, arrivals: DataFrame) -> DataFrame:
         day = F.col("transaction_date").cast("date").alias("transaction_day")
+        # dropDuplicates would send every copy of an id to one task; an aggregate folds them first.
+        # The current time is fixed for each batch, so it tells whether an earlier one had the id.
         return (
             filter_trailing_days(keep_positive(arrivals), "transaction_date", self.today)
-            .select("id", day, "amount")
-            .dropDuplicates(["id"])
-            .groupBy("transaction_day")
-            .agg(
-                F.count("*").alias("transaction_count"),
-                money_sum(F.col("amount")).alias("amount_sum"),
-            )
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("id", day, "amount")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .withColumns({"transaction_count": F.lit(1), "amount_sum": F.col("amount")})
         )
 
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        super()._store(self._combine(batch), batch_id)
+
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return latest_batch_wins(rows, "transaction_day")
+        return rows.groupBy("transaction_day").agg(
+            F.sum("transaction_count").alias("transaction_count"),
+            money_sum(F.col("amount_sum")).alias("amount_sum"),
+        )
 
 
 @dataclass
@@ -164,7 +170,7 @@ class AccountSummary(StreamJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         messages = self._table("messages", last_per_reference)
-        arrived = messages.write(batch, batch_id)
+        arrived = messages.write(last_per_reference(batch), batch_id)
         known = messages.versions()
         # Superseded messages count too, since a correction also touches the account it leaves.
         touched = sharing_key(known, "reference_id", arrived).select("account_id").distinct()

@@ -3,8 +3,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.loading.cleaning import clean
+from tallyhouse.loading.cleaning import clean, clean_where
 from tallyhouse.operators import cleanse
+from tallyhouse.operators.dedupe import dedupe_by_key
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.schema import STORED_SCHEMAS
 from tests.support import bag, column, frame
@@ -48,6 +49,21 @@ def test_amounts_are_filtered_before_duplicates_are_dropped(spark):
     assert column(clean("transactions", frame(spark, "raw_transactions", raw)), "id") == [2]
 
 
+def test_a_key_can_have_several_columns(spark):
+    contacts = [("a", "1"), ("a", "2"), ("a", "1"), ("a", None), ("a", None)]
+    rows = [{"id": n, "email": email, "phone": phone} for n, (email, phone) in enumerate(contacts)]
+    deduped = dedupe_by_key(frame(spark, "customers", rows), "email", "phone")
+    assert column(deduped, "id") == [0, 1, 3]
+
+
+def test_a_row_that_fails_an_early_filter_still_displaces_its_duplicates(spark):
+    postings = [(1, None, "failed"), (2, None, "pending"), (3, "R", "pending"), (4, "R", "pending")]
+    rows = [{"id": n, "amount": 1, "reference_id": key, "status": s} for n, key, s in postings]
+    raw = frame(spark, "raw_transactions", rows * 2)
+    pending = clean_where("transactions", raw, lambda rows: rows.where("status = 'pending'"))
+    assert column(pending, "id") == [3]
+
+
 def test_only_a_null_currency_is_defaulted(spark):
     raw = [
         {"id": n, "account_number": str(n), "currency": c} for n, c in enumerate([None, " ", "EUR"])

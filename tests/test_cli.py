@@ -89,6 +89,9 @@ def test_changes_reach_the_store_in_batches_and_streams(spark, loaded, tmp_path)
     assert PendingSettlement(spark, f"{tmp_path}/job").result().first().outcome == "open"
 
 
-def test_a_ready_made_query_is_shown(spark, small_dir, capsys):
-    assert main(["query", "dashboard_summary", small_dir]) == 0
-    assert "total_customers" in capsys.readouterr().out
+def test_a_ready_made_query_takes_parameters_and_is_shown(spark, tmp_path, capsys):
+    posting = {"id": 1, "amount": 5, "transaction_date": "2001-02-03 04:05:06"}
+    landing = write_landing(tmp_path, {"raw_transactions": [posting]})
+    assert main(["query", "filter_on_day", landing, "today=2001-02-03"]) == 0
+    assert "2001-02-03 04:05:06" in capsys.readouterr().out
+    assert main(["query", "list_loans", landing, "limit=101"]) == 1

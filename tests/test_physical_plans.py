@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.loading.full_load import store_bank
 from tallyhouse.operators import dedupe, joins
+from tallyhouse.plans import portal
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.portal import dashboard, details, lists, profiles
 from tallyhouse.quality.suites import standard_suites
@@ -44,6 +45,12 @@ def test_list_filters_reach_the_scan_and_a_page_is_a_top_k(bank):
     assert "TakeOrderedAndProject(limit=50, offset=25" in plan
 
 
+def test_list_filters_also_reach_the_scan_of_a_raw_extract(spark, small_dir):
+    plan = final_plan(portal.list_transactions(spark, small_dir))
+    assert "GreaterThanOrEqual(transaction_date,2025-06-01T00:00)" in plan
+    assert "ReadSchema: struct<id:bigint,amount:decimal(15,2),reference_id:string>" in plan
+
+
 def test_the_dashboard_reads_only_the_times_of_the_transactions(bank):
     plan = final_plan(dashboard.headline_counts(bank, TODAY))
     assert "LessThan(transaction_date,2026-05-12T00:00)" in plan

@@ -125,6 +125,12 @@ def test_profile_documents_hold_whole_rows_in_list_order(spark, accounts, custom
     assert (nobody["accounts"], nobody["recent_transactions"]) == ([], [])
 
 
+def test_one_customer_can_be_asked_for(spark, accounts, customers):
+    postings = frame(spark, "transactions", [{"id": n, "account_id": n} for n in (1, 2)])
+    profile = profiles.customer_profiles(customers, accounts, postings, ids=7)
+    assert tuples(profile.select("customer.name", "recent_transactions.id")) == [("ANN", [1])]
+
+
 def test_an_outsize_profile_continues_in_further_documents(spark, customers):
     many = frame(spark, "accounts", [{"id": n, "customer_id": 7} for n in range(5)])
     posting = frame(spark, "transactions", [{"id": 9, "account_id": 4}])

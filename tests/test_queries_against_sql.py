@@ -1,5 +1,6 @@
 """Every query that SQL can state must return exactly what its statement returns."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,13 +13,18 @@ QUERIES = catalogue()
 STATED = sorted(set(QUERIES) & set(stated_names()))
 UNSTATED = sorted(set(QUERIES) - set(STATED))
 
+# No plan may pair all rows with all others, or send rows through Python.
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Start the selected queries side by side: one alone would leave most cores idle."""
 
     def run(name, data_dir):
-        return QUERIES[name](spark, data_dir).toArrow()
+        rows = QUERIES[name](spark, data_dir)
+        assert not UNSCALABLE.findall(rows._jdf.queryExecution().executedPlan().toString())
+        return rows.toArrow()
 
     selected = [
         item.callspec.params for item in request.session.items if item.parent is request.node
