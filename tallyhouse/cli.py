@@ -71,7 +71,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    raw = read_extracts(spark, args.extracts, multiline=not args.single_line)
+    raw = read_extracts(spark, args.extracts)
     store = _open_store(spark, args.store, args.by_month)
     if args.quarantine:
         rejected = quarantine.load_with_quarantine(raw, store, args.quarantine, args.today)
@@ -113,7 +113,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if job_type in (jobs.AccountSummary, jobs.QualityMonitor):
         if not args.store:
             raise ValueError(f"{args.job} needs --store, to look accounts up")
-        job = job_type(spark, args.folder, _open_store(spark, args.store).read("accounts"))
+        job = job_type(spark, args.folder, _open_store(spark, args.store))
     elif job_type is jobs.DailyTotals:
         job = job_type(spark, args.folder, args.today)
     else:
@@ -121,6 +121,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     arrivals = read_deliveries(spark, args.inbox, job.reads, args.format)
     job.start(arrivals, **trigger).awaitTermination()
+    if job_type is jobs.TransactionLoad and args.store:
+        _open_store(spark, args.store).overwrite({"transactions": job.result()})
 
 
 def _read_like(default: object, text: str) -> object:
@@ -167,11 +169,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("extracts", help="the folder with customers.csv, accounts.csv and so on")
     load.add_argument("store", help=_STORE_HELP)
     load.add_argument("--by-month", action="store_true", help="keep transactions by month")
-    load.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no field has a line break, so files can be split",
-    )
     strictness = load.add_mutually_exclusive_group()
     strictness.add_argument("--quarantine", metavar="FOLDER", help="set faulty rows aside here")
     strictness.add_argument("--keep-null-keys", action="store_true", help="keep all keyless rows")
@@ -198,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inbox", help="the folder in which files arrive")
     stream.add_argument("folder", help="where the job keeps its result and its progress")
-    stream.add_argument("--store", help=_STORE_HELP)
+    stream.add_argument("--store", help="where accounts are looked up, or a finished load is put")
     stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
 

@@ -92,7 +92,7 @@ def anomaly_scores(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
         "time": _time_score(bank),
         "currency": _currency_score(),
     }
-    scored = observed.join(habits, its_own).select(
+    scored = observed.join(habits, its_own, "left").select(
         *observed.drop("size", "part").columns,
         *(F.round(score, 6).alias(f"{name}_score") for name, score in scores.items()),
     )

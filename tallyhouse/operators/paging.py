@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.basics import whole_quotient
+from tallyhouse.operators.reshape import before_merge
 from tallyhouse.operators.running import number_rows
 
 DEFAULT_LIMIT = 25
@@ -17,7 +18,7 @@ MAX_LIMIT = 100
 LEADING_INTEGER = r"^ *([+-]?[0-9]{1,9})"
 
 # A top-k merges this many rows from every task in one place. Deeper pages are numbered instead.
-MAX_TOP_K = 1_000
+MAX_TOP_K = 5_000
 
 
 def newest_first(column: str) -> list[Column]:
@@ -73,7 +74,7 @@ def paginate(rows: DataFrame, order: Sequence[Column], paging: Paging) -> DataFr
         numbered = number_rows(rows, order, "list_position")
         on_page = F.col("list_position").between(paging.offset + 1, last)
         return numbered.where(on_page).orderBy("list_position")
-    page = rows.orderBy(*order).offset(paging.offset).limit(paging.limit)
+    page = before_merge(rows).orderBy(*order).offset(paging.offset).limit(paging.limit)
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return page.withColumn("list_position", place + paging.offset)
 

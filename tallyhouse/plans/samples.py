@@ -26,7 +26,7 @@ def generate_test_extracts(
     sizes = sizes or {table: rows.count() for table, rows in landed.items()}
     folder = output_folder(spark, target)
     write_extracts(generate_bank(spark, today, sizes, seed), folder)
-    return key_summary(read_extracts(spark, folder, multiline=False))
+    return key_summary(read_extracts(spark, folder))
 
 
 def inject_defects(

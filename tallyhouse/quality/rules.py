@@ -164,12 +164,13 @@ class Suite:
     def evaluate(self, rows: DataFrame) -> DataFrame:
         """One row for each rule, with its counts and its ``success``.
 
-        All rules share one scan. Only a second or later ``Unique`` rule needs one of its own.
+        All rules share one scan and shuffle no rows, except that a ``Unique`` rule groups its own
+        column.
         """
-        apart = [rule for rule in self.rules if isinstance(rule, Unique)][1:]
-        scans = [[rule for rule in self.rules if rule not in apart], *([rule] for rule in apart)]
-        results = union_all(self._scan(rows, rules) for rules in scans)
-        return results.withColumn("success", F.col("unexpected_count") == 0)
+        shared = [rule for rule in self.rules if not isinstance(rule, Unique)]
+        scans = [self._count(rows, shared)] if shared else []
+        scans += [self._count(rows, [rule], rule.column) for rule in self.only(Unique).rules]
+        return union_all(scans).withColumn("success", F.col("unexpected_count") == 0)
 
     def failed_rows(self, rows: DataFrame) -> DataFrame:
         """The ``id`` of every row, once for each rule that it breaks."""
@@ -179,8 +180,7 @@ class Suite:
         ]
         repeated = [
             findings(with_repeats(rows, rule.column), ["id"], [(rule.flags(), self._tag(rule))])
-            for rule in self.rules
-            if isinstance(rule, Unique)
+            for rule in self.only(Unique).rules
         ]
         failures = union_all([findings(rows, ["id"], by_row), *repeated])
         return failures.select("suite", "rule", "column_name", "category", "id")
@@ -189,9 +189,8 @@ class Suite:
         names = {"suite": self.name, "rule": rule.kind, "column_name": rule.column}
         return record(**names, category=rule.category, **counts)
 
-    def _scan(self, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """Count by the value of the unique column, if there is one, and then add the counts up."""
-        key = [rule.column for rule in rules if isinstance(rule, Unique)]
+    def _count(self, rows: DataFrame, rules: Sequence[Rule], *key: str) -> DataFrame:
+        """Count within each value of ``key``, or else in one group, and add the counts up."""
         groups = rows.groupBy(*key).agg(
             F.count("*").alias("_rows"),
             *(F.count_if(rule.missing()).alias(f"_missing{n}") for n, rule in enumerate(rules)),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.basics import sum_or_zero
 from tallyhouse.functions.times import month_key, month_start
 from tallyhouse.loading.cleaning import loadable
+from tallyhouse.operators.reshape import before_merge
 
 # 2^14 buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -50,9 +51,7 @@ def busiest_accounts(raw_transactions: DataFrame, share: float = 0.002) -> DataF
     A second scan counts only those, which removes the false alarms.
     """
     accounts = raw_transactions.select("account_id").dropna()
-    # The sketches are merged in one task, so there is one for each core rather than for each file.
-    per_core = accounts.coalesce(accounts.sparkSession.sparkContext.defaultParallelism)
-    candidates = per_core.freqItems(["account_id"], share / 2).first()[0]
+    candidates = before_merge(accounts).freqItems(["account_id"], share / 2).first()[0]
     candidate = F.when(F.col("account_id").isin(candidates), F.col("account_id"))
     counts = accounts.groupBy(candidate.alias("account_id")).count()
     return (

@@ -1,6 +1,7 @@
 """CSV extracts: ``<folder>/<table>.csv``, either one file or a folder of parts with headers."""
 
 import functools
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,10 @@ from tallyhouse.schema import DEFAULT_CURRENCY, RAW_SCHEMAS, TABLES, TEXT, Bank
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Location
 
+log = logging.getLogger(__name__)
+
+LARGE_FILE_BYTES = 256 * 2**20
+
 # RFC 4180: inner quotes are doubled, a backslash means nothing, and spaces are data.
 CSV_DIALECT = {
     "header": True,
@@ -35,42 +40,48 @@ def extract_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
-) -> DataFrame:
+def _reads_files_whole(spark: SparkSession, path: str) -> bool:
+    """Whether each file goes to one task, which is how Spark reads line breaks in quoted fields.
+
+    That costs nothing while files are small. A large one is split, if no field breaks a line.
+    """
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return True
+    if lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return False
+    log.warning("%s has line breaks in fields; deliver it in smaller parts to read it faster", path)
+    return True
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV by the names in its header. An empty or unreadable field is null.
 
     Args:
         schema: the types of the known columns, in any order; other columns are text. Without it
             the types are inferred, which takes a second pass and loses leading zeros.
-        multiline: allow line breaks in quoted fields. Each file is then read by a single task, so
-            deliver large extracts in parts, or turn this off where there are no such fields.
     """
     reader = spark.read.options(**CSV_DIALECT)
+    whole = _reads_files_whole(spark, path)
     if schema is None:
-        return reader.csv(path, multiLine=multiline, inferSchema=True)
+        return reader.csv(path, multiLine=whole, inferSchema=True)
     header = reader.csv(path).columns
     in_file_order = [
         schema[name] if name in schema.names else StructField(name, TEXT) for name in header
     ]
     # Not enforcing the schema makes a part with another header fail rather than be misread.
-    return reader.csv(path, StructType(in_file_order), multiLine=multiline, enforceSchema=False)
+    return reader.csv(path, StructType(in_file_order), multiLine=whole, enforceSchema=False)
 
 
 def read_extract(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    loaded_at: datetime | None = None,
-    multiline: bool = True,
+    spark: SparkSession, folder: str, table: str, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Read one extract into its raw schema. Only columns that have a default may be omitted."""
     schema = RAW_SCHEMAS[table]
     path = extract_path(folder, table)
     defaults = column_defaults(table, loaded_at or datetime.now())
     rows = supply_omitted(
-        read_csv(spark, path, schema, multiline),
-        {name: F.lit(text) for name, text in defaults.items()},
+        read_csv(spark, path, schema), {name: F.lit(text) for name, text in defaults.items()}
     )
     lacking = [name for name in schema.names if name not in rows.columns]
     if lacking:
@@ -78,15 +89,13 @@ def read_extract(
     return conform(rows, schema)
 
 
-def read_extracts(
-    spark: SparkSession, folder: str, loaded_at: datetime | None = None, multiline: bool = True
-) -> Bank:
+def read_extracts(spark: SparkSession, folder: str, loaded_at: datetime | None = None) -> Bank:
     """Read all four extracts, or refuse if any is missing."""
     paths = [extract_path(folder, table) for table in TABLES]
     missing = [path for path in paths if not Location(spark, path).exists()]
     if missing:
         raise FileNotFoundError(f"missing extracts: {', '.join(missing)}")
-    read = functools.partial(read_extract, spark, folder, loaded_at=loaded_at, multiline=multiline)
+    read = functools.partial(read_extract, spark, folder, loaded_at=loaded_at)
     return Bank(*side_by_side(spark, read, TABLES))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from tallyhouse.schema import STORED_SCHEMAS, TABLES
 from tallyhouse.session import is_local
+from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -72,30 +73,41 @@ class DatabaseStore:
     def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace these tables one after another, parents first."""
         for table in sorted(tables, key=TABLES.index):
-            self._write(table, tables[table], "overwrite", rows_before=0)
+            self._send(table, tables[table], "overwrite")
+            log.info("%s: overwrite wrote %d rows", table, self._settle(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table."""
-        self._write(table, rows, "append", rows_before=self._checked_count(table))
+        before, _ = self._counts(table)
+        self._send(table, rows, "append")
+        log.info("%s: append wrote %d rows", table, self._settle(table) - before)
 
-    def _write(self, table: str, rows: DataFrame, mode: str, rows_before: int) -> None:
+    def _send(self, table: str, rows: DataFrame, mode: str) -> None:
         # Repartitioning limits the connections without limiting the work that comes before.
         writer = rows.to(STORED_SCHEMAS[table]).repartition(self.connections, "id").write
         options = {"url": self.url, "dbtable": table, "batchsize": "10000", **self.options}
         writer.format("jdbc").options(**options).mode(mode).save()
-        log.info("%s: %s wrote %d rows", table, mode, self._checked_count(table) - rows_before)
 
-    def _checked_count(self, table: str) -> int:
-        """Count a table's rows, and refuse to go on if an id is there twice.
+    def _settle(self, table: str) -> int:
+        """Make sure that a table holds each id once, and return its size.
 
         Each task commits its rows in one transaction, so a failed task leaves nothing behind. But
-        one whose executor is lost just after the commit is run again, and writes them twice.
+        one whose executor is lost just after the commit is run again, and writes them twice. In
+        that rare case the table is written anew without the copies.
         """
-        rows, ids = self._ask(f'SELECT COUNT(*) AS n, COUNT(DISTINCT "id") AS ids FROM {table}')
-        if rows != ids:
-            raise RuntimeError(f"{table} holds {rows - ids} repeated ids; load it again")
+        rows, ids = self._counts(table)
+        while rows > ids:
+            once = materialize(self.read(table).distinct(), table)
+            if once.count() > ids:
+                raise ValueError(f"{table} holds rows that share an id or have none")
+            log.warning("%s: removing %d rows that were written twice", table, rows - ids)
+            self._send(table, once, "overwrite")
+            rows, ids = self._counts(table)
         return rows
 
+    def _counts(self, table: str) -> Row:
+        return self._ask(f'SELECT COUNT(*) AS n, COUNT(DISTINCT "id") AS ids FROM {table}')
+
     def _ask(self, query: str) -> Row:
         return self._reader().load(query=query).first()
 

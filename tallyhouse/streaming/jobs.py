@@ -25,6 +25,7 @@ from tallyhouse.operators.joins import sharing_key, with_parent
 from tallyhouse.quality.rules import Between, InSet, NotNull
 from tallyhouse.reports.views import accounts_with_activity, activity_by_account
 from tallyhouse.schema import ARRIVAL, STATUSES, TYPES
+from tallyhouse.sources.store import Store
 from tallyhouse.streaming.batch_table import BatchTable, Combine, latest_batch_wins
 
 
@@ -45,7 +46,7 @@ class StreamJob(ABC):
             self._prepare(arrivals)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._store)
+            .foreachBatch(self._write)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -66,7 +67,7 @@ class StreamJob(ABC):
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Fold the stored rows of several batches into the result."""
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
         self._table().write(batch, batch_id)
 
     def _table(self, name: str = "result", combine: Combine | None = None) -> BatchTable:
@@ -110,8 +111,8 @@ class DailyTotals(StreamJob):
             .withColumns({"transaction_count": F.lit(1), "amount_sum": F.col("amount")})
         )
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        super()._store(self._combine(batch), batch_id)
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        super()._write(self._combine(batch), batch_id)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("transaction_day").agg(
@@ -160,15 +161,15 @@ class AccountSummary(StreamJob):
     """
 
     reads = "transaction_feed"
-    accounts: DataFrame
+    store: Store
 
     def result(self) -> DataFrame:
-        return accounts_with_activity(self.accounts, super().result(), "inner")
+        return accounts_with_activity(self.store.read("accounts"), super().result(), "inner")
 
     def _prepare(self, arrivals: DataFrame) -> DataFrame:
         return postings(arrivals).drop("currency", "description", "status")
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
         messages = self._table("messages", last_per_reference)
         arrived = messages.write(last_per_reference(batch), batch_id)
         known = messages.versions()
@@ -177,7 +178,7 @@ class AccountSummary(StreamJob):
         ever_theirs = sharing_key(known, "account_id", touched)
         current = last_per_reference(sharing_key(known, "reference_id", ever_theirs))
         summaries = touched.join(activity_by_account(current), "account_id", "left")
-        super()._store(summaries, batch_id)
+        super()._write(summaries, batch_id)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         # An account that has lost its last message is stored with nulls.
@@ -186,10 +187,13 @@ class AccountSummary(StreamJob):
 
 @dataclass
 class QualityMonitor(StreamJob):
-    """Counts the faults of arriving messages for each clock hour. Repeats count every time."""
+    """Counts the faults of arriving messages for each clock hour. Repeats count every time.
+
+    Each batch is checked against the accounts that are in ``store`` at that time.
+    """
 
     reads = "transaction_feed"
-    accounts: DataFrame
+    store: Store
 
     @staticmethod
     def _faults() -> dict[str, Column]:
@@ -204,17 +208,18 @@ class QualityMonitor(StreamJob):
     def _prepare(self, arrivals: DataFrame) -> DataFrame:
         return trim_strings(arrivals).withColumn("hour_start", hour_start(F.col("received_at")))
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
         # Counting by account first leaves a hot account one row an hour to look up.
         counts = batch.groupBy("hour_start", "account_id").agg(
             F.count("*").alias("element_count"),
             *(F.count_if(fault).alias(name) for name, fault in self._faults().items()),
         )
         unknown = F.col("account_id").isNotNull() & F.col("known").isNull()
-        looked_up = with_parent(counts, "account_id", self.accounts, "left", known="id").withColumn(
+        accounts = self.store.read("accounts")
+        looked_up = with_parent(counts, "account_id", accounts, "left", known="id").withColumn(
             "unknown_account", F.when(unknown, F.col("element_count")).otherwise(0)
         )
-        super()._store(self._combine(looked_up), batch_id)
+        super()._write(self._combine(looked_up), batch_id)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         faults = [*self._faults(), "unknown_account"]

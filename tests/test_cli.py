@@ -89,6 +89,14 @@ def test_changes_reach_the_store_in_batches_and_streams(spark, loaded, tmp_path)
     assert PendingSettlement(spark, f"{tmp_path}/job").result().first().outcome == "open"
 
 
+def test_a_streamed_load_ends_in_the_store(spark, extracts, loaded, tmp_path):
+    inbox, store = f"{extracts}/transactions.csv", f"{tmp_path}/store"
+    command = ["stream", "load", inbox, f"{tmp_path}/job", "--format", "csv", "--store", store]
+    assert main(command) == 0
+    streamed, batch = (ParquetStore(spark, root).read("transactions") for root in (store, loaded))
+    assert bag(streamed) == bag(batch)
+
+
 def test_a_ready_made_query_takes_parameters_and_is_shown(spark, tmp_path, capsys):
     posting = {"id": 1, "amount": 5, "transaction_date": "2001-02-03 04:05:06"}
     landing = write_landing(tmp_path, {"raw_transactions": [posting]})

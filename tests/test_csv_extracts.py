@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import csv_files
 from tallyhouse.plans.inputs import Inputs
@@ -12,6 +13,13 @@ from tallyhouse.sources import csv_extracts, csv_records
 from tests.support import bag, column, frame, write_landing
 
 
+@pytest.fixture(params=["small", "large"])
+def file_size(request, monkeypatch):
+    if request.param == "large":
+        monkeypatch.setattr(csv_extracts, "LARGE_FILE_BYTES", 0)
+    return request.param
+
+
 def test_extracts_read_back_unchanged_except_for_empty_texts(spark, awkward_dir, tmp_path):
     raw = Inputs(spark, awkward_dir).raw_bank
     csv_extracts.write_extracts(raw, str(tmp_path))
@@ -20,6 +28,7 @@ def test_extracts_read_back_unchanged_except_for_empty_texts(spark, awkward_dir,
         assert bag(rows) == bag(raw[table].replace("", None))
 
 
+@pytest.mark.usefixtures("file_size")
 def test_any_text_survives_the_round_trip(spark, tmp_path):
     texts = ['"', '""', ' "a" ', "a\rb", "a\r\nb", "\n", "end\r", "#hash", "\\", '\\"']
     texts += ["null", "\\N", "\ufeffmark", "a\x00b", "x" * 100_000]
@@ -29,21 +38,29 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
     assert bag(csv_extracts.read_extract(spark, str(tmp_path), "transactions")) == bag(written)
 
 
+def test_a_large_file_without_line_breaks_in_fields_is_split(spark, configure, tmp_path, file_size):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "any.csv").write_text("id,name\n" + '1,"a, ""b"""\n' * 1000)
+    rows = csv_extracts.read_csv(spark, f"{tmp_path}/any.csv", RAW_SCHEMAS["customers"])
+    assert bag(rows) == {(1, 'a, "b"'): 1000}
+    assert (len(bag(rows.select(F.spark_partition_id()))) > 1) == (file_size == "large")
+
+
 def test_an_existing_extract_is_never_written_over(spark, tmp_path):
     (tmp_path / "loans.csv").write_text("id\n1\n")
     with pytest.raises(PySparkException, match="already exists"):
         csv_extracts.write_extract(frame(spark, "raw_loans", []), str(tmp_path), "loans")
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.usefixtures("file_size")
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
-def test_columns_are_found_by_name_and_omitted_ones_defaulted(spark, tmp_path, multiline, encoding):
+def test_columns_are_found_by_name_and_omitted_ones_defaulted(spark, tmp_path, encoding):
     (tmp_path / "customers.csv").write_bytes(
         "phone,branch,id,name,email,address,date_of_birth,status_code\r\n"
         '0123456,9,1,Ann,,"x ""q"", y",01/02/1990,N/A\r\n'.encode(encoding)
     )
     now = datetime(2026, 5, 11, 8)
-    row = csv_extracts.read_extract(spark, str(tmp_path), "customers", now, multiline).first()
+    row = csv_extracts.read_extract(spark, str(tmp_path), "customers", now).first()
     assert tuple(row) == (1, "Ann", None, "0123456", 'x "q", y', "01/02/1990", None, now, False)
 
 

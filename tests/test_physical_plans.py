@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.loading.full_load import store_bank
-from tallyhouse.operators import dedupe, joins
+from tallyhouse.operators import dedupe, joins, paging
 from tallyhouse.plans import portal
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.portal import dashboard, details, lists, profiles
@@ -71,9 +71,12 @@ def test_unused_columns_are_pruned_through_the_cleaning(spark, small_dir):
     assert "description" not in plan and "balance" not in plan
 
 
-def test_a_suite_scans_its_table_once(bank):
-    results = standard_suites(TODAY)["transactions"].evaluate(bank.transactions)
-    assert final_plan(results).count("FileScan") == 1
+def test_a_suite_shares_one_scan_and_shuffles_only_its_unique_column(bank):
+    plan = final_plan(standard_suites(TODAY)["transactions"].evaluate(bank.transactions))
+    assert plan.count("FileScan") == 2
+    assert plan.count("ReadSchema: struct<reference_id:string>") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert final_plan(standard_suites(TODAY)["loans"].evaluate(bank.loans)).count("FileScan") == 1
 
 
 def test_recent_transactions_are_cut_down_before_both_shuffles(bank):
@@ -88,6 +91,9 @@ HOT_JOINS = {
     "with_children": lambda hot, bank: joins.with_children(
         bank.accounts.withColumnRenamed("id", "account_id"), hot, "account_id"
     ),
+    "page": lambda hot, bank: paging.paginate(
+        details.with_account(hot, bank.accounts), [F.asc("id")], paging.Paging()
+    ),
     "sharing_key": lambda hot, _: joins.sharing_key(hot, "account_id", hot),
     "with_repeats": lambda hot, _: dedupe.with_repeats(hot, "account_id"),
 }

@@ -75,14 +75,21 @@ def test_reading_some_months_leaves_the_others_unopened(spark, tmp_path):
     assert column(ParquetStore(spark, str(tmp_path)).read_months(["2026-01"]), "id") == [1]
 
 
-def test_database_writes_are_logged_and_checked_for_repeats(spark, caplog):
+def test_database_writes_are_logged(spark, caplog):
     database = DatabaseStore.in_process(spark)
     with caplog.at_level(logging.INFO, "tallyhouse"):
         database.overwrite({"loans": with_ids(spark, "loans", 1, 2)})
         database.append("loans", with_ids(spark, "loans", 3))
     assert caplog.messages == ["loans: overwrite wrote 2 rows", "loans: append wrote 1 rows"]
-    with pytest.raises(RuntimeError, match="1 repeated ids"):
-        database.append("loans", with_ids(spark, "loans", 3))
+
+
+def test_rows_sent_twice_are_stored_once_but_a_clash_of_ids_fails(spark):
+    database = DatabaseStore.in_process(spark)
+    database.overwrite({"loans": with_ids(spark, "loans", 1, 2)})
+    database.append("loans", with_ids(spark, "loans", 2, 3))
+    assert column(database.read("loans"), "id") == [1, 2, 3]
+    with pytest.raises(ValueError, match="share an id"):
+        database.append("loans", frame(spark, "loans", [{"id": 3, "status": "different"}]))
 
 
 def test_the_database_and_its_credentials_come_from_settings(spark, configure):

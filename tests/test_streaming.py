@@ -1,4 +1,4 @@
-"""Each delivery is processed by a newly started job, so every test also resumes after a stop."""
+"""Most deliveries are processed by a newly started job, which thus also resumes after a stop."""
 
 import itertools
 
@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.inputs import EXTRACT_DAY
 from tallyhouse.schema import RAW_SCHEMAS
+from tallyhouse.sources.store import ParquetStore
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.deliveries import read_deliveries
 from tests.support import arrow_table, frame, stopping_at_move, tuples
@@ -19,21 +20,25 @@ class Feed:
     def __init__(self, spark, folder, job_type, *arguments, snapshot_every=2):
         self._inbox, self._numbers = folder / "inbox", itertools.count()
         self._inbox.mkdir()
-        self._job = job_type(spark, f"{folder}/job", *arguments, snapshot_every=snapshot_every)
-        self._arrivals = read_deliveries(spark, str(self._inbox), job_type.reads)
+        self.job = job_type(spark, f"{folder}/job", *arguments, snapshot_every=snapshot_every)
+        self.arrivals = read_deliveries(spark, str(self._inbox), job_type.reads)
 
-    def deliver(self, *rows):
-        path = self._inbox / f"{next(self._numbers)}.parquet"
-        pq.write_table(arrow_table(self._job.reads, list(rows)), path)
-        return self.resume()
+    def drop_off(self, *rows):
+        unfinished = self._inbox / "_unfinished"
+        pq.write_table(arrow_table(self.job.reads, list(rows)), unfinished)
+        unfinished.rename(self._inbox / f"{next(self._numbers)}.parquet")
 
-    def resume(self):
-        return sorted(tuples(self._job.catch_up(self._arrivals)))
+    def deliver(self, *rows):
+        """Drop rows off, run the job until it has caught up, and return its result."""
+        self.drop_off(*rows)
+        return sorted(tuples(self.job.catch_up(self.arrivals)))
 
 
 @pytest.fixture
-def accounts(spark):
-    return frame(spark, "accounts", [{"id": 1}, {"id": 2}])
+def store(spark, tmp_path):
+    stored = ParquetStore(spark, f"{tmp_path}/store")
+    stored.overwrite({"accounts": frame(spark, "accounts", [{"id": 1}, {"id": 2}])})
+    return stored
 
 
 def message(number, minute, **values):
@@ -68,7 +73,7 @@ def test_a_batch_that_fails_is_counted_exactly_once(spark, tmp_path, stored):
 
 
 @pytest.mark.parametrize("every", [1, 2])
-def test_a_correction_takes_a_posting_away_from_its_old_account(spark, tmp_path, accounts, every):
+def test_a_correction_takes_a_posting_away_from_its_old_account(spark, tmp_path, store, every):
     def summary(rows):
         return [
             (account, n, credit, debit, last.day) for account, _, _, n, credit, debit, last in rows
@@ -78,7 +83,7 @@ def test_a_correction_takes_a_posting_away_from_its_old_account(spark, tmp_path,
         values = {"account_id": account, "transaction_type": kind, "reference_id": reference}
         return message(number, number, transaction_date=f"2026-01-0{day}", **values)
 
-    feed = Feed(spark, tmp_path, jobs.AccountSummary, accounts, snapshot_every=every)
+    feed = Feed(spark, tmp_path, jobs.AccountSummary, store, snapshot_every=every)
     first = feed.deliver(posting(2, "R", 1, "credit", 9), posting(3, "S", 1, "debit", 4))
     assert summary(first) == [(1, 2, 5, 5, 9)]
     moved = feed.deliver(posting(4, "R", 2, "debit", 1))
@@ -87,8 +92,8 @@ def test_a_correction_takes_a_posting_away_from_its_old_account(spark, tmp_path,
     assert summary(emptied) == [(2, 1, 0, 5, 1)]
 
 
-def test_hourly_faults_add_up_over_deliveries(spark, tmp_path, accounts):
-    feed = Feed(spark, tmp_path, jobs.QualityMonitor, accounts)
+def test_hourly_faults_add_up_over_deliveries(spark, tmp_path, store):
+    feed = Feed(spark, tmp_path, jobs.QualityMonitor, store)
     sound = message(1, 0, account_id=1)
     faulty = message(2, 59, account_id=3, amount=0, status="odd")
     assert [row[1:] for row in feed.deliver(sound)] == [(1, 0, 0, 0, 0, 0, 0, True)]
@@ -97,6 +102,20 @@ def test_hourly_faults_add_up_over_deliveries(spark, tmp_path, accounts):
     assert [row[1:] for row in feed.deliver(faulty)] == [(3, 2, 0, 2, 0, 0, 2, False)]
 
 
+def test_a_running_monitor_sees_accounts_that_were_opened_meanwhile(spark, tmp_path, store):
+    feed = Feed(spark, tmp_path, jobs.QualityMonitor, store)
+    running = feed.job.start(feed.arrivals)
+    try:
+        feed.drop_off(message(1, 0, account_id=3))
+        running.processAllAvailable()
+        store.overwrite({"accounts": frame(spark, "accounts", [{"id": 3}])})
+        feed.drop_off(message(2, 0, account_id=3))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(feed.job.result().select("element_count", "unknown_account")) == [(2, 1)]
+
+
 def test_a_pending_reference_takes_the_outcome_that_arrived_first(spark, tmp_path):
     def outcomes(rows):
         return [(reference, outcome, seconds) for reference, _, outcome, _, seconds in rows]
