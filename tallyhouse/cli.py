@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -28,6 +28,8 @@ from tallyhouse.synthetic.generate import STANDARD_SIZES, generate_bank
 
 log = logging.getLogger("tallyhouse")
 
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
 _STORE_HELP = "a folder of stored tables, or a jdbc: URL"
 
 
@@ -160,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write the result to this new Parquet folder")
 
-    def command(name: str, run, summary: str, *parents: argparse.ArgumentParser):
+    def command(
+        name: str, run: Command, summary: str, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary, parents=parents)
         sub.set_defaults(run=run)
         return sub

@@ -75,6 +75,7 @@ def paginate(rows: DataFrame, order: Sequence[Column], paging: Paging) -> DataFr
         on_page = F.col("list_position").between(paging.offset + 1, last)
         return numbered.where(on_page).orderBy("list_position")
     page = before_merge(rows).orderBy(*order).offset(paging.offset).limit(paging.limit)
+    # This window sees only the page.
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return page.withColumn("list_position", place + paging.offset)
 

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import loans, money
 from tallyhouse.operators import filters, paging
 from tallyhouse.plans.inputs import EXTRACT_DAY, Inputs, output_folder
-from tallyhouse.portal import account_pages, dashboard, details, lists, profiles, requests
+from tallyhouse.portal import (
+    account_pages,
+    dashboard,
+    details,
+    holding_pages,
+    lists,
+    profiles,
+    requests,
+)
 
 _CUSTOMER_VIEW = {"status": "active", "search": "aR%o_", "page": 2}
 _ACCOUNT_VIEW = {"status": "active", "account_type": "savings", "page": 2}
@@ -235,3 +243,10 @@ def answer_account_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     logged = data.landed("portal_requests")
     return account_pages.answer_account_requests(logged, data.accounts, data.transactions)
+
+
+def answer_holding_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every logged request for a page of the account list or the loan list."""
+    data = Inputs(spark, data_dir)
+    logged = data.landed("portal_requests")
+    return holding_pages.answer_holding_requests(logged, data.customers, data.accounts, data.loans)

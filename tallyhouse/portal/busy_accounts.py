@@ -25,7 +25,7 @@ from tallyhouse.operators.paging import ids_on_page, newest_first
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources.scratch import materialize
 
-_LIST = ["account_id", "transaction_type", "status", "level", "block"]
+_LIST_KEY = ["account_id", "transaction_type", "status", "level", "block"]
 _ENDS = ["from", "until"]
 
 # Stands for "any type" or "any status" in a list's key. No filter can ask for it.
@@ -51,8 +51,8 @@ def _block_size(level: Column) -> Column:
     return F.pow(_BLOCK_WIDTH, level).cast("bigint")
 
 
-def _lists_asked(questions: DataFrame, banded: DataFrame) -> DataFrame:
-    """One row for each request and each list that it is made of."""
+def _decompose(questions: DataFrame, banded: DataFrame) -> DataFrame:
+    """One row for each request and the key of each list that it is made of."""
     ends = banded.dropna(subset="request_id")
     ranges = ends.groupBy("request_id").pivot("end", _ENDS).max("band")
     last_band = ends.agg(or_zero(F.max("band"))).first()[0]
@@ -81,7 +81,7 @@ def _lists_asked(questions: DataFrame, banded: DataFrame) -> DataFrame:
 
 
 def _list_entries(banded: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each transaction once for every kind of list that is asked of its account."""
+    """Each transaction once for every ``list`` that it is on."""
     kinds = lists.select(
         "account_id",
         "level",
@@ -97,12 +97,12 @@ def _list_entries(banded: DataFrame, lists: DataFrame) -> DataFrame:
         banded.dropna(subset="id")
         .join(kinds, "account_id")
         .withColumns({**keys, "block": whole_quotient(F.col("band"), _block_size("level"))})
-        .dropna(subset=list(keys))
-        .select(*_LIST, "transaction_date", "id")
+        .join(lists, _LIST_KEY)
+        .select("list", "transaction_date", "id")
     )
 
 
-def _rank(entries: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _rank(entries: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The entries with their ``rank``, and each request's spans as ``after`` and ``size``."""
     earliest, latest = F.col("earliest"), F.col("latest")
     # A marker goes before (-1) or after (1) the entries of its own time. Undated entries head the
@@ -115,19 +115,19 @@ def _rank(entries: DataFrame, lists: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = union_all(
         [
             entries.withColumns({"at_end": F.lit(False), "side": F.lit(0)}),
-            lists.select(*_LIST, "request_id", F.inline(both_ends)),
+            asked.select("list", "request_id", F.inline(both_ends)),
         ]
     )
     order = ["at_end", F.desc_nulls_first("transaction_date"), "side", "id", "request_id"]
     is_entry = F.col("side") == 0
-    in_order = running.Sequences.of(rows, _LIST, order).measure(rank=running.count(is_entry))
+    in_order = running.Sequences.of(rows, ["list"], order).measure(rank=running.count(is_entry))
     ranked = materialize(in_order.rows(), "ranks")
     spans = (
         ranked.where(~is_entry)
-        .groupBy("request_id", *_LIST)
+        .groupBy("request_id", "list")
         .agg(F.min("rank").alias("after"), (F.max("rank") - F.min("rank")).alias("size"))
     )
-    return ranked.where(is_entry).select(*_LIST, "rank", "transaction_date", "id"), spans
+    return ranked.where(is_entry).select("list", "rank", "transaction_date", "id"), spans
 
 
 def _merge(spans: DataFrame, ranked: DataFrame, step: Column, count: Column) -> DataFrame:
@@ -138,7 +138,7 @@ def _merge(spans: DataFrame, ranked: DataFrame, step: Column, count: Column) ->
     return (
         spans.where(taken > 0)
         .withColumn("rank", F.explode(ranks))
-        .join(ranked, [*_LIST, "rank"])
+        .join(ranked, ["list", "rank"])
         .withColumn("place", F.row_number().over(merged))
     )
 
@@ -161,11 +161,11 @@ def _skip_toward_page(spans: DataFrame, ranked: DataFrame) -> DataFrame:
     passed = (
         _merge(stepped, ranked, step, F.col("safe_steps"))
         .where(F.col("place") <= F.col("safe_steps"))
-        .groupBy("request_id", *_LIST)
+        .groupBy("request_id", "list")
         .agg(F.sum(step).alias("skipped"))
     )
     skipped = or_zero("skipped")
-    return spans.join(passed, ["request_id", *_LIST], "left").withColumns(
+    return spans.join(passed, ["request_id", "list"], "left").withColumns(
         {
             "after": F.col("after") + skipped,
             "size": F.col("size") - skipped,
@@ -177,8 +177,11 @@ def _skip_toward_page(spans: DataFrame, ranked: DataFrame) -> DataFrame:
 def answer(questions: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``total`` and the page's ``ids`` for each ``request_id`` that can match anything."""
     banded = _bands(questions, postings)
-    lists = materialize(_lists_asked(questions, banded), "lists")
-    ranked, spans = _rank(_list_entries(banded, lists), lists)
+    parts = materialize(_decompose(questions, banded), "parts")
+    # A number sorts and joins much faster than the five columns of a list's key.
+    keys = parts.select(*_LIST_KEY).distinct()
+    lists = materialize(keys.withColumn("list", F.monotonically_increasing_id()), "lists")
+    ranked, spans = _rank(_list_entries(banded, lists), parts.join(lists, _LIST_KEY))
     totals = spans.groupBy("request_id").agg(F.sum("size").alias("total"))
 
     paging = questions.select("request_id", "page_limit", "row_offset")

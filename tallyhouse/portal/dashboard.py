@@ -34,6 +34,7 @@ def transactions_by_day(transactions: DataFrame, today: date, days: int = 30) ->
 
 def loan_status_distribution(loans: DataFrame) -> DataFrame:
     """Loans by status, largest group first, with each group's share as a whole percentage."""
+    # Both windows run over the counts, of which there is one for each status.
     ranking = Window.orderBy(F.desc("loan_count"), F.asc_nulls_last("status"))
     all_loans = F.sum("loan_count").over(Window.partitionBy())
     share = F.col("loan_count").cast("decimal(19,0)") * 100 / all_loans

@@ -1,6 +1,6 @@
 """Profiles of raw data, for choosing rules, widths and types before anything is loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType
 
@@ -120,7 +120,7 @@ def infer_csv_types(records: DataFrame) -> DataFrame:
 def number_violations(records: DataFrame) -> DataFrame:
     """The money and rate fields of CSV records that a typed read would silently turn into null."""
 
-    def case(entity: str, name: str, kind: DecimalType):
+    def case(entity: str, name: str, kind: DecimalType) -> tuple[Column, Column]:
         text = field(name)
         unstorable = text.isNotNull() & strict_decimal(F.trim(text), kind).isNull()
         code = F.when(matches_whole(F.trim(text), NUMBER), Code.WIDTH).otherwise(Code.NOT_A_NUMBER)

@@ -13,10 +13,11 @@ from tallyhouse.quality.rules import (
     PairGreater,
     Regex,
     RowCount,
+    Rule,
     Suite,
     Unique,
 )
-from tallyhouse.schema import INTEREST_RATE_RANGE, STATUSES, TYPES
+from tallyhouse.schema import INTEREST_RATE_RANGE, STATUSES, TABLES, TYPES
 
 # The fewest and the most rows that a complete load is expected to have.
 EXPECTED_ROWS = {
@@ -89,12 +90,15 @@ def parse_suites(text: str) -> dict[str, Suite]:
         {"loans": [{"rule": "between", "column": "interest_rate", "low": 1, "high": 30}]}
     """
 
-    def parse_rule(rule: str, **arguments: object):
+    def parse_rule(rule: str, **arguments: object) -> Rule:
         if rule not in _RULE_KINDS:
             raise ValueError(f"unknown rule {rule!r}; choose from {', '.join(_RULE_KINDS)}")
         return _RULE_KINDS[rule](**arguments)
 
-    return {
-        table: Suite(table, [parse_rule(**declared) for declared in rules])
-        for table, rules in json.loads(text, parse_float=Decimal).items()
-    }
+    def parse_suite(table: str, rules: list[dict]) -> Suite:
+        if table not in TABLES or not rules:
+            raise ValueError(f"{table!r} is not one of the bank's tables, or has no rules")
+        return Suite(table, [parse_rule(**rule) for rule in rules])
+
+    declared = json.loads(text, parse_float=Decimal)
+    return {table: parse_suite(table, rules) for table, rules in declared.items()}

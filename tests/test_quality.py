@@ -68,6 +68,8 @@ def test_suites_can_be_declared_in_json(spark):
     assert list(failures(suite, frame(spark, "transactions", rows)).values()) == [1, 1, 1]
     with pytest.raises(ValueError, match="unknown rule 'shiny'"):
         parse_suites('{"loans": [{"rule": "shiny"}]}')
+    with pytest.raises(ValueError, match="'cards' is not one of the bank's tables"):
+        parse_suites('{"cards": [{"rule": "not_null", "column": "id"}]}')
 
 
 def test_runs_accumulate_while_a_label_keeps_only_its_latest_report(spark, tmp_path):
