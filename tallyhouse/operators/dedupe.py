@@ -60,15 +60,20 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def with_repeats(rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def with_repeats(
+    rows: DataFrame, key: str, how: str = "inner", weight: Column | int = 1
+) -> DataFrame:
     """Add ``occurrences`` and the lowest id, ``kept_id``, to rows whose key occurs more than once.
 
     The other rows are dropped, or with ``how="left"`` kept with nulls. All nulls are one key.
     This aggregates and joins back, because a window would sort a hot key in a single task.
+
+    Args:
+        weight: how many occurrences a row stands for.
     """
     repeated = (
         rows.groupBy(F.col(key).alias("_key"))
-        .agg(F.count("*").alias("occurrences"), F.min("id").alias("kept_id"))
+        .agg(F.sum(F.lit(weight)).alias("occurrences"), F.min("id").alias("kept_id"))
         .where(F.col("occurrences") > 1)
     )
     return rows.join(repeated, splittable(key, "_key"), how).drop("_key")
@@ -77,8 +82,7 @@ def with_repeats(rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
 def dropped_duplicates(rows: DataFrame, key: str) -> DataFrame:
     """Each id that ``dedupe_by_key`` drops: ``id``, ``key_value`` and the ``kept_id``."""
     return (
-        with_repeats(rows, key)
+        with_repeats(rows.select("id", key).distinct(), key)
         .where(F.col("id") != F.col("kept_id"))
         .select("id", F.col(key).alias("key_value"), "kept_id")
-        .distinct()
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.basics import any_of, record
 from tallyhouse.functions.times import end_of_day, timestamp_literal
 from tallyhouse.operators.cleanse import trim_strings
-from tallyhouse.operators.dedupe import with_repeats
+from tallyhouse.operators.dedupe import distinct_rows, with_repeats
 from tallyhouse.operators.joins import children_of, orphans, splittable, with_parent
 from tallyhouse.operators.reshape import findings, stack_tables, union_all
 from tallyhouse.schema import (
@@ -167,8 +167,8 @@ def key_violations(raw: Bank) -> DataFrame:
         repeats = {"id": counted.where(F.col("occurrences") > 1)}
         if table in BUSINESS_KEYS:
             key = BUSINESS_KEYS[table]
-            repeated = with_repeats(rows.where(F.col(key).isNotNull()), key)
-            repeats[key] = repeated.select("id", "occurrences").distinct()
+            keyed = distinct_rows(rows.select("id", key).dropna(subset=key))
+            repeats[key] = with_repeats(keyed, key, weight=F.col("copies"))
         return stack_tables(repeats, "constraint_name").select(
             "id", "constraint_name", F.lit(Code.DUPLICATE).alias("code"), "occurrences"
         )

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2000 shuffle partitions Spark averages block sizes, which would hide that skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Parquet decodes to several times its size. Do not broadcast a table for having small files.
+    "spark.sql.sources.fileCompressionFactor": "3",
     # No message is ever too late, so streaming state grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

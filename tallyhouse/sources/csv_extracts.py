@@ -76,7 +76,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 def read_extract(
     spark: SparkSession, folder: str, table: str, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Read one extract into its raw schema. Only columns that have a default may be omitted."""
+    """Read one extract into its raw schema. Only columns that have a default may be omitted.
+
+    Every job tells rows apart by their id, so a record without one fails whichever job meets it.
+    """
     schema = RAW_SCHEMAS[table]
     path = extract_path(folder, table)
     defaults = column_defaults(table, loaded_at or datetime.now())
@@ -86,7 +89,8 @@ def read_extract(
     lacking = [name for name in schema.names if name not in rows.columns]
     if lacking:
         raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
-    return conform(rows, schema)
+    no_id = F.raise_error(f"{path} has a record without a readable id")
+    return conform(rows, schema).withColumn("id", F.coalesce("id", no_id))
 
 
 def read_extracts(spark: SparkSession, folder: str, loaded_at: datetime | None = None) -> Bank:

@@ -70,6 +70,13 @@ def test_a_column_without_a_default_may_not_be_omitted(spark, tmp_path):
         csv_extracts.read_extract(spark, str(tmp_path), "accounts")
 
 
+def test_a_record_without_an_id_is_refused(spark, tmp_path):
+    header = ",".join(RAW_SCHEMAS["accounts"].names)
+    (tmp_path / "accounts.csv").write_text(f"{header}\nN/A,1,A1,savings,5,USD,active,2024-01-01\n")
+    with pytest.raises(PySparkException, match="without a readable id"):
+        csv_extracts.read_extract(spark, str(tmp_path), "accounts").collect()
+
+
 def test_types_are_inferred_on_request(spark, tmp_path):
     (tmp_path / "any.csv").write_text("phone,amount\n0123456,1.50\n")
     inferred = csv_extracts.read_csv(spark, str(tmp_path / "any.csv"))
