@@ -154,6 +154,11 @@ def _row_bounds(text: str) -> tuple[str, tuple[int, int]]:
     return table, (int(fewest), int(most))
 
 
+def _list_of_queries() -> str:
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in catalogue().items()}
+    return "queries:\n" + "\n".join(f"  {name}\n      {text}" for name, text in purposes.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -204,7 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
 
     query = command("query", _query, "run a ready-made query over a landing folder", shown)
-    query.add_argument("name", choices=sorted(catalogue()), metavar="NAME", help="%(choices)s")
+    query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, _list_of_queries()
+    query.add_argument("name", choices=catalogue(), metavar="NAME", help="one of those below")
     query.add_argument("landing", help="the folder of landing tables")
     query.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="the query's own")
 

@@ -74,6 +74,6 @@ def customer_segments(
         return figures.withColumn("segment", F.lit(1))
 
     points = figures.withColumn("point", F.array(*axes))
-    model = KMeans(featuresCol="point", k=segments, maxIter=100, tol=0.005, seed=seed).fit(points)
+    model = KMeans(featuresCol="point", k=segments, maxIter=100, tol=0.001, seed=seed).fit(points)
     centres = _fill_up(points, sorted(map(list, model.clusterCenters()), key=sum), segments)
     return points.withColumn("segment", _nearest(centres)["segment"]).drop("point")

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.csv_extracts import CSV_DIALECT
 from tallyhouse.sources.landing import LANDING_SCHEMAS
 
+# By default Spark skips files dated a week before the newest, as a copied backlog may well be.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_deliveries(
     spark: SparkSession,
@@ -20,4 +23,9 @@ def read_deliveries(
     reader = spark.readStream.format(file_format).schema(LANDING_SCHEMAS[table])
     if file_format == "csv":
         reader = reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.load(inbox, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.load(
+        inbox,
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge=_ANY_FILE_AGE,
+        recursiveFileLookup=True,
+    )

@@ -97,6 +97,12 @@ def test_a_streamed_load_ends_in_the_store(spark, extracts, loaded, tmp_path):
     assert bag(streamed) == bag(batch)
 
 
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--help"])
+    assert "idle_accounts\n      Active accounts that have not been" in capsys.readouterr().out
+
+
 def test_a_ready_made_query_takes_parameters_and_is_shown(spark, tmp_path, capsys):
     posting = {"id": 1, "amount": 5, "transaction_date": "2001-02-03 04:05:06"}
     landing = write_landing(tmp_path, {"raw_transactions": [posting]})

@@ -11,7 +11,7 @@ from tallyhouse.loading.cleaning import clean
 from tallyhouse.plans import reports
 from tallyhouse.reports import repayment, views
 from tallyhouse.schema import Bank
-from tests.support import frame, run_sql, tuples
+from tests.support import column, frame, run_sql, tuples
 
 
 def test_the_views_answer_sql(spark):
@@ -55,6 +55,16 @@ def test_schedules_of_extreme_loans_match_brute_force(spark, principal, rate, en
     assert sorted(tuples(schedule)) == expected
 
 
+def test_a_balance_that_outgrows_money_columns_turns_null_without_failing(spark):
+    terms = {"principal_amount": 1000, "interest_rate": 30, "emi_amount": "24.99"}
+    loan = {"id": 1, "status": "active", "start_date": "2020-01-01", "loan_duration_days": 90_000}
+    schedule = repayment.amortisation_schedule(frame(spark, "loans", [{**loan, **terms}]))
+    balances = column(schedule, "closing_balance", order="instalment_number")
+    known = balances[: balances.index(None)]
+    assert len(balances) == 3000 and set(balances[len(known) :]) == {None}
+    assert known == sorted(known) and known[0] == Decimal("1000.01") and known[-1] > 9e12
+
+
 @pytest.mark.parametrize(
     ("owed", "rate"), [("9999999999999.99", "1"), ("9999999999999.99", "30"), ("1205.99", "1")]
 )

@@ -75,6 +75,14 @@ def test_reading_some_months_leaves_the_others_unopened(spark, tmp_path):
     assert column(ParquetStore(spark, str(tmp_path)).read_months(["2026-01"]), "id") == [1]
 
 
+def test_several_months_can_be_emptied_at_once(spark, tmp_path):
+    rows = [{"id": n, "transaction_date": f"2026-0{n}-01"} for n in (1, 2, 3)]
+    store = ParquetStore(spark, str(tmp_path), by_month=True)
+    store.overwrite({"transactions": frame(spark, "transactions", rows)})
+    store.overwrite_months(["2026-01", "2026-03"], frame(spark, "transactions", []))
+    assert column(store.read("transactions"), "id") == [2]
+
+
 def test_database_writes_are_logged(spark, caplog):
     database = DatabaseStore.in_process(spark)
     with caplog.at_level(logging.INFO, "tallyhouse"):

@@ -1,6 +1,7 @@
 """Most deliveries are processed by a newly started job, which thus also resumes after a stop."""
 
 import itertools
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -128,6 +129,14 @@ def test_a_pending_reference_takes_the_outcome_that_arrived_first(spark, tmp_pat
     assert outcomes(feed.deliver(message(3, 9, status="completed"))) == [("R", "completed", -60)]
 
 
+def test_a_file_is_loaded_however_old_its_timestamp_is(spark, tmp_path):
+    feed = Feed(spark, tmp_path, jobs.TransactionLoad)
+    feed.deliver({"id": 1, "reference_id": "R", "amount": 5})
+    feed.drop_off({"id": 2, "reference_id": "S", "amount": 5})
+    os.utime(tmp_path / "inbox/1.parquet", (1, 1))
+    assert feed.job.catch_up(feed.arrivals).count() == 2
+
+
 def test_csv_files_can_be_streamed(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     header = ",".join(RAW_SCHEMAS["transactions"].names)
