@@ -7,8 +7,9 @@ from tallyhouse.functions.basics import record
 from tallyhouse.functions.text import comma_list
 from tallyhouse.operators import running
 from tallyhouse.operators.dedupe import top_per_key
-from tallyhouse.operators.joins import children_of, lookup
+from tallyhouse.operators.joins import children_of, lookup, with_parent
 from tallyhouse.operators.paging import newest_first, page_count
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.portal.details import Ids, with_account
 
 RECENT_COUNT = 50
@@ -84,18 +85,20 @@ def customer_profiles(
         .groupBy("customer_id")
         .agg(_in_list_order(_RECENT_FIELDS).alias("recent"))
     )
-    recent_in_part = F.when(F.col("part") == 1, F.col("recent"))
-    return (
-        customers.select(F.col("id").alias("customer_id"), F.struct("*").alias("customer"))
+    owners = customers.select("id", F.struct("*").alias("customer"))
+    first_parts = (
+        owners.withColumnRenamed("id", "customer_id")
         .join(recent, "customer_id", "left")
-        .join(held, "customer_id", "left")
+        .join(held.where(F.col("part") == 1), "customer_id", "left")
         .fillna({"part": 1})
-        .select(
-            "customer",
-            F.coalesce("accounts", F.array()).alias("accounts"),
-            F.coalesce(recent_in_part, F.array()).alias("recent_transactions"),
-            "part",
-        )
+    )
+    # Joined on their own, one customer's many further parts can be split across tasks.
+    further = with_parent(held.where(F.col("part") > 1), "customer_id", owners, customer="customer")
+    return union_all([first_parts, further]).select(
+        "customer",
+        F.coalesce("accounts", F.array()).alias("accounts"),
+        F.coalesce("recent", F.array()).alias("recent_transactions"),
+        "part",
     )
 
 

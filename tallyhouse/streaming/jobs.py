@@ -174,7 +174,8 @@ class AccountSummary(StreamJob):
         arrived = messages.write(last_per_reference(batch), batch_id)
         known = messages.versions()
         # Superseded messages count too, since a correction also touches the account it leaves.
-        touched = sharing_key(known, "reference_id", arrived).select("account_id").distinct()
+        related = sharing_key(known, "reference_id", arrived)
+        touched = related.select("account_id").dropna().distinct()
         ever_theirs = sharing_key(known, "account_id", touched)
         current = last_per_reference(sharing_key(known, "reference_id", ever_theirs))
         summaries = touched.join(activity_by_account(current), "account_id", "left")
