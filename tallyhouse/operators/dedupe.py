@@ -35,8 +35,10 @@ def dedupe_by_key(rows: DataFrame, *keys: str, keep_null_keys: bool = False) ->
     """Keep the row with the lowest ``id`` for each value of the key columns.
 
     Nulls equal each other. With ``keep_null_keys``, a row with a null in its key only equals its
-    own copies.
+    own copies. Without key columns, whole rows are compared.
     """
+    if not keys:
+        return rows.distinct()
     keyless_id = F.when(any_of(F.isnull(key) for key in keys), F.col("id"))
     return first_per_key(rows, [*keys, keyless_id] if keep_null_keys else keys, ["id"])
 

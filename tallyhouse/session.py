@@ -1,4 +1,4 @@
-"""The Spark settings that the jobs are designed for."""
+"""The Spark settings that the jobs are designed for, and helpers around a session."""
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor

@@ -49,11 +49,12 @@ def test_amounts_are_filtered_before_duplicates_are_dropped(spark):
     assert column(clean("transactions", frame(spark, "raw_transactions", raw)), "id") == [2]
 
 
-def test_a_key_can_have_several_columns(spark):
+def test_a_key_can_have_several_columns_or_be_the_whole_row(spark):
     contacts = [("a", "1"), ("a", "2"), ("a", "1"), ("a", None), ("a", None)]
     rows = [{"id": n, "email": email, "phone": phone} for n, (email, phone) in enumerate(contacts)]
     deduped = dedupe_by_key(frame(spark, "customers", rows), "email", "phone")
     assert column(deduped, "id") == [0, 1, 3]
+    assert column(dedupe_by_key(frame(spark, "customers", rows * 2)), "id") == [0, 1, 2, 3, 4]
 
 
 def test_a_row_that_fails_an_early_filter_still_displaces_its_duplicates(spark):
