@@ -1,0 +1,24 @@
+"""Sending this package's models to the executors."""
+
+import pickle
+from typing import TypeVar
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+Model = TypeVar("Model")
+
+
+class _WithItsCode:
+    """Unpickles as the wrapped object, even where that object's class cannot be imported."""
+
+    def __init__(self, model: object):
+        self._model = model
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._model),)
+
+
+def broadcast(spark: SparkSession, model: Model) -> Broadcast[Model]:
+    """Broadcast a model of bounded size. A Python worker loads it once for all of its tasks."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
