@@ -67,7 +67,7 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     headers, name = {}, ""
     while line := stream.readline().decode(errors="replace").rstrip(CRLF):
         if line[0] in " \t":
-            headers[name] += " " + line.strip(" \t")
+            headers[name] = f"{headers[name]} {line.strip()}".lstrip()
         else:
             name, value = line.split(":", 1)
             name = name.lower()
