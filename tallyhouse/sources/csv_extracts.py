@@ -1,21 +1,29 @@
-"""CSV extracts: ``<folder>/<table>.csv``, either one file or a folder of parts with headers."""
+"""CSV extracts: ``<folder>/<table>.csv``, either one file or a folder of parts with headers.
 
-import functools
-import logging
+No record is lost or guessed at: each one is either read exactly, or reported as unreadable.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tallyhouse.operators.cleanse import conform, supply_omitted
-from tallyhouse.schema import DEFAULT_CURRENCY, RAW_SCHEMAS, TABLES, TEXT, Bank
+from tallyhouse.operators.reshape import union_all
+from tallyhouse.schema import RAW_SCHEMAS, TABLES, Bank
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.csv_lines import read_csv_files
+from tallyhouse.sources.csv_records import (
+    FULL_RANGE,
+    column_defaults,
+    readable,
+    type_records,
+    unreadable,
+)
 from tallyhouse.sources.files import Location
-
-log = logging.getLogger(__name__)
-
-LARGE_FILE_BYTES = 256 * 2**20
+from tallyhouse.sources.scratch import materialize
 
 # RFC 4180: inner quotes are doubled, a backslash means nothing, and spaces are data.
 CSV_DIALECT = {
@@ -27,80 +35,93 @@ CSV_DIALECT = {
 }
 
 
-def column_defaults(table: str, loaded_at: datetime) -> dict[str, str]:
-    """The text that stands in for each column that an extract may omit."""
-    if table == "customers":
-        return {"created_date": f"{loaded_at:%Y-%m-%d %H:%M:%S}", "kyc_verified": "False"}
-    if table in ("accounts", "transactions"):
-        return {"currency": DEFAULT_CURRENCY}
-    return {}
+@dataclass(frozen=True)
+class Extracts:
+    """Parsed files: the typed rows of each table, and the records that gave none."""
+
+    tables: Mapping[str, DataFrame]
+    unreadable: DataFrame
+
+    def complete(self) -> Mapping[str, DataFrame]:
+        """The tables, or a ``ValueError`` that shows the first record that is not in them."""
+        first = self.unreadable.orderBy("record_id").first()
+        if first:
+            reason = f"{first.fault} {first.failed_columns or 'record'}"
+            raise ValueError(
+                f"{self.unreadable.count()} unreadable record(s); {reason} in {first.file_name}, "
+                f"line {first.line}: {first.record_text[:200]!r}"
+            )
+        return self.tables
 
 
 def extract_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def _reads_files_whole(spark: SparkSession, path: str) -> bool:
-    """Whether each file goes to one task, which is how Spark reads line breaks in quoted fields.
+def _check_headers(headers: DataFrame, required: Mapping[str, list[str]]) -> None:
+    kinds = headers.groupBy("entity", "header").agg(F.min("file_name").alias("file")).collect()
+    for table, names in required.items():
+        own = [kind for kind in kinds if kind.entity == table]
+        if not own:
+            raise ValueError(f"the {table} extract is empty, without even a header")
+        for kind in own:
+            if lacking := [name for name in names if name not in kind.header.split(",")]:
+                raise ValueError(f"{kind.file} lacks the columns {', '.join(lacking)}")
 
-    That costs nothing while files are small. A large one is split, if no field breaks a line.
+
+def parse_files(
+    spark: SparkSession,
+    paths: Mapping[str, str | Sequence[str]],
+    schemas: Mapping[str, StructType] = RAW_SCHEMAS,
+    loaded_at: datetime | None = None,
+) -> Extracts:
+    """Parse each table's files once, into its schema, finding columns by the names in the header.
+
+    Only columns that have a default may be omitted. Empty lines hold no record and are skipped.
     """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return True
-    if lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        return False
-    log.warning("%s has line breaks in fields; deliver it in smaller parts to read it faster", path)
-    return True
+    loaded_at = loaded_at or datetime.now()
+    defaults = {table: column_defaults(table, loaded_at) for table in paths}
+    files = read_csv_files(spark, paths)
+    _check_headers(
+        files.headers,
+        {table: [n for n in schemas[table].names if n not in defaults[table]] for table in paths},
+    )
+
+    def parse(table: str) -> DataFrame:
+        records = files.records.where((F.col("entity") == table) & (F.col("record_text") != ""))
+        return materialize(type_records(records, schemas[table], defaults[table], FULL_RANGE), table)
 
+    typed = dict(zip(paths, side_by_side(spark, parse, paths), strict=True))
+    return Extracts(
+        {table: readable(rows).drop("record_id") for table, rows in typed.items()},
+        union_all(map(unreadable, typed.values())),
+    )
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV by the names in its header. An empty or unreadable field is null.
 
-    Args:
-        schema: the types of the known columns, in any order; other columns are text. Without it
-            the types are inferred, which takes a second pass and loses leading zeros.
-    """
-    reader = spark.read.options(**CSV_DIALECT)
-    whole = _reads_files_whole(spark, path)
-    if schema is None:
-        return reader.csv(path, multiLine=whole, inferSchema=True)
-    header = reader.csv(path).columns
-    in_file_order = [
-        schema[name] if name in schema.names else StructField(name, TEXT) for name in header
-    ]
-    # Not enforcing the schema makes a part with another header fail rather than be misread.
-    return reader.csv(path, StructType(in_file_order), multiLine=whole, enforceSchema=False)
+def parse_extracts(
+    spark: SparkSession,
+    folder: str,
+    loaded_at: datetime | None = None,
+    tables: Sequence[str] = TABLES,
+) -> Extracts:
+    """``parse_files`` for a folder of extracts. Refuses to start if any is missing."""
+    paths = {table: extract_path(folder, table) for table in tables}
+    missing = [path for path in paths.values() if not Location(spark, path).exists()]
+    if missing:
+        raise FileNotFoundError(f"missing extracts: {', '.join(missing)}")
+    return parse_files(spark, paths, loaded_at=loaded_at)
 
 
 def read_extract(
     spark: SparkSession, folder: str, table: str, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Read one extract into its raw schema. Only columns that have a default may be omitted.
-
-    Every job tells rows apart by their id, so a record without one fails whichever job meets it.
-    """
-    schema = RAW_SCHEMAS[table]
-    path = extract_path(folder, table)
-    defaults = column_defaults(table, loaded_at or datetime.now())
-    rows = supply_omitted(
-        read_csv(spark, path, schema), {name: F.lit(text) for name, text in defaults.items()}
-    )
-    lacking = [name for name in schema.names if name not in rows.columns]
-    if lacking:
-        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
-    no_id = F.raise_error(f"{path} has a record without a readable id")
-    return conform(rows, schema).withColumn("id", F.coalesce("id", no_id))
+    """Read one extract into its raw schema, or refuse if any of its records is unreadable."""
+    return parse_extracts(spark, folder, loaded_at, [table]).complete()[table]
 
 
 def read_extracts(spark: SparkSession, folder: str, loaded_at: datetime | None = None) -> Bank:
-    """Read all four extracts, or refuse if any is missing."""
-    paths = [extract_path(folder, table) for table in TABLES]
-    missing = [path for path in paths if not Location(spark, path).exists()]
-    if missing:
-        raise FileNotFoundError(f"missing extracts: {', '.join(missing)}")
-    read = functools.partial(read_extract, spark, folder, loaded_at=loaded_at)
-    return Bank(*side_by_side(spark, read, TABLES))
+    """Read all four extracts, or refuse if any is missing or has an unreadable record."""
+    return Bank(**parse_extracts(spark, folder, loaded_at).complete())
 
 
 def _as_text(column: StructField) -> Column:

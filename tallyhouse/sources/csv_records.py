@@ -5,7 +5,9 @@ Spark's ``from_csv`` needs one fixed schema and repairs stray quotes silently; h
 record has to be recognised, so records are split with a pattern instead.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +16,42 @@ from pyspark.sql import types as T
 from tallyhouse.functions.basics import record
 from tallyhouse.functions.money import strict_decimal
 from tallyhouse.functions.text import INTEGER, empty_to_null, matches_whole, names_where
-from tallyhouse.functions.times import ISO_DATE, strict_timestamp
+from tallyhouse.functions.times import ISO_DATE, ISO_TIME, strict_timestamp
 from tallyhouse.operators.reshape import findings
-from tallyhouse.schema import RAW_SCHEMAS, TABLES, TEXT
-from tallyhouse.sources.csv_extracts import column_defaults
+from tallyhouse.schema import DEFAULT_CURRENCY, RAW_SCHEMAS, TABLES, TEXT
+
+MALFORMED, UNCONVERTIBLE = "malformed", "unconvertible"
 
 # A field and its comma, directly after the previous one. The possessive quantifiers keep the
 # match linear in time and flat on the stack, however long the field is.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
 
 
+class Shapes(NamedTuple):
+    """The patterns that the text of a value must fit."""
+
+    integer: str
+    date: str
+    time: str
+
+
+# Branches send whole seconds and short ids. The core systems export whatever their columns hold.
+BRANCH_FORMAT = Shapes(INTEGER, ISO_DATE, ISO_TIME)
+_ANY_DATE = r"[+-]?[0-9]{4,6}-[0-9]{2}-[0-9]{2}"
+FULL_RANGE = Shapes(
+    "-?[0-9]+", _ANY_DATE, _ANY_DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+)
+
+
+def column_defaults(table: str, loaded_at: datetime) -> dict[str, str]:
+    """The text that stands in for each column that a file may omit."""
+    if table == "customers":
+        return {"created_date": f"{loaded_at:%Y-%m-%d %H:%M:%S}", "kyc_verified": "False"}
+    if table in ("accounts", "transactions"):
+        return {"currency": DEFAULT_CURRENCY}
+    return {}
+
+
 def _unquote(token: Column) -> Column:
     inner = F.substr(token, F.lit(2), F.length(token) - 2)
     text = F.when(token.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
@@ -37,10 +65,12 @@ def split_records(records: DataFrame, keep_malformed: bool = False) -> DataFrame
     double quotes or wholly enclosed in them. Other records are dropped, or kept with null fields.
     """
     text, tokens = F.col("record_text"), F.col("_tokens")
+    has_quotes = text.contains('"')
+    by_pattern = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD))
     tokenised = records.withColumns(
         {
             "names": F.split("header", ","),
-            "_tokens": F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD)),
+            "_tokens": F.when(has_quotes, by_pattern).otherwise(F.split(text, ",")),
         }
     )
     well_formed = (F.size(tokens) == F.size("names")) & (F.array_join(tokens, ",") == text)
@@ -72,19 +102,19 @@ def scan_records(records: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def convert(text: Column, kind: T.DataType) -> Column:
+def convert(text: Column, kind: T.DataType, shapes: Shapes = BRANCH_FORMAT) -> Column:
     """Read text as a value of ``kind``, or null. Stricter than a cast, which accepts ``1e3``."""
     match kind:
         case T.IntegralType():
-            return F.when(matches_whole(text, INTEGER), text.try_cast(kind))
+            return F.when(matches_whole(text, shapes.integer), text.try_cast(kind))
         case T.DecimalType():
             return strict_decimal(text, kind)
         case T.BooleanType():
             return F.when(matches_whole(text, "(?i)true|false"), text.try_cast(kind))
         case T.DateType():
-            return strict_timestamp(text, ISO_DATE).cast(kind)
+            return strict_timestamp(text, shapes.date).cast(kind)
         case T.TimestampNTZType():
-            return strict_timestamp(text)
+            return strict_timestamp(text, shapes.time)
     return text.cast(kind)
 
 
@@ -109,6 +139,51 @@ def _field_or_default(name: str, default: str | None) -> Column:
     return F.when(_omits(name), F.lit(default)).otherwise(field(name))
 
 
+def type_records(
+    records: DataFrame,
+    schema: T.StructType,
+    defaults: Mapping[str, str],
+    shapes: Shapes = BRANCH_FORMAT,
+) -> DataFrame:
+    """Read every record into the struct ``values``, or give it a ``fault`` and keep its ``source``.
+
+    Text stays as it is, and other fields are converted after trimming. A record is unconvertible
+    if that fails for one of them, or if it lacks its id, the schema's first column.
+    """
+    texts = record(**{name: _field_or_default(name, defaults.get(name)) for name in schema.names})
+
+    def value(column: T.StructField) -> Column:
+        text = F.col("_texts")[column.name]
+        return text if column.dataType == TEXT else convert(F.trim(text), column.dataType, shapes)
+
+    def failed(name: str) -> Column:
+        expected = F.col("_texts")[name].isNotNull() | F.lit(name == schema.names[0])
+        return expected & F.col("values")[name].isNull()
+
+    converted = sorted(column.name for column in schema if column.dataType != TEXT)
+    failures = empty_to_null(names_where({name: failed(name) for name in converted}))
+    fault = F.when(F.isnull("fields"), MALFORMED).when(F.isnotnull("failed_columns"), UNCONVERTIBLE)
+    return (
+        split_records(records, keep_malformed=True)
+        .withColumn("_texts", texts)
+        .withColumn("values", record(**{column.name: value(column) for column in schema}))
+        .withColumn("failed_columns", F.when(F.isnotnull("fields"), failures))
+        .withColumn("fault", fault)
+        .withColumn("source", F.when(F.isnotnull("fault"), F.struct(*records.columns)))
+        .select("record_id", "entity", "values", "fault", "failed_columns", "source")
+    )
+
+
+def readable(typed: DataFrame) -> DataFrame:
+    """The rows that ``type_records`` could read, each with its ``record_id``."""
+    return typed.where(F.isnull("fault")).select("record_id", "values.*")
+
+
+def unreadable(typed: DataFrame) -> DataFrame:
+    """The other records, as they arrived, with their ``fault`` and any ``failed_columns``."""
+    return typed.where(F.isnotnull("fault")).select("source.*", "fault", "failed_columns")
+
+
 def complete_records(records: DataFrame, entity: str, loaded_at: datetime) -> DataFrame:
     """The well-formed records of an entity with all its columns as text, defaults supplied.
 
