@@ -18,7 +18,7 @@ from tallyhouse.sources.store import Store
 log = logging.getLogger(__name__)
 
 # The column whose sum serves as each table's control total.
-_CONTROL_AMOUNTS = {"accounts": "balance", "transactions": "amount", "loans": "principal_amount"}
+CONTROL_AMOUNTS = {"accounts": "balance", "transactions": "amount", "loans": "principal_amount"}
 
 
 def load_report(raw: Bank, stored: Bank) -> DataFrame:
@@ -29,7 +29,7 @@ def load_report(raw: Bank, stored: Bank) -> DataFrame:
     """
 
     def written(table: str) -> DataFrame:
-        amount = F.col(_CONTROL_AMOUNTS[table]) if table in _CONTROL_AMOUNTS else F.lit(0)
+        amount = F.col(CONTROL_AMOUNTS[table]) if table in CONTROL_AMOUNTS else F.lit(0)
         return stored[table].agg(F.count("*").alias("written"), money_sum(amount).alias("money"))
 
     figures = {
@@ -71,5 +71,5 @@ def load_bank(raw: Bank, store: Store, keep_null_keys: bool = False) -> DataFram
 def load_extracts(
     spark: SparkSession, folder: str, store: Store, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Run ``load_bank`` on a folder of CSV extracts. Nothing is written unless all four exist."""
+    """Run ``load_bank`` on a folder of CSV extracts, if all four exist and are wholly readable."""
     return load_bank(read_extracts(spark, folder, loaded_at), store)

@@ -1,70 +1,77 @@
 """The strict load: only rows that meet every constraint are stored; the rest are set aside."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.basics import any_of
+from tallyhouse.functions.basics import any_of, record
 from tallyhouse.functions.text import names_where
-from tallyhouse.loading.cleaning import clean, loadable, standardise
-from tallyhouse.operators.dedupe import dropped_duplicates, first_per_key
+from tallyhouse.loading.cleaning import standardise
+from tallyhouse.operators.dedupe import first_per_key, with_repeats
 from tallyhouse.operators.joins import children_of, with_parent
 from tallyhouse.operators.reshape import stack_tables
 from tallyhouse.quality.constraints import Code, row_faults
 from tallyhouse.schema import BUSINESS_KEYS, LINKS, TABLES, Bank
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.swap import FolderSwap
 
 
-def _accepted(
-    table: str, cleaned: DataFrame, accepted_rows: Callable[[str], DataFrame], today: date
-) -> DataFrame:
-    rows = cleaned.where(~any_of(row_faults(table, today).values()))
-    if table not in LINKS:
-        return rows
-    return children_of(rows, LINKS[table].column, accepted_rows(LINKS[table].parent))
-
-
 def acceptable(bank: Bank, today: date) -> Bank:
     """The cleaned rows that ``load_with_quarantine`` would accept."""
     accepted: dict[str, DataFrame] = {}
     for table, rows in bank.items():
-        accepted[table] = _accepted(table, rows, accepted.__getitem__, today)
+        accepted[table] = rows.where(~any_of(row_faults(table, today).values()))
+        if table in LINKS:
+            link, parent = LINKS[table]
+            accepted[table] = children_of(accepted[table], link, accepted[parent])
     return Bank(**accepted)
 
 
-def _amount_code() -> Column:
+def _amount_code(table: str) -> Column:
+    if table != "transactions":
+        return F.lit(None)
     amount = F.col("amount")
     return F.when(amount.isNull(), Code.NOT_NULL).when(amount <= 0, Code.CHECK)
 
 
-def _rejected(table: str, raw: DataFrame, store: Store, today: date) -> DataFrame:
-    """The raw rows that did not reach the stored table, as they arrived, with their ``codes``.
+def judge_rows(table: str, raw: DataFrame, store: Store, today: date) -> DataFrame:
+    """Every raw row as it arrived, with its ``codes``: empty if it is accepted.
 
-    Reasons are worked out for these rows alone, so the accepted majority is only handled once.
+    Links are checked against the parents in ``store``. ``contested`` marks the rows that share
+    their key with another, and only those can be copies of each other.
     """
-    left_out = first_per_key(raw, ["id"], ["id"]).join(store.read(table), "id", "left_anti")
-    rows = standardise(table, left_out.withColumn("_raw", F.struct(*raw.columns)))
-
-    # A row that cleaning drops has that as its only reason.
-    dropped_for = [_amount_code()] if table == "transactions" else []
-    if table in BUSINESS_KEYS:
-        duplicates = dropped_duplicates(loadable(table, raw), BUSINESS_KEYS[table])
-        rows = with_parent(rows, "id", duplicates, "left", _kept_id="kept_id")
-        dropped_for.append(F.when(F.col("_kept_id").isNotNull(), Code.DUPLICATE))
+    rows = standardise(table, raw.withColumn("_raw", F.struct(*raw.columns)))
+    # A row that goes for its amount displaces no other, so it only contests with its own copies.
+    outsider = F.when(_amount_code(table).isNotNull(), F.col("id"))
+    key = record(key=F.col(BUSINESS_KEYS.get(table, "id")), outsider=outsider)
+    rows = with_repeats(rows.withColumn("_contest", key), "_contest", "left")
 
     faults = row_faults(table, today)
+    # A row that cleaning drops has that as its only reason.
+    duplicate = F.when(F.col("id") > F.col("kept_id"), Code.DUPLICATE)
+    rows = rows.select(
+        "_raw.*",
+        F.isnotnull("kept_id").alias("contested"),
+        F.coalesce(_amount_code(table), duplicate).alias("_dropped"),
+        record(**faults).alias("_faults"),
+    )
+    faults = {code: F.col("_faults")[code] for code in faults}
     if table in LINKS:
         link, parent = LINKS[table]
         rows = with_parent(rows, link, store.read(parent), "left", _accepted_parent="id")
         faults[Code.FOREIGN_KEY] = F.col(link).isNotNull() & F.col("_accepted_parent").isNull()
+    codes = F.coalesce("_dropped", names_where(dict(sorted(faults.items()))))
+    return rows.select(*raw.columns, codes.alias("codes"), "contested")
 
-    codes = F.coalesce(*dropped_for, names_where({code: faults[code] for code in sorted(faults)}))
-    return rows.select("_raw.*", codes.alias("codes"))
+
+def _once(judged: DataFrame) -> DataFrame:
+    """Each row once. Only the few contested rows are shuffled for that."""
+    contested = first_per_key(judged.where("contested"), ["id"], ["id"])
+    return judged.where(~F.col("contested")).union(contested).drop("contested")
 
 
 def load_with_quarantine(raw: Bank, store: Store, quarantine: str, today: date) -> DataFrame:
@@ -76,15 +83,20 @@ def load_with_quarantine(raw: Bank, store: Store, quarantine: str, today: date)
     Returns:
         ``table_name``, ``id`` and the comma-separated ``codes`` of every rejected row.
     """
+    rejected = {}
     for table, rows in raw.items():
-        store.overwrite({table: _accepted(table, clean(table, rows), store.read, today)})
+        judged = materialize(judge_rows(table, rows, store, today), table)
+        store.overwrite({table: standardise(table, _once(judged.where(F.col("codes") == "")))})
+        rejected[table] = _once(judged.where(F.col("codes") != ""))
 
     spark = raw.customers.sparkSession
     with FolderSwap(Location(spark, quarantine)).replacing() as new:
-
-        def set_aside(table: str) -> None:
-            _rejected(table, raw[table], store, today).write.parquet((new / table).uri)
-
-        side_by_side(spark, set_aside, TABLES)
+        side_by_side(spark, lambda table: rejected[table].write.parquet((new / table).uri), TABLES)
     reasons = spark.read.schema("id bigint, codes string")
     return stack_tables({table: reasons.parquet(f"{quarantine}/{table}") for table in TABLES})
+
+
+def quarantine_records(unreadable: DataFrame, quarantine: str) -> None:
+    """Replace ``<quarantine>/records`` by the CSV records that could not be read as rows."""
+    with FolderSwap(Location(unreadable.sparkSession, quarantine)).replacing() as new:
+        unreadable.write.parquet((new / "records").uri)

@@ -1,23 +1,112 @@
 """The file contents here are made up for the tests, and some are malformed on purpose."""
 
+import csv
+import io
+import random
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
+from tallyhouse.loading import branches
 from tallyhouse.plans import csv_files
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.quality import profile
 from tallyhouse.schema import RAW_SCHEMAS, TABLES
-from tallyhouse.sources import csv_extracts, csv_records
-from tests.support import bag, column, frame, write_landing
+from tallyhouse.sources import csv_extracts, csv_lines, csv_records
+from tallyhouse.sources.store import ParquetStore
+from tests.support import bag, column, frame, tuples, write_landing
 
+HEADER = ",".join(RAW_SCHEMAS["transactions"].names)
 
-@pytest.fixture(params=["small", "large"])
-def file_size(request, monkeypatch):
-    if request.param == "large":
-        monkeypatch.setattr(csv_extracts, "LARGE_FILE_BYTES", 0)
-    return request.param
+
+@pytest.fixture(params=["whole", "split"])
+def file_size(request, configure):
+    if request.param == "split":
+        configure({"spark.sql.files.maxPartitionBytes": "500"})
+
+
+def posting(number, amount="5.00", description="rent"):
+    return f"{number},1,debit,{amount},USD,2026-01-01 00:00:00,{description},completed,R{number}"
+
+
+def parsed(spark, folder, content):
+    (folder / "transactions.csv").write_bytes(content)
+    return csv_extracts.parse_extracts(spark, str(folder), tables=["transactions"])
+
+
+@pytest.mark.usefixtures("file_size")
+def test_mixed_line_ends_lose_nothing_and_leave_no_trace(spark, tmp_path):
+    lines = [HEADER, *map(posting, range(100))]
+    ends = ["\r\n"] * 3 + ["\n", "\n\n", "\r\n"] + ["\n"] * 94 + [""]
+    content = "".join(line + end for line, end in zip(lines, ends, strict=True))
+    rows = parsed(spark, tmp_path, content.encode()).complete()["transactions"]
+    assert column(rows, "reference_id") == [f"R{n}" for n in range(100)]
+
+
+@pytest.mark.usefixtures("file_size")
+def test_each_damaged_record_is_reported_with_its_text_and_harms_no_other(spark, tmp_path):
+    damaged = {
+        2: (posting(2, description='"never closed'), "malformed", None),
+        40: (posting(40, amount='"12,50"'), "unconvertible", "amount"),
+        41: (posting(41, amount="10000000000000.00"), "unconvertible", "amount"),
+        42: (posting(42, description="one, too many"), "malformed", None),
+        43: (posting(43, description='5" disk'), "malformed", None),
+        44: (posting("", amount="1e3"), "unconvertible", "amount,id"),
+        90: (posting(90, description='"open to the end'), "malformed", None),
+    }
+    sound = {n: posting(n) for n in range(100) if n not in damaged}
+    sound |= {50: posting(50, amount=" 7.00"), 60: posting(60, description='"a\n\nb"')}
+    lines = [sound[n] if n in sound else damaged[n][0] for n in range(100)]
+    extracts = parsed(spark, tmp_path, "\n".join([HEADER, *lines]).encode())
+
+    rows = {row.id: row for row in extracts.tables["transactions"].collect()}
+    assert sorted(rows) == sorted(sound)
+    assert (rows[50].amount, rows[60].description) == (Decimal("7.00"), "a\n\nb")
+    reported = extracts.unreadable.orderBy("line").select("record_text", "fault", "failed_columns")
+    assert tuples(reported) == list(damaged.values())
+    with pytest.raises(ValueError, match=r"7 unreadable.*transactions\.csv, line 4: .*never closed"):
+        extracts.complete()
+
+
+def test_text_in_another_encoding_is_refused_rather_than_changed(spark, tmp_path):
+    content = f"{HEADER}\n{posting(1, description='café')}".encode("latin-1")
+    assert tuples(parsed(spark, tmp_path, content).unreadable.select("fault")) == [("malformed",)]
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    pick, records = random.Random(1), []
+    for _ in range(300):
+        fields = ["".join(pick.choices('"\n\r,a', k=pick.randint(0, 4))) for _ in range(3)]
+        fields[0] += "long\n" * 150 * (pick.random() < 0.01)
+        csv.writer(line := io.StringIO()).writerow(fields)
+        records.append(line.getvalue().removesuffix("\r\n"))
+    (tmp_path / "any.csv").write_bytes("\r\n".join(['"a","b","c"', *records]).encode())
+    files = csv_lines.read_csv_files(spark, {"any": f"{tmp_path}/any.csv"})
+    assert column(files.records, "record_text", order="record_id") == records
+    assert tuples(files.headers.select("header")) == [("a,b,c",)]
+    assert sum("csv-lines" in part for part in files.records.inputFiles()) > 20
+    assert not any(part.endswith(".csv") for part in files.records.inputFiles())
+
+
+def test_a_folder_of_branch_files_gives_every_record_a_fate(spark, tmp_path):
+    (tmp_path / "in/north").mkdir(parents=True)
+    (tmp_path / "in/a.csv").write_text("reference_id,amount,id\nR,5,7\nS,0,8\nT,x,9\n1,2\n")
+    (tmp_path / "in/b.csv").write_text("colour\nred\n")
+    (tmp_path / "in/north/c.csv").write_bytes(b"id,amount,reference_id,till\r\n7,6, R,1\r\n")
+    store = ParquetStore(spark, f"{tmp_path}/store")
+    for _ in range(2):
+        records = branches.read_branch_files(spark, f"{tmp_path}/in")
+        fates = branches.load_deliveries(records, store, f"{tmp_path}/aside", datetime(2026, 1, 1))
+    assert column(fates, "fate", order="record_id") == [
+        *["loaded", "bad_amount", "unconvertible"],
+        *["malformed", "malformed", "duplicate"],
+    ]
+    assert tuples(store.read("transactions").select("id", "amount", "currency")) == [(7, 5, "USD")]
+    aside = spark.read.parquet(f"{tmp_path}/aside/records")
+    assert column(aside, "record_text", order="record_id") == ["T,x,9", "1,2", "red"]
 
 
 def test_extracts_read_back_unchanged_except_for_empty_texts(spark, awkward_dir, tmp_path):
@@ -28,7 +117,6 @@ def test_extracts_read_back_unchanged_except_for_empty_texts(spark, awkward_dir,
         assert bag(rows) == bag(raw[table].replace("", None))
 
 
-@pytest.mark.usefixtures("file_size")
 def test_any_text_survives_the_round_trip(spark, tmp_path):
     texts = ['"', '""', ' "a" ', "a\rb", "a\r\nb", "\n", "end\r", "#hash", "\\", '\\"']
     texts += ["null", "\\N", "\ufeffmark", "a\x00b", "x" * 100_000]
@@ -38,26 +126,17 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
     assert bag(csv_extracts.read_extract(spark, str(tmp_path), "transactions")) == bag(written)
 
 
-def test_a_large_file_without_line_breaks_in_fields_is_split(spark, configure, tmp_path, file_size):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    (tmp_path / "any.csv").write_text("id,name\n" + '1,"a, ""b"""\n' * 1000)
-    rows = csv_extracts.read_csv(spark, f"{tmp_path}/any.csv", RAW_SCHEMAS["customers"])
-    assert bag(rows) == {(1, 'a, "b"'): 1000}
-    assert (len(bag(rows.select(F.spark_partition_id()))) > 1) == (file_size == "large")
-
-
 def test_an_existing_extract_is_never_written_over(spark, tmp_path):
     (tmp_path / "loans.csv").write_text("id\n1\n")
     with pytest.raises(PySparkException, match="already exists"):
         csv_extracts.write_extract(frame(spark, "raw_loans", []), str(tmp_path), "loans")
 
 
-@pytest.mark.usefixtures("file_size")
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
 def test_columns_are_found_by_name_and_omitted_ones_defaulted(spark, tmp_path, encoding):
     (tmp_path / "customers.csv").write_bytes(
         "phone,branch,id,name,email,address,date_of_birth,status_code\r\n"
-        '0123456,9,1,Ann,,"x ""q"", y",01/02/1990,N/A\r\n'.encode(encoding)
+        '0123456,9,1,Ann,,"x ""q"", y",01/02/1990,\r\n'.encode(encoding)
     )
     now = datetime(2026, 5, 11, 8)
     row = csv_extracts.read_extract(spark, str(tmp_path), "customers", now).first()
@@ -73,14 +152,15 @@ def test_a_column_without_a_default_may_not_be_omitted(spark, tmp_path):
 def test_a_record_without_an_id_is_refused(spark, tmp_path):
     header = ",".join(RAW_SCHEMAS["accounts"].names)
     (tmp_path / "accounts.csv").write_text(f"{header}\nN/A,1,A1,savings,5,USD,active,2024-01-01\n")
-    with pytest.raises(PySparkException, match="without a readable id"):
-        csv_extracts.read_extract(spark, str(tmp_path), "accounts").collect()
+    with pytest.raises(ValueError, match="unconvertible id"):
+        csv_extracts.read_extract(spark, str(tmp_path), "accounts")
 
 
 def test_types_are_inferred_on_request(spark, tmp_path):
     (tmp_path / "any.csv").write_text("phone,amount\n0123456,1.50\n")
-    inferred = csv_extracts.read_csv(spark, str(tmp_path / "any.csv"))
-    assert inferred.dtypes == [("phone", "int"), ("amount", "double")]
+    records = csv_lines.read_csv_files(spark, {"any": f"{tmp_path}/any.csv"}).records
+    inferred = profile.infer_csv_types(records).select("column_name", "inferred_type")
+    assert sorted(tuples(inferred)) == [("amount", "double"), ("phone", "bigint")]
 
 
 def record(number, text, header="id,name", entity="customers"):
