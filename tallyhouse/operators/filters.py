@@ -17,6 +17,8 @@ from tallyhouse.functions.times import timestamp_literal
 TimeBound = str | date | datetime | None
 AmountBound = str | int | float | Decimal | None
 
+TRAILING_DAYS = 30
+
 
 def _supplied(value: object) -> bool:
     return value is not None and value != ""
@@ -84,6 +86,18 @@ def filter_time_range(rows: DataFrame, column: str, start: TimeBound, end: TimeB
     return _filter_range(rows, column, (start, end), _read_time, timestamp_literal)
 
 
+def filter_months(rows: DataFrame, column: str, start: TimeBound, end: TimeBound) -> DataFrame:
+    """Keep the rows whose month, as the text ``yyyy-MM``, may hold times within the bounds."""
+    month = F.col(column)
+    if _supplied(start):
+        # A year after 9999 starts with a plus sign, which sorts before every digit.
+        first = _read_time(start).isoformat()[:7]
+        rows = rows.where(month.between(first, "9999-12") | month.startswith("+"))
+    if _supplied(end):
+        rows = rows.where(month <= _read_time(end).isoformat()[:7])
+    return rows
+
+
 def filter_amount_range(
     rows: DataFrame, column: str, minimum: AmountBound, maximum: AmountBound
 ) -> DataFrame:
@@ -107,6 +121,8 @@ def filter_on_day(rows: DataFrame, column: str, day: date) -> DataFrame:
     return filter_days(rows, column, day, day)
 
 
-def filter_trailing_days(rows: DataFrame, column: str, today: date, days: int = 30) -> DataFrame:
+def filter_trailing_days(
+    rows: DataFrame, column: str, today: date, days: int = TRAILING_DAYS
+) -> DataFrame:
     """Keep the rows since midnight ``days`` days before ``today``, future ones included."""
     return filter_days(rows, column, today - timedelta(days=days), None)

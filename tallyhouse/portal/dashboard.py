@@ -5,7 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.filters import filter_equals, filter_on_day, filter_trailing_days
+from tallyhouse.operators.filters import (
+    TRAILING_DAYS,
+    filter_equals,
+    filter_on_day,
+    filter_trailing_days,
+)
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.schema import Bank
 
@@ -22,7 +27,9 @@ def headline_counts(bank: Bank, today: date) -> DataFrame:
     return marks.agg(*(F.count(name).alias(name) for name in counted))
 
 
-def transactions_by_day(transactions: DataFrame, today: date, days: int = 30) -> DataFrame:
+def transactions_by_day(
+    transactions: DataFrame, today: date, days: int = TRAILING_DAYS
+) -> DataFrame:
     """Daily counts since ``days`` days ago, oldest first. Days without any are left out."""
     return (
         filter_trailing_days(transactions, "transaction_date", today, days)

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
+from tallyhouse.operators.filters import TimeBound, filter_time_range
 from tallyhouse.schema import STORED_SCHEMAS, TABLES
 from tallyhouse.session import is_local
 from tallyhouse.sources.scratch import materialize
@@ -35,8 +36,8 @@ class DatabaseStore:
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> "DatabaseStore":
         """The database described by the session's ``spark.tallyhouse.jdbc.<option>`` settings.
 
-        The options include ``url``, ``user`` and ``password``. With no URL from either place, an
-        ``in_process`` database stands in.
+        The options include ``url``, ``user``, ``password`` and ``connections``. With no URL from
+        either place, an ``in_process`` database stands in.
         """
         options = {
             name.removeprefix(_SETTINGS_PREFIX): value
@@ -45,7 +46,8 @@ class DatabaseStore:
         }
         configured_url = options.pop("url", None)
         url = url or configured_url
-        return cls(spark, url, options) if url else cls.in_process(spark)
+        connections = int(options.pop("connections", cls.connections))
+        return cls(spark, url, options, connections) if url else cls.in_process(spark)
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> "DatabaseStore":
@@ -70,6 +72,10 @@ class DatabaseStore:
         )
         return rows.to(STORED_SCHEMAS[table])
 
+    def read_period(self, start: TimeBound, end: TimeBound) -> DataFrame:
+        """The transactions within optional inclusive bounds, which are passed to the database."""
+        return filter_time_range(self.read("transactions"), "transaction_date", start, end)
+
     def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace these tables one after another, parents first."""
         for table in sorted(tables, key=TABLES.index):

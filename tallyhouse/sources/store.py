@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import month_key
+from tallyhouse.operators.filters import TimeBound, filter_months, filter_time_range
 from tallyhouse.schema import STORED_SCHEMAS, TABLES, TEXT
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Location
@@ -22,6 +23,9 @@ class Store(Protocol):
     def read(self, table: str) -> DataFrame:
         """A table with its stored columns and types."""
 
+    def read_period(self, start: TimeBound, end: TimeBound) -> DataFrame:
+        """The transactions within optional inclusive bounds, reading as little else as possible."""
+
     def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace these tables, parents first."""
 
@@ -37,6 +41,9 @@ def storage_month(transaction_date: Column) -> Column:
 class ParquetStore:
     """Tables at ``<root>/<table>``, readable by any Parquet tool. One job changes it at a time.
 
+    Transactions are clustered by account and date, and the other files are sorted by id, so that
+    Parquet's statistics let a selective read skip nearly everything.
+
     Replaced data is kept under ``<root>/_swap/*/replaced`` until it is expired from there.
 
     Args:
@@ -57,10 +64,19 @@ class ParquetStore:
         folder = self._root / "transactions"
         return folder.holds(f"{MONTH}=*") or (self._wants_months and not folder.holds("*.parquet"))
 
+    def has(self, table: str) -> bool:
+        """Whether a table has ever been stored."""
+        return (self._root / table).exists()
+
     def read(self, table: str) -> DataFrame:
         """A table with its stored columns and types."""
         return self._scan(table).drop(MONTH)
 
+    def read_period(self, start: TimeBound, end: TimeBound) -> DataFrame:
+        """The transactions within optional inclusive bounds. Other months' files are not opened."""
+        rows = filter_time_range(self._scan("transactions"), "transaction_date", start, end)
+        return filter_months(rows, MONTH, start, end).drop(MONTH) if self.by_month else rows
+
     def read_months(self, months: Collection[str]) -> DataFrame:
         """The transactions of some months, without opening the files of the others."""
         return self._scan("transactions").where(F.col(MONTH).isin(*months)).drop(MONTH)
@@ -107,8 +123,10 @@ class ParquetStore:
 
 def _writer(table: str, rows: DataFrame, by_month: bool) -> DataFrameWriter:
     rows = rows.to(STORED_SCHEMAS[table])
-    if table != "transactions" or not by_month:
-        return rows.write
-    # Rebalancing gathers each month into few files and still splits a very large month.
-    dated = rows.withColumn(MONTH, storage_month(F.col("transaction_date")))
-    return dated.hint("rebalance", MONTH).write.partitionBy(MONTH)
+    if table != "transactions":
+        return rows.sortWithinPartitions("id").write
+    folders = {MONTH: storage_month(F.col("transaction_date"))} if by_month else {}
+    # Ranges of the whole order give even files, also where one month or one account is huge.
+    order = [*folders, "account_id", "transaction_date", "id"]
+    clustered = rows.withColumns(folders).repartitionByRange(*order).sortWithinPartitions(*order)
+    return clustered.write.partitionBy(*folders)

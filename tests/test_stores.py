@@ -7,11 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.loading.full_load import store_bank
+from tallyhouse.operators.cleanse import conform
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.schema import STORED_SCHEMAS
 from tallyhouse.sources import scratch
 from tallyhouse.sources.database import DatabaseStore
 from tallyhouse.sources.store import ParquetStore
-from tests.support import StoppedError, bag, column, frame, stopping_at_move
+from tests.support import StoppedError, bag, column, frame, stopping_at_move, tuples
 
 
 @pytest.fixture(params=["parquet", "parquet by month", "database"])
@@ -129,3 +131,19 @@ def test_a_cluster_never_falls_back_to_what_only_one_machine_sees():
     with pytest.raises(ValueError, match="in-process"):
         DatabaseStore.in_process(cluster)
     assert Path(scratch.shared_folder(session_without_shared_folder("local[2]"))).is_dir()
+
+
+def test_the_number_of_database_connections_is_a_setting(spark, configure):
+    configure({"spark.tallyhouse.jdbc.connections": "64"})
+    database = DatabaseStore.from_settings(spark, "jdbc:derby:memory:unused")
+    assert (database.connections, database.options) == (64, {})
+
+
+def test_skipping_months_keeps_the_far_future_and_drops_the_undated(spark, tmp_path):
+    times = ["2026-03-31 23:59:59", "2026-04-01 00:00:00", "+10000-01-01 00:00:00", None]
+    rows = spark.createDataFrame(list(enumerate(times)), "id long, transaction_date string")
+    store = ParquetStore(spark, str(tmp_path), by_month=True)
+    store.overwrite({"transactions": conform(rows, STORED_SCHEMAS["transactions"])})
+    assert sorted(tuples(store.read_period("2026-04-01", None).select("id"))) == [(1,), (2,)]
+    assert sorted(tuples(store.read_period("", "2026-04-01").select("id"))) == [(0,), (1,)]
+    assert store.read_period(None, None).count() == 4
