@@ -1,7 +1,9 @@
 """The Spark settings that the jobs are designed for, and helpers around a session."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,7 +11,16 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# No message is ever too late, so streaming state grows and belongs on disk.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
+    **STREAM_SETTINGS,
     # Joins from children to parents rely on adaptive execution to split a hot parent's rows.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -18,11 +29,6 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Parquet decodes to several times its size. Do not broadcast a table for having small files.
     "spark.sql.sources.fileCompressionFactor": "3",
-    # No message is ever too late, so streaming state grows and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -42,6 +48,19 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of ``settings`` that the session's owner has not chosen."""
+    open_choices = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_choices:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_choices:
+            spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the application's own process."""
     master = spark.conf.get("spark.master")
@@ -58,5 +77,8 @@ def side_by_side(
 ) -> list[Result]:
     """Run an action for a few tables at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(names), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name)
+            for name in names
+        ]
         return [future.result() for future in started]

@@ -35,11 +35,22 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
-    def new_temporary_folder(self, name: str) -> Location:
+    def new_temporary_folder(self, name: str) -> TemporaryFolder:
         """Create a folder in this one that is removed again when the application ends."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(folder.uri)
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
+        return TemporaryFolder(self._spark, f"{self.uri}/{name}")
+
+
+class TemporaryFolder(Location):
+    """A folder that this object has itself created, and that it may therefore remove."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        super().__init__(spark, uri)
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, rather than when the application ends."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

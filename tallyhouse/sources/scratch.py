@@ -3,11 +3,16 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import is_local
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.files import Location, TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 @functools.cache
@@ -39,9 +44,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and continue from that copy.
 
     This cuts the lineage, fixes non-deterministic columns for good, and gives the planner true
-    sizes and prunable columns. The copy is removed when the application ends.
+    sizes and prunable columns. The copy is removed when the application or ``scratch_scope`` ends.
     """
     spark = rows.sparkSession
     folder = Location(spark, shared_folder(spark)).new_temporary_folder(_unique(label))
+    _made_in_scope.get([]).append(folder)
     rows.write.mode("append").parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the copies that ``materialize`` has made within it.
+
+    It is for work that ends in a write, so that a long application does not pile copies up.
+    """
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()

@@ -32,7 +32,13 @@ class BatchTable:
             Earlier folders are then no longer read and may be expired.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, combine: Combine, snapshot_every: int):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        combine: Combine = lambda rows: rows,
+        snapshot_every: int | None = None,
+    ):
         self._spark = spark
         self._folder = Location(spark, folder)
         self._combine = combine
@@ -45,7 +51,8 @@ class BatchTable:
         supersedes.
         """
         snapshot = self._part("snapshot", batch_id - 1)
-        if batch_id > 0 and batch_id % self._snapshot_every == 0 and not snapshot.exists():
+        due = self._snapshot_every and batch_id > 0 and batch_id % self._snapshot_every == 0
+        if due and not snapshot.exists():
             self._add(self.read(), snapshot, batch_id - 1)
         part = self._part("batch", batch_id)
         if part.exists():

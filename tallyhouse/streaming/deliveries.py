@@ -1,31 +1,79 @@
 """Reading the files that arrive in a folder as a stream."""
 
+import logging
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tallyhouse.sources.csv_extracts import CSV_DIALECT
+from tallyhouse.sources.csv_extracts import parse_files
 from tallyhouse.sources.landing import LANDING_SCHEMAS
+from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.streaming.batch_table import BatchTable
+
+log = logging.getLogger(__name__)
+
+FILES_PER_BATCH = 1_000
 
 # By default Spark skips files dated a week before the newest, as a copied backlog may well be.
 _ANY_FILE_AGE = "36500d"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_deliveries(
-    spark: SparkSession,
-    inbox: str,
-    table: str,
-    file_format: str = "parquet",
-    files_per_batch: int = 1_000,
-) -> DataFrame:
-    """Stream the files of ``inbox`` with the declared schema of a landing ``table``.
-
-    CSV files must have a header with the schema's columns in the schema's order.
-    """
-    reader = spark.readStream.format(file_format).schema(LANDING_SCHEMAS[table])
-    if file_format == "csv":
-        reader = reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
+def _watch(reader: DataStreamReader, inbox: str, files_per_batch: int) -> DataFrame:
     return reader.load(
         inbox,
         maxFilesPerTrigger=files_per_batch,
         maxFileAge=_ANY_FILE_AGE,
         recursiveFileLookup=True,
     )
+
+
+def read_deliveries(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream the Parquet files of ``inbox`` with the declared schema of a landing ``table``."""
+    reader = spark.readStream.format("parquet").schema(LANDING_SCHEMAS[table])
+    return _watch(reader, inbox, files_per_batch)
+
+
+@dataclass(frozen=True)
+class CsvIntake:
+    """A stream that parses arriving CSV files, exactly as the full load does, for a job to read.
+
+    Unreadable records do not hold the stream up. They are logged, and kept with their text in
+    ``<folder>/unreadable``.
+    """
+
+    spark: SparkSession
+    inbox: str
+    table: str
+    folder: str
+
+    def start(self, **trigger: object) -> StreamingQuery:
+        """Start parsing, or resume, with any trigger of Spark's."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        writer = (
+            _watch(reader, self.inbox, FILES_PER_BATCH)
+            .select("path")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self._parse)
+        )
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def arrivals(self) -> DataFrame:
+        """The stream of the rows that have been parsed."""
+        return read_deliveries(self.spark, f"{self.folder}/rows/batch-*", self.table)
+
+    @scratch_scope()
+    def _parse(self, files: DataFrame, batch_id: int) -> None:
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files.collect()]
+        if not paths:
+            return
+        entity = self.table.removeprefix("raw_")
+        parsed = parse_files(self.spark, {entity: paths}, {entity: LANDING_SCHEMAS[self.table]})
+        if faulty := parsed.unreadable.count():
+            BatchTable(self.spark, f"{self.folder}/unreadable").write(parsed.unreadable, batch_id)
+            log.warning("set %d unreadable records aside in %s/unreadable", faulty, self.folder)
+        BatchTable(self.spark, f"{self.folder}/rows").write(parsed.tables[entity], batch_id)

@@ -14,85 +14,113 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.basics import any_of
 from tallyhouse.functions.money import money_sum
 from tallyhouse.functions.times import hour_start, whole_seconds
-from tallyhouse.loading.cleaning import loadable
 from tallyhouse.loading.feed import last_per_reference, postings
+from tallyhouse.loading.late_extracts import merge_extract
 from tallyhouse.operators.cleanse import keep_positive, trim_strings
-from tallyhouse.operators.dedupe import dedupe_by_key
 from tallyhouse.operators.filters import filter_trailing_days
 from tallyhouse.operators.joins import sharing_key, with_parent
+from tallyhouse.operators.reshape import stack_tables, union_all
 from tallyhouse.quality.rules import Between, InSet, NotNull
 from tallyhouse.reports.views import accounts_with_activity, activity_by_account
 from tallyhouse.schema import ARRIVAL, STATUSES, TYPES
-from tallyhouse.sources.store import Store
-from tallyhouse.streaming.batch_table import BatchTable, Combine, latest_batch_wins
+from tallyhouse.session import STREAM_SETTINGS, unless_set
+from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.store import ParquetStore, Store
+from tallyhouse.streaming.batch_table import BATCH_ID, BatchTable, Combine, latest_batch_wins
 
 
 @dataclass
 class StreamJob(ABC):
-    """A job that keeps its result and its progress in ``folder``, and resumes from there."""
+    """A job that keeps its progress in ``folder``, and resumes from there."""
 
     reads: ClassVar[str]
 
     spark: SparkSession
     folder: str
-    _: KW_ONLY
-    snapshot_every: int = 50
 
     def start(self, arrivals: DataFrame, **trigger: object) -> StreamingQuery:
-        """Process a stream of the table that the job ``reads``, with any trigger of Spark's."""
+        """Process a stream of the table that the job ``reads``, with any trigger of Spark's.
+
+        State is kept on disk, unless the session names a state store of its own.
+        """
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self._write(batch, batch_id)
+
         writer = (
             self._prepare(arrivals)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._write)
+            .foreachBatch(write)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with unless_set(arrivals.sparkSession, STREAM_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the ``result``."""
         self.start(arrivals, availableNow=True).awaitTermination()
         return self.result()
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The stored result, as of the last delivery that was processed."""
-        return self._table().read()
 
-    @abstractmethod
     def _prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job."""
+        return arrivals
 
     @abstractmethod
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        """Fold the stored rows of several batches into the result."""
-
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        self._table().write(batch, batch_id)
-
-    def _table(self, name: str = "result", combine: Combine | None = None) -> BatchTable:
-        folder = f"{self.folder}/{name}"
-        return BatchTable(self.spark, folder, combine or self._combine, self.snapshot_every)
+        """Bring the stored result up to date. After a stop, the same batch may come again."""
 
 
 @dataclass
 class TransactionLoad(StreamJob):
-    """Loads transaction extracts as they arrive, ending with the table that the batch load gives.
+    """Merges transaction extracts into ``store`` as they arrive.
 
-    The stored rows are their own state: a lower id that comes late simply wins when they are read.
+    After each delivery the store holds what one full load of everything so far would have given,
+    including the rows that it held before.
     """
 
     reads = "raw_transactions"
+    store: ParquetStore
+    keep_null_keys: bool = False
 
-    def _prepare(self, arrivals: DataFrame) -> DataFrame:
-        return loadable("transactions", arrivals)
+    def result(self) -> DataFrame:
+        return self.store.read("transactions")
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        merge_extract(self.store, batch, self.keep_null_keys)
+
+
+@dataclass
+class FoldingJob(StreamJob):
+    """A job that stores what each batch contributes in ``folder``, and folds that when read."""
+
+    _: KW_ONLY
+    snapshot_every: int = 50
 
+    def result(self) -> DataFrame:
+        return self._table().read()
+
+    @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return dedupe_by_key(rows, "reference_id")
+        """Fold the stored rows of several batches into the result."""
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        self._table().write(batch, batch_id)
+
+    def _table(self, name: str = "result", combine: Combine | None = None) -> BatchTable:
+        folder = f"{self.folder}/{name}"
+        return BatchTable(self.spark, folder, combine or self._combine, self.snapshot_every)
 
 
 @dataclass
-class DailyTotals(StreamJob):
+class DailyTotals(FoldingJob):
     """Counts and sums transactions by day, from 30 days before ``today``. An id counts once."""
 
     reads = "raw_transactions"
@@ -122,7 +150,7 @@ class DailyTotals(StreamJob):
 
 
 @dataclass
-class PendingSettlement(StreamJob):
+class PendingSettlement(FoldingJob):
     """Follows each pending reference of the feed to its first outcome, or shows it as ``open``."""
 
     reads = "transaction_feed"
@@ -153,11 +181,12 @@ class PendingSettlement(StreamJob):
 
 
 @dataclass
-class AccountSummary(StreamJob):
+class AccountSummary(FoldingJob):
     """Keeps each account's credits, debits and last use current as messages post and correct.
 
-    A correction can take an account's latest date away, which no running aggregate can undo. So
-    the messages are kept, and the accounts that a batch touches are summed up again.
+    A batch adds its messages to the stored figures and subtracts the ones that they supersede. Only
+    the latest date cannot be undone that way. When a correction takes it away, it is looked up
+    again among that account's messages.
     """
 
     reads = "transaction_feed"
@@ -172,22 +201,52 @@ class AccountSummary(StreamJob):
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         messages = self._table("messages", last_per_reference)
         arrived = messages.write(last_per_reference(batch), batch_id)
-        known = messages.versions()
-        # Superseded messages count too, since a correction also touches the account it leaves.
-        related = sharing_key(known, "reference_id", arrived)
-        touched = related.select("account_id").dropna().distinct()
-        ever_theirs = sharing_key(known, "account_id", touched)
-        current = last_per_reference(sharing_key(known, "reference_id", ever_theirs))
-        summaries = touched.join(activity_by_account(current), "account_id", "left")
-        super()._write(summaries, batch_id)
+        earlier = F.col(BATCH_ID) < batch_id
+        related = sharing_key(messages.versions().where(earlier), "reference_id", arrived)
+        before = materialize(last_per_reference(related).drop(BATCH_ID), "earlier-messages")
+        after = last_per_reference(before.unionByName(arrived))
+        parts = {"added": activity_by_account(after), "withdrawn": activity_by_account(before)}
+        if batch_id > 0:
+            touched = union_all([before, arrived])
+            stored = sharing_key(self._table().versions().where(earlier), "account_id", touched)
+            parts["stored"] = self._combine(stored)
+        summaries = materialize(self._netted(stack_tables(parts, "part")), "summaries")
+        super()._write(self._with_lost_dates(summaries, messages), batch_id)
+
+    @staticmethod
+    def _netted(parts: DataFrame) -> DataFrame:
+        stored, added, withdrawn = (
+            F.max(F.when(F.col("part") == part, F.col("last_transaction_date")))
+            for part in ("stored", "added", "withdrawn")
+        )
+        sign = F.when(F.col("part") == "withdrawn", -1).otherwise(1)
+        by_account = parts.dropna(subset="account_id").groupBy("account_id")
+        return by_account.agg(
+            F.sum(sign * F.col("transaction_count")).alias("transaction_count"),
+            money_sum(sign * F.col("total_credits")).alias("total_credits"),
+            money_sum(sign * F.col("total_debits")).alias("total_debits"),
+            F.greatest(stored, added).alias("last_transaction_date"),
+            (any_of([withdrawn == stored]) & ~any_of([added >= stored])).alias("date_in_doubt"),
+        )
+
+    @staticmethod
+    def _with_lost_dates(summaries: DataFrame, messages: BatchTable) -> DataFrame:
+        doubtful = summaries.where("date_in_doubt").drop("last_transaction_date")
+        if not doubtful.isEmpty():
+            known = messages.versions()
+            ever_theirs = sharing_key(known, "account_id", doubtful)
+            current = last_per_reference(sharing_key(known, "reference_id", ever_theirs))
+            dates = activity_by_account(current).select("account_id", "last_transaction_date")
+            certain = summaries.where(~F.col("date_in_doubt"))
+            summaries = certain.unionByName(doubtful.join(dates, "account_id", "left"))
+        return summaries.drop("date_in_doubt")
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        # An account that has lost its last message is stored with nulls.
-        return latest_batch_wins(rows, "account_id").dropna(subset="transaction_count")
+        return latest_batch_wins(rows, "account_id").where(F.col("transaction_count") > 0)
 
 
 @dataclass
-class QualityMonitor(StreamJob):
+class QualityMonitor(FoldingJob):
     """Counts the faults of arriving messages for each clock hour. Repeats count every time.
 
     Each batch is checked against the accounts that are in ``store`` at that time.

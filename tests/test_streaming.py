@@ -7,21 +7,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.loading.late_extracts import merge_extract
 from tallyhouse.plans.inputs import EXTRACT_DAY
+from tallyhouse.reports.views import activity_by_account
 from tallyhouse.schema import RAW_SCHEMAS
+from tallyhouse.session import STREAM_SETTINGS
+from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.sources.store import ParquetStore
 from tallyhouse.streaming import jobs
-from tallyhouse.streaming.deliveries import read_deliveries
-from tests.support import arrow_table, frame, stopping_at_move, tuples
+from tallyhouse.streaming.deliveries import CsvIntake, read_deliveries
+from tests.support import StoppedError, arrow_table, column, frame, stopping_at_move, tuples
 
 
 class Feed:
     """Delivers rows to a job's inbox."""
 
     def __init__(self, spark, folder, job_type, *arguments, snapshot_every=2):
+        options = {"snapshot_every": snapshot_every} if issubclass(job_type, jobs.FoldingJob) else {}
         self._inbox, self._numbers = folder / "inbox", itertools.count()
         self._inbox.mkdir()
-        self.job = job_type(spark, f"{folder}/job", *arguments, snapshot_every=snapshot_every)
+        self.job = job_type(spark, f"{folder}/job", *arguments, **options)
         self.arrivals = read_deliveries(spark, str(self._inbox), job_type.reads)
 
     def drop_off(self, *rows):
@@ -47,14 +52,70 @@ def message(number, minute, **values):
     return {"reference_id": "R", "amount": 5, **arrival, **values}
 
 
-def test_a_lower_id_replaces_a_stored_row_however_late_it_comes(spark, tmp_path):
-    def row(number, reference, amount=5):
-        return {"id": number, "reference_id": reference, "amount": amount}
+def extracted(number, reference, month=1, amount=5):
+    moment = f"2026-{month:02}-01"
+    return {"id": number, "reference_id": reference, "amount": amount, "transaction_date": moment}
 
-    feed = Feed(spark, tmp_path, jobs.TransactionLoad)
-    assert [stored[0] for stored in feed.deliver(row(7, "R"), row(8, None))] == [7, 8]
-    assert [stored[0] for stored in feed.deliver(row(1, "R", -5), row(9, None))] == [7, 8]
-    assert [stored[0] for stored in feed.deliver(row(3, " R "), row(8, None))] == [3, 8]
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_the_store_is_current_after_each_delivery_of_a_running_load(spark, tmp_path, by_month):
+    store = ParquetStore(spark, f"{tmp_path}/store", by_month)
+    store.overwrite({"transactions": frame(spark, "transactions", [extracted(50, "LOADED")])})
+    feed = Feed(spark, tmp_path, jobs.TransactionLoad, store)
+    copies_before = set(os.listdir(shared_folder(spark)))
+    deliveries = [
+        ([extracted(7, "R"), extracted(7, "R"), extracted(8, None)], [7, 8, 50]),
+        ([extracted(1, "R", amount=-5), extracted(9, None), extracted(51, "LOADED")], [7, 8, 50]),
+        ([extracted(3, " R ", month=2), extracted(8, None)], [3, 8, 50]),
+    ]
+    running = feed.job.start(feed.arrivals)
+    try:
+        for rows, expected in deliveries:
+            feed.drop_off(*rows)
+            running.processAllAvailable()
+            assert column(store.read("transactions"), "id") == expected
+    finally:
+        running.stop()
+    assert set(os.listdir(shared_folder(spark))) == copies_before
+
+
+def test_a_stopped_merge_is_completed_and_a_replayed_one_changes_no_file(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path), by_month=True)
+    merge_extract(store, frame(spark, "transactions", [extracted(7, "R"), extracted(8, "S", 3)]))
+    untouched = set(tmp_path.glob("transactions/*2026-03/*.parquet"))
+    late = frame(spark, "transactions", [extracted(3, "R", month=2), extracted(9, "T")])
+    with stopping_at_move(2), pytest.raises(StoppedError):
+        merge_extract(store, late)
+    merge_extract(store, late)
+    files = set(tmp_path.glob("transactions/*/*.parquet"))
+    merge_extract(store, late)
+    assert column(store.read("transactions"), "id") == [3, 8, 9]
+    assert untouched < files == set(tmp_path.glob("transactions/*/*.parquet"))
+
+
+def test_state_is_kept_on_disk_also_in_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    for name in STREAM_SETTINGS:
+        plain.conf.unset(name)
+    Feed(plain, tmp_path, jobs.PendingSettlement).deliver(message(1, 0, status="pending"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert not any(plain.conf.get(name, None) for name in STREAM_SETTINGS)
+
+
+def test_an_accounts_history_is_not_summed_again(spark, tmp_path, store, monkeypatch):
+    def posting(number, reference, amount):
+        values = {"account_id": 1, "transaction_type": "credit", "transaction_date": "2026-01-01"}
+        return message(number, number, reference_id=str(reference), amount=amount, **values)
+
+    def counting(rows):
+        summed.append(rows.count())
+        return activity_by_account(rows)
+
+    feed, summed = Feed(spark, tmp_path, jobs.AccountSummary, store), []
+    feed.deliver(*(posting(n, n, 1) for n in range(40)))
+    monkeypatch.setattr(jobs, "activity_by_account", counting)
+    assert feed.deliver(posting(50, 0, 100), posting(51, "new", 1000))[0][3:5] == (41, 1139)
+    assert summed == [2, 1]
 
 
 @pytest.mark.parametrize("stored", [False, True], ids=["before it is stored", "after it is stored"])
@@ -129,18 +190,23 @@ def test_a_pending_reference_takes_the_outcome_that_arrived_first(spark, tmp_pat
     assert outcomes(feed.deliver(message(3, 9, status="completed"))) == [("R", "completed", -60)]
 
 
-def test_a_file_is_loaded_however_old_its_timestamp_is(spark, tmp_path):
-    feed = Feed(spark, tmp_path, jobs.TransactionLoad)
+def test_a_file_is_loaded_however_old_its_timestamp_is(spark, tmp_path, store):
+    feed = Feed(spark, tmp_path, jobs.TransactionLoad, store)
     feed.deliver({"id": 1, "reference_id": "R", "amount": 5})
     feed.drop_off({"id": 2, "reference_id": "S", "amount": 5})
     os.utime(tmp_path / "inbox/1.parquet", (1, 1))
     assert feed.job.catch_up(feed.arrivals).count() == 2
 
 
-def test_csv_files_can_be_streamed(spark, tmp_path):
+def test_streamed_csv_files_are_parsed_strictly_and_lose_nothing(spark, tmp_path, store):
     (tmp_path / "inbox").mkdir()
     header = ",".join(RAW_SCHEMAS["transactions"].names)
-    (tmp_path / "inbox/a.csv").write_text(f'{header}\n1,2,debit,5.5,,,"two\nlines",pending,R\n')
-    arrivals = read_deliveries(spark, f"{tmp_path}/inbox", "raw_transactions", "csv")
-    row = jobs.TransactionLoad(spark, f"{tmp_path}/job").catch_up(arrivals).first()
+    records = '1,2,debit,5.5,,,"two\nlines",pending,R\n2,2,debit,"12,50",,,,pending,S\r\n'
+    (tmp_path / "inbox/a [1].csv").write_bytes(f"{header}\r\n{records}".encode())
+    intake = CsvIntake(spark, f"{tmp_path}/inbox", "raw_transactions", f"{tmp_path}/intake")
+    intake.start(availableNow=True).awaitTermination()
+    job = jobs.TransactionLoad(spark, f"{tmp_path}/job", store)
+    (row,) = job.catch_up(intake.arrivals()).collect()
     assert (row.amount, row.currency, row.description) == (5.5, "USD", "two\nlines")
+    aside = spark.read.parquet(f"{tmp_path}/intake/unreadable/batch-*")
+    assert tuples(aside.select("line", "failed_columns")) == [(4, "amount")]
