@@ -24,6 +24,9 @@ _FOREIGN_SHARE = 0.02
 # Keeps an account that always pays the same amount from being alarmed by one more cent.
 _MIN_VARIANCE = 0.01
 
+# Less surprise than this, that of an amount two deviations from the usual, needs no explaining.
+_UNUSUAL = 2.0
+
 
 def _habits(observed: DataFrame, accounts: DataFrame) -> tuple[DataFrame, Row]:
     """Sufficient statistics for each account and currency, and for the bank as a whole."""
@@ -77,7 +80,7 @@ def _currency_score() -> Column:
 
 
 def anomaly_scores(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Score every cleaned transaction, and name what is most unusual about it."""
+    """Score every cleaned transaction, and name what is most unusual about it, if anything is."""
     observed = transactions.select("id", "account_id", "amount", "currency", "transaction_date")
     observed = materialize(observed, "postings").withColumns(
         {
@@ -98,6 +101,7 @@ def anomaly_scores(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     )
     parts = {name: F.col(f"{name}_score") for name in scores}
     largest = F.greatest(*(record(score=score, reason=name) for name, score in parts.items()))
+    reason = F.when(largest["score"] >= _UNUSUAL, largest["reason"])
     return scored.withColumns(
-        {"anomaly_score": F.round(sum(parts.values()), 6), "main_reason": largest["reason"]}
+        {"anomaly_score": F.round(sum(parts.values()), 6), "main_reason": reason}
     )

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.filters import filter_days
 
-# A backlog posted on one day would tilt the trend, so counts are learned from up to this quantile.
-_USUAL_DAYS = 0.99
+# A backlog posted on one day must not tilt the model. So it is fitted again with Huber's weights,
+# in which a day counts for less once it misses by more than this many median errors.
+_FULL_WEIGHT_ERRORS = 3.0
+_REFITS = 3
 
 # Wages and standing orders make the first days of a month busier.
 _BUSY_DAYS_OF_MONTH = 2
@@ -27,13 +29,22 @@ def _daily_counts(transactions: DataFrame, first_day: date, last_day: date) -> D
     return calendar.join(counts, "day", "left").fillna({"count": 0})
 
 
-def _with_effect_of(days: DataFrame, kind_of_day: Column) -> DataFrame:
-    """Scale ``expected`` so that it adds up to the learned counts on each kind of day."""
-    alike = Window.partitionBy(kind_of_day)
-    learned, expected = F.col("learned"), F.col("expected")
-    so_far = F.sum(F.when(learned.isNotNull(), expected)).over(alike)
-    effect = F.coalesce(F.try_divide(F.sum(learned).over(alike), so_far), F.lit(1.0))
-    return days.withColumn("expected", expected * effect)
+def _weighted_mean(value: Column, *kind_of_day: Column) -> Column:
+    alike, weight = Window.partitionBy(*kind_of_day), F.col("weight")
+    return F.try_divide(F.sum(weight * value).over(alike), F.sum(weight).over(alike))
+
+
+def _fitted(days: DataFrame) -> DataFrame:
+    """Set ``expected`` by weighted least squares, and scale it to fit each kind of day."""
+    count, expected, age = F.col("count"), F.col("expected"), F.col("age")
+    days = days.withColumn("age", age - _weighted_mean(age))
+    slope = F.try_divide(_weighted_mean(age * count), _weighted_mean(age * age))
+    trend = _weighted_mean(count) + F.coalesce(slope, F.lit(0.0)) * age
+    days = days.withColumn("expected", F.greatest(trend, F.lit(0.0)))
+    for kind in (F.dayofweek("day"), F.dayofmonth("day") <= _BUSY_DAYS_OF_MONTH):
+        effect = F.try_divide(_weighted_mean(count, kind), _weighted_mean(expected, kind))
+        days = days.withColumn("expected", expected * F.coalesce(effect, F.lit(1.0)))
+    return days
 
 
 def forecast_daily_volume(
@@ -45,18 +56,10 @@ def forecast_daily_volume(
     run over one row for each calendar day.
     """
     days = _daily_counts(transactions, first_day, last_day + timedelta(days=horizon))
-    whole = Window.partitionBy()
-    is_past, count = F.col("day") <= last_day, F.col("count")
-    ceiling = F.percentile(F.when(is_past, count), _USUAL_DAYS).over(whole)
-    slope = F.regr_slope("learned", "age").over(whole)
-    trend = F.regr_intercept("learned", "age").over(whole) + slope * F.col("age")
-    level = F.coalesce(trend, F.avg("learned").over(whole))
-    return (
-        days.withColumn("learned", F.when(is_past, F.least(count, ceiling)))
-        .withColumn("expected", F.greatest(level, F.lit(0.0)))
-        .transform(_with_effect_of, F.dayofweek("day"))
-        .transform(_with_effect_of, F.dayofmonth("day") <= _BUSY_DAYS_OF_MONTH)
-        .where(~is_past)
-        .select("day", count, "expected")
-        .toDF("forecast_day", "actual_count", "forecast_count")
-    )
+    is_past, error = F.col("day") <= last_day, F.abs(F.col("count") - F.col("expected"))
+    tolerated = _FULL_WEIGHT_ERRORS * F.median(F.when(is_past, error)).over(Window.partitionBy())
+    huber = F.least(F.try_divide(F.greatest(tolerated, F.lit(1.0)), error), F.lit(1.0))
+    for weight in (F.lit(1.0), *[huber] * _REFITS):
+        days = _fitted(days.withColumn("weight", F.when(is_past, weight)))
+    forecast = days.where(~is_past).select("day", "count", "expected")
+    return forecast.toDF("forecast_day", "actual_count", "forecast_count")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.basics import sum_or_zero
 from tallyhouse.functions.times import month_key, month_start
 from tallyhouse.loading.cleaning import loadable
-from tallyhouse.operators.reshape import before_merge
+from tallyhouse.session import shuffle_partitions
 
 # 2^14 buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -47,11 +47,22 @@ def amount_quantiles(raw_transactions: DataFrame, rank_error: float = 0.0005) ->
 def busiest_accounts(raw_transactions: DataFrame, share: float = 0.002) -> DataFrame:
     """The accounts that hold at least ``share`` of all transactions.
 
-    A frequent-items sketch names at most ``2 / share`` candidates and cannot miss such an account.
-    A second scan counts only those, which removes the false alarms.
+    Frequent-items sketches, merged in two levels, name at most ``8 / share`` candidates. At that
+    size their error is below half the share, so they cannot miss such an account. A second scan
+    counts only the candidates, which removes the false alarms.
     """
     accounts = raw_transactions.select("account_id").dropna()
-    candidates = before_merge(accounts).freqItems(["account_id"], share / 2).first()[0]
+    size = math.ceil(8 / share)
+    mergers = math.isqrt(shuffle_partitions(accounts.sparkSession))
+    likeliest = (
+        accounts.groupBy(F.spark_partition_id() % mergers)
+        .agg(F.expr(f"approx_top_k(account_id, {size}, {size})").alias("frequent"))
+        .select(F.inline("frequent"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("estimate"))
+        .orderBy(F.desc("estimate"))
+    )
+    candidates = [row.item for row in likeliest.take(size)]
     candidate = F.when(F.col("account_id").isin(candidates), F.col("account_id"))
     counts = accounts.groupBy(candidate.alias("account_id")).count()
     return (

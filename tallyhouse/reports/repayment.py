@@ -9,11 +9,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.basics import record, whole_quotient
 from tallyhouse.functions.loans import DAYS_PER_INSTALMENT, instalment_count
 from tallyhouse.functions.money import from_cents, to_hundredths
-from tallyhouse.schema import INTEREST_RATE_RANGE, MONEY, MONEY_TOTAL
+from tallyhouse.schema import INTEREST_RATE_RANGE, MONEY_TOTAL
 from tallyhouse.session import shuffle_partitions
 
 # Cents times basis points a year, divided by this, are cents a month.
@@ -23,6 +24,9 @@ _HALF_CENT = _RATE_SCALE // 2
 # Appending to an array copies it, so a term is built in stretches. Some run to the year 9999.
 _STRETCH = 60
 
+# A last payment can be the whole principal with a month's interest on top.
+_PAYMENT = DecimalType(16, 2)
+
 Step = Callable[[Column], Column]
 
 
@@ -50,9 +54,9 @@ def _interest(balance: Column) -> Column:
 
 
 def _after_payment(balance: Column) -> Column:
-    """The balance a month later; null once it has grown beyond what money columns can hold."""
-    left = F.greatest(balance + _interest(balance) - F.col("emi"), F.lit(0))
-    return F.when(balance < 10**MONEY.precision, left)
+    """The balance a month later. A payment always covers the interest, so it never grows."""
+    repaid = F.greatest(F.col("emi") - _interest(balance), F.lit(0))
+    return F.greatest(balance - repaid, F.lit(0))
 
 
 def _iterate(start: Column, step: Step, times: Column) -> Column:
@@ -82,8 +86,7 @@ def amortisation_schedule(loans: DataFrame) -> DataFrame:
         F.col("opening"), _after_payment, F.least(months - paid_before, F.lit(_STRETCH))
     )
     interest = _interest(balance)
-    due = balance + interest
-    payment = F.when((number < months) & (F.col("emi") < due), F.col("emi")).otherwise(due)
+    closing = F.when(number < months, _after_payment(balance)).otherwise(0)
     return (
         _repaying(loans, "principal_amount")
         .select("*", F.posexplode(openings).alias("stretch", "opening"))
@@ -95,10 +98,10 @@ def amortisation_schedule(loans: DataFrame) -> DataFrame:
             "loan_id",
             number,
             F.date_add("start_date", number * DAYS_PER_INSTALMENT).alias("due_date"),
-            from_cents(payment).alias("payment"),
+            from_cents(balance - closing + interest, _PAYMENT).alias("payment"),
             from_cents(interest).alias("interest"),
-            from_cents(payment - interest).alias("principal_paid"),
-            from_cents(due - payment).alias("closing_balance"),
+            from_cents(balance - closing).alias("principal_paid"),
+            from_cents(closing).alias("closing_balance"),
         )
     )
 

@@ -142,3 +142,4 @@ def test_planted_anomalies_score_highest_for_the_right_reasons(spark):
     assert all(row.anomaly_score >= 0 for row in scored)
     top = sorted(scored, key=lambda row: -row.anomaly_score)[:3]
     assert {row.id: row.main_reason for row in top} == {0: "amount", 2: "time", 4: "currency"}
+    assert {row.id for row in scored if row.main_reason} == {0, 2, 4}

@@ -55,14 +55,13 @@ def test_schedules_of_extreme_loans_match_brute_force(spark, principal, rate, en
     assert sorted(tuples(schedule)) == expected
 
 
-def test_a_balance_that_outgrows_money_columns_turns_null_without_failing(spark):
+def test_an_instalment_below_the_interest_is_raised_so_that_the_debt_never_grows(spark):
     terms = {"principal_amount": 1000, "interest_rate": 30, "emi_amount": "24.99"}
     loan = {"id": 1, "status": "active", "start_date": "2020-01-01", "loan_duration_days": 90_000}
     schedule = repayment.amortisation_schedule(frame(spark, "loans", [{**loan, **terms}]))
-    balances = column(schedule, "closing_balance", order="instalment_number")
-    known = balances[: balances.index(None)]
-    assert len(balances) == 3000 and set(balances[len(known) :]) == {None}
-    assert known == sorted(known) and known[0] == Decimal("1000.01") and known[-1] > 9e12
+    interest_only = [(number, 25, 25, 0, 1000) for number in range(1, 3000)]
+    found = sorted(tuples(schedule.drop("loan_id", "due_date")))
+    assert found == [*interest_only, (3000, 1025, 25, 1000, 0)]
 
 
 @pytest.mark.parametrize(
