@@ -4,25 +4,26 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.loading import account_changes, feed, full_load, ownership, quarantine
+from tallyhouse.loading import account_changes, branches, feed, full_load, ownership, quarantine
 from tallyhouse.operators.paging import MAX_LIMIT
 from tallyhouse.plans import catalogue
+from tallyhouse.portal.stored import ENDPOINTS, Portal
 from tallyhouse.quality.history import QualityHistory
 from tallyhouse.quality.suites import parse_suites, standard_suites
 from tallyhouse.reports.views import register_views
 from tallyhouse.schema import TABLES, Bank
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_extracts import read_extracts, write_extracts
+from tallyhouse.sources.csv_extracts import parse_extracts, write_extracts
 from tallyhouse.sources.database import DatabaseStore
 from tallyhouse.sources.landing import read_landing
 from tallyhouse.sources.store import ParquetStore, Store
 from tallyhouse.streaming import jobs
-from tallyhouse.streaming.deliveries import read_deliveries
+from tallyhouse.streaming.deliveries import CsvIntake, read_deliveries
 from tallyhouse.synthetic.defects import inject_defects
 from tallyhouse.synthetic.generate import STANDARD_SIZES, generate_bank
 
@@ -73,13 +74,22 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    raw = read_extracts(spark, args.extracts)
+    extracts = parse_extracts(spark, args.extracts)
     store = _open_store(spark, args.store, args.by_month)
-    if args.quarantine:
-        rejected = quarantine.load_with_quarantine(raw, store, args.quarantine, args.today)
-        log.info("set %d rows aside in %s", rejected.count(), args.quarantine)
-    else:
-        full_load.load_bank(raw, store, args.keep_null_keys)
+    if not args.quarantine:
+        full_load.load_bank(Bank(**extracts.complete()), store, args.keep_null_keys)
+        return
+    quarantine.quarantine_records(extracts.unreadable, args.quarantine)
+    raw = Bank(**extracts.tables)
+    rejected = quarantine.load_with_quarantine(raw, store, args.quarantine, args.today)
+    counts = rejected.count(), extracts.unreadable.count()
+    log.info("set %d rows and %d unreadable records aside in %s", *counts, args.quarantine)
+
+
+def _load_branches(spark: SparkSession, args: argparse.Namespace) -> None:
+    records = branches.read_branch_files(spark, args.files)
+    store = _open_store(spark, args.store, args.by_month)
+    branches.load_deliveries(records, store, args.quarantine, datetime.now())
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,21 +120,37 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     job(ParquetStore(spark, args.store), read_landing(spark, args.landing, table))
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream_job(spark: SparkSession, args: argparse.Namespace) -> jobs.StreamJob:
     job_type = _STREAMS[args.job]
-    if job_type in (jobs.AccountSummary, jobs.QualityMonitor):
-        if not args.store:
-            raise ValueError(f"{args.job} needs --store, to look accounts up")
-        job = job_type(spark, args.folder, _open_store(spark, args.store))
-    elif job_type is jobs.DailyTotals:
-        job = job_type(spark, args.folder, args.today)
-    else:
-        job = job_type(spark, args.folder)
+    if job_type is jobs.DailyTotals:
+        return job_type(spark, args.folder, args.today)
+    if job_type is jobs.PendingSettlement:
+        return job_type(spark, args.folder)
+    if not args.store:
+        raise ValueError(f"{args.job} needs --store")
+    store = _open_store(spark, args.store, by_month=True)
+    if job_type is not jobs.TransactionLoad:
+        return job_type(spark, args.folder, store)
+    if not isinstance(store, ParquetStore):
+        raise ValueError("a stream can only load into a folder of stored tables")
+    return job_type(spark, args.folder, store, args.keep_null_keys)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = _stream_job(spark, args)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    arrivals = read_deliveries(spark, args.inbox, job.reads, args.format)
-    job.start(arrivals, **trigger).awaitTermination()
-    if job_type is jobs.TransactionLoad and args.store:
-        _open_store(spark, args.store).overwrite({"transactions": job.result()})
+    if args.format == "csv":
+        intake = CsvIntake(spark, args.inbox, job.reads, f"{args.folder}/intake")
+        parsing, arrivals = intake.start(**trigger), intake.arrivals()
+        if not args.every:
+            parsing.awaitTermination()
+    else:
+        arrivals = read_deliveries(spark, args.inbox, job.reads)
+    running = job.start(arrivals, **trigger)
+    if args.every:
+        spark.streams.awaitAnyTermination()
+    else:
+        running.awaitTermination()
 
 
 def _read_like(default: object, text: str) -> object:
@@ -142,6 +168,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(query(spark, args.landing, **parameters), args.output)
 
 
+def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
+    endpoint = getattr(Portal(_open_store(spark, args.store), args.today), args.endpoint)
+    given = dict(parameter.split("=", 1) for parameter in args.parameters)
+    typed = {n: int(text) if n.endswith("id") and text else text for n, text in given.items()}
+    one_id = [typed.pop("id")] if "id" in typed else []
+    _deliver(endpoint(*one_id, **typed), args.output)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     register_views(Bank.of(_open_store(spark, args.store).read))
     _deliver(spark.sql(args.statement), args.output)
@@ -166,6 +200,13 @@ def _parser() -> argparse.ArgumentParser:
     dated.add_argument("--today", type=date.fromisoformat, default=date.today(), metavar="DATE")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write the result to this new Parquet folder")
+    laid_out = argparse.ArgumentParser(add_help=False)
+    laid_out.add_argument(
+        "--by-month",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="keep transactions in one folder for each month, as is the default",
+    )
 
     def command(
         name: str, run: Command, summary: str, *parents: argparse.ArgumentParser
@@ -174,14 +215,20 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    load = command("load", _load, "clean four CSV extracts and replace the stored tables", dated)
+    summary = "clean four CSV extracts and replace the stored tables"
+    load = command("load", _load, summary, dated, laid_out)
     load.add_argument("extracts", help="the folder with customers.csv, accounts.csv and so on")
     load.add_argument("store", help=_STORE_HELP)
-    load.add_argument("--by-month", action="store_true", help="keep transactions by month")
     strictness = load.add_mutually_exclusive_group()
     strictness.add_argument("--quarantine", metavar="FOLDER", help="set faulty rows aside here")
     strictness.add_argument("--keep-null-keys", action="store_true", help="keep all keyless rows")
 
+    summary = "load CSV files with differing headers, and quarantine the unreadable records"
+    load_branches = command("load-branches", _load_branches, summary, laid_out)
+    load_branches.add_argument("files", help="the folder with the branch offices' files")
+    load_branches.add_argument("store", help=_STORE_HELP)
+    load_branches.add_argument("quarantine", help="the folder for the unreadable records")
+
     check = command("check", _check, "run the quality suites; fail if any rule does", dated)
     check.add_argument("store", help=_STORE_HELP)
     check.add_argument("results", help="the folder for the history of runs and the reports")
@@ -204,7 +251,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("inbox", help="the folder in which files arrive")
     stream.add_argument("folder", help="where the job keeps its result and its progress")
-    stream.add_argument("--store", help="where accounts are looked up, or a finished load is put")
+    stream.add_argument("--store", help="the tables to load into, or to look accounts up in")
+    stream.add_argument("--keep-null-keys", action="store_true", help="load all keyless rows")
     stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
 
@@ -214,6 +262,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("landing", help="the folder of landing tables")
     query.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="the query's own")
 
+    ask = command("ask", _ask, "answer a request to the portal from the stored tables", dated, shown)
+    ask.add_argument("store", help=_STORE_HELP)
+    ask.add_argument("endpoint", choices=ENDPOINTS)
+    ask.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="filters, paging or an id")
+
     sql = command("sql", _sql, "run SQL over the stored tables and the summary views", shown)
     sql.add_argument("store", help=_STORE_HELP)
     sql.add_argument("statement")

@@ -1,5 +1,6 @@
 """Cutting a sorted list into pages."""
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.basics import whole_quotient
-from tallyhouse.operators.reshape import before_merge
-from tallyhouse.operators.running import number_rows
+from tallyhouse.operators.running import number_rows, place_in_partition
+from tallyhouse.session import shuffle_partitions
 
 DEFAULT_LIMIT = 25
 MAX_LIMIT = 100
@@ -17,7 +18,7 @@ MAX_LIMIT = 100
 # Paging parameters are read leniently, as the integer that their text starts with.
 LEADING_INTEGER = r"^ *([+-]?[0-9]{1,9})"
 
-# A top-k merges this many rows from every task in one place. Deeper pages are numbered instead.
+# A top-k takes up to this many rows from every task. Deeper pages are numbered instead.
 MAX_TOP_K = 5_000
 
 
@@ -67,6 +68,16 @@ class Paging:
         return (self.page - 1) * self.limit
 
 
+def _contenders(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+    """The first ``count`` rows of every task, dealt to far fewer tasks.
+
+    A top-k over these merges in two levels, so no task meets the rows of all others, and the work
+    before it keeps its full parallelism.
+    """
+    firsts = rows.sortWithinPartitions(*order).where(place_in_partition() < count)
+    return firsts.repartition(math.isqrt(shuffle_partitions(rows.sparkSession)))
+
+
 def paginate(rows: DataFrame, order: Sequence[Column], paging: Paging) -> DataFrame:
     """One page of ``rows``, in order, each with its ``list_position`` in the whole list."""
     last = paging.offset + paging.limit
@@ -74,7 +85,7 @@ def paginate(rows: DataFrame, order: Sequence[Column], paging: Paging) -> DataFr
         numbered = number_rows(rows, order, "list_position")
         on_page = F.col("list_position").between(paging.offset + 1, last)
         return numbered.where(on_page).orderBy("list_position")
-    page = before_merge(rows).orderBy(*order).offset(paging.offset).limit(paging.limit)
+    page = _contenders(rows, order, last).orderBy(*order).offset(paging.offset).limit(paging.limit)
     # This window sees only the page.
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return page.withColumn("list_position", place + paging.offset)

@@ -6,13 +6,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_MERGED_TASKS = 4096
-
-
-def before_merge(rows: DataFrame) -> DataFrame:
-    """Limit the number of tasks, ahead of a step that gathers a part from each in one place."""
-    return rows.coalesce(_MAX_MERGED_TASKS)
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""

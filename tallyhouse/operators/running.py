@@ -39,6 +39,11 @@ class Measure:
     merge: Callable[[Column, Column], Column]
 
 
+def place_in_partition() -> Column:
+    """The number of rows before this one in its partition."""
+    return F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -108,8 +113,7 @@ def following(*columns: str) -> Measure:
 def _slice(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     # Range bounds come from a sample, so the slices are written down before anything reads them.
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-    marked = ranged.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place})
+    marked = ranged.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place_in_partition()})
     return materialize(marked, "slices")
 
 

@@ -1,50 +1,24 @@
 """Running many text searches over one table at once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.basics import record
-from tallyhouse.operators.filters import fits_pattern
+from tallyhouse.functions.basics import any_of, record
 from tallyhouse.operators.reshape import findings
 
-# Up to this many patterns are compiled into the scan.
-MAX_INLINE_PATTERNS = 200
-
-_ANCHOR_LENGTH = 4
-
-
-def _anchor(pattern: Column) -> Column:
-    """A short piece of text that every match contains: the start of the longest plain run."""
-    runs = F.split(pattern, r"(?s)\\.|[%_]")
-    longest = F.array_max(F.transform(runs, lambda run: record(size=F.length(run), run=run)))
-    return F.left(longest["run"], F.lit(_ANCHOR_LENGTH))
-
-
-def _pieces(column: str) -> list[Column]:
-    """All substrings of a column that could be an anchor, as one array for each length."""
-    text = F.coalesce(F.lower(column), F.lit(""))
-    lengths = range(_ANCHOR_LENGTH + 1)
-    return [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in lengths]
-
 
 def match_patterns(
     rows: DataFrame, columns: list[str], patterns: DataFrame, keep: list[str]
 ) -> DataFrame:
     """The ``keep`` columns of each row, once for every distinct ``pattern`` that it fits.
 
-    A short list of patterns becomes part of the scan. A longer one is joined to the rows by
-    anchor, so that a pattern is only tried on rows that contain a piece of it.
+    The patterns come from the portal's small vocabulary, which does not grow with the bank. They
+    are compiled into a single scan, so nothing is shuffled and no pattern is a hot key.
     """
-    patterns = patterns.select("pattern").distinct()
-    few = [row.pattern for row in patterns.take(MAX_INLINE_PATTERNS + 1)]
-    if 0 < len(few) <= MAX_INLINE_PATTERNS:
-        cases = [(fits_pattern(F.lit(text), *columns), record(pattern=text)) for text in few]
-        return findings(rows, keep, cases)
-
-    pieces = F.array_distinct(F.concat(*(found for name in columns for found in _pieces(name))))
-    return (
-        rows.withColumn("_anchor", F.explode(pieces))
-        .join(patterns.withColumn("_anchor", _anchor(F.col("pattern"))), "_anchor")
-        .where(fits_pattern(F.col("pattern"), *columns))
-        .select(*keep, "pattern")
-    )
+    vocabulary = [row.pattern for row in patterns.select("pattern").dropna().distinct().collect()]
+    lowered = rows.select(*keep, *(F.lower(name).alias(f"_{name}") for name in columns))
+    cases = [
+        (any_of(F.col(f"_{name}").like(pattern) for name in columns), record(pattern=pattern))
+        for pattern in vocabulary
+    ]
+    return findings(lowered, keep, cases or [(F.lit(False), record(pattern=""))])

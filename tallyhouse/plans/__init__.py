@@ -19,14 +19,17 @@ from tallyhouse.plans import (
     quality,
     reports,
     samples,
+    saved_views,
 )
 
+_MODULES = (cleansing, csv_files, loading, quality, portal, saved_views, reports, models, samples)
+
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made query by its name."""
     return {
         name: function
-        for module in (cleansing, csv_files, loading, quality, portal, reports, models, samples)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

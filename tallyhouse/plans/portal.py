@@ -1,6 +1,6 @@
 """The portal's pages, lists and dashboard, and the answers to its request log.
 
-The list queries open on a saved view; keyword arguments override its filters and paging.
+Filters and paging are optional keyword arguments. Without any, a list shows its first page.
 """
 
 from datetime import date
@@ -9,47 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import loans, money
+from tallyhouse.loading import ownership
 from tallyhouse.operators import filters, paging
-from tallyhouse.plans.inputs import EXTRACT_DAY, Inputs, output_folder
+from tallyhouse.plans.inputs import EXTRACT_DAY, Inputs, output_folder, output_store
 from tallyhouse.portal import (
     account_pages,
+    customer_pages,
     dashboard,
     details,
     holding_pages,
     lists,
     profiles,
     requests,
+    stored,
 )
-
-_CUSTOMER_VIEW = {"status": "active", "search": "aR%o_", "page": 2}
-_ACCOUNT_VIEW = {"status": "active", "account_type": "savings", "page": 2}
-_LOAN_VIEW = {"status": "active", "loan_type": "home"}
-
-_SETTLED_DEBITS = {"transaction_type": "debit", "status": "completed"}
-_PERIOD = {"from_date": "2025-06-01", "to_date": "2026-03-31"}
-_AMOUNTS = {"min_amount": 50, "max_amount": 5000}
-_TRANSACTION_VIEW = _SETTLED_DEBITS | _PERIOD | _AMOUNTS
+from tallyhouse.portal.lists import PageParameter
 
 
 def list_customers(spark: SparkSession, data_dir: str, **view: object) -> DataFrame:
     """A page of the customers found by a status and a search term, with the list's totals."""
-    customers = Inputs(spark, data_dir).customers
-    return lists.list_customers(customers, **_CUSTOMER_VIEW | view).rows_with_totals()
+    return lists.list_customers(Inputs(spark, data_dir).customers, **view).rows_with_totals()
 
 
 def list_accounts(spark: SparkSession, data_dir: str, **view: object) -> DataFrame:
     """A page of the accounts of a status and type, with their owners and the list's totals."""
     data = Inputs(spark, data_dir)
-    page = lists.list_accounts(data.accounts, data.customers, **_ACCOUNT_VIEW | view)
-    return page.rows_with_totals()
+    return lists.list_accounts(data.accounts, data.customers, **view).rows_with_totals()
 
 
 def list_transactions(
-    spark: SparkSession, data_dir: str, page: int = 3, limit: int = 50, **view: object
+    spark: SparkSession,
+    data_dir: str,
+    page: PageParameter = None,
+    limit: PageParameter = None,
+    **view: object,
 ) -> DataFrame:
     """A page of the transactions of a type, status, period and size, with the list's totals."""
     data = Inputs(spark, data_dir)
-    matches = data.transactions_where(lists.filter_transactions, **_TRANSACTION_VIEW | view)
+    matches = data.transactions_where(lists.filter_transactions, **view)
     listed = lists.list_transactions(matches, data.accounts, page=page, limit=limit)
     return listed.rows_with_totals()
 
@@ -57,18 +54,15 @@ def list_transactions(
 def list_loans(spark: SparkSession, data_dir: str, **view: object) -> DataFrame:
     """A page of the loans of a status and type, with their borrowers and the list's totals."""
     data = Inputs(spark, data_dir)
-    return lists.list_loans(data.loans, data.customers, **_LOAN_VIEW | view).rows_with_totals()
+    return lists.list_loans(data.loans, data.customers, **view).rows_with_totals()
 
 
 def filter_equals(spark: SparkSession, data_dir: str, **wanted: object) -> DataFrame:
-    """All transactions with the given column values; by default the completed debits."""
-    data = Inputs(spark, data_dir)
-    return data.transactions_where(filters.filter_equals, **_SETTLED_DEBITS | wanted)
+    """All transactions with the given column values."""
+    return Inputs(spark, data_dir).transactions_where(filters.filter_equals, **wanted)
 
 
-def search_text(
-    spark: SparkSession, data_dir: str, term: str = _CUSTOMER_VIEW["search"]
-) -> DataFrame:
+def search_text(spark: SparkSession, data_dir: str, term: str | None = None) -> DataFrame:
     """All customers with a search term in their name or email."""
     return filters.search_text(Inputs(spark, data_dir).customers, term, "name", "email")
 
@@ -76,8 +70,8 @@ def search_text(
 def filter_time_range(
     spark: SparkSession,
     data_dir: str,
-    from_date: filters.TimeBound = _PERIOD["from_date"],
-    to_date: filters.TimeBound = _PERIOD["to_date"],
+    from_date: filters.TimeBound = None,
+    to_date: filters.TimeBound = None,
 ) -> DataFrame:
     """All transactions of a period."""
     data = Inputs(spark, data_dir)
@@ -89,8 +83,8 @@ def filter_time_range(
 def filter_amount_range(
     spark: SparkSession,
     data_dir: str,
-    min_amount: filters.AmountBound = _AMOUNTS["min_amount"],
-    max_amount: filters.AmountBound = _AMOUNTS["max_amount"],
+    min_amount: filters.AmountBound = None,
+    max_amount: filters.AmountBound = None,
 ) -> DataFrame:
     """All transactions within a range of amounts."""
     data = Inputs(spark, data_dir)
@@ -111,7 +105,9 @@ def filter_trailing_days(
     return data.transactions_where(filters.filter_trailing_days, "transaction_date", today)
 
 
-def paginate(spark: SparkSession, data_dir: str, page: int = 40, limit: int = 100) -> DataFrame:
+def paginate(
+    spark: SparkSession, data_dir: str, page: PageParameter = None, limit: PageParameter = None
+) -> DataFrame:
     """Any page of all transactions, latest first, however deep in the list it lies."""
     transactions = Inputs(spark, data_dir).transactions
     order = paging.newest_first("transaction_date")
@@ -250,3 +246,29 @@ def answer_holding_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     logged = data.landed("portal_requests")
     return holding_pages.answer_holding_requests(logged, data.customers, data.accounts, data.loans)
+
+
+def answer_bank_wide_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every logged request that searches the transactions of the whole bank."""
+    data = Inputs(spark, data_dir)
+    logged = data.landed("portal_requests")
+    return account_pages.answer_bank_wide_requests(logged, data.accounts, data.transactions)
+
+
+def answer_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every logged request for a page of the customer list."""
+    data = Inputs(spark, data_dir)
+    return customer_pages.answer_customer_requests(data.landed("portal_requests"), data.customers)
+
+
+def query_stored_bank(
+    spark: SparkSession, data_dir: str, target: str | None = None, today: date = EXTRACT_DAY
+) -> DataFrame:
+    """Store the bank after its erasures, and tour the portal's endpoints on that store alone."""
+    data, store = Inputs(spark, data_dir), output_store(spark, target, by_month=True)
+    ownership.erase_customers(data.bank, data.landed("customer_deletions"), store)
+    return stored.tour(
+        stored.Portal(store, today),
+        list_customers={"status": "blocked"},
+        list_transactions={"from_date": "2026-03-15", "to_date": "2026-04-15"},
+    )

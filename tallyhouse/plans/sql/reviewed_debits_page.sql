@@ -1,5 +1,5 @@
 WITH matches AS (
-    SELECT id FROM $filter_equals WHERE amount BETWEEN 50 AND 5000
+    SELECT id FROM $settled_debits WHERE amount BETWEEN 50 AND 5000
         AND transaction_date BETWEEN TIMESTAMP '2025-06-01' AND TIMESTAMP '2026-03-31'
 )
 SELECT d.*, row_number() OVER (ORDER BY transaction_date DESC, id) AS list_position,

@@ -1,12 +1,12 @@
-"""Answering every request for a page of one account's transactions, each with its own filters."""
+"""Answering every request for a page of transactions, each with its own filters."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.basics import or_zero
+from tallyhouse.functions.basics import or_zero, sum_or_zero
 from tallyhouse.functions.money import to_hundredths
 from tallyhouse.functions.text import comma_list, empty_to_null
-from tallyhouse.operators.joins import with_parent
+from tallyhouse.operators.joins import sharing_key, splittable, with_parent
 from tallyhouse.operators.paging import ids_on_page, newest_first, page_count
 from tallyhouse.portal import busy_accounts
 from tallyhouse.portal.requests import parse_list_requests
@@ -19,15 +19,12 @@ MAX_COMPARISONS = 1_000_000
 _MAX_BROADCAST_IDS = 2_000_000
 
 
-def _questions(requests: DataFrame) -> DataFrame:
-    """The valid requests. A filter that is not supplied is null, and amounts are in cents."""
+def _asked(requests: DataFrame, scope: Column) -> DataFrame:
+    """Each valid request's ``question``. A filter not supplied is null, and amounts are in cents."""
     valid = parse_list_requests(requests).where(
-        (F.col("endpoint") == "list_transactions")
-        & F.col("account_id").isNotNull()
-        & F.col("error").isNull()
+        (F.col("endpoint") == "list_transactions") & scope & F.col("error").isNull()
     )
-    return valid.select(
-        "request_id",
+    question = F.struct(
         "account_id",
         empty_to_null(F.col("kind")).alias("wanted_type"),
         empty_to_null(F.col("status")).alias("wanted_status"),
@@ -38,6 +35,31 @@ def _questions(requests: DataFrame) -> DataFrame:
         "page_limit",
         "row_offset",
     )
+    return valid.select("request_id", question.alias("question"))
+
+
+def _different(asked: DataFrame) -> DataFrame:
+    """Each question once, under the ``request_id`` that first asked it."""
+    first = asked.groupBy("question").agg(F.min("request_id").alias("request_id"))
+    return materialize(first, "questions").select("request_id", "question", "question.*")
+
+
+def _replies(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Hand the ``total`` and ``ids`` of each ``question`` to all the requests that asked it."""
+    answers = answers.select(F.col("question").alias("answered"), "total", "ids")
+    total = or_zero("total")
+    return asked.join(answers, splittable("question", "answered"), "left").select(
+        "request_id",
+        total.alias("total"),
+        page_count(total, F.col("question.page_limit")).alias("total_pages"),
+        comma_list(F.col("ids")).alias("transaction_ids"),
+    )
+
+
+def _searched_columns(transactions: DataFrame) -> DataFrame:
+    cents = to_hundredths(F.col("amount")).alias("cents")
+    searched = ["account_id", "transaction_type", "status", "transaction_date", cents]
+    return transactions.select("id", *searched)
 
 
 def _busy_accounts(questions: DataFrame, postings: DataFrame, max_comparisons: int) -> DataFrame:
@@ -81,17 +103,17 @@ def answer_account_requests(
 
     As in ``list_transactions``, the rows of an unknown account are counted but not listed.
     """
-    questions = materialize(_questions(requests), "questions")
-    cents = to_hundredths(F.col("amount")).alias("cents")
-    searched = ["account_id", "transaction_type", "status", "transaction_date", cents]
-    postings = materialize(transactions.select("id", *searched), "postings")
+    asked = _asked(requests, F.col("account_id").isNotNull())
+    questions = _different(asked)
+    postings = sharing_key(_searched_columns(transactions), "account_id", questions)
+    postings = materialize(postings, "postings")
     busy = materialize(_busy_accounts(questions, postings, max_comparisons), "busy-accounts")
     busy_count = busy.count()
     if busy_count <= _MAX_BROADCAST_IDS:
         busy = F.broadcast(busy)
 
     def split(how: str) -> list[DataFrame]:
-        return [rows.join(busy, "account_id", how) for rows in (questions, postings)]
+        return [rows.join(busy, "account_id", how) for rows in (questions.drop("question"), postings)]
 
     if busy_count == 0:
         answers = _answer_directly(questions, postings)
@@ -99,15 +121,34 @@ def answer_account_requests(
         quiet = _answer_directly(*split("left_anti"))
         answers = quiet.unionByName(busy_accounts.answer(*split("left_semi")))
 
-    total = or_zero("total")
-    ids = F.when(F.col("known_account").isNotNull(), F.col("ids"))
-    return (
-        with_parent(questions, "account_id", accounts, "left", known_account="id")
-        .join(answers, "request_id", "left")
-        .select(
-            "request_id",
-            total.alias("total"),
-            page_count(total, F.col("page_limit")).alias("total_pages"),
-            comma_list(ids).alias("transaction_ids"),
-        )
+    answered = with_parent(questions, "account_id", accounts, "left", known_account="id").join(
+        answers, "request_id"
+    )
+    listed = F.when(F.col("known_account").isNotNull(), F.col("ids"))
+    return _replies(asked, answered.withColumn("ids", listed))
+
+
+def answer_bank_wide_requests(
+    requests: DataFrame, accounts: DataFrame, transactions: DataFrame
+) -> DataFrame:
+    """The totals and the page's ``transaction_ids`` for every valid request without an account.
+
+    The bank is searched as two very busy accounts: 1 has the transactions of known accounts, and 0
+    the orphans. Each question is put to both. The totals add up, and the page comes from 1 alone.
+    """
+    asked = _asked(requests, F.col("account_id").isNull())
+    is_listed = F.col("account_id") == 1
+    both = _different(asked).withColumn("account_id", F.explode(F.lit([0, 1])))
+    paging = {n: F.when(is_listed, F.col(n)).otherwise(0) for n in ("page_limit", "row_offset")}
+    numbered = both.withColumns({"request_id": F.monotonically_increasing_id(), **paging})
+    questions = materialize(numbered, "questions")
+    postings = with_parent(
+        _searched_columns(transactions), "account_id", accounts, "left", known_account="id"
+    ).withColumn("account_id", F.col("known_account").isNotNull().cast("int"))
+    answers = (
+        busy_accounts.answer(questions.drop("question"), postings.drop("known_account"))
+        .join(questions, "request_id")
+        .groupBy("question")
+        .agg(sum_or_zero("total").alias("total"), F.max("ids").alias("ids"))
     )
+    return _replies(asked, answers)

@@ -9,13 +9,12 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.basics import or_zero, record
-from tallyhouse.functions.text import comma_list, empty_to_null
-from tallyhouse.operators import running
-from tallyhouse.operators.joins import sharing_key, splittable, with_parent
-from tallyhouse.operators.paging import ids_on_page, newest_first, page_count
+from tallyhouse.functions.basics import record
+from tallyhouse.functions.text import empty_to_null
+from tallyhouse.operators.joins import with_parent
 from tallyhouse.operators.reshape import stack_tables
 from tallyhouse.portal.requests import parse_list_requests
+from tallyhouse.portal.shared_lists import answer_from_lists
 
 
 def _list_key(customer_id: Column | None, status: Column | None, kind: Column | None) -> Column:
@@ -59,26 +58,5 @@ def answer_holding_requests(
 
     As in the lists themselves, rows without a known customer are counted but not listed.
     """
-    questions = _questions(requests)
-    entries = sharing_key(_entries(customers, accounts, loans), "list", questions)
-    lists = running.Sequences.of(entries, ["list"], newest_first("dated"))
-    totals = lists.rows().groupBy(F.col("list").alias("counted")).count()
-    placed = lists.where(F.col("owner").isNotNull()).measure(place=running.count()).rows()
-
-    offset, limit = F.col("row_offset"), F.col("page_limit")
-    pages = (
-        questions.withColumn("place", F.explode(F.sequence(offset + 1, offset + limit)))
-        .join(placed, ["list", "place"])
-        .groupBy("request_id")
-        .agg(ids_on_page("place").alias("ids"))
-    )
-    return (
-        questions.join(totals, splittable("list", "counted"), "left")
-        .join(pages, "request_id", "left")
-        .select(
-            "request_id",
-            or_zero("count").alias("total"),
-            page_count(or_zero("count"), limit).alias("total_pages"),
-            comma_list(F.col("ids")).alias("ids"),
-        )
-    )
+    entries = _entries(customers, accounts, loans)
+    return answer_from_lists(_questions(requests), entries, shown=F.col("owner").isNotNull())

@@ -7,15 +7,18 @@ from tallyhouse.functions.basics import record
 from tallyhouse.functions.text import comma_list
 from tallyhouse.operators import running
 from tallyhouse.operators.dedupe import top_per_key
-from tallyhouse.operators.joins import children_of, lookup, with_parent
+from tallyhouse.operators.joins import children_of, lookup
 from tallyhouse.operators.paging import newest_first, page_count
-from tallyhouse.operators.reshape import union_all
 from tallyhouse.portal.details import Ids, with_account
 
 RECENT_COUNT = 50
 
-# About 200 MB of JSON. One value in Spark cannot exceed 2 GB.
-ACCOUNTS_PER_DOCUMENT = 1_000_000
+# A long list of accounts is put in order in stretches of this many, by different tasks.
+ACCOUNTS_PER_STRETCH = 10_000
+
+# No row in Spark can exceed 2 GiB. An account takes this many bytes of it, besides its texts.
+MAX_DOCUMENT_BYTES = 2_000_000_000
+_BYTES_PER_ACCOUNT = 112
 
 _RECENT_FIELDS = [
     "id",
@@ -55,17 +58,33 @@ def _in_list_order(fields: list[str]) -> Column:
     return F.sort_array(entries)["entry"]
 
 
+def _account_lists(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each owner's ``accounts``. Only the joining of finished stretches is left to a single task."""
+    texts = (name for name, kind in accounts.dtypes if kind == "string")
+    size = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_ACCOUNT
+    owned = children_of(accounts, "customer_id", customers)
+    by_owner = running.Sequences.of(owned, ["customer_id"], newest_first("opened_date"))
+    listed = by_owner.measure(list_position=running.count(), bytes=running.total(size)).rows()
+    refusal = F.format_string("the accounts of customer %d do not fit one document", "customer_id")
+    stretch = F.when(F.col("bytes") > MAX_DOCUMENT_BYTES, F.raise_error(refusal)).otherwise(
+        page_count(F.col("list_position"), ACCOUNTS_PER_STRETCH)
+    )
+    stretches = F.sort_array(F.collect_list(F.struct("stretch", "accounts")))["accounts"]
+    return (
+        listed.groupBy("customer_id", stretch.alias("stretch"))
+        .agg(_in_list_order(accounts.columns).alias("accounts"))
+        .groupBy("customer_id")
+        .agg(F.flatten(stretches).alias("accounts"))
+    )
+
+
 def customer_profiles(
-    customers: DataFrame,
-    accounts: DataFrame,
-    transactions: DataFrame,
-    ids: Ids = None,
-    accounts_per_document: int = ACCOUNTS_PER_DOCUMENT,
+    customers: DataFrame, accounts: DataFrame, transactions: DataFrame, ids: Ids = None
 ) -> DataFrame:
     """One document for each customer: ``customer``, ``accounts`` and ``recent_transactions``.
 
-    Accounts that do not fit into one document continue in further ones, numbered by ``part``, so
-    no list is cut short and none grows without bound. The transactions are in part 1.
+    No list is cut short. If a document would exceed what a row can hold, the job fails and names
+    the customer; ``customer_accounts`` has no such limit.
 
     Args:
         ids: one customer's id or a frame of ids, if not all customers are wanted.
@@ -74,31 +93,20 @@ def customer_profiles(
         customers = lookup(customers, ids)
         accounts = children_of(accounts, "customer_id", customers)
         transactions = children_of(transactions, "account_id", accounts)
-    part = page_count(F.col("list_position"), accounts_per_document).alias("part")
-    held = (
-        customer_accounts(customers, accounts)
-        .groupBy("customer_id", part)
-        .agg(_in_list_order(accounts.columns).alias("accounts"))
-    )
     recent = (
         recent_transactions(customers, accounts, transactions)
         .groupBy("customer_id")
         .agg(_in_list_order(_RECENT_FIELDS).alias("recent"))
     )
-    owners = customers.select("id", F.struct("*").alias("customer"))
-    first_parts = (
-        owners.withColumnRenamed("id", "customer_id")
+    return (
+        customers.select(F.col("id").alias("customer_id"), F.struct("*").alias("customer"))
         .join(recent, "customer_id", "left")
-        .join(held.where(F.col("part") == 1), "customer_id", "left")
-        .fillna({"part": 1})
-    )
-    # Joined on their own, one customer's many further parts can be split across tasks.
-    further = with_parent(held.where(F.col("part") > 1), "customer_id", owners, customer="customer")
-    return union_all([first_parts, further]).select(
-        "customer",
-        F.coalesce("accounts", F.array()).alias("accounts"),
-        F.coalesce("recent", F.array()).alias("recent_transactions"),
-        "part",
+        .join(_account_lists(customers, accounts), "customer_id", "left")
+        .select(
+            "customer",
+            F.coalesce("accounts", F.array()).alias("accounts"),
+            F.coalesce("recent", F.array()).alias("recent_transactions"),
+        )
     )
 
 

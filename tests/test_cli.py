@@ -6,7 +6,7 @@ import shutil
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.schema import TABLES
+from tallyhouse.schema import RAW_SCHEMAS, TABLES
 from tallyhouse.sources.database import DatabaseStore
 from tallyhouse.sources.store import ParquetStore
 from tallyhouse.streaming.jobs import PendingSettlement
@@ -23,7 +23,7 @@ def extracts(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def loaded(extracts, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("store"))
-    assert main(["load", extracts, folder, "--by-month"]) == 0
+    assert main(["load", extracts, folder]) == 0
     return folder
 
 
@@ -97,6 +97,35 @@ def test_a_streamed_load_ends_in_the_store(spark, extracts, loaded, tmp_path):
     assert bag(streamed) == bag(batch)
 
 
+def test_the_portal_answers_straight_after_a_load(spark, loaded, tmp_path):
+    def ask(endpoint, *parameters):
+        output = f"{tmp_path}/{endpoint}"
+        assert main(["ask", loaded, endpoint, *parameters, "--output", output]) == 0
+        return spark.read.parquet(output).collect()
+
+    page = ask("list_transactions", "min_amount=0", "status=", "page=2", "limit=10")
+    assert sorted((row.list_position, row.total) for row in page) == [
+        (place, 1000) for place in range(11, 21)
+    ]
+    (profile,) = ask("customer_profile", f"id={page[0].customer_id}")
+    assert page[0].account_id in [account.id for account in profile.accounts]
+    assert ask("dashboard_summary")[0].total_customers == 20
+
+
+def test_an_unreadable_record_fails_the_load_or_goes_to_the_quarantine(spark, extracts, tmp_path):
+    shutil.copytree(extracts, tmp_path / "in")
+    # A deliberately damaged record, made up for the test.
+    damaged = '9999,1,debit,"12,50",USD,2020-01-01 00:00:00,,completed,X'
+    header = ",".join(RAW_SCHEMAS["transactions"].names)
+    (tmp_path / "in/transactions.csv/more.csv").write_text(f"{header}\n{damaged}\n")
+    load = ["load", f"{tmp_path}/in", f"{tmp_path}/store"]
+    assert main(load) == 1
+    assert not (tmp_path / "store").exists()
+    assert main([*load, "--quarantine", f"{tmp_path}/aside"]) == 0
+    aside = spark.read.parquet(f"{tmp_path}/aside/records")
+    assert tuples(aside.select("record_text", "failed_columns")) == [(damaged, "amount")]
+
+
 def test_the_help_says_what_each_query_is_for(capsys):
     with pytest.raises(SystemExit, match="0"):
         main(["query", "--help"])

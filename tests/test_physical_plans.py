@@ -1,15 +1,20 @@
 """The properties of the plans that matter once the tables are too large to broadcast."""
 
+import itertools
+import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.loading import quarantine
 from tallyhouse.loading.full_load import store_bank
 from tallyhouse.operators import dedupe, joins, paging
 from tallyhouse.plans import portal
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.portal import dashboard, details, lists, profiles
+from tallyhouse.portal.stored import Portal
 from tallyhouse.quality.suites import standard_suites
 from tallyhouse.reports import views
 from tallyhouse.sources.store import ParquetStore
@@ -46,7 +51,7 @@ def test_list_filters_reach_the_scan_and_a_page_is_a_top_k(bank):
 
 
 def test_list_filters_also_reach_the_scan_of_a_raw_extract(spark, small_dir):
-    plan = final_plan(portal.list_transactions(spark, small_dir))
+    plan = final_plan(portal.list_transactions(spark, small_dir, from_date="2025-06-01"))
     assert "GreaterThanOrEqual(transaction_date,2025-06-01T00:00)" in plan
     assert "ReadSchema: struct<id:bigint,amount:decimal(15,2),reference_id:string>" in plan
 
@@ -84,6 +89,38 @@ def test_recent_transactions_are_cut_down_before_both_shuffles(bank):
     assert final_plan(recent).count("row_number(), 50, Partial") == 2
 
 
+def test_a_page_does_not_limit_the_tasks_of_the_join_below_it(bank):
+    plan = final_plan(lists.list_transactions(bank.transactions, bank.accounts).rows)
+    assert "Coalesce" not in plan
+    assert plan.index("TakeOrdered") < plan.index("RoundRobin") < plan.index("SortMergeJoin")
+
+
+def test_a_question_about_a_period_skips_the_other_months(spark, bank, tmp_path):
+    store = ParquetStore(spark, str(tmp_path), by_month=True)
+    store.overwrite({"transactions": bank.transactions, "accounts": bank.accounts})
+    asked = Portal(store, TODAY)
+    period = asked.list_transactions(from_date="2026-03-15", to_date="2026-04-15")
+    assert re.search(r"PartitionFilters: [^]]*>= 2026-03[^]]*<= 2026-04", final_plan(period))
+    assert re.search(r"PartitionFilters: [^]]*>= 2026-04", final_plan(asked.transactions_by_day()))
+
+
+def test_stored_files_cover_separate_ranges_of_accounts(bank):
+    ranges = []
+    for uri in bank.transactions.inputFiles():
+        accounts = pq.read_metadata(uri).row_group(0).column(1).statistics
+        ranges.append((accounts.min, accounts.max))
+    assert len(ranges) == 4
+    assert all(one[1] <= other[0] for one, other in itertools.pairwise(sorted(ranges)))
+
+
+def test_rows_are_judged_for_the_quarantine_in_one_wide_scan(spark, small_dir, bank, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    store.overwrite({"accounts": bank.accounts})
+    raw = Inputs(spark, small_dir).raw("transactions")
+    plan = final_plan(quarantine.judge_rows("transactions", raw, store, TODAY))
+    assert len(re.findall("ReadSchema: .*description", plan)) == 1
+
+
 HOT_JOINS = {
     "with_account": lambda hot, bank: details.with_account(hot, bank.accounts),
     "transaction_detail": lambda hot, b: details.transaction_detail(hot, b.accounts, b.customers),

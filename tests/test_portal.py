@@ -3,12 +3,13 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
-from tallyhouse.operators import filters, paging, search
+from tallyhouse.operators import filters, paging
 from tallyhouse.operators.paging import Paging
 from tallyhouse.plans import portal
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.plans.sql import statement
+from tallyhouse.plans.sql import expand, statement
 from tallyhouse.portal import account_pages, details, lists, profiles
 from tests.support import assert_same_table, column, frame, run_sql, tuples, write_landing
 
@@ -131,19 +132,77 @@ def test_one_customer_can_be_asked_for(spark, accounts, customers):
     assert tuples(profile.select("customer.name", "recent_transactions.id")) == [("ANN", [1])]
 
 
-def test_an_outsize_profile_continues_in_further_documents(spark, customers):
-    many = frame(spark, "accounts", [{"id": n, "customer_id": 7} for n in range(5)])
+def test_a_long_list_of_accounts_makes_one_document_or_names_its_customer(
+    spark, customers, monkeypatch
+):
+    many = frame(spark, "accounts", [{"id": n, "customer_id": 7} for n in range(25)])
     posting = frame(spark, "transactions", [{"id": 9, "account_id": 4}])
-    documents = profiles.customer_profiles(customers, many, posting, accounts_per_document=2)
-    assert sorted(
-        tuples(documents.select("customer.id", "part", "accounts.id", "recent_transactions.id"))
-    ) == [(7, 1, [0, 1], [9]), (7, 2, [2, 3], []), (7, 3, [4], []), (8, 1, [], [])]
+    monkeypatch.setattr(profiles, "ACCOUNTS_PER_STRETCH", 2)
+    documents = profiles.customer_profiles(customers, many, posting)
+    listed = documents.select("customer.id", "accounts.id", "recent_transactions.id")
+    assert sorted(tuples(listed)) == [(7, list(range(25)), [9]), (8, [], [])]
 
+    monkeypatch.setattr(profiles, "MAX_DOCUMENT_BYTES", 1000)
+    with pytest.raises(PySparkException, match="customer 7 do not fit"):
+        profiles.customer_profiles(customers, many, posting).collect()
 
-def test_searches_joined_by_anchor_find_the_same(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(search, "MAX_INLINE_PATTERNS", 3)
-    expected = run_sql(awkward_dir, statement("customer_search_totals"))
-    assert_same_table(portal.customer_search_totals(spark, awkward_dir), expected)
+
+def test_any_number_of_search_terms_gives_complete_totals(spark, tmp_path):
+    terms = [*map(str, range(600)), "%", "_", "%_%_"]
+    tables = {
+        "raw_customers": [{"id": n, "email": str(n)} for n in range(600)],
+        "portal_requests": [
+            {"request_id": n, "endpoint": "list_customers", "search_term": term}
+            for n, term in enumerate(terms)
+        ],
+    }
+    data_dir = write_landing(tmp_path, tables)
+    expected = run_sql(data_dir, statement("customer_search_totals"))
+    assert_same_table(portal.customer_search_totals(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("table", "view", "condition"),
+    [
+        ("customers", {"status": "blocked"}, "status = 'blocked'"),
+        ("accounts", {}, "true"),
+        ("loans", {"status": "closed"}, "status = 'closed'"),
+        ("transactions", {"from_date": "2026-04-01"}, "transaction_date >= '2026-04-01'"),
+    ],
+)
+def test_a_list_applies_only_the_callers_filters_and_opens_on_page_one(
+    spark, medium_dir, table, view, condition
+):
+    ((total,),) = tuples(
+        run_sql(medium_dir, expand(f"SELECT count(*) FROM $clean_{table} WHERE {condition}"))
+    )
+    page = getattr(portal, f"list_{table}")(spark, medium_dir, **view)
+    assert tuples(page.select("list_position", "total")) == [(n, total) for n in range(1, 26)]
+
+
+def test_filters_without_arguments_keep_everything(spark, small_dir):
+    everything = Inputs(spark, small_dir).transactions.count()
+    for query in (portal.filter_equals, portal.filter_time_range, portal.filter_amount_range):
+        assert query(spark, small_dir).count() == everything
+
+
+def test_equal_requests_are_answered_once_from_the_requested_accounts_alone(
+    spark, accounts, monkeypatch
+):
+    sizes = {}
+
+    def measuring(rows, label):
+        sizes[label] = rows.count()
+        return rows
+
+    monkeypatch.setattr(account_pages, "materialize", measuring)
+    asked = [{"request_id": n, "endpoint": "list_transactions", "account_id": 1} for n in range(9)]
+    postings = frame(spark, "transactions", [{"id": n, "account_id": n % 4} for n in range(8)])
+    answers = account_pages.answer_account_requests(
+        frame(spark, "portal_requests", asked), accounts, postings
+    )
+    assert sorted(tuples(answers)) == [(n, 2, 1, "1,5") for n in range(9)]
+    assert (sizes["questions"], sizes["postings"]) == (1, 2)
 
 
 def assert_answers_match_sql(spark, data_dir, max_comparisons):
