@@ -262,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("landing", help="the folder of landing tables")
     query.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="the query's own")
 
-    ask = command("ask", _ask, "answer a request to the portal from the stored tables", dated, shown)
+    ask = command("ask", _ask, "answer a portal request from the stored tables", dated, shown)
     ask.add_argument("store", help=_STORE_HELP)
     ask.add_argument("endpoint", choices=ENDPOINTS)
     ask.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="filters, paging or an id")

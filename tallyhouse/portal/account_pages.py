@@ -20,7 +20,7 @@ _MAX_BROADCAST_IDS = 2_000_000
 
 
 def _asked(requests: DataFrame, scope: Column) -> DataFrame:
-    """Each valid request's ``question``. A filter not supplied is null, and amounts are in cents."""
+    """Each valid request's ``question``. An absent filter is null, and amounts are in cents."""
     valid = parse_list_requests(requests).where(
         (F.col("endpoint") == "list_transactions") & scope & F.col("error").isNull()
     )
@@ -113,7 +113,8 @@ def answer_account_requests(
         busy = F.broadcast(busy)
 
     def split(how: str) -> list[DataFrame]:
-        return [rows.join(busy, "account_id", how) for rows in (questions.drop("question"), postings)]
+        sides = questions.drop("question"), postings
+        return [rows.join(busy, "account_id", how) for rows in sides]
 
     if busy_count == 0:
         answers = _answer_directly(questions, postings)

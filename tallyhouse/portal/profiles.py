@@ -59,7 +59,7 @@ def _in_list_order(fields: list[str]) -> Column:
 
 
 def _account_lists(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each owner's ``accounts``. Only the joining of finished stretches is left to a single task."""
+    """Each owner's ``accounts``. Only the joining of finished stretches is left to one task."""
     texts = (name for name, kind in accounts.dtypes if kind == "string")
     size = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_ACCOUNT
     owned = children_of(accounts, "customer_id", customers)

@@ -89,7 +89,8 @@ def parse_files(
 
     def parse(table: str) -> DataFrame:
         records = files.records.where((F.col("entity") == table) & (F.col("record_text") != ""))
-        return materialize(type_records(records, schemas[table], defaults[table], FULL_RANGE), table)
+        rows = type_records(records, schemas[table], defaults[table], FULL_RANGE)
+        return materialize(rows, table)
 
     typed = dict(zip(paths, side_by_side(spark, parse, paths), strict=True))
     return Extracts(

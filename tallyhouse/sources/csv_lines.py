@@ -86,7 +86,7 @@ def _composed(steps: DataFrame, window: WindowSpec) -> DataFrame:
 
 
 def _joined_lines(numbered: DataFrame) -> DataFrame:
-    """The ``record_id`` of each line of a record of several lines, with the ``first_id`` of them."""
+    """The ``record_id`` of each line of a record of several lines, with their ``first_id``."""
     steps = numbered.where(F.col("step").isNotNull()).select(
         *_SPLIT,
         "record_id",

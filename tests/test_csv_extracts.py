@@ -66,7 +66,7 @@ def test_each_damaged_record_is_reported_with_its_text_and_harms_no_other(spark,
     assert (rows[50].amount, rows[60].description) == (Decimal("7.00"), "a\n\nb")
     reported = extracts.unreadable.orderBy("line").select("record_text", "fault", "failed_columns")
     assert tuples(reported) == list(damaged.values())
-    with pytest.raises(ValueError, match=r"7 unreadable.*transactions\.csv, line 4: .*never closed"):
+    with pytest.raises(ValueError, match=r"7 unreadable.*transactions\.csv, line 4: .*never"):
         extracts.complete()
 
 

@@ -23,7 +23,8 @@ class Feed:
     """Delivers rows to a job's inbox."""
 
     def __init__(self, spark, folder, job_type, *arguments, snapshot_every=2):
-        options = {"snapshot_every": snapshot_every} if issubclass(job_type, jobs.FoldingJob) else {}
+        folds = issubclass(job_type, jobs.FoldingJob)
+        options = {"snapshot_every": snapshot_every} if folds else {}
         self._inbox, self._numbers = folder / "inbox", itertools.count()
         self._inbox.mkdir()
         self.job = job_type(spark, f"{folder}/job", *arguments, **options)

@@ -116,7 +116,11 @@ def test_of_simultaneous_changes_only_the_last_enters_the_history(run):
         account_changes=changes,
     )
     first, second = datetime(2026, 5, 13), datetime(2026, 5, 14)
-    assert found == [(1, "active", None, first), (2, None, first, second), (3, "deleted", second, None)]
+    assert found == [
+        (1, "active", None, first),
+        (2, None, first, second),
+        (3, "deleted", second, None),
+    ]
 
 
 def test_a_change_at_the_moment_of_arrival_already_counts(run):
@@ -131,7 +135,12 @@ def test_a_change_at_the_moment_of_arrival_already_counts(run):
             for n, (moment, account_id) in enumerate(arrivals, 1)
         ],
     )
-    assert found == [(1, None, "active"), (2, 8, "closed"), (3, None, "unknown"), (4, None, "unknown")]
+    assert found == [
+        (1, None, "active"),
+        (2, 8, "closed"),
+        (3, None, "unknown"),
+        (4, None, "unknown"),
+    ]
 
 
 def test_exactly_one_hour_behind_is_not_late(run):
@@ -179,9 +188,8 @@ def test_each_extract_row_meets_the_first_fate_that_applies(run):
     bad = posting(1, amount=-2, reference_id="X")
     postings = [bad, bad, posting(2, amount=10, reference_id="X"), posting(3, reference_id=" X")]
     postings.append(posting(4, amount=7, account_id=None))
-    columns = "fate row_count amount_sum"
-    found = run("load_reconciliation", columns, raw_transactions=postings, raw_accounts=[account(1)])
-    assert found == [
+    tables = {"raw_transactions": postings, "raw_accounts": [account(1)]}
+    assert run("load_reconciliation", "fate row_count amount_sum", **tables) == [
         ("bad_amount", 1, -2),
         ("duplicate_reference", 1, 5),
         ("loaded", 1, 10),
@@ -204,7 +212,11 @@ def test_changes_that_end_in_the_old_values_are_no_difference(run):
         raw_accounts=[account(1), account(2), account(3)],
         account_changes=changes,
     )
-    assert found == [(2, "changed", "customer_id,balance"), (3, "removed", None), (4, "added", None)]
+    assert found == [
+        (2, "changed", "customer_id,balance"),
+        (3, "removed", None),
+        (4, "added", None),
+    ]
 
 
 def test_a_posting_at_midnight_of_the_opening_day_is_no_conflict(run):
@@ -317,7 +329,8 @@ def test_a_profile_counts_repeats_padding_and_code_points(run):
     names = ["😀", " ab", " ab", "ab\t", None]
     columns = "table_name column_name null_count distinct_count padded_count min_length max_length"
     rows = [customer(n, name=name) for n, name in enumerate(names)]
-    assert ("customers", "name", 1, 3, 2, 1, 3) in run("column_profile", columns, raw_customers=rows)
+    found = run("column_profile", columns, raw_customers=rows)
+    assert ("customers", "name", 1, 3, 2, 1, 3) in found
 
 
 def test_half_a_cent_decides_whether_an_amount_fits(run):
