@@ -65,7 +65,7 @@ def _within_radius(
 def close_pairs(
     fingerprints: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, the indices ``i < j < ends[i]`` whose fingerprints are within ``radius`` bits."""
+    """In portions, the indices ``i < j < ends[i]`` of fingerprints within ``radius`` bits."""
     planes = _planes(fingerprints)
     starts = np.arange(1, len(fingerprints) + 1)
     first = starts // _LANES

@@ -30,6 +30,6 @@ def lane_totals(rows: DataFrame, weight: Column) -> DataFrame:
 
 
 def with_offsets(rows: DataFrame, totals: DataFrame, weight: Column, *ties: Column) -> DataFrame:
-    """Add ``offset``: the weight of the key's rows with a lower ``draw``, or then lower ``ties``."""
+    """Add ``offset``: the weight of the key's earlier rows, by ``draw`` and then ``ties``."""
     offset = F.col("lane_start") + _total_before(weight, "lane", "draw", *ties)
     return rows.join(totals.drop("lane_total"), "lane").withColumn("offset", offset)

@@ -73,7 +73,7 @@ class Guarantee:
 
 @dataclass(frozen=True)
 class Thresholds:
-    """Calibrated rules. In a stratum, a rule applies at the lower of its own and the stratum's step.
+    """Calibrated rules. A rule applies at the lower of its own step and the stratum's.
 
     Attributes:
         useful_steps: the rules that are worth applying, each with its highest step.

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.basics import record, whole_quotient
 from tallyhouse.llm.columns import disclose, enclose, let, uniform
 from tallyhouse.llm.lanes import in_lanes, lane_totals, with_offsets
+from tallyhouse.operators.running import place_in_partition
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
-# The lower 33 bits of Spark's increasing ids count the rows of a partition from 0.
-_ROWS_PER_PARTITION = 2**33
 _LANES_PER_TASK = 16
 _HALVINGS_PER_STAGE = 5
 
@@ -132,7 +131,7 @@ def _permute_locally(rows: DataFrame, seed: int) -> DataFrame:
     permuted = drawn.sortWithinPartitions("draw").select(
         "row",
         F.spark_partition_id().alias("partition"),
-        (F.monotonically_increasing_id() % _ROWS_PER_PARTITION).alias("place"),
+        place_in_partition().alias("place"),
     )
     return materialize(permuted, "permuted")
 

@@ -77,7 +77,7 @@ def _word_by_word(texts: pa.Array, id_lists: Callable[[pa.Array], pa.Array]) ->
 class UncasedWordEncoder(TokenEncoder):
     """The same ids several times as fast, by encoding each different word only once.
 
-    It suits vocabularies that lower-case, drop white space and encode each run of letters by itself.
+    It suits vocabularies that lower-case, drop white space and encode each run of letters alone.
     """
 
     def __init__(self, name: str, end_id: int, folder: str | None = None):

@@ -154,7 +154,7 @@ def _longest_listed(rules: Sequence[ListedRule], host: Column, path: Column) ->
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``mined_rule`` to every row, by its ``url``.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``mined_rule`` for each row's ``url``.
 
     The longest listed rule that fits decides, and at equal length one that blocks. Where none fits,
     a URL is blocked if a mined rule matches; ``mined_rule`` shows the most confident. A null URL,

@@ -54,7 +54,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, any_corp
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in plain_targets(sizes).items():
         own = by_source[source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
 
 
