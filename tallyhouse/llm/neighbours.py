@@ -8,6 +8,7 @@ a crowded leaf nor a popular one ends up in a single task.
 """
 
 import itertools
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,9 +27,13 @@ from tallyhouse.operators.dedupe import first_per_key, top_per_key
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
-# These shape the tasks and do not affect the result.
-CELL_VECTORS = 2048
+log = logging.getLogger(__name__)
+
+# These bound a cell and do not affect the result.
+CELL_VECTORS = 2**15
+CELL_COMPONENTS = 2**23
 CELL_QUERIES = 50_000
+_SMALLEST_USEFUL_CELL = 1024
 
 _WIDENING = 1.1
 
@@ -150,6 +155,7 @@ class TreeIndex:
             recalls = np.bincount(asker, turns < visits) / neighbours
             margin = 2 * recalls.std() / math.sqrt(len(recalls))
             if visits == leaves or recalls.mean() - margin >= recall:
+                log.info("recall is %.3f with %d of %d leaves", recalls.mean(), visits, leaves)
                 return Calibration(visits, float(recalls.mean()), orders[:, :visits])
             visits = min(math.ceil(visits * _WIDENING), leaves)
 
@@ -204,17 +210,22 @@ class TreeIndex:
         The grid has a line for each ``part`` of the group's vectors and a column for each ``block``
         of the queries expected there. There is a row for each leaf, so the tree bounds the size.
         """
+        # Each cell that a query visits costs a copy of it and a list of hits, so cells are as large
+        # as memory and a fair share for each task allow.
+        fair_share = math.ceil(sum(sizes.values()) / shuffle_partitions(self.filed.sparkSession))
+        largest = min(CELL_VECTORS, math.ceil(CELL_COMPONENTS / self.tree.value.width))
+        capacity = min(max(fair_share, _SMALLEST_USEFUL_CELL), largest)
         groups, room = [], 0
         for leaf in self.tree.value.leaves:
             if not groups or sizes.get(leaf, 0) > room:
                 groups.append([])
-                room = CELL_VECTORS
+                room = capacity
             groups[-1].append(leaf)
             room -= sizes.get(leaf, 0)
         rows, first_cell = [], 0
         for group in groups:
             share = np.isin(visited, group).any(axis=1).sum() / max(len(visited), 1)
-            parts = max(math.ceil(sum(sizes.get(leaf, 0) for leaf in group) / CELL_VECTORS), 1)
+            parts = max(math.ceil(sum(sizes.get(leaf, 0) for leaf in group) / capacity), 1)
             blocks = max(math.ceil(share * queries / CELL_QUERIES), 1)
             grid = {"first_cell": first_cell, "parts": parts, "blocks": blocks}
             rows += [{"leaf": leaf, "size": sizes.get(leaf, 0), **grid} for leaf in group]
