@@ -31,6 +31,8 @@ _SEQUENCES_PER_TASK = 2**33
 # A pool wastes at most about a window, so one of this many may end early at little cost.
 _LEAST_POOL_WINDOWS = 256
 
+_PIECES_PER_BATCH = 1024
+
 
 class _Piece(NamedTuple):
     doc_id: int | None
@@ -112,6 +114,16 @@ def _pools(pieces: Iterable[_Piece], window: int, pool_windows: int) -> Iterator
         yield pool
 
 
+def _batches(
+    pool: list[_Piece], sequence_ids: np.ndarray, offsets: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    columns = dict(zip(_Piece._fields, zip(*pool, strict=True), strict=True))
+    columns.update(sequence_id=sequence_ids, offset=offsets)
+    for at in range(0, len(pool), _PIECES_PER_BATCH):
+        some = {name: values[at : at + _PIECES_PER_BATCH] for name, values in columns.items()}
+        yield pa.RecordBatch.from_pydict(some, _PIECES)
+
+
 def pack(
     docs: DataFrame,
     encoder: TokenEncoder,
@@ -143,11 +155,10 @@ def pack(
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         for pool in _pools(_cut(batches, shared.value, window), window, pool_windows):
-            columns = dict(zip(_Piece._fields, zip(*pool, strict=True), strict=True))
-            numbers, offsets = np.array(best_fit_decreasing(columns["length"], window)).T
-            columns.update(sequence_id=first + numbers, offset=offsets)
+            numbers, offsets = np.array(best_fit_decreasing([p.length for p in pool], window)).T
+            yield from _batches(pool, first + numbers, offsets)
             first += numbers.max() + 1
-            yield pa.RecordBatch.from_pydict(columns, _PIECES)
+            pool.clear()
 
     texts = docs.select(
         F.col("doc_id").cast("long"),

@@ -15,7 +15,7 @@ TOKEN = np.dtype("<u4")
 _ID_LISTS = pa.large_list(pa.uint32())
 
 # These bound a task's memory and do not affect the ids.
-_BYTES_AT_ONCE = 2**24
+_BYTES_AT_ONCE = 2**22
 _BYTES_PER_TOKENIZER_CALL = 2**16
 _REMEMBERED_WORDS = 1_500_000
 
@@ -54,6 +54,8 @@ class TokenEncoder:
             ids = lists.values.to_numpy().astype(TOKEN, copy=False)
             for start, end in itertools.pairwise(lists.offsets.to_numpy()):
                 yield ids[start:end].tobytes() + self._end
+            # The worker lives on for other tasks, and Arrow would hold on to all that it has freed.
+            pa.default_memory_pool().release_unused()
 
     def _id_lists(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _ID_LISTS)]
@@ -96,7 +98,10 @@ class UncasedWordEncoder(TokenEncoder):
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of different ``words``, encoding only those that are not remembered."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Looking the memory up in the words, not the reverse, keeps the hash table small.
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid())
         unknown = places < 0
         new = words.filter(unknown)
         places[unknown] = len(self._words) + np.arange(len(new))
