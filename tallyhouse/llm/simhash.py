@@ -168,9 +168,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     It has the lowest id, and a null id only if the group has no other. Between rows with the same
     id their content decides, so the choice does not depend on their order.
     """
-    key = record(no_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), text=F.xxhash64("text"))
-    prints = docs.select(key.alias("key"), fingerprint("text", shingle_words).alias("fingerprint"))
-    leaders = _leaders(materialize(prints, "simhash"), "key", radius)
+    key = F.concat_ws(" ", F.xxhash64("text"), "doc_id")
+    member = record(no_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), key=key).alias("member")
+    prints = docs.select(member, fingerprint("text", shingle_words).alias("fingerprint"))
+    leaders = _leaders(materialize(prints, "simhash"), "member", radius)
     rest = F.col("row").dropFields("text").cast("string")
     once = first_per_key(enclose(docs, key=key), ["key"], [rest])
-    return disclose(once.join(leaders.select("leader").distinct().toDF("key"), "key", "left_semi"))
+    return disclose(once.join(leaders.select("leader.key").distinct(), "key", "left_semi"))

@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from tests.support import bag, tuples
+from tests.support import bag, final_plan, tuples
 
 
 def plain_fingerprint(text):
@@ -113,3 +113,10 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
         [(3, long + " more", "a"), (3, prose(2), None), (None, prose(3), None), (8, None, None)]
     )
     assert_clashes_survive(kept)
+
+
+def test_texts_are_shuffled_only_once(spark, configure, small_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = queries.read_table(spark, small_dir, "documents")
+    plan = final_plan(simhash.drop_near_duplicates(docs))
+    assert plan[: plan.index("FileScan parquet [doc_id")].count("Exchange hashpartitioning") == 1
