@@ -1,5 +1,7 @@
 """Counts that describe a whole text, computed inside its row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,29 +19,46 @@ STATISTICS = (
 )
 
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 
 def _characters(text: Column, character_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
 
 
-def _windows(tokens: Column) -> Column:
-    """Every run of ``_WINDOW_WORDS`` words, with its start, sorted so that equal runs meet."""
-    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - _WINDOW_WORDS + 1, F.lit(0)))
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another. Sorting them must sort by that key."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
 
-    def window(first: Column, start: Column) -> Column:
-        rest = (tokens[start + step] for step in range(1, _WINDOW_WORDS))
-        return record(run=F.concat_ws(" ", first, *rest), start=start)
+        return F.filter(ordered, has_twin)
 
-    return F.sort_array(F.transform(firsts, window))
+    return let(F.sort_array(items), among)
 
 
-def _repeated_starts(windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-        return (window["run"] == before["run"]) | (window["run"] == after["run"])
+def _repeated_starts(tokens: Column) -> Column:
+    """In order, the starts of the runs of ``_WINDOW_WORDS`` words that occur more than once.
+
+    Numbers sort much faster than texts. So runs are first matched by a number that holds a short
+    hash above the start, and only those that match are compared word for word.
+    """
 
-    return F.sort_array(F.filter(windows, has_twin)["start"])
+    def run(start: Column) -> list[Column]:
+        return [tokens[start + step] for step in range(_WINDOW_WORDS)]
+
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*run(start)), _START_BITS).bitwiseOR(start)
+
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return record(run=F.concat_ws(" ", *run(start)), start=start)
+
+    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - _WINDOW_WORDS + 1, F.lit(0)))
+    likely = _with_twins(F.transform(firsts, hashed), lambda n: F.shiftright(n, _START_BITS))
+    certain = _with_twins(F.transform(likely, spelled_out), lambda window: window["run"])
+    return F.sort_array(certain["start"])
 
 
 def _words_covered(starts: Column) -> Column:
@@ -56,7 +75,7 @@ def _statistics(text: Column, tokens: Column, lines: Column) -> Column:
         F.length(F.concat_ws("", tokens)),
         _characters(text, "#*$%&|<>"),
         F.size(lines) - F.size(F.array_distinct(lines)),
-        let(let(_windows(tokens), _repeated_starts), _words_covered),
+        let(_repeated_starts(tokens), _words_covered),
         F.size(lines),
         _characters(text, r"\p{Lu}"),
     )
