@@ -25,6 +25,7 @@ class Detector:
 
     Attributes:
         pattern: its only group is the part itself, and ends the match.
+        clues: every match has one of these in it, in some case. They spare most texts the pattern.
         certain: whether a match is reported even when it stands alone.
         accept: what the part must also contain. A match that fails still uses up its text.
     """
@@ -32,41 +33,50 @@ class Detector:
     kind: str
     role: str | None
     pattern: str
+    clues: Sequence[str] = ("",)
     certain: bool = False
     accept: str = ""
 
+    def occurs_in(self, text: Column, lower_case: Column) -> Column:
+        return any_of(map(lower_case.contains, self.clues)) & text.rlike(self.pattern)
 
-def _assigned(names: str, value: str) -> str:
-    return rf"""(?i)(?:{names})["']?\x20*[:=]\x20*["']?({value})"""
+
+def _assigned(kind: str, role: str, names: str, value: str, **traits: object) -> Detector:
+    """A detector for a ``value`` that is assigned to one of the space-separated ``names``."""
+    pattern = rf"""(?i)(?:{"|".join(names.split())})["']?\x20*[:=]\x20*["']?({value})"""
+    return Detector(kind, role, pattern, names.split(), **traits)
 
 
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{2,5})?"
 
 # In the order in which parts with the same start are listed.
 DETECTORS = (
-    Detector(
+    _assigned(
         "assign",
         SECRET,
-        _assigned("password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+"),
+        "password passwd secret token api_key apikey",
+        "[A-Za-z0-9+/_.=-]+",
         certain=True,
         accept=".{8}",
     ),
-    Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{12,})", certain=True),
+    Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{12,})", ["akia"], certain=True),
     Detector("hex", SECRET, "([0-9a-f]{32,})", certain=True),
-    Detector(
+    _assigned(
         "account",
         IDENTIFIER,
-        _assigned("user(?:_?name|_?id)?|login|client_?id|key_?id", "[A-Za-z0-9_.@-]{3,}"),
+        "user username user_name userid user_id login clientid client_id keyid key_id",
+        "[A-Za-z0-9_.@-]{3,}",
     ),
-    Detector("account", IDENTIFIER, r"://([^\s:/@]+)(?=:[^\s/@]+@)"),
-    Detector(
+    Detector("account", IDENTIFIER, r"://([^\s:/@]+)(?=:[^\s/@]+@)", ["://"]),
+    _assigned(
         "password",
         SECRET,
-        _assigned("pass(?:word|wd|phrase)?|pwd|secret|access_?key", r"""[^\s"',;]{4,}"""),
+        "pass password passwd passphrase pwd secret accesskey access_key",
+        r"""[^\s"',;]{4,}""",
     ),
-    Detector("password", SECRET, r"://[^\s:/@]+:([^\s/@]+)(?=@)"),
-    Detector("endpoint", ENDPOINT, rf"://(?:[^\s/@]+@)?({_HOST})"),
-    Detector("endpoint", ENDPOINT, _assigned("host(?:name)?|server", rf"(?![a-z]+://){_HOST}")),
+    Detector("password", SECRET, r"://[^\s:/@]+:([^\s/@]+)(?=@)", ["://"]),
+    Detector("endpoint", ENDPOINT, rf"://(?:[^\s/@]+@)?({_HOST})", ["://"]),
+    _assigned("endpoint", ENDPOINT, "host hostname server", rf"(?![a-z]+://){_HOST}"),
     Detector(
         "key", SECRET, "([A-Za-z0-9+/_-]{20,}={0,2})", accept="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
     ),
@@ -101,8 +111,16 @@ def _matches(text: Column, rank: int, detector: Detector) -> Column:
 def _candidates(suspects: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """A row for each possible part: its document's ``serial``, its span, its role and ``scope``."""
     detectors = (*detectors, _SCOPE_BREAK)
-    matches = (_matches(F.col("row.text"), rank, one) for rank, one in enumerate(detectors))
-    found = suspects.select("serial", F.inline(F.concat(*matches))).repartition("serial")
+    text = F.col("row.text")
+
+    def all_matches(lower_case: Column) -> Column:
+        each = (
+            F.when(one.occurs_in(text, lower_case), _matches(text, rank, one)).otherwise(F.array())
+            for rank, one in enumerate(detectors)
+        )
+        return F.concat(*each)
+
+    found = suspects.select("serial", F.inline(let(F.lower(text), all_matches)))
     so_far = Window.partitionBy("serial", "rank").orderBy("number")
     end, byte_end = F.sum("char_step").over(so_far), F.sum("byte_step").over(so_far)
     traits = {
@@ -110,7 +128,8 @@ def _candidates(suspects: DataFrame, detectors: Sequence[Detector]) -> DataFrame
         for trait in ("kind", "role", "certain")
     }
     placed = (
-        found.withColumns({"end": end, "byte_end": byte_end, **traits})
+        found.repartition("serial")
+        .withColumns({"end": end, "byte_end": byte_end, **traits})
         .withColumn("start", F.col("end") - F.col("chars"))
         .withColumn("byte_start", F.col("byte_end") - F.col("bytes"))
         .where("accepted")
@@ -174,8 +193,11 @@ def find_secrets(
     if reach < 1:
         raise ValueError("reach must be at least 1")
     rows = enclose(docs)
-    triggers = (one for one in detectors if one.certain or one.role == IDENTIFIER)
-    suspicious = any_of(F.col("row.text").rlike(one.pattern) for one in triggers)
+    text = F.col("row.text")
+    triggers = [one for one in detectors if one.certain or one.role == IDENTIFIER]
+    suspicious = let(
+        F.lower(text), lambda lowered: any_of(one.occurs_in(text, lowered) for one in triggers)
+    )
     suspects = rows.where(suspicious).withColumn("serial", F.monotonically_increasing_id())
     suspects = materialize(suspects, "suspects")
     parts = materialize(_candidates(suspects, detectors), "credential-parts")
