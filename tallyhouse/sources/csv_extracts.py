@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -58,15 +58,14 @@ def extract_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def _check_headers(headers: DataFrame, required: Mapping[str, list[str]]) -> None:
-    kinds = headers.groupBy("entity", "header").agg(F.min("file_name").alias("file")).collect()
-    for table, names in required.items():
-        own = [kind for kind in kinds if kind.entity == table]
-        if not own:
-            raise ValueError(f"the {table} extract is empty, without even a header")
-        for kind in own:
-            if lacking := [name for name in names if name not in kind.header.split(",")]:
-                raise ValueError(f"{kind.file} lacks the columns {', '.join(lacking)}")
+def _checked_headers(table: str, kinds: list[Row], required: list[str]) -> list[str]:
+    own = [kind for kind in kinds if kind.entity == table]
+    if not own:
+        raise ValueError(f"the {table} extract is empty, without even a header")
+    for kind in own:
+        if lacking := [name for name in required if name not in kind.header.split(",")]:
+            raise ValueError(f"{kind.file} lacks the columns {', '.join(lacking)}")
+    return [kind.header for kind in own]
 
 
 def parse_files(
@@ -80,17 +79,18 @@ def parse_files(
     Only columns that have a default may be omitted. Empty lines hold no record and are skipped.
     """
     loaded_at = loaded_at or datetime.now()
-    defaults = {table: column_defaults(table, loaded_at) for table in paths}
     files = read_csv_files(spark, paths)
-    _check_headers(
-        files.headers,
-        {table: [n for n in schemas[table].names if n not in defaults[table]] for table in paths},
-    )
+    kinds = files.headers.groupBy("entity", "header").agg(F.min("file_name").alias("file"))
+    kinds = kinds.collect()
 
     def parse(table: str) -> DataFrame:
+        schema, defaults = schemas[table], column_defaults(table, loaded_at)
+        headers = _checked_headers(table, kinds, [n for n in schema.names if n not in defaults])
         records = files.records.where((F.col("entity") == table) & (F.col("record_text") != ""))
-        rows = type_records(records, schemas[table], defaults[table], FULL_RANGE)
-        return materialize(rows, table)
+        if len(headers) == 1:
+            # With a constant header, each column's place is worked out once and not for every row.
+            records = records.withColumn("header", F.lit(headers[0]))
+        return materialize(type_records(records, schema, defaults, FULL_RANGE), table)
 
     typed = dict(zip(paths, side_by_side(spark, parse, paths), strict=True))
     return Extracts(

@@ -65,10 +65,13 @@ def _splits(lines: DataFrame) -> DataFrame:
     )
     in_file = Window.partitionBy("file_name").orderBy("split_start")
     numbering = {"line_shift": in_file, "id_shift": Window.orderBy(*_SPLIT)}
+    header = F.regexp_replace(F.first("top").over(in_file), r'"|\r\z', "")
+    # A file whose lines end in a bare CR would pass for a header without any records.
+    refusal = F.raise_error(F.concat("file_name", F.lit(" has lines that end in CR alone")))
     return counted.select(
         "entity",
         *_SPLIT,
-        F.regexp_replace(F.first("top").over(in_file), r'"|\r\z', "").alias("header"),
+        F.when(header.contains("\r"), refusal).otherwise(header).alias("header"),
         *(
             (F.sum("lines").over(window) - F.col("lines") - F.col("first") + 1).alias(name)
             for name, window in numbering.items()

@@ -43,7 +43,7 @@ class CsvIntake:
     """A stream that parses arriving CSV files, exactly as the full load does, for a job to read.
 
     Unreadable records do not hold the stream up. They are logged, and kept with their text in
-    ``<folder>/unreadable``.
+    ``<folder>/unreadable``. A file that lacks a required column stops it, until that is mended.
     """
 
     spark: SparkSession

@@ -70,6 +70,11 @@ def test_each_damaged_record_is_reported_with_its_text_and_harms_no_other(spark,
         extracts.complete()
 
 
+def test_bare_carriage_returns_do_not_pass_for_an_empty_extract(spark, tmp_path):
+    with pytest.raises(PySparkException, match="CR alone"):
+        parsed(spark, tmp_path, f"{HEADER},note\r{posting(1)},x\r".encode())
+
+
 def test_text_in_another_encoding_is_refused_rather_than_changed(spark, tmp_path):
     content = f"{HEADER}\n{posting(1, description='café')}".encode("latin-1")
     assert tuples(parsed(spark, tmp_path, content).unreadable.select("fault")) == [("malformed",)]
