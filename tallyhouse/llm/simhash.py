@@ -3,8 +3,9 @@
 Equal fingerprints are folded first. The different ones are dealt into buckets as in Manku et al.,
 "Detecting Near-Duplicates for Web Crawling" (2007): cut into parts, two fingerprints within the
 radius agree on all but that many parts, so they share a bucket for some choice of parts. Buckets
-are searched by bit-sliced comparison, and crowded ones in tiles that spread over many tasks. A task
-reports a spanning forest of what it finds, never all pairs. No link is missed.
+are searched by bit-sliced comparison. A crowded one is dealt out again by its other bits while
+that saves work, and is then searched in tiles that spread over many tasks. A task reports a
+spanning forest of what it finds, never all pairs. No link is missed.
 """
 
 import itertools
@@ -58,6 +59,10 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     return simhash(utf8(text))
 
 
+def _signed(bits: int) -> int:
+    return (bits + 2**63) % 2**64 - 2**63
+
+
 def bucket_masks(fingerprints: int, radius: int) -> list[int]:
     """Bit masks such that any two fingerprints within ``radius`` agree under at least one.
 
@@ -68,22 +73,48 @@ def bucket_masks(fingerprints: int, radius: int) -> list[int]:
             break
     edges = [64 * part // parts for part in range(parts + 1)]
     runs = [2**high - 2**low for low, high in itertools.pairwise(edges)]
-    masks = map(sum, itertools.combinations(runs, parts - radius))
-    return [mask - 2**64 if mask >> 63 else mask for mask in masks]
+    return [_signed(sum(chosen)) for chosen in itertools.combinations(runs, parts - radius)]
+
+
+def _finer_masks(mask: int, radius: int) -> list[int]:
+    """Masks such that any two fingerprints that are close and agree under ``mask`` share one."""
+    free = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    return [_signed(mask | sum(free[part :: radius + 1])) for part in range(radius + 1)]
 
 
-def _tiles(fingerprints: DataFrame, masks: list[int], slice_rows: int) -> DataFrame:
-    """Deal fingerprints into tiles of bounded size, such that any two in a bucket share a tile.
+def _dealt(keyed: DataFrame, masks: Column) -> DataFrame:
+    """Deal each ``bucket``, now the ``parent``, into new ones under each of the ``masks``.
 
-    A crowded bucket is cut into slices, with a tile for each two of them. Buckets and tiles are
-    named by hashes: a clash only costs some needless comparisons.
+    Buckets are named by hashes: a clash only costs some needless comparisons.
     """
-    keyed = fingerprints.withColumn("mask", F.explode(F.lit(masks).cast("array<long>"))).select(
-        "fingerprint",
-        F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"),
-    )
-    crowded = keyed.groupBy("bucket").count().where(F.col("count") > 2 * slice_rows)
-    sized = keyed.join(materialize(crowded, "crowded-buckets"), "bucket", "left")
+    copies = keyed.withColumn("mask", F.explode(masks.cast("array<long>")))
+    bucket = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return copies.withColumns({"parent": F.col("bucket"), "bucket": bucket})
+
+
+def _tiles(keyed: DataFrame, masks: list[int], radius: int, slice_rows: int) -> DataFrame:
+    """Deal buckets into tiles of bounded size, such that any two close members share a tile."""
+    sizes = keyed.groupBy("bucket").count()
+    crowded = materialize(sizes.where(F.col("count") > 2 * slice_rows), "crowded-buckets")
+    huge = crowded.where(F.col("count") > 2 * (radius + 1) * slice_rows)
+    if huge.isEmpty():
+        return _sliced(keyed, crowded, slice_rows)
+
+    finer = {mask: _finer_masks(mask, radius) for mask in masks}
+    finer_of = F.map_from_arrays(F.lit(list(finer)), F.lit(list(finer.values())))
+    again = _dealt(keyed.join(huge, "bucket", "left_semi"), finer_of[F.col("mask")])
+    pairs = F.pow("count", 2)
+    work = again.groupBy("parent", "bucket").count().groupBy("parent").agg(F.sum(pairs))
+    halved = huge.join(work.toDF("bucket", "pairs"), "bucket").where(2 * F.col("pairs") < pairs)
+    halved = materialize(halved.select("bucket"), "redealt-buckets")
+    tiles = _sliced(keyed.join(halved, "bucket", "left_anti"), crowded, slice_rows)
+    redealt = materialize(again.join(halved.toDF("parent"), "parent"), "buckets")
+    return tiles.union(_tiles(redealt, sum(finer.values(), []), radius, slice_rows))
+
+
+def _sliced(keyed: DataFrame, crowded: DataFrame, slice_rows: int) -> DataFrame:
+    """A ``tile`` for each two slices of a bucket. One that is not ``crowded`` has just two."""
+    sized = keyed.join(crowded, "bucket", "left")
     slices = F.coalesce(F.ceil(F.col("count") / slice_rows), F.lit(2))
     own = F.pmod(F.xxhash64("fingerprint"), slices)
     other = (own + F.col("ahead")) % slices
@@ -128,7 +159,9 @@ def near_links(fingerprints: DataFrame, radius: int, slice_rows: int = 2048) ->
             linked = values != values[roots]
             yield pa.record_batch({"one": values[linked], "other": values[roots][linked]})
 
-    tiles = _tiles(fingerprints, bucket_masks(fingerprints.count(), radius), slice_rows)
+    masks = bucket_masks(fingerprints.count(), radius)
+    everything = fingerprints.withColumn("bucket", F.lit(0))
+    tiles = _tiles(_dealt(everything, F.lit(masks)), masks, radius, slice_rows)
     dealt = tiles.repartition(shuffle_partitions(fingerprints.sparkSession), "tile")
     return dealt.sortWithinPartitions("tile").mapInArrow(spanning_forest, "one long, other long")
 

@@ -59,7 +59,7 @@ def test_fingerprints_and_groups_agree_with_comparing_all_pairs(spark, any_corpu
     group = groups(prints, all_links(prints, 3))
 
     def lowest(value):
-        return min((n for n, other in docs if other in group[value] and n is not None), default=None)
+        return min({n for n, other in docs if other in group[value]} - {None}, default=None)
 
     expected = Counter((doc_id, f"{value:016x}", lowest(value)) for doc_id, value in docs)
     assert bag(queries.near_duplicates(spark, any_corpus)) == expected
@@ -96,6 +96,22 @@ def test_crowded_buckets_lose_no_link_and_report_far_fewer_than_all(spark, confi
     assert len(links) < len(all_links(prints, 3)) / 2
 
 
+def test_a_bucket_with_nearly_all_fingerprints_is_dealt_out_again(spark, monkeypatch):
+    prints = list({value % 2**63 & ~0xFFFF for value in clustered(600, seed=2)} | {1, 2**40 + 3})
+    frame = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
+    copies, sliced = [], simhash._sliced
+
+    def counting(*arguments):
+        tiles = sliced(*arguments)
+        copies.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(simhash, "_sliced", counting)
+    links = tuples(simhash.near_links(frame, radius=3, slice_rows=16))
+    assert groups(prints, links) == groups(prints, all_links(prints, 3))
+    assert len(copies) > 1 and copies[1] < len(prints) ** 2 / 16 / 2
+
+
 def test_exactly_one_whole_row_of_each_group_stays(spark):
     long = prose(1, 3000)
     rows = [
