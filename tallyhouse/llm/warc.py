@@ -1,7 +1,9 @@
 """Web archives that store each payload once, and name later captures in revisit records.
 
 Only headers are shuffled by payload digest to find the copies. Revisit records are written from
-those headers alone. On reading, they are joined back to the responses that hold their payloads.
+those headers alone. Payloads stay where they are while the repeated digests are few enough to
+broadcast, and are otherwise shuffled once. On reading, revisit records are joined back to the
+responses that hold their payloads.
 """
 
 from datetime import UTC, datetime
@@ -89,15 +91,15 @@ def write_deduplicated(
     identity = F.struct("page_id", "url", "record_id")
     first = F.min(record(no_id=F.isnull("page_id"), capture=identity))["capture"]
     shared = headers.groupBy("digest").agg(first.alias("original"), F.count("*").alias("copies"))
-    shared = materialize(shared.where(F.col("copies") > 1).drop("copies"), "warc-originals")
+    shared = shared.where(F.col("copies") > 1).select(F.col("digest").alias("repeated"), "original")
+    shared, is_repeated = materialize(shared, "warc-originals"), splittable("digest", "repeated")
 
-    unique = captures.join(shared, "digest", "left_anti")
+    unique = captures.join(shared, is_repeated, "left_anti")
     unique = unique.withColumn("record_id", _fresh_id(f"{folder} {date} unique"))
-    payloads = captures.drop("page_id", "url").join(shared, "digest")
-    originals = first_per_key(payloads, ["digest"], ["payload_bytes"]).select(
-        "original.*", "digest", "payload_bytes", "payload"
-    )
-    copies = headers.join(shared, "digest")
+    in_order = [F.asc_nulls_last("page_id"), "url"]
+    originals = first_per_key(captures.join(shared, is_repeated), ["digest"], in_order)
+    originals = originals.select(*captures.columns, "original.record_id")
+    copies = headers.join(shared, is_repeated)
     revisits = copies.where(F.col("record_id") != F.col("original.record_id"))
     records = union_all([unique, originals, revisits])
     write_records(records.select(_serialised(date).alias("record")), folder)

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import re
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, warc
 from tests.llm.corpus import rows_frame, with_clashes, write_corpus
-from tests.support import assert_same_table, bag
+from tests.support import assert_same_table, bag, final_plan
 
 TRICKY = "é\x00\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 4
 
@@ -94,6 +95,25 @@ def test_each_record_is_a_gzip_member_in_the_standard_layout(spark, tmp_path):
     assert revisit["WARC-Profile"].endswith("identical-payload-digest")
 
 
+def test_payloads_are_shuffled_once_and_a_hot_one_is_split(spark, configure, monkeypatch):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    plans = []
+    monkeypatch.setattr(warc, "write_records", lambda records, _: plans.append(final_plan(records)))
+    pages = spark.range(20_000, numPartitions=8).selectExpr(
+        "id AS page_id", "string(id) AS url", "repeat(if(id < 40, id, -1), 100) AS html"
+    )
+    warc.write_deduplicated(pages, "unused")
+    assert plans[0].count("SortMergeJoin(skew=true)") == 3
+    assert re.search(r"ReusedExchange \[[^]]*payload#", plans[0])
+
+
 def foreign(kind, number, digest, block=""):
     return (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID:\r\n <id:{number}>\r\n"
