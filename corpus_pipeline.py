@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import mixing, packing, quality_rules, queries, secret_scan, simhash
 from tallyhouse.llm.columns import disclose, enclose, text_apart, text_restored
+from tallyhouse.llm.labels import likely_labelled
 from tallyhouse.llm.text_statistics import with_statistics
-from tallyhouse.operators.joins import sharing_key
 from tallyhouse.sources.scratch import materialize
 
 
@@ -21,8 +21,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Null and empty texts go, as too short. Rows are judged one by one, whatever their ids.
     """
     labels = queries.read_table(spark, sf_dir, "labels")
-    labelled = sharing_key(docs.select("doc_id", "lang", "text"), "doc_id", labels)
-    thresholds = quality_rules.calibrate(with_statistics(labelled), labels)
+    thresholds = quality_rules.calibrate(with_statistics(likely_labelled(docs, labels)), labels)
     measured = with_statistics(enclose(docs, lang=F.col("lang"), text=F.col("text")))
     return disclose(quality_rules.judge(measured, thresholds).where("kept"))
 

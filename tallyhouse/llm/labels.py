@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.columns import disclose, enclose
+
+_ID_SLOTS = 2**21
+
 
 def good_or_bad(labels: DataFrame) -> DataFrame:
     """One row of ``labelled_id`` and ``good`` for each labelled document.
@@ -12,3 +16,14 @@ def good_or_bad(labels: DataFrame) -> DataFrame:
     """
     known = labels.select(F.col("doc_id").alias("labelled_id"), "quality").dropna()
     return known.groupBy("labelled_id").agg((F.min("quality") == 1).alias("good"))
+
+
+def likely_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled documents and some others, picked without shuffling a text.
+
+    Ids are hashed into a fixed number of slots, which bounds the broadcast of the slots in use.
+    The more labels there are, the more other documents come along.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(_ID_SLOTS))
+    in_use = labels.select(slot.alias("slot")).distinct()
+    return disclose(enclose(docs, slot=slot).join(F.broadcast(in_use), "slot", "left_semi"))
