@@ -19,10 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.broadcasts import broadcast
 from tallyhouse.llm.columns import bounded_sample
 from tallyhouse.llm.kmeans_tree import KMeansTree
 from tallyhouse.llm.vectors import HITS, Vectors, as_matrix, best_hits, query_blocks
+from tallyhouse.llm.workers import broadcast
 from tallyhouse.operators.dedupe import first_per_key, top_per_key
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize

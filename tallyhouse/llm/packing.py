@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.broadcasts import broadcast
 from tallyhouse.llm.tokens import TOKEN, TokenEncoder
+from tallyhouse.llm.workers import broadcast, use_small_batches
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "section")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -149,6 +149,7 @@ def pack(
     """
     if window < 1 or pool_windows < 1:
         raise ValueError("window and pool_windows must be at least 1")
+    use_small_batches(docs.sparkSession)
     # A broadcast outlives the task, and with it the words that the encoder remembers.
     shared = broadcast(docs.sparkSession, encoder)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.basics import record
 from tallyhouse.llm.bit_planes import close_pairs
 from tallyhouse.llm.columns import disclose, enclose, utf8
+from tallyhouse.llm.workers import use_small_batches
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import splittable
@@ -166,6 +167,12 @@ def near_links(fingerprints: DataFrame, radius: int, slice_rows: int = 2048) ->
     return dealt.sortWithinPartitions("tile").mapInArrow(spanning_forest, "one long, other long")
 
 
+def _fingerprinted(docs: DataFrame, member: Column | str, shingle_words: int) -> DataFrame:
+    use_small_batches(docs.sparkSession)
+    prints = docs.select(member, fingerprint("text", shingle_words).alias("fingerprint"))
+    return materialize(prints, "simhash")
+
+
 def _leaders(prints: DataFrame, member: str, radius: int) -> DataFrame:
     """Each ``known`` fingerprint with the ``leader`` of its group: the lowest ``member``."""
     if not 0 <= radius < 32:
@@ -189,8 +196,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     empty texts share the fingerprint 0, which links like any other. Repeated rows stay repeated,
     and sharing an id links nothing. Other columns are ignored.
     """
-    prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    prints = materialize(prints, "simhash")
+    prints = _fingerprinted(docs, "doc_id", shingle_words)
     grouped = prints.join(_leaders(prints, "doc_id", radius), splittable("fingerprint", "known"))
     return grouped.select("doc_id", "fingerprint", F.col("leader").alias("component_id"))
 
@@ -203,8 +209,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     key = F.concat_ws(" ", F.xxhash64("text"), "doc_id")
     member = record(no_id=F.isnull("doc_id"), doc_id=F.col("doc_id"), key=key).alias("member")
-    prints = docs.select(member, fingerprint("text", shingle_words).alias("fingerprint"))
-    leaders = _leaders(materialize(prints, "simhash"), "member", radius)
+    leaders = _leaders(_fingerprinted(docs, member, shingle_words), "member", radius)
     rest = F.col("row").dropFields("text").cast("string")
     once = first_per_key(enclose(docs, key=key), ["key"], [rest])
     return disclose(once.join(leaders.select("leader.key").distinct(), "key", "left_semi"))

@@ -1,4 +1,4 @@
-"""Sending this package's models to the executors."""
+"""Sending models and texts to the executors' Python workers."""
 
 import pickle
 from typing import TypeVar
@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 Model = TypeVar("Model")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _WithItsCode:
     """Unpickles as the wrapped object, even where that object's class cannot be imported."""
@@ -22,3 +24,13 @@ class _WithItsCode:
 def broadcast(spark: SparkSession, model: Model) -> Broadcast[Model]:
     """Broadcast a model of bounded size. A Python worker loads it once for all of its tasks."""
     return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless its owner has chosen a size.
+
+    Spark's default suits short rows. With documents, the buffers on both sides grow to hundreds of
+    megabytes outside the heap, and stay that large.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4000k")
