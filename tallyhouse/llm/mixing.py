@@ -14,6 +14,7 @@ from tallyhouse.functions.basics import sum_or_zero
 from tallyhouse.llm.columns import disclose, enclose, let, text_apart, text_restored, uniform, words
 from tallyhouse.llm.lanes import in_lanes, lane_totals, with_offsets
 from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.running import number_rows
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -87,6 +88,40 @@ def _positions() -> Column:
     return F.when(drawn, positions).otherwise(F.array())
 
 
+def _other_columns() -> Column:
+    return F.col("row").dropFields("text").cast("string")
+
+
+def _redrawn(copies: DataFrame, seed: int) -> DataFrame:
+    """Give rows that share a ``draw`` one each, so that they spread over the lanes like any others.
+
+    The serial only orders rows that are equal throughout, so the result does not depend on it.
+    """
+    copies = materialize(copies.withColumn("serial", F.monotonically_increasing_id()), "copies")
+    numbered = number_rows(copies, ["draw", _other_columns(), "serial"], "number")
+    return numbered.withColumn("draw", uniform(seed, "copy", "number"))
+
+
+def _queued(docs: DataFrame, seed: int) -> list[DataFrame]:
+    """Each document's ``source``, ``size``, ``draw`` and ``lane``, with and without its ``row``."""
+    rows = enclose(
+        docs,
+        source=F.col("source"),
+        size=F.size(words("text")).cast("long"),
+        draw=uniform(seed, "queue", "doc_id", "text"),
+    )
+    tickets = materialize(rows.drop("row"), "tickets")
+    shared = tickets.groupBy("draw").count().where(F.col("count") > 1)
+    shared = materialize(shared.select("draw"), "shared-draws")
+    both = [rows, tickets]
+    if not shared.isEmpty():
+        copies = _redrawn(rows.join(shared, "draw", "left_semi"), seed)
+        alone = (one.join(shared, "draw", "left_anti") for one in both)
+        both = [one.union(copies.select(*one.columns)) for one in alone]
+    lanes = _LANES_PER_TASK * shuffle_partitions(docs.sparkSession)
+    return [in_lanes(one, "source", lanes) for one in both]
+
+
 def plan_mix(
     docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_repeats: int = 2, seed: int = 0
 ) -> DataFrame:
@@ -97,8 +132,8 @@ def plan_mix(
     within half a document of its target. The result does not depend on partitioning.
 
     Null is a source like any other. A source without a schedule is not drawn, nor is a null text or
-    one without words. Every row counts as a document, also with a null id. Rows that agree in id
-    and text queue next to each other.
+    one without words. Every row counts as a document, also with a null id. Repeated rows each take
+    their own random place in the queue.
 
     Args:
         schedules: ``source`` and an array of ``weights``. One weight means a constant. Null and
@@ -106,20 +141,14 @@ def plan_mix(
         budget: the words to draw, as a multiple of all words in ``docs``.
         max_repeats: how often a document may be drawn.
     """
-    rows = enclose(
-        docs,
-        source=F.col("source"),
-        size=F.size(words("text")).cast("long"),
-        draw=uniform(seed, "queue", "doc_id", "text"),
-    )
-    rows = in_lanes(rows, "source", _LANES_PER_TASK * shuffle_partitions(docs.sparkSession))
-    totals = lane_totals(rows, F.col("size"))
+    rows, tickets = _queued(docs, seed)
+    totals = lane_totals(tickets, F.col("size"))
     sizes = totals.groupBy(F.col("lane.key").alias("name")).agg(
         F.sum("lane_total").alias("source_size")
     )
     sources = materialize(_integrated(sizes, schedules), "sources")
     planned = (
-        with_offsets(rows, totals, F.col("size"), F.col("row").dropFields("text").cast("string"))
+        with_offsets(rows, totals, F.col("size"), _other_columns())
         .join(_with_targets(sources, budget, max_repeats), splittable("source", "name"))
         .withColumn("positions", _positions())
     )

@@ -90,3 +90,16 @@ def test_the_order_does_not_depend_on_partitioning(spark, configure):
         return tuples(result)
 
     assert mixed(1) == mixed(7)
+
+
+def test_copies_of_one_row_spread_over_all_lanes_and_all_of_training(spark):
+    docs = spark.range(6000, numPartitions=3).selectExpr(
+        "if(id % 3 = 0, 0, id) AS doc_id", "'a' AS source", "'two words' AS text"
+    )
+    for queue in mixing._queued(docs, seed=0):
+        lanes = bag(queue.select("lane.number"))
+        assert lanes.total() == 6000 and max(lanes.values()) < 1.25 * 6000 / len(lanes)
+    order = mixing.training_order(mixing.plan_mix(docs, schedules(spark, a=[1.0]))).collect()
+    assert [row.position for row in order] == pytest.approx((np.arange(6000) + 0.5) / 6000)
+    copies = [row.position for row in order if row.doc_id == 0]
+    assert np.histogram(copies, 4, (0, 1))[0] == pytest.approx([500] * 4, rel=0.15)
