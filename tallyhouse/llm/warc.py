@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.basics import record
 from tallyhouse.llm.columns import disclose, enclose, utf8
-from tallyhouse.llm.warc_files import CRLF, read_records, warc_record, write_records
+from tallyhouse.llm.warc_files import CRLF, FILE_BYTES, read_records, warc_record, write_records
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import splittable
 from tallyhouse.operators.reshape import union_all
@@ -64,7 +64,11 @@ def _serialised(date: str) -> Column:
 
 
 def write_deduplicated(
-    pages: DataFrame, folder: str, min_bytes: int = 100, captured_at: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_bytes: int = 100,
+    captured_at: datetime | None = None,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Archive each row's ``page_id``, ``url`` and ``html`` as one record in a new ``folder``.
 
@@ -76,6 +80,7 @@ def write_deduplicated(
     Args:
         min_bytes: smaller payloads are always stored, since a revisit would save nothing.
         captured_at: the records' date; by default, now.
+        file_bytes: the size at which a task starts its next file. A reader holds one at a time.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     captures = pages.select(
@@ -102,7 +107,7 @@ def write_deduplicated(
     copies = headers.join(shared, is_repeated)
     revisits = copies.where(F.col("record_id") != F.col("original.record_id"))
     records = union_all([unique, originals, revisits])
-    write_records(records.select(_serialised(date).alias("record")), folder)
+    write_records(records.select(_serialised(date).alias("record")), folder, file_bytes)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

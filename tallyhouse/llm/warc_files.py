@@ -3,7 +3,8 @@
 import gzip
 import io
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.sources.files import Location
 
 CRLF = "\r\n"
+FILE_BYTES = 2**26
 
 _RECORDS = pa.schema(
     {"archive": pa.string(), "headers": pa.map_(pa.string(), pa.string()), "payload": pa.binary()}
@@ -22,6 +24,8 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _GZIP_LEVEL = 3
 _BYTES_PER_BATCH = 2**22
+_CHUNKS_PER_FILE = 32
+_RENAMES_AT_ONCE = 16
 
 
 def warc_record(headers: Mapping[str, Column], block: Column) -> Column:
@@ -33,35 +37,54 @@ def warc_record(headers: Mapping[str, Column], block: Column) -> Column:
     return F.concat(head, gap, block, gap)
 
 
-def _gzip_member(record: bytes) -> bytes:
-    """Compress a record, and leave out a final zero byte for the writer to put back.
+def _chunks(records: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Runs of gzip members, one for each record. Only a run of one member can exceed ``size``."""
+    chunk = bytearray()
+    for record in records:
+        member = zlib.compress(record, _GZIP_LEVEL, _GZIP_FRAMING)
+        if chunk and len(chunk) + len(member) > size:
+            yield bytes(chunk)
+            chunk.clear()
+        chunk += member
+    if chunk:
+        yield bytes(chunk)
+
+
+def _without_final_zero(chunk: bytes) -> bytes:
+    """Leave out a final zero byte for the writer to put back.
 
     Spark's text writer ends every value with a separator. A gzip member ends with the top byte of
     its length, which is zero below 16 MiB. After a longer record, an empty member supplies one.
     """
-    member = zlib.compress(record, _GZIP_LEVEL, _GZIP_FRAMING)
-    if member[-1]:
-        member += zlib.compress(b"", _GZIP_LEVEL, _GZIP_FRAMING)
-    return member[:-1]
+    if chunk[-1]:
+        chunk += zlib.compress(b"", _GZIP_LEVEL, _GZIP_FRAMING)
+    return chunk[:-1]
 
 
-def write_records(records: DataFrame, folder: str) -> None:
-    """Write the column ``record`` to a new ``folder``, as one ``.warc.gz`` file for each task.
+def write_records(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write the column ``record`` to a new ``folder``, as ``.warc.gz`` files.
 
-    Every record is a gzip member of its own, as archive readers expect. Spark commits the files,
-    so failed and repeated tasks leave nothing behind.
+    Every record is a gzip member of its own, as archive readers expect. However much a task has to
+    write, its files stay within ``file_bytes``, unless single records take over a 32nd of that.
+    Spark commits the files, so failed and repeated tasks leave nothing behind.
     """
 
-    @F.arrow_udf("binary")
-    def compressed(batch: pa.Array) -> pa.Array:
-        return pa.array([_gzip_member(record.as_py()) for record in batch], pa.binary())
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = (record.as_py() for batch in batches for record in batch["record"])
+        for chunk in _chunks(plain, file_bytes // _CHUNKS_PER_FILE):
+            yield pa.record_batch({"chunk": [_without_final_zero(chunk)]})
 
-    members = records.select(compressed("record").cast("string"))
-    members.write.text(folder, compression="none", lineSep="\0")
+    chunks = records.select("record").mapInArrow(compress, "chunk binary")
+    writer = chunks.select(F.col("chunk").cast("string")).write
+    writer.option("maxRecordsPerFile", _CHUNKS_PER_FILE).text(folder, "none", lineSep="\0")
     written = Location(records.sparkSession, folder)
-    for name in written.names("part-*.txt"):
+
+    def rename(name: str) -> None:
         (written / name).move_to(written / f"{name.removesuffix('.txt')}.warc.gz")
 
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, written.names("part-*.txt")))
+
 
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
     headers, name = {}, ""

@@ -13,7 +13,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, warc
-from tests.llm.corpus import rows_frame, with_clashes, write_corpus
+from tests.llm.corpus import prose, rows_frame, with_clashes, write_corpus
 from tests.support import assert_same_table, bag, final_plan
 
 TRICKY = "é\x00\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 4
@@ -105,7 +105,7 @@ def test_payloads_are_shuffled_once_and_a_hot_one_is_split(spark, configure, mon
         }
     )
     plans = []
-    monkeypatch.setattr(warc, "write_records", lambda records, _: plans.append(final_plan(records)))
+    monkeypatch.setattr(warc, "write_records", lambda rows, *_: plans.append(final_plan(rows)))
     pages = spark.range(20_000, numPartitions=8).selectExpr(
         "id AS page_id", "string(id) AS url", "repeat(if(id < 40, id, -1), 100) AS html"
     )
@@ -114,6 +114,17 @@ def test_payloads_are_shuffled_once_and_a_hot_one_is_split(spark, configure, mon
     assert re.search(r"ReusedExchange \[[^]]*payload#", plans[0])
 
 
+def test_one_task_writes_many_files_of_bounded_size(spark, tmp_path):
+    pages = [{"page_id": n, "url": f"http://a/{n}", "html": prose(n)} for n in range(600)]
+    one_task = rows_frame(spark, "pages", pages, parts=1)
+    warc.write_deduplicated(one_task, f"{tmp_path}/out", file_bytes=2**16)
+    sizes = [path.stat().st_size for path in (tmp_path / "out").glob("*.warc.gz")]
+    assert 2**15 < max(sizes) <= 2**16 < sum(sizes) / 3
+    assert len(list(gzip_members(tmp_path / "out"))) == len(pages)
+    stored = warc.read_archives(spark, f"{tmp_path}/out").select("page_id", "payload")
+    assert bag(stored) == Counter((page["page_id"], page["html"].encode()) for page in pages)
+
+
 def foreign(kind, number, digest, block=""):
     return (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID:\r\n <id:{number}>\r\n"
