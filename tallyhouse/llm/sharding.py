@@ -21,6 +21,9 @@ from tallyhouse.sources.scratch import materialize
 _LANES_PER_TASK = 16
 _HALVINGS_PER_STAGE = 5
 
+# A matrix of up to this many cells, 128 MiB, is sent to the rows. The rows go to a larger one.
+MAX_BROADCAST_CELLS = 2**24
+
 
 def hypergeometric(population: Column, marked: Column, draws: Column, key: Column) -> Column:
     """How many ``marked`` items are among ``draws`` taken without replacement, seeded by ``key``.
@@ -148,7 +151,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     permuted = _permute_locally(rows, seed)
     matrix = communication_matrix(permuted.groupBy("partition").count(), shards, seed)
     cuts = matrix.select("partition", _running_totals(F.col("quotas")).alias("starts"))
-    sent = permuted.join(materialize(cuts, "shard-matrix"), "partition").select(
+    cuts = materialize(cuts, "shard-matrix")
+    if cuts.count() * (shards + 1) <= MAX_BROADCAST_CELLS:
+        cuts = F.broadcast(cuts)
+    sent = permuted.join(cuts, "partition").select(
         "row",
         F.struct("partition", "place").alias("origin"),
         _last_at_or_below(F.col("starts"), F.col("place"), shards).alias("shard"),

@@ -68,3 +68,15 @@ def test_rows_are_exchanged_once_and_keep_their_other_columns(spark):
     shuffled = sharding.shuffle_into_shards(with_clashes(texts_frame(spark, ["a", "a", None])), 5)
     assert_clashes_survive(shuffled, "shard", "slot")
     assert final_plan(shuffled).count("Exchange hashpartitioning") == 1
+
+
+def test_the_matrix_is_broadcast_by_its_own_size_and_a_huge_one_gives_the_same(
+    spark, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, by_origin = spark.range(500, numPartitions=5), "Exchange hashpartitioning(partition#"
+    usual = sharding.shuffle_into_shards(rows, shards=3)
+    assert by_origin not in final_plan(usual)
+    monkeypatch.setattr(sharding, "MAX_BROADCAST_CELLS", 19)
+    huge = sharding.shuffle_into_shards(rows, shards=3)
+    assert by_origin in final_plan(huge) and bag(huge) == bag(usual)
