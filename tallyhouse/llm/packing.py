@@ -172,13 +172,15 @@ def pack(
 def sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
     """Join stored pieces into what a trainer reads.
 
-    Returns ``sequence_id``, the ``piece_lengths`` for the attention mask, and ``ids`` padded with
-    ``pad_id`` to ``window`` tokens.
+    Returns ``sequence_id``, the ``piece_lengths`` for the attention mask, ``ids`` padded with
+    ``pad_id`` to ``window`` tokens, and the earliest ``section`` among the pieces. Reading by
+    section and then by sequence follows the order of training.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
-    grouped = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    grouped = pieces.groupBy("sequence_id").agg(
+        in_order.alias("pieces"), F.min("section").alias("section")
+    )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     padded = F.rpad(ids, window * TOKEN.itemsize, F.lit(np.array([pad_id], TOKEN).tobytes()))
-    return grouped.select(
-        "sequence_id", F.col("pieces.length").alias("piece_lengths"), padded.alias("ids")
-    )
+    lengths = F.col("pieces.length").alias("piece_lengths")
+    return grouped.select("sequence_id", lengths, padded.alias("ids"), "section")

@@ -100,3 +100,10 @@ def test_tasks_pools_and_sections_never_share_a_sequence(spark, encoder):
     assert max(fills(pieces)) <= 16
     assert len({(piece.sequence_id, piece.section) for piece in pieces}) == len(fills(pieces))
     assert max(fills(packing.pack(docs, encoder, 16, pool_windows=1).collect())) <= 16
+
+
+def test_a_sequence_keeps_the_earliest_section_of_its_pieces(spark, encoder):
+    docs = texts_frame(spark, ["a b c", "a b", None]).coalesce(1)
+    pieces = packing.pack(docs, encoder, 4, section=F.col("doc_id") + 5)
+    found = packing.sequences(pieces, 4).orderBy("section").collect()
+    assert [(row.section, row.piece_lengths) for row in found] == [(5, [4]), (6, [3, 1])]
