@@ -4,7 +4,7 @@ A k-means tree is fitted on a bounded sample, and every vector is filed under on
 a sample of the queries, the true neighbours are found by brute force. The number of leaves that a
 query visits is widened until the visits would have found enough of those. Then every query is sent
 to the cells that hold its leaves. A cell is a bounded number of vectors and of queries, so neither
-a crowded leaf nor a popular one ends up in a single task.
+a crowded leaf nor a popular one ends up in a single task. Copies of one vector are folded first.
 """
 
 import itertools
@@ -24,6 +24,7 @@ from tallyhouse.llm.kmeans_tree import KMeansTree
 from tallyhouse.llm.vectors import HITS, Vectors, as_matrix, best_hits, query_blocks
 from tallyhouse.llm.workers import broadcast
 from tallyhouse.operators.dedupe import first_per_key, top_per_key
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -93,6 +94,26 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.Rec
             yield *divmod(runs[start], 2), batch[start:end]
 
 
+def _in_cells(stored: DataFrame, routed: DataFrame, layout: pa.Table) -> DataFrame:
+    """Copy each vector along its line of its group's grid, and each query down its column."""
+    grids = routed.sparkSession.createDataFrame(layout)
+    grids = F.broadcast(grids.withColumnRenamed("leaf", "at"))
+
+    def one_of(extent: str) -> Column:
+        return F.pmod(F.xxhash64("id"), extent)
+
+    def all_of(extent: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(extent) - 1))
+
+    stored = stored.join(grids, F.col("leaf") == F.col("at"))
+    stored = stored.withColumn("part", one_of("parts")).withColumn("block", all_of("blocks"))
+    asking = routed.join(grids, F.col("leaves")[0] == F.col("at"))
+    asking = asking.withColumn("part", all_of("parts")).withColumn("block", one_of("blocks"))
+    cell = F.col("first_cell") + F.col("part") * F.col("blocks") + F.col("block")
+    both = stored.unionByName(asking, allowMissingColumns=True)
+    return both.select(cell.alias("cell"), "id", "vector", "leaf", "leaves")
+
+
 @dataclass(frozen=True)
 class TreeIndex:
     """A tree, and all vectors as ``id``, ``vector`` and ``leaf``."""
@@ -177,12 +198,13 @@ class TreeIndex:
                     elif held:
                         yield from _search_cell(pa.Table.from_batches(held), rows, width, count)
 
-        sizes = dict(self.filed.groupBy("leaf").count().collect())
+        stored = self._contenders(count)
+        sizes = dict(stored.groupBy("leaf").count().collect())
         layout = self._layout(sizes, calibration.visited, queries.count())
         routed = self._routed(self._cut_to_width(queries), layout, calibration.visits, count)
         tasks = shuffle_partitions(queries.sparkSession)
         cells = (
-            self._in_cells(routed, layout)
+            _in_cells(stored, routed, layout)
             .repartitionById(tasks, (F.col("cell") % tasks).cast("int"))
             .sortWithinPartitions("cell", F.asc_nulls_last("leaf"))
         )
@@ -192,6 +214,22 @@ class TreeIndex:
     def _cut_to_width(self, queries: DataFrame) -> DataFrame:
         return queries.select("id", F.slice("vector", 1, self.tree.value.width).alias("vector"))
 
+    def _contenders(self, count: int) -> DataFrame:
+        """All vectors that can be among anyone's ``count`` best.
+
+        Equal vectors tie, and ties go to the lower id. So a copy with ``count`` others before it,
+        and one more that may be the query itself, is beaten in every search.
+        """
+        hashed = self.filed.withColumn("hash", F.xxhash64("vector"))
+        common = hashed.groupBy("hash").count().where(F.col("count") > count + 1)
+        common = materialize(common.select("hash"), "common-vectors")
+        if common.isEmpty():
+            return self.filed
+        copies = hashed.join(common, "hash", "left_semi")
+        first = top_per_key(copies, ["leaf", "hash", "vector"], ["id"], count + 1)
+        others = hashed.join(common, "hash", "left_anti")
+        return union_all([others, first]).select(*self.filed.columns)
+
     def _brute_force(self, sample: pa.Table, count: int) -> DataFrame:
         width = self.tree.value.width
 
@@ -202,7 +240,7 @@ class TreeIndex:
                     probes = Vectors.of(block, width)
                     yield best_hits(probes, stored, leaves, probes.matrix @ stored.matrix.T, count)
 
-        return _top(self.filed.mapInArrow(compare, HITS), count)
+        return _top(self._contenders(count).mapInArrow(compare, HITS), count)
 
     def _layout(self, sizes: dict[int, int], visited: np.ndarray, queries: int) -> pa.Table:
         """Gather neighbouring leaves into groups, and give each group a grid of cells.
@@ -253,22 +291,3 @@ class TreeIndex:
             return pa.array(map(route, matrix), pa.list_(pa.list_(pa.int32())))
 
         return queries.withColumn("leaves", F.explode(routes("vector")))
-
-    def _in_cells(self, routed: DataFrame, layout: pa.Table) -> DataFrame:
-        """Copy each vector along its line of its group's grid, and each query down its column."""
-        grids = routed.sparkSession.createDataFrame(layout)
-        grids = F.broadcast(grids.withColumnRenamed("leaf", "at"))
-
-        def one_of(extent: str) -> Column:
-            return F.pmod(F.xxhash64("id"), extent)
-
-        def all_of(extent: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.col(extent) - 1))
-
-        stored = self.filed.join(grids, F.col("leaf") == F.col("at"))
-        stored = stored.withColumn("part", one_of("parts")).withColumn("block", all_of("blocks"))
-        asking = routed.join(grids, F.col("leaves")[0] == F.col("at"))
-        asking = asking.withColumn("part", all_of("parts")).withColumn("block", one_of("blocks"))
-        cell = F.col("first_cell") + F.col("part") * F.col("blocks") + F.col("block")
-        both = stored.unionByName(asking, allowMissingColumns=True)
-        return both.select(cell.alias("cell"), "id", "vector", "leaf", "leaves")

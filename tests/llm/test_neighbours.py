@@ -74,6 +74,28 @@ def test_a_crowded_leaf_is_split_without_changing_the_result(spark, monkeypatch,
     assert bag(index.search(asking, 4, calibration)) == whole
 
 
+def test_a_leaf_of_near_copies_is_split_and_gives_what_brute_force_does(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_VECTORS", 50)
+    points = clustered(900)
+    points[::3] = (10 * points[0] + points[::3] / 100).astype(np.float32)
+    vectors = usable(spark, points)
+    index = neighbours.TreeIndex.build(vectors, leaf_rows=400)
+    assert max(bag(index.filed.select("leaf")).values()) >= 150
+    asking = vectors.where("id % 5 = 0")
+    found = index.search(asking, 4, index.calibrate(asking, 4, recall=1.0)).collect()
+    assert recall(found, dict(enumerate(points)), range(0, 900, 5), 4) == 1
+
+
+def test_copies_are_folded_without_losing_a_neighbour(spark):
+    points = clustered(900)
+    points[::3] = 10 * points[0]
+    vectors = usable(spark, points)
+    index = neighbours.TreeIndex.build(vectors)
+    assert (index.filed.count(), index._contenders(4).count()) == (900, 605)
+    found = index.search(vectors, 4, index.calibrate(vectors, 4, 1.0, sample_rows=900)).collect()
+    assert recall(found, dict(enumerate(points)), range(900), 4) == 1
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark, tmp_path):
     embeddings = [
         (0, [1, 0]),
