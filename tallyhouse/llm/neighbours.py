@@ -40,14 +40,16 @@ _WIDENING = 1.1
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """``id`` and ``vector``, in double precision, of the rows that can take part in a search.
+    """``id`` and ``vector`` of the rows that can take part in a search.
 
     Rows with a null id do not, nor do vectors that are null or zero or have a null or non-finite
     component. Of rows that share an id, the one with the lowest vector counts.
+
+    Single-precision vectors are stored and shuffled as they are. All arithmetic is in double.
     """
-    typed = rows.select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")
-    )
+    typed = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+    if dict(typed.dtypes)["vector"] != "array<float>":
+        typed = typed.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = F.isnotnull("id") & finite & F.exists("vector", lambda value: value != 0)
     return materialize(first_per_key(typed.where(usable), ["id"], ["vector"]), "vectors")

@@ -12,7 +12,7 @@ _QUERIES_AT_ONCE = 128
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Stack lists of doubles as rows, padding short ones with zeros."""
+    """Stack lists of numbers as rows of doubles, padding short ones with zeros."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     matrix = np.zeros((len(lists), width))
     matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()

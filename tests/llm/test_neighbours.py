@@ -121,6 +121,17 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark, tmp_pa
     ]
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_vectors_keep_their_precision_and_scores_are_double(spark, kind):
+    rows = spark.range(2).selectExpr("id", f"array({kind}(0.1), {kind}(0.7)) AS point")
+    vectors = neighbours.usable_vectors(rows, "id", "point")
+    assert dict(vectors.dtypes)["vector"] == f"array<{kind}>"
+    index = neighbours.TreeIndex.build(vectors)
+    x, y = rows.first().point
+    found = index.search(vectors, 1, index.calibrate(vectors, 1))
+    assert bag(found.select("score")) == {(x * x + y * y,): 2}
+
+
 @pytest.mark.parametrize("ids", [[], [0], [1, 2]], ids=["empty", "alone", "no query"])
 def test_nothing_to_find_gives_no_rows(spark, tmp_path, ids):
     rows = [{"vec_id": n, "embedding": [1.0]} for n in ids]
