@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType, DecimalType
 
 from tallyhouse.functions.basics import record, sum_or_zero
 from tallyhouse.functions.money import strict_decimal
-from tallyhouse.functions.text import INTEGER, NUMBER, matches_whole
+from tallyhouse.functions.text import INTEGER, NUMBER, empty_to_null, matches_whole
 from tallyhouse.functions.times import ISO_DATE_OR_TIME, strict_timestamp
 from tallyhouse.operators.joins import with_parent
 from tallyhouse.operators.reshape import findings, stack_tables
@@ -95,6 +95,7 @@ def infer_csv_types(records: DataFrame) -> DataFrame:
     cells = (
         split_records(records)
         .select("file_name", names, F.posexplode("fields").alias("place", "text"))
+        .withColumn("text", empty_to_null(F.col("text")))
         .withColumn("column_name", F.get(names, "place"))
         .where(F.array_position(names, F.col("column_name")) == F.col("place") + 1)
     )

@@ -59,16 +59,19 @@ def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def _splits(lines: DataFrame) -> DataFrame:
     """A row for each split: its file's ``header``, and what turns its serials into numbers."""
     counted = lines.groupBy("entity", *_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.min("serial").alias("first"),
-        F.min_by(F.when(F.col("split_start") == 0, F.col("text")), "serial").alias("top"),
+        F.count("*").alias("lines"), F.min("serial").alias("first")
     )
+    counted = materialize(counted, "csv-line-counts")
+    # Headers are fetched by their serials. As part of the count, they would have every line sorted.
+    at_top, file = F.col("split_start") == 0, ["entity", "file_name"]
+    firsts = counted.where(at_top).select(*file, F.col("first").alias("serial"))
+    tops = lines.where(at_top).join(firsts, firsts.columns, "left_semi").select(*file, "text")
     in_file = Window.partitionBy("file_name").orderBy("split_start")
     numbering = {"line_shift": in_file, "id_shift": Window.orderBy(*_SPLIT)}
-    header = F.regexp_replace(F.first("top").over(in_file), r'"|\r\z', "")
+    header = F.regexp_replace("text", r'"|\r\z', "")
     # A file whose lines end in a bare CR would pass for a header without any records.
     refusal = F.raise_error(F.concat("file_name", F.lit(" has lines that end in CR alone")))
-    return counted.select(
+    return counted.join(tops, file, "left").select(
         "entity",
         *_SPLIT,
         F.when(header.contains("\r"), refusal).otherwise(header).alias("header"),

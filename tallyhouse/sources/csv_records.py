@@ -54,15 +54,14 @@ def column_defaults(table: str, loaded_at: datetime) -> dict[str, str]:
 
 def _unquote(token: Column) -> Column:
     inner = F.substr(token, F.lit(2), F.length(token) - 2)
-    text = F.when(token.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-    return empty_to_null(text.otherwise(token))
+    return F.when(token.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(token)
 
 
 def split_records(records: DataFrame, keep_malformed: bool = False) -> DataFrame:
-    """Add the arrays ``names``, from the header, and ``fields``, with null for an empty field.
+    """Add the arrays ``names``, from the header, and ``fields``, without their quotes.
 
-    A record is well formed if it has one field for each name, and every field is either free of
-    double quotes or wholly enclosed in them. Other records are dropped, or kept with null fields.
+    A record is well formed if it is valid UTF-8 and has one field for each name, each either free
+    of double quotes or wholly enclosed in them. Others are dropped, or kept with null fields.
     """
     text, tokens = F.col("record_text"), F.col("_tokens")
     has_quotes = text.contains('"')
@@ -73,16 +72,19 @@ def split_records(records: DataFrame, keep_malformed: bool = False) -> DataFrame
             "_tokens": F.when(has_quotes, by_pattern).otherwise(F.split(text, ",")),
         }
     )
-    well_formed = (F.size(tokens) == F.size("names")) & (F.array_join(tokens, ",") == text)
+    # Most records have no quotes, and are spared the slow walks over their fields.
+    intact = F.when(has_quotes, F.array_join(tokens, ",") == text).otherwise(F.is_valid_utf8(text))
+    well_formed = (F.size(tokens) == F.size("names")) & intact
+    unquoted = F.when(has_quotes, F.transform(tokens, _unquote)).otherwise(tokens)
     # A filter would be pushed below the projection and split each record again; a generator is not.
     explode = F.explode_outer if keep_malformed else F.explode
-    fields = explode(F.when(well_formed, F.array(F.transform(tokens, _unquote))))
+    fields = explode(F.when(well_formed, F.array(unquoted)))
     return tokenised.withColumn("fields", fields).drop("_tokens")
 
 
 def field(name: str) -> Column:
     """The text of a split record's first field of that name; null if it is empty or absent."""
-    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+    return empty_to_null(F.get("fields", (F.array_position("names", name) - 1).cast("int")))
 
 
 def _omits(name: str) -> Column:
