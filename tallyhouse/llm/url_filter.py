@@ -3,11 +3,16 @@
 FP-growth finds the combinations of URL tokens that are frequent among blocked examples. Those that
 also are confident over all examples become rules. An inverted index files each rule under its
 rarest token, so a URL is only compared with the few rules that it is likely to satisfy.
+
+A long URL has exponentially many combinations, so the search skips those that cannot be a most
+general rule. Tokens that are a rule alone are not combined, and tokens that always occur together
+are searched as one item. Combinations from URLs that are still long grow an item at a time, because
+FP-growth cannot stop at a rule. None of this changes which rules are found.
 """
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -24,6 +29,9 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = ("host", "path", "query")
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 
+# Examples with more items than this are searched stepwise. It affects only the cost.
+_STEPWISE_ABOVE = 10
+
 
 @dataclass(frozen=True)
 class ListedRule:
@@ -50,16 +58,11 @@ class Mining:
         min_support: the share of the blocked examples that must have it.
         min_examples: the number of blocked examples that must have it, however few there are.
         min_confidence: the share of all examples with it that must be blocked.
-        tokens_per_example: an example proposes combinations of only this many of its tokens, the
-            most telling ones. Otherwise one long URL, often repeated, would make exponentially
-            many. There are at most ``2**tokens_per_example / min_support`` rules. Counting and
-            matching use all tokens.
     """
 
     min_support: float = 0.01
     min_examples: int = 5
     min_confidence: float = 0.6
-    tokens_per_example: int = 10
 
 
 def url_part(url: Column | str, part: str) -> Column:
@@ -86,21 +89,105 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return probes.join(rules, "index_token").where(F.size(F.array_except("pattern", "tokens")) == 0)
 
 
-def _frequent_patterns(blocked: DataFrame, tokens: DataFrame, least: int, width: int) -> DataFrame:
-    """The combinations of frequent ``tokens`` that ``least`` or more blocked examples share."""
-    own = blocked.select("example", F.explode("tokens").alias("token")).join(tokens, "token")
-    telling = record(doubt=F.col("seen") / F.col("support"), token=F.col("token"))
-    items = F.slice(F.sort_array(F.collect_list(telling))["token"], 1, width)
-    baskets = materialize(own.groupBy("example").agg(items.alias("items")), "url-baskets")
-    miner = FPGrowth(minSupport=(least - 0.5) / max(baskets.count(), least))
-    return miner.fit(baskets).freqItemsets.select(F.sort_array("items").alias("pattern"))
+def _totals() -> tuple[Column, Column]:
+    return F.sum("seen").alias("seen"), F.sum("support").alias("support")
+
+
+def _sorted_tokens() -> Column:
+    return F.sort_array(F.collect_list("token"))
+
+
+def _occurrences(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+    return examples.select("example", F.explode("tokens").alias("token")).join(tokens, "token")
+
+
+def _alone(tokens: DataFrame) -> DataFrame:
+    """Each token as a counted pattern of its own."""
+    pattern = F.array("token").alias("pattern")
+    return tokens.select(pattern, F.col("token").alias("index_token"), "seen", "support")
+
+
+def _folded(examples: DataFrame, tokens: DataFrame) -> DataFrame:
+    """One ``token`` for each group of ``twins``: tokens that occur in exactly the same examples."""
+    alike = _occurrences(examples, tokens).groupBy("example", "seen", "support")
+    groups = alike.agg(_sorted_tokens().alias("alike")).groupBy("alike", "seen", "support").count()
+    return (
+        groups.withColumn("token", F.explode("alike"))
+        .withColumn("twin", F.explode("alike"))
+        .groupBy("token", "twin", "seen", "support")
+        .agg(F.sum("count").alias("together"))
+        .where(F.col("together") == F.col("seen"))
+        .groupBy("token", "seen", "support")
+        .agg(F.sort_array(F.collect_list("twin")).alias("twins"))
+        .where(F.col("token") == F.col("twins")[0])
+    )
+
+
+def _unfolded(rules: DataFrame, items: DataFrame) -> DataFrame:
+    """Each rule over folded ``items``, once for every choice among their twins."""
+    members = rules.withColumn("token", F.explode("pattern"))
+    chosen = (
+        members.join(items.select("token", "twins"), "token")
+        .groupBy("pattern", "seen", "support")
+        .agg(F.collect_list("twins").alias("choices"))
+    )
+    longest = rules.agg(F.max(F.size("pattern"))).first()[0] or 1
+    names = [f"token_{place}" for place in range(longest)]
+    for place, name in enumerate(names):
+        chosen = chosen.withColumn(name, F.explode_outer(F.get("choices", place)))
+    pattern = F.sort_array(F.array_compact(F.array(*names)))
+    return chosen.select(pattern.alias("pattern"), "seen", "support")
+
+
+def _frequent_patterns(blocked: DataFrame, least: int) -> DataFrame:
+    """The combinations of ``tokens`` that ``least`` or more blocked examples share."""
+    miner = FPGrowth(itemsCol="tokens", minSupport=(least - 0.5) / max(blocked.count(), least))
+    return miner.fit(blocked).freqItemsets.select(F.sort_array("items").alias("pattern"))
 
 
 def _indexed(patterns: DataFrame, tokens: DataFrame) -> DataFrame:
     """Add ``index_token``: the pattern's token that the fewest examples have."""
-    members = patterns.withColumn("token", F.explode("pattern")).join(tokens, "token")
-    rarest = F.min(F.struct("seen", "token"))["token"]
-    return members.groupBy("pattern").agg(rarest.alias("index_token"))
+    ranked = tokens.select("token", F.struct("seen", "token").alias("rank"))
+    members = patterns.withColumn("token", F.explode("pattern")).join(ranked, "token")
+    rarest = F.min("rank")["token"]
+    return members.groupBy(*patterns.columns).agg(rarest.alias("index_token"))
+
+
+def _counted(patterns: DataFrame, items: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Add ``index_token``, and ``seen`` and ``support`` over all ``baskets``."""
+    candidates = materialize(_indexed(patterns, items), "url-candidates")
+    return _matches(baskets, candidates).groupBy(*candidates.columns).agg(*_totals())
+
+
+def _stepwise_rules(
+    blocked: DataFrame, items: DataFrame, baskets: DataFrame, least: int, confident: Column
+) -> Iterator[DataFrame]:
+    """The most general rules that lie within any of the ``blocked`` examples, size by size.
+
+    No part of such a rule is a rule, and each of its items shuts out an allowed example that the
+    others let in: otherwise it would be at least as confident without that item. Both hold for
+    its parts too, so a pattern is only counted if all that are one item shorter are still growing.
+    """
+    if blocked.isEmpty():
+        return
+    sources = materialize(blocked.select("tokens").distinct(), "url-baskets")
+    allowed = F.col("seen") - F.col("support")
+    growing = _alone(items)
+    while not growing.isEmpty():
+        added = F.explode(F.array_except("tokens", "pattern")).alias("token")
+        longer = (
+            _matches(sources, growing)
+            .select("pattern", allowed.alias("allowed"), added)
+            .distinct()
+            .groupBy(F.sort_array(F.array_append("pattern", F.col("token"))).alias("pattern"))
+            .agg(F.count("*").alias("parts"), F.min("allowed").alias("allowed_before"))
+            .where(F.col("parts") == F.size("pattern"))
+        )
+        useful = (F.col("support") >= least) & (allowed < F.col("allowed_before"))
+        counted = _counted(longer, items, baskets).where(useful).select(*growing.columns)
+        counted = materialize(counted, "url-patterns")
+        yield counted.where(confident)
+        growing = counted.where(~confident)
 
 
 def _most_general(rules: DataFrame) -> DataFrame:
@@ -128,20 +215,23 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     baskets = labelled.groupBy("tokens").agg(
         F.count("*").alias("seen"), F.count_if("blocked").alias("support")
     )
-    totals = F.sum("seen").alias("seen"), F.sum("support").alias("support")
-    tokens = baskets.withColumn("token", F.explode("tokens")).groupBy("token").agg(*totals)
+    tokens = baskets.withColumn("token", F.explode("tokens")).groupBy("token").agg(*_totals())
     tokens = materialize(tokens.where(F.col("support") >= least), "url-tokens")
-    patterns = _frequent_patterns(blocked, tokens, least, mining.tokens_per_example)
-    candidates = materialize(_indexed(patterns, tokens), "url-candidates")
-    confident = (
-        _matches(baskets, candidates)
-        .groupBy("pattern", "index_token")
-        .agg(*totals)
-        .withColumn("confidence", F.col("support") / F.col("seen"))
-        .where(F.col("confidence") >= mining.min_confidence)
-        .drop("seen")
-    )
-    return materialize(_most_general(materialize(confident, "url-rules")), "url-rules")
+    confidence = F.col("support") / F.col("seen")
+    confident = confidence >= mining.min_confidence
+    items = materialize(_folded(labelled, tokens.where(~confident)), "url-items")
+    itemized = _occurrences(blocked, items).groupBy("example").agg(_sorted_tokens().alias("tokens"))
+    itemized = materialize(itemized, "url-baskets")
+
+    # A rule either lies within a long example or has all of its support among the short ones.
+    is_long = F.size("tokens") > _STEPWISE_ABOVE
+    patterns = _frequent_patterns(itemized.where(~is_long), least)
+    found = _counted(patterns, items, baskets).where(confident)
+    for more in _stepwise_rules(itemized.where(is_long), items, baskets, least, confident):
+        found = found.unionByName(more)
+    general = materialize(_most_general(materialize(found.distinct(), "url-rules")), "url-rules")
+    rules = _alone(tokens.where(confident)).unionByName(_indexed(_unfolded(general, items), tokens))
+    return materialize(rules.withColumn("confidence", confidence).drop("seen"), "url-rules")
 
 
 def _longest_listed(rules: Sequence[ListedRule], host: Column, path: Column) -> Column:

@@ -62,13 +62,12 @@ def test_a_combination_is_blocked_though_each_of_its_tokens_is_harmless(spark, t
     ]
 
 
-def test_mined_rules_and_their_matches_agree_with_trying_every_combination(spark):
-    pick = random.Random(3)
-    baskets = [frozenset(pick.sample("abcdefg", pick.randint(1, 5))) for _ in range(400)]
-    blocked = [b >= set("ab") or b >= set("cde") or pick.random() < 0.1 for b in baskets]
+def checked_rules(spark, baskets, blocked):
+    """The rules mined from sets of letters, checked against trying every combination."""
+    letters = frozenset().union(*baskets)
     confident = {}
-    for size in range(1, 6):
-        for pattern in map(frozenset, itertools.combinations("abcdefg", size)):
+    for size in range(1, max(map(len, baskets)) + 1):
+        for pattern in map(frozenset, itertools.combinations(letters, size)):
             labels = [label for basket, label in zip(baskets, blocked) if pattern <= basket]
             if sum(labels) >= 0.05 * sum(blocked) and sum(labels) / len(labels) >= 0.7:
                 confident[pattern] = sum(labels), sum(labels) / len(labels)
@@ -78,16 +77,48 @@ def test_mined_rules_and_their_matches_agree_with_trying_every_combination(spark
     examples = labelled(spark, [*zip(urls, blocked), (urls[0], None)])
     rules = url_filter.mine_rules(examples, Mining(min_support=0.05, min_confidence=0.7))
     found = {frozenset(token[-1] for token in r.pattern): r[2:] for r in rules.collect()}
-    assert len(expected) > 1 and found == expected
+    assert found == expected and rules.count() == len(expected)
     for row in url_filter.judge_urls(examples, [], rules).collect():
         assert (row.verdict == "block") == any(rule <= set(row.path) for rule in expected)
+    return found
+
+
+def test_mined_rules_and_their_matches_agree_with_trying_every_combination(spark):
+    pick = random.Random(3)
+    baskets = [frozenset(pick.sample("abcdefg", pick.randint(1, 5))) for _ in range(400)]
+    blocked = [b >= set("ab") or b >= set("cde") or pick.random() < 0.1 for b in baskets]
+    assert len(checked_rules(spark, baskets, blocked)) > 1
+
+
+def test_a_pair_of_weak_tokens_is_found_among_many_more_telling_ones(spark):
+    tracking = "cdefghijkl"
+    paths = ["ab" + tracking] * 10 + ["a" + tracking, "b" + tracking] * 10 + ["a", "b"] * 30
+    baskets = list(map(frozenset, paths))
+    found = checked_rules(spark, baskets, [basket >= set("ab") for basket in baskets])
+    assert found == {frozenset("ab"): (10, 1.0)}
+
+
+def test_rules_are_found_across_long_and_short_addresses_and_for_inseparable_tokens(spark):
+    tracking = "ghijklmno"
+    bad = ["abcd" + tracking, "abcd"] * 3 + ["ef"] * 5
+    good = [rest + tracking for rest in ("abc", "abd", "cd")] * 5 + [*"ef"] * 5 + [*tracking]
+    baskets = list(map(frozenset, bad + good))
+    found = checked_rules(spark, baskets, [True] * len(bad) + [False] * len(good))
+    assert set(found) == set(map(frozenset, ["acd", "bcd", "ef"]))
+
+
+def test_many_weak_tokens_that_also_occur_apart_do_not_explode_the_search(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdef", repeat=2)]
+    examples = [(":///" + "/".join(words), True), *((f":///{word}", False) for word in words)]
+    rules = url_filter.mine_rules(labelled(spark, examples * 5))
+    assert bag(rules.select(F.size("pattern"), "support")) == {(2, 5): 36 * 35 // 2}
 
 
 def test_a_long_address_that_is_repeated_does_not_explode_the_search(spark):
     words = ("".join(letters) for letters in itertools.product("abcdefgh", repeat=2))
     examples = [("http://x/" + "/".join(words), True)] * 20 + [("http://x/", False), (None, True)]
     rules = url_filter.mine_rules(labelled(spark, examples), Mining(min_confidence=0.99))
-    assert bag(rules.select(F.size("pattern"), "support")) == {(1, 20): 10}
+    assert bag(rules.select(F.size("pattern"), "support")) == {(1, 20): 64}
 
     pages = with_clashes(rows_frame(spark, "pages", [{"url": examples[0][0]}]))
     judged = url_filter.judge_urls(pages, queries.LISTED_URL_RULES, rules)
