@@ -4,6 +4,7 @@ Some strings are secrets by their form or name alone. Others, such as a user nam
 a random-looking key or a host, are harmless unless the rest of a credential stands next to them.
 All candidates become intervals of their text. An interval join finds, for each weak candidate, the
 parts that lie within reach in the same scope: a paragraph or a section of a configuration file.
+A certain identifier gives away every secret in its scope, however far apart they are.
 """
 
 from collections.abc import Sequence
@@ -146,6 +147,13 @@ def _candidates(suspects: DataFrame, detectors: Sequence[Detector]) -> DataFrame
     )
 
 
+def _settled_by_scope(parts: DataFrame) -> DataFrame:
+    """Make each secret ``certain`` whose scope holds a certain identifier, at any distance."""
+    scope = Window.partitionBy("serial", "scope")
+    identified = F.bool_or(F.col("certain") & (F.col("role") == IDENTIFIER)).over(scope)
+    return parts.withColumn("certain", F.col("certain") | ((F.col("role") == SECRET) & identified))
+
+
 def _confirmed(parts: DataFrame, reach: int) -> DataFrame:
     """The weak parts that have their complement within ``reach`` characters in the same scope.
 
@@ -183,9 +191,10 @@ def find_secrets(
     """Add ``spans``: the credential parts in the whole ``text``, by start and then by detector.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the same in
-    bytes. Certain matches are always reported, and may overlap. Of the weak ones, a secret needs
-    an identifier within ``reach`` characters, and an identifier a secret. An endpoint needs both,
-    or a certain secret.
+    bytes. Certain matches are always reported, and may overlap. A weak secret counts as certain if
+    a certain identifier stands anywhere in its scope. Of the other weak matches, a secret needs an
+    identifier within ``reach`` characters, and an identifier a secret. An endpoint needs both, or
+    a certain secret.
 
     Null and empty texts have no spans. Ids play no part, so null ids and repeated rows are scanned
     like any other. Texts with neither a certain match nor an identifier are never shuffled.
@@ -200,7 +209,7 @@ def find_secrets(
     )
     suspects = rows.where(suspicious).withColumn("serial", F.monotonically_increasing_id())
     suspects = materialize(suspects, "suspects")
-    parts = materialize(_candidates(suspects, detectors), "credential-parts")
+    parts = materialize(_settled_by_scope(_candidates(suspects, detectors)), "credential-parts")
     reported = parts.where("certain").unionByName(_confirmed(parts, reach))
     listed = F.collect_list(F.struct("start", "rank", F.struct(*_SPAN).alias("span")))
     spans = reported.groupBy("serial").agg(F.sort_array(listed)["span"].alias("spans"))

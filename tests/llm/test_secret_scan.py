@@ -73,7 +73,11 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
         f"😀 {ACCESS} {KEY}": both,
         f"{KEY}{' ' * 200}{ACCESS}": both[::-1],
         f"{ACCESS}{'é' * 200}{KEY}": both,
-        f"{ACCESS}{' ' * 201}{KEY}": both[:1],
+        f"{ACCESS}{' ' * 201}{KEY}": both,
+        f"{KEY}{' ' * 195}user=bob": [("key", KEY), ("account", "bob")],
+        f"{KEY}{' ' * 196}user=bob": [],
+        f"user=bob{'é' * 200}{KEY}": [("account", "bob"), ("key", KEY)],
+        f"user=bob{' ' * 201}{KEY}": [],
         f"{ACCESS}\n{KEY}": both,
         f"{ACCESS}\r\n \r\n{KEY}": both[:1],
         f"[one]\n{ACCESS}\n[two]\n{KEY}": both[:1],
@@ -91,6 +95,24 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
     assert found == cases
 
 
+def test_a_certain_identifier_gives_away_the_secrets_of_its_whole_scope(spark):
+    # These settings and credentials are made up for the test.
+    settings = "\nretries=3" * 500 + "\n"
+    name = "aws_secret_access_key="
+    cases = {
+        f"{ACCESS}{settings}{name}{KEY}": f"#{settings}{name}#",
+        f"{name}{KEY}{settings}{ACCESS}": f"{name}#{settings}#",
+        f"{ACCESS} {KEY}{settings}pwd=hunter2 host=db.test": f"# #{settings}pwd=# host=#",
+        f"{ACCESS}{settings}\n{name}{KEY}": f"#{settings}\n{name}{KEY}",
+        f"{ACCESS}{settings}[two]\n{name}{KEY}": f"#{settings}[two]\n{name}{KEY}",
+        f"{HEX}{settings}{name}{KEY}": f"#{settings}{name}{KEY}",
+        f"user=bob{settings}{name}{KEY}": f"user=bob{settings}{name}{KEY}",
+    }
+    scanned = secret_scan.find_secrets(texts_frame(spark, list(cases)))
+    masked = scanned.withColumn("text", secret_scan.redacted(F.col("text"), F.col("spans"), "#"))
+    assert column(masked, "text", order="doc_id") == list(cases.values())
+
+
 def test_redaction_masks_exactly_what_the_spans_cover(spark):
     cases = {
         None: None,
