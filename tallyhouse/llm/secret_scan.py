@@ -84,7 +84,7 @@ DETECTORS = (
 )
 
 _SCOPE_BREAK = Detector("break", None, r"(\n[\x20\t\r]*\n|\n\[[^\]\n]{1,80}\](?=\r?\n))")
-_SPAN = ("kind", "start", "end", "byte_start", "byte_end")
+_SPAN = ("kind", "start", "end", "byte_start", "byte_end", "match_start")
 
 
 def _matches(text: Column, rank: int, detector: Detector) -> Column:
@@ -103,6 +103,7 @@ def _matches(text: Column, rank: int, detector: Detector) -> Column:
             accepted=one["part"].rlike(detector.accept),
             chars=F.length(one["part"]),
             bytes=F.octet_length(one["part"]),
+            match_chars=F.length(one["match"]),
             char_step=F.length(one["gap"]) + F.length(one["match"]),
             byte_step=F.octet_length(one["gap"]) + F.octet_length(one["match"]),
         ),
@@ -133,6 +134,7 @@ def _candidates(suspects: DataFrame, detectors: Sequence[Detector]) -> DataFrame
         .withColumns({"end": end, "byte_end": byte_end, **traits})
         .withColumn("start", F.col("end") - F.col("chars"))
         .withColumn("byte_start", F.col("byte_end") - F.col("bytes"))
+        .withColumn("match_start", F.col("end") - F.col("match_chars"))
         .where("accepted")
     )
     in_text = Window.partitionBy("serial").orderBy("start", "rank")
@@ -191,8 +193,11 @@ def find_secrets(
     """Add ``spans``: the credential parts in the whole ``text``, by start and then by detector.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the same in
-    bytes. Certain matches are always reported, and may overlap. A weak secret counts as certain if
-    a certain identifier stands anywhere in its scope. Of the other weak matches, a secret needs an
+    bytes. These cover the part alone; ``match_start`` is the code point at which its whole match
+    begins, such as the name of an assignment.
+
+    Certain matches are always reported, and may overlap. A weak secret counts as certain if a
+    certain identifier stands anywhere in its scope. Of the other weak matches, a secret needs an
     identifier within ``reach`` characters, and an identifier a secret. An endpoint needs both, or
     a certain secret.
 

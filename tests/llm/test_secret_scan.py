@@ -36,7 +36,7 @@ def assert_certain_spans(spark, data_dir):
     expected = Counter()
     for doc in read_rows(data_dir, "documents"):
         spans = sorted(
-            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, least) in enumerate(CERTAIN)
             for match in re.finditer(pattern, doc["text"] or "")
             if len(match[1]) >= least
@@ -63,6 +63,26 @@ def test_certain_spans_agree_on_jumbled_fragments(spark, tmp_path):
     assert_certain_spans(spark, write_corpus(tmp_path, documents=docs + docs[:50]))
 
 
+def test_an_assignment_is_listed_from_its_name(spark, tmp_path):
+    cases = {
+        f'😀 token = "{HEX}"': "assign:2:43,hex:11:43",
+        "user=bob password=longenough": "account:5:8,assign:9:28",
+        f"{HEX}api_key={ACCESS}": "hex:0:33,assign:32:58,access:40:58",
+    }
+    docs = [{"doc_id": n, "text": text} for n, text in enumerate(cases)]
+    found = queries.secret_findings(spark, write_corpus(tmp_path, documents=docs))
+    assert column(found, "spans", order="doc_id") == list(cases.values())
+
+
+def test_certain_spans_agree_among_unusual_characters(spark, tmp_path):
+    pick = random.Random(6)
+    bits = [*"\0\r\n\t\x0b\x85\xa0\u2028\ufeff\ufffd\u0301\u212aİıſßΣ𐐀'\"=: \\"]
+    bits += ["TOKEN=", "to\u212aen=", "ſecret=", "APIKEY : '", "passwd", "1234567", ACCESS, HEX]
+    texts = ["".join(pick.choices(bits, k=pick.randint(0, 80))) for _ in range(1500)]
+    docs = [{"doc_id": n, "text": text} for n, text in enumerate([*texts, None])]
+    assert_certain_spans(spark, write_corpus(tmp_path, documents=docs))
+
+
 def test_weak_parts_are_reported_only_beside_their_complement(spark):
     both = [("access", ACCESS), ("key", KEY)]
     cases = {
