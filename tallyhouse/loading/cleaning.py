@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.loans import loan_duration, monthly_instalment
 from tallyhouse.operators import cleanse
-from tallyhouse.operators.dedupe import dedupe_by_key, dedupe_selection
+from tallyhouse.operators.dedupe import dedupe_by_key, dedupe_in_place, dedupe_selection
 from tallyhouse.schema import (
     BUSINESS_KEYS,
     CUSTOMER_STATUS_CODES,
@@ -68,14 +68,21 @@ def loadable(table: str, raw: DataFrame) -> DataFrame:
     return standardise(table, cleanse.keep_positive(raw) if table == "transactions" else raw)
 
 
-def clean(table: str, raw: DataFrame, keep_null_keys: bool = False) -> DataFrame:
-    """The stored table for one raw extract, at the cost of at most one shuffle.
+def clean(
+    table: str, raw: DataFrame, keep_null_keys: bool = False, in_place: bool = False
+) -> DataFrame:
+    """The stored table for one raw extract, at the cost of at most one shuffle of its rows.
 
     Rows that lack their business key collapse into one, unless ``keep_null_keys`` is set.
+
+    Args:
+        in_place: find the repeated keys now, and shuffle only their rows. This reads ``raw``
+            several times, and pays where a large table goes on to be shuffled by another key.
     """
     rows = loadable(table, raw)
     if table in BUSINESS_KEYS:
-        rows = dedupe_by_key(rows, BUSINESS_KEYS[table], keep_null_keys=keep_null_keys)
+        dedupe = dedupe_in_place if in_place else dedupe_by_key
+        rows = dedupe(rows, BUSINESS_KEYS[table], keep_null_keys=keep_null_keys)
     return rows.to(STORED_SCHEMAS[table])
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.basics import any_of
 from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.sieve import Sieve
+from tallyhouse.sources.scratch import materialize
 
 Keys = Sequence[str | Column]
 
@@ -43,6 +45,16 @@ def dedupe_by_key(rows: DataFrame, *keys: str, keep_null_keys: bool = False) ->
     return first_per_key(rows, [*keys, keyless_id] if keep_null_keys else keys, ["id"])
 
 
+def dedupe_in_place(rows: DataFrame, key: str, keep_null_keys: bool = False) -> DataFrame:
+    """``dedupe_by_key``, in which a row that is alone with its key is not shuffled.
+
+    The repeated keys are settled now. ``rows`` is read several times, and must not change.
+    """
+    contested, alone = Sieve.of_repeats(rows, key).split(rows, key)
+    kept = dedupe_by_key(contested, key, keep_null_keys=keep_null_keys)
+    return alone.unionByName(materialize(kept, "contested"))
+
+
 def dedupe_selection(selection: DataFrame, key: str, among: DataFrame) -> DataFrame:
     """The rows of ``selection``, a part of ``among``, that ``dedupe_by_key(among)`` would keep.
 

@@ -155,6 +155,10 @@ class Sequences:
         )
         return replace(self, _sliced=merged.drop("_piece", "_carry"))
 
+    def kept(self) -> "Sequences":
+        """Write the measured rows down now, so that several later steps need not measure again."""
+        return replace(self, _sliced=materialize(self._sliced, "measured"))
+
     def rows(self) -> DataFrame:
         """The rows with the columns measured so far."""
         return self._sliced.drop(_SLICE, _PLACE)

@@ -32,8 +32,8 @@ class Inputs:
     def raw(self, table: str) -> DataFrame:
         return self.landed(f"raw_{table}")
 
-    def cleaned(self, table: str) -> DataFrame:
-        return clean(table, self.raw(table))
+    def cleaned(self, table: str, in_place: bool = False) -> DataFrame:
+        return clean(table, self.raw(table), in_place=in_place)
 
     def transactions_where(self, keep: Callable[..., DataFrame], *args, **kwargs) -> DataFrame:
         """The cleaned transactions that pass a filter, which is applied as they are read."""

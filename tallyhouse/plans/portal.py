@@ -252,7 +252,8 @@ def answer_bank_wide_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every logged request that searches the transactions of the whole bank."""
     data = Inputs(spark, data_dir)
     logged = data.landed("portal_requests")
-    return account_pages.answer_bank_wide_requests(logged, data.accounts, data.transactions)
+    transactions = data.cleaned("transactions", in_place=True)
+    return account_pages.answer_bank_wide_requests(logged, data.accounts, transactions)
 
 
 def answer_customer_requests(spark: SparkSession, data_dir: str) -> DataFrame:

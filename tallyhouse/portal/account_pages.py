@@ -10,6 +10,7 @@ from tallyhouse.operators.joins import sharing_key, splittable, with_parent
 from tallyhouse.operators.paging import ids_on_page, newest_first, page_count
 from tallyhouse.portal import busy_accounts
 from tallyhouse.portal.requests import parse_list_requests
+from tallyhouse.session import DENSE_FILES, unless_set
 from tallyhouse.sources.scratch import materialize
 
 # An account's requests are compared with its transactions directly while that takes at most this
@@ -146,9 +147,11 @@ def answer_bank_wide_requests(
     postings = with_parent(
         _searched_columns(transactions), "account_id", accounts, "left", known_account="id"
     ).withColumn("account_id", F.col("known_account").isNotNull().cast("int"))
+    with unless_set(requests.sparkSession, DENSE_FILES):
+        postings = materialize(postings.drop("known_account"), "postings")
+        halves = busy_accounts.answer(questions.drop("question"), postings)
     answers = (
-        busy_accounts.answer(questions.drop("question"), postings.drop("known_account"))
-        .join(questions, "request_id")
+        halves.join(questions, "request_id")
         .groupBy("question")
         .agg(sum_or_zero("total").alias("total"), F.max("ids").alias("ids"))
     )

@@ -7,11 +7,15 @@ into shared lists, in which a request only has to find its place:
    is a union of a few aligned *blocks* of 1, 16, 256, ... bands.
 2. A *list* holds the transactions of one account, type, status and block, latest first. Apart
    from its dates, a request is a union of a few lists.
-3. Its date bounds are sorted into those lists as markers. The ranks of the markers give a *span*
-   in each list, and the sizes of the spans add up to the request's total.
-4. The page is merged from the heads of the spans, whose entries are fetched by rank.
-
-The work is that of sorting transactions and requests, times the logarithm of the number of bands.
+3. The date bounds asked of an account cut its time into *periods*, and crowded days are cut
+   further. A list is first only counted: it has one *cell* for each period.
+4. A request's date bounds are sorted into its lists as markers. The ranks of the markers give a
+   *span* in each list, and the sizes of the spans add up to the request's total.
+5. Only the cells between the start of a span and the end of its page are spelled out as entries.
+   The page is merged from the heads of the spans, whose entries are fetched by rank.
+
+Each transaction is shuffled once, and again for each list on which a request reaches it. At worst
+that is all of its lists, whose number grows with the logarithm of the number of bands.
 """
 
 import itertools
@@ -21,11 +25,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.basics import or_zero, record, whole_quotient
 from tallyhouse.operators import running
+from tallyhouse.operators.cuts import Cuts
 from tallyhouse.operators.paging import ids_on_page, newest_first
 from tallyhouse.operators.reshape import union_all
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.sources.scratch import materialize
 
 _LIST_KEY = ["account_id", "transaction_type", "status", "level", "block"]
+_PERIOD = ["day", "period"]
 _ENDS = ["from", "until"]
 
 # Stands for "any type" or "any status" in a list's key. No filter can ask for it.
@@ -34,26 +41,47 @@ _ANY = ""
 # Wider blocks put a transaction on fewer lists and a request on more. Transactions are the many.
 _BLOCK_WIDTH = 16
 
+# Longer periods give fewer cells to count, and more entries to spell out for each span.
+_POSTINGS_PER_PERIOD = 2048
+
+_BUCKETS_PER_DOUBLING = 64
+_SECONDS_PER_DAY = 86_400
+_MAX_BROADCAST_KINDS = 1_000_000
+
 
-def _bands(questions: DataFrame, postings: DataFrame) -> DataFrame:
+def _bands(questions: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The postings, and the amount bounds of the requests, each with its ``band``."""
     bounds = F.array(*(record(end=end, cents=F.col(f"{end}_cents")) for end in _ENDS))
     ends = questions.select("account_id", "request_id", F.inline(bounds)).dropna()
-    cuts = ends.select("account_id", "cents").distinct()
-    # With neither kind of id, a cut sorts before everything else of exactly its amount.
-    is_cut = F.col("id").isNull() & F.col("request_id").isNull()
-    rows = union_all([postings, ends, cuts])
-    by_amount = running.Sequences.of(rows, ["account_id"], ["cents", "id", "request_id"])
-    return materialize(by_amount.measure(band=running.count(is_cut)).rows(), "bands")
+    magnitude = F.floor(F.log2(F.greatest("cents", F.lit(1))) * _BUCKETS_PER_DOUBLING)
+    cuts = Cuts.of(ends, postings, "account_id", "cents", magnitude)
+    return cuts.place(postings, "band").drop("cents", "bucket_rows"), cuts.place(ends, "band")
+
+
+def _periods(questions: DataFrame, postings: DataFrame) -> DataFrame:
+    """The postings with their ``day`` and ``period``. No date bound falls inside a period."""
+    time = F.col("transaction_date")
+    bounds = F.array("earliest", F.col("latest") + F.expr("INTERVAL 1 MICROSECOND"))
+    ends = questions.select("account_id", F.explode(bounds).alias("transaction_date"))
+    day = F.coalesce(F.unix_date(time.cast("date")), F.lit(-(2**31)))
+    cuts = Cuts.of(ends, postings, "account_id", "transaction_date", day)
+    second = (F.hour(time) * 60 + F.minute(time)) * 60 + F.second(time)
+    part = whole_quotient(second * F.col("bucket_rows"), _SECONDS_PER_DAY * _POSTINGS_PER_PERIOD)
+    placed = cuts.place(postings, "period").withColumns(
+        {"day": day, "period": F.col("period") + or_zero(part)}
+    )
+    # With the postings of a period side by side, its cells are counted before any shuffle.
+    period = ["account_id", *_PERIOD]
+    together = placed.drop("bucket_rows").repartition(*period).sortWithinPartitions(*period, time)
+    return materialize(together, "periods")
 
 
 def _block_size(level: Column) -> Column:
     return F.pow(_BLOCK_WIDTH, level).cast("bigint")
 
 
-def _decompose(questions: DataFrame, banded: DataFrame) -> DataFrame:
+def _decompose(questions: DataFrame, ends: DataFrame) -> DataFrame:
     """One row for each request and the key of each list that it is made of."""
-    ends = banded.dropna(subset="request_id")
     ranges = ends.groupBy("request_id").pivot("end", _ENDS).max("band")
     last_band = ends.agg(or_zero(F.max("band"))).first()[0]
     top = next(level for level in itertools.count() if _BLOCK_WIDTH**level > last_band)
@@ -80,54 +108,77 @@ def _decompose(questions: DataFrame, banded: DataFrame) -> DataFrame:
     )
 
 
-def _list_entries(banded: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each transaction once for every ``list`` that it is on."""
+def _list_entries(postings: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each transaction under its key for every kind of list that is asked of its account."""
     kinds = lists.select(
         "account_id",
         "level",
         (F.col("transaction_type") == _ANY).alias("any_transaction_type"),
         (F.col("status") == _ANY).alias("any_status"),
     ).distinct()
+    if kinds.count() <= _MAX_BROADCAST_KINDS:
+        kinds = F.broadcast(kinds)
 
     def listed_under(name: str) -> Column:
         return F.when(F.col(f"any_{name}"), _ANY).otherwise(F.nullif(F.col(name), F.lit(_ANY)))
 
     keys = {name: listed_under(name) for name in ("transaction_type", "status")}
-    return (
-        banded.dropna(subset="id")
-        .join(kinds, "account_id")
-        .withColumns({**keys, "block": whole_quotient(F.col("band"), _block_size("level"))})
-        .join(lists, _LIST_KEY)
-        .select("list", "transaction_date", "id")
+    return postings.join(kinds, "account_id").withColumns(
+        {**keys, "block": whole_quotient(F.col("band"), _block_size("level"))}
     )
 
 
-def _rank(entries: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries with their ``rank``, and each request's spans as ``after`` and ``size``."""
+def _rank(entries: DataFrame, asked: DataFrame) -> running.Sequences:
+    """The lists with the markers of the requests. ``rank`` sums the entries' ``weight`` so far."""
     earliest, latest = F.col("earliest"), F.col("latest")
     # A marker goes before (-1) or after (1) the entries of its own time. Undated entries head the
     # list and fail any bound, so a request with only a lower bound starts after them.
     starts = F.when(latest.isNull() & earliest.isNotNull(), 1).otherwise(-1)
+    depth = F.col("row_offset") + F.col("page_limit")
     both_ends = F.array(
-        record(at_end=False, transaction_date=latest, side=starts),
-        record(at_end=earliest.isNull(), transaction_date=earliest, side=1),
+        record(at_end=False, transaction_date=latest, side=starts, depth=depth),
+        record(at_end=earliest.isNull(), transaction_date=earliest, side=1, depth=0),
     )
     rows = union_all(
         [
             entries.withColumns({"at_end": F.lit(False), "side": F.lit(0)}),
-            asked.select("list", "request_id", F.inline(both_ends)),
+            asked.select("list", F.col("request_id").alias("id"), F.inline(both_ends)),
         ]
     )
-    order = ["at_end", F.desc_nulls_first("transaction_date"), "side", "id", "request_id"]
-    is_entry = F.col("side") == 0
-    in_order = running.Sequences.of(rows, ["list"], order).measure(rank=running.count(is_entry))
-    ranked = materialize(in_order.rows(), "ranks")
-    spans = (
-        ranked.where(~is_entry)
-        .groupBy("request_id", "list")
+    order = ["at_end", F.desc_nulls_first("transaction_date"), "side", "id"]
+    return running.Sequences.of(rows, ["list"], order).measure(rank=running.total(F.col("weight")))
+
+
+def _spans(ranked: DataFrame) -> DataFrame:
+    """Each request's span in each of its lists, as ``after`` and ``size``."""
+    return (
+        ranked.where(F.col("side") != 0)
+        .groupBy(F.col("id").alias("request_id"), "list")
         .agg(F.min("rank").alias("after"), (F.max("rank") - F.min("rank")).alias("size"))
     )
-    return ranked.where(is_entry).select("list", "rank", "transaction_date", "id"), spans
+
+
+def _count(entries: DataFrame, lists: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each request's ``total``, and the entries of the cells that lead up to any page.
+
+    A few other entries come with them. They lie beyond the page of every span that holds them.
+    """
+    cell = F.xxhash64(F.col("account_id").cast("bigint"), *_LIST_KEY[1:], *_PERIOD)
+    cells = (
+        entries.groupBy(*_LIST_KEY, *_PERIOD)
+        .agg(F.count("*").alias("weight"), F.max("transaction_date").alias("transaction_date"))
+        .join(lists, _LIST_KEY)
+        .select("list", *_PERIOD, "weight", "transaction_date")
+    )
+    ranked = _rank(cells, asked).kept()
+    totals = _spans(ranked.rows()).groupBy("request_id").agg(F.sum("size").alias("total"))
+    reached = (
+        ranked.measure(reach=running.earlier_max(F.col("rank") + F.col("depth")))
+        .rows()
+        .where(F.col("rank") - F.col("weight") < F.col("reach"))
+        .join(lists, "list")
+    )
+    return totals, Sieve.of(reached, cell).split(entries, cell)[0]
 
 
 def _merge(spans: DataFrame, ranked: DataFrame, step: Column, count: Column) -> DataFrame:
@@ -176,14 +227,18 @@ def _skip_toward_page(spans: DataFrame, ranked: DataFrame) -> DataFrame:
 
 def answer(questions: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``total`` and the page's ``ids`` for each ``request_id`` that can match anything."""
-    banded = _bands(questions, postings)
-    parts = materialize(_decompose(questions, banded), "parts")
+    banded, ends = _bands(questions, postings)
+    parts = materialize(_decompose(questions, ends), "parts")
     # A number sorts and joins much faster than the five columns of a list's key.
     keys = parts.select(*_LIST_KEY).distinct()
     lists = materialize(keys.withColumn("list", F.monotonically_increasing_id()), "lists")
-    ranked, spans = _rank(_list_entries(banded, lists), parts.join(lists, _LIST_KEY))
-    totals = spans.groupBy("request_id").agg(F.sum("size").alias("total"))
+    asked = parts.join(lists, _LIST_KEY)
+    totals, heads = _count(_list_entries(_periods(questions, banded), lists), lists, asked)
 
+    heads = heads.join(lists, _LIST_KEY).select("list", "transaction_date", "id")
+    marked = materialize(_rank(heads.withColumn("weight", F.lit(1)), asked).rows(), "ranks")
+    ranked = marked.where(F.col("side") == 0).select("list", "rank", "transaction_date", "id")
+    spans = _spans(marked)
     paging = questions.select("request_id", "page_limit", "row_offset")
     advanced = _skip_toward_page(spans.where(F.col("size") > 0).join(paging, "request_id"), ranked)
     pages = (

@@ -19,6 +19,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For jobs that write a large table more than once.
+DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 SETTINGS = {
     **STREAM_SETTINGS,
     # Joins from children to parents rely on adaptive execution to split a hot parent's rows.

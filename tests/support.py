@@ -4,7 +4,7 @@ import itertools
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -120,6 +120,23 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and return the size of the shuffle files that it wrote."""
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager()
+
+    def files() -> dict[Path, int]:
+        sizes = {}
+        for folder in disks.localDirs():
+            for path in Path(folder.getPath()).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+        return sizes
+
+    before = files()
+    job()
+    return sum(size for path, size in files().items() if path not in before)
+
+
 class StoppedError(Exception):
     """Stands in for a crash."""
 
