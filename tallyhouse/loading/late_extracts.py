@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.basics import record
 from tallyhouse.loading.cleaning import clean
-from tallyhouse.operators.reshape import union_all
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import ParquetStore, storage_month
 
@@ -18,7 +18,7 @@ def merge_extract(store: ParquetStore, raw: DataFrame, keep_null_keys: bool = Fa
     after a stop half way, gives the same table.
     """
     store.recover()
-    cleaned = clean("transactions", raw, keep_null_keys)
+    cleaned = clean("transactions", raw, keep_null_keys, in_place=True)
     if not store.has("transactions"):
         store.overwrite({"transactions": cleaned})
         return
@@ -26,26 +26,23 @@ def merge_extract(store: ParquetStore, raw: DataFrame, keep_null_keys: bool = Fa
     keyless_id = F.when(F.isnull("reference_id") & F.lit(keep_null_keys), F.col("id"))
     key = record(reference_id=F.col("reference_id"), id=keyless_id)
     month = storage_month(F.col("transaction_date"))
-    arrived = materialize(cleaned, "arrived").withColumn("key", key)
-    stored = store.read("transactions")
-    # With the stored keys on the left, a delivery that measures small is broadcast past them.
-    rivals = (
-        stored.select(key, "id", month)
-        .toDF("key", "rival_id", "rival_month")
-        .join(arrived, "key", "left_semi")
-    )
-    wins = F.isnull("rival_id") | (F.col("id") < F.col("rival_id"))
-    winners = materialize(arrived.join(rivals, "key", "left").where(wins), "winners")
-    months = [row[0] for row in winners.select("rival_month").dropna().distinct().collect()]
-    displaced = winners.select(F.col("rival_id").alias("id")).dropna()
+    arrived = cleaned.withColumn("key", key)
+    stored = store.read("transactions").select(key, "id", month)
+    # Only keys and ids meet here. Whole rows are shuffled once, on their way into the store.
+    duels = stored.toDF("key", "rival_id", "rival_month").join(arrived.select("key", "id"), "key")
+    duels = materialize(duels, "duels")
+    won = duels.where(F.isnull("rival_id") | (F.col("id") < F.col("rival_id")))
+    lost = duels.join(won, "key", "left_anti")
+    doubtful, unopposed = Sieve.of(duels, "key").split(arrived, "key")
+    winners = unopposed.unionByName(materialize(doubtful.join(lost, "key", "left_anti"), "winners"))
+    months = [row[0] for row in won.select("rival_month").distinct().collect()]
+    displaced = won.select(F.col("rival_id").alias("id"))
 
     if months and not store.by_month:
-        kept = stored.join(displaced, "id", "left_anti")
-        store.overwrite({"transactions": union_all([kept, winners])})
+        store.amend(displaced, winners, months)
         return
     if months:
-        kept = store.read_months(months).join(displaced, "id", "left_anti")
-        store.overwrite_months(months, union_all([kept, winners.where(month.isin(months))]))
+        store.amend(displaced, winners.where(month.isin(months)), months)
     elsewhere = winners.where(~month.isin(months))
     if not elsewhere.isEmpty():
         store.append("transactions", elsewhere)

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import month_key
 from tallyhouse.operators.filters import TimeBound, filter_months, filter_time_range
+from tallyhouse.operators.reshape import union_all
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.schema import STORED_SCHEMAS, TABLES, TEXT
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import Location
@@ -81,8 +83,12 @@ class ParquetStore:
         """The transactions of some months, without opening the files of the others."""
         return self._scan("transactions").where(F.col(MONTH).isin(*months)).drop(MONTH)
 
-    def overwrite(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace all of these tables or none. The new rows may be read from the old ones."""
+    def overwrite(self, tables: Mapping[str, DataFrame], kept: DataFrame | None = None) -> None:
+        """Replace all of these tables or none. The new rows may be read from the old ones.
+
+        Args:
+            kept: stored transactions that stay beside the new ones. They are not clustered again.
+        """
         self.recover()
         by_month = self._wants_months or self.by_month
         with self._tables.replacing() as new:
@@ -91,17 +97,36 @@ class ParquetStore:
                 _writer(table, tables[table], by_month).parquet((new / table).uri)
 
             side_by_side(self._spark, write, tables)
+            _carry_over(kept, new / "transactions", by_month)
 
-    def overwrite_months(self, months: Collection[str], transactions: DataFrame) -> None:
+    def overwrite_months(
+        self, months: Collection[str], transactions: DataFrame, kept: DataFrame | None = None
+    ) -> None:
         """Like ``overwrite``, for these months only. A month that gets no rows ends up empty."""
         self.recover()
         nothing = _writer("transactions", transactions.limit(0), by_month=False)
         with self._months.replacing() as new:
             _writer("transactions", transactions, by_month=True).parquet(new.uri)
+            _carry_over(kept, new, by_month=True)
             for folder in (new / f"{MONTH}={month}" for month in months):
                 if not folder.exists():
                     nothing.parquet(folder.uri)
 
+    def amend(self, removed: DataFrame, added: DataFrame, months: Collection[str]) -> None:
+        """Take out the transactions with an ``id`` in ``removed`` and put in ``added``, at once.
+
+        The other rows are copied from file to file without a shuffle. A store kept by month
+        rewrites only ``months``, which must hold all the removed and added rows.
+        """
+        self.recover()
+        stored = self.read_months(months) if self.by_month else self.read("transactions")
+        doubtful, kept = Sieve.of(removed, "id").split(stored, "id")
+        moved = union_all([doubtful.join(removed, "id", "left_anti"), added])
+        if self.by_month:
+            self.overwrite_months(months, moved, kept)
+        else:
+            self.overwrite({"transactions": moved}, kept)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
         self.recover()
@@ -121,12 +146,18 @@ class ParquetStore:
         return self._spark.read.schema(schema).parquet((self._root / table).uri)
 
 
-def _writer(table: str, rows: DataFrame, by_month: bool) -> DataFrameWriter:
+def _carry_over(kept: DataFrame | None, folder: Location, by_month: bool) -> None:
+    if kept is not None:
+        _writer("transactions", kept, by_month, cluster=False).parquet(folder.uri, "append")
+
+
+def _writer(table: str, rows: DataFrame, by_month: bool, cluster: bool = True) -> DataFrameWriter:
     rows = rows.to(STORED_SCHEMAS[table])
     if table != "transactions":
         return rows.sortWithinPartitions("id").write
     folders = {MONTH: storage_month(F.col("transaction_date"))} if by_month else {}
     # Ranges of the whole order give even files, also where one month or one account is huge.
     order = [*folders, "account_id", "transaction_date", "id"]
-    clustered = rows.withColumns(folders).repartitionByRange(*order).sortWithinPartitions(*order)
-    return clustered.write.partitionBy(*folders)
+    rows = rows.withColumns(folders)
+    clustered = rows.repartitionByRange(*order) if cluster else rows
+    return clustered.sortWithinPartitions(*order).write.partitionBy(*folders)

@@ -7,10 +7,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.loading.late_extracts import merge_extract
 from tallyhouse.operators.cuts import Cuts
 from tallyhouse.operators.dedupe import dedupe_by_key, dedupe_in_place
 from tallyhouse.plans import catalogue
+from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.sql import statement
+from tallyhouse.sources.store import ParquetStore
 from tests.support import assert_same_table, bag, run_sql, shuffled_bytes, tuples, write_landing
 
 
@@ -80,3 +83,56 @@ def test_bank_wide_requests_spell_out_only_what_leads_to_their_pages(spark, tmp_
     size = shuffled_bytes(spark, lambda: found.append(catalogue()[name](spark, folder).toArrow()))
     assert_same_table(found[0], run_sql(folder, statement(name)))
     assert size / len(transactions) < 200
+
+
+ROWS, DESCRIPTION_BYTES = 300, 4000
+
+
+def wordy(ids):
+    """Transactions that consist almost wholly of a description that cannot be compressed."""
+    return [
+        {
+            "id": n,
+            "account_id": n % 10,
+            "amount": 5,
+            "transaction_date": f"2026-0{n % 3 + 1}-01",
+            "description": random.Random(n).randbytes(DESCRIPTION_BYTES // 2).hex(),
+            "reference_id": f"R{n % (ROWS - 3)}",
+        }
+        for n in ids
+    ]
+
+
+@pytest.fixture(scope="module")
+def wordy_dir(tmp_path_factory):
+    accounts = [{"id": n, "customer_id": n, "account_number": f"A{n % 9}"} for n in range(10)]
+    feed = [
+        {"message_id": n, "received_at": "2026-05-12", "amount": 7, "reference_id": f"R{n}"}
+        for n in (3, 4, 5, 999)
+    ]
+    tables = {
+        "raw_customers": [{"id": n, "email": f"{n}@bank.test"} for n in range(10)],
+        "raw_accounts": accounts,
+        "raw_transactions": wordy(range(ROWS)),
+        "transaction_feed": feed,
+    }
+    return write_landing(tmp_path_factory.mktemp("wordy"), tables)
+
+
+def times_shuffled(spark, job):
+    """How often a job shuffles the whole of the wordy transactions."""
+    return round(shuffled_bytes(spark, job) / (ROWS * DESCRIPTION_BYTES))
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_a_merge_of_extracts_shuffles_only_the_rows_that_arrive(spark, tmp_path, by_month):
+    store = ParquetStore(spark, f"{tmp_path}/store", by_month)
+
+    def deliver():
+        for first in (200, 100, 0):
+            rows = wordy(range(first, first + 100))
+            folder = write_landing(tmp_path / str(first), {"raw_transactions": rows})
+            merge_extract(store, Inputs(spark, folder).raw("transactions"))
+
+    assert times_shuffled(spark, deliver) <= 1
+    assert sorted(row.id for row in store.read("transactions").collect()) == list(range(ROWS - 3))
