@@ -19,11 +19,20 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark sizes tasks by compressed bytes. A bank row takes 10 to 20 of those and some 200 in a sort
+# or an aggregate, so the default sizes would give each task millions of rows to hold.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+}
+
 # For jobs that write a large table more than once.
 DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 SETTINGS = {
     **STREAM_SETTINGS,
+    **TASK_SIZES,
     # Joins from children to parents rely on adaptive execution to split a hot parent's rows.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -51,12 +60,18 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of ``settings`` that the session's owner has not chosen."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session's owner has not chosen, and name them."""
     open_choices = [name for name in settings if spark.conf.get(name, None) is None]
     for name in open_choices:
         spark.conf.set(name, settings[name])
+    return open_choices
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of ``settings`` that the session's owner has not chosen."""
+    open_choices = set_defaults(spark, settings)
     try:
         yield
     finally:

@@ -12,6 +12,7 @@ from tallyhouse.schema import (
     TRANSACTION_VALUES,
     struct_of,
 )
+from tallyhouse.session import TASK_SIZES, set_defaults
 
 LANDING_SCHEMAS = {
     **{f"raw_{name}": schema for name, schema in RAW_SCHEMAS.items()},
@@ -50,5 +51,9 @@ LANDING_SCHEMAS = {
 
 
 def read_landing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landing table with its declared schema."""
+    """Read one landing table with its declared schema.
+
+    A session that has no task sizes of its own takes ``TASK_SIZES`` from here on.
+    """
+    set_defaults(spark, TASK_SIZES)
     return spark.read.schema(LANDING_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
