@@ -9,7 +9,7 @@ Cleaning has three steps, and their order is part of the meaning:
 Other faults pass, so that the quality checks can report them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +98,6 @@ def clean_where(table: str, raw: DataFrame, keep: Callable[[DataFrame], DataFram
     return dedupe_selection(keep(rows), BUSINESS_KEYS[table], among=rows).to(STORED_SCHEMAS[table])
 
 
-def clean_bank(raw: Bank, keep_null_keys: bool = False) -> Bank:
-    """Clean all four extracts."""
-    return Bank.of(lambda table: clean(table, raw[table], keep_null_keys))
+def clean_bank(raw: Bank, keep_null_keys: bool = False, in_place: Collection[str] = ()) -> Bank:
+    """Clean all four extracts, and the tables named by ``in_place`` in that way."""
+    return Bank.of(lambda table: clean(table, raw[table], keep_null_keys, table in in_place))

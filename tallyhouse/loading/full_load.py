@@ -60,7 +60,7 @@ def load_bank(raw: Bank, store: Store, keep_null_keys: bool = False) -> DataFram
     Nothing depends on what was stored before, so a stopped load is simply run again.
     """
     started = time.monotonic()
-    stored = store_bank(clean_bank(raw, keep_null_keys), store)
+    stored = store_bank(clean_bank(raw, keep_null_keys, in_place=["transactions"]), store)
     report = materialize(load_report(raw, stored), "load-report")
     for line in report.collect():
         log.info("%s: read %d rows, wrote %d", line.table_name, line.rows_read, line.rows_written)

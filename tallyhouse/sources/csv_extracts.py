@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.schema import RAW_SCHEMAS, TABLES, Bank
-from tallyhouse.session import side_by_side
+from tallyhouse.session import DENSE_FILES, side_by_side, unless_set
 from tallyhouse.sources.csv_lines import read_csv_files
 from tallyhouse.sources.csv_records import (
     FULL_RANGE,
@@ -79,7 +79,8 @@ def parse_files(
     Only columns that have a default may be omitted. Empty lines hold no record and are skipped.
     """
     loaded_at = loaded_at or datetime.now()
-    files = read_csv_files(spark, paths)
+    with unless_set(spark, DENSE_FILES):
+        files = read_csv_files(spark, paths)
     kinds = files.headers.groupBy("entity", "header").agg(F.min("file_name").alias("file"))
     kinds = kinds.collect()
 
@@ -92,7 +93,8 @@ def parse_files(
             records = records.withColumn("header", F.lit(headers[0]))
         return materialize(type_records(records, schema, defaults, FULL_RANGE), table)
 
-    typed = dict(zip(paths, side_by_side(spark, parse, paths), strict=True))
+    with unless_set(spark, DENSE_FILES):
+        typed = dict(zip(paths, side_by_side(spark, parse, paths), strict=True))
     return Extracts(
         {table: readable(rows).drop("record_id") for table, rows in typed.items()},
         union_all(map(unreadable, typed.values())),
@@ -130,13 +132,14 @@ def _as_text(column: StructField) -> Column:
     return (F.initcap(text) if column.dataType == BooleanType() else text).alias(column.name)
 
 
-def write_extract(rows: DataFrame, folder: str, table: str) -> None:
+def write_extract(rows: DataFrame, folder: str, table: str, compression: str = "none") -> None:
     """Write one new extract in parts, in the formats of the source systems."""
     texts = rows.select(*map(_as_text, rows.schema))
-    texts.write.options(**CSV_DIALECT).csv(extract_path(folder, table), emptyValue="")
+    writer = texts.write.options(**CSV_DIALECT)
+    writer.csv(extract_path(folder, table), compression=compression, emptyValue="")
 
 
-def write_extracts(raw: Bank, folder: str) -> None:
-    """Write all four extracts."""
+def write_extracts(raw: Bank, folder: str, compression: str = "none") -> None:
+    """Write all four extracts. The readers also take compressed parts, such as ``gzip``."""
     spark = raw.customers.sparkSession
-    side_by_side(spark, lambda table: write_extract(raw[table], folder, table), TABLES)
+    side_by_side(spark, lambda table: write_extract(raw[table], folder, table, compression), TABLES)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.basics import or_zero, record
 from tallyhouse.functions.text import matches_whole
 from tallyhouse.operators.reshape import stack_tables
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.sources.scratch import materialize
 
 _QUOTED = r'[^"]*+(?:""[^"]*+)*+'
@@ -121,12 +122,14 @@ def _joined_lines(numbered: DataFrame) -> DataFrame:
 def _whole_records(numbered: DataFrame) -> DataFrame:
     joined = materialize(_joined_lines(numbered), "csv-joined-lines")
     in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
+    doubtful, single = Sieve.of(joined, "record_id").split(numbered, "record_id")
     several = (
-        numbered.join(joined, "record_id")
+        doubtful.join(joined, "record_id")
         .groupBy(F.col("first_id").alias("record_id"), "file_name", "entity", "header")
         .agg(F.min("line").alias("line"), F.array_join(in_order, "\n").alias("text"))
     )
-    return numbered.join(joined, "record_id", "left_anti").select(*several.columns).union(several)
+    single = single.unionByName(doubtful.join(joined, "record_id", "left_anti"))
+    return single.select(*several.columns).union(several)
 
 
 def read_csv_files(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> CsvFiles:

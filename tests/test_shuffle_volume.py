@@ -7,12 +7,14 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.loading.full_load import load_extracts
 from tallyhouse.loading.late_extracts import merge_extract
 from tallyhouse.operators.cuts import Cuts
 from tallyhouse.operators.dedupe import dedupe_by_key, dedupe_in_place
 from tallyhouse.plans import catalogue
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.sql import statement
+from tallyhouse.sources.csv_extracts import write_extracts
 from tallyhouse.sources.store import ParquetStore
 from tests.support import assert_same_table, bag, run_sql, shuffled_bytes, tuples, write_landing
 
@@ -136,3 +138,11 @@ def test_a_merge_of_extracts_shuffles_only_the_rows_that_arrive(spark, tmp_path,
 
     assert times_shuffled(spark, deliver) <= 1
     assert sorted(row.id for row in store.read("transactions").collect()) == list(range(ROWS - 3))
+
+
+def test_a_load_of_compressed_extracts_shuffles_them_once(spark, configure, wordy_dir, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    data, store = Inputs(spark, wordy_dir), ParquetStore(spark, f"{tmp_path}/store")
+    write_extracts(data.raw_bank, f"{tmp_path}/csv", compression="gzip")
+    assert times_shuffled(spark, lambda: load_extracts(spark, f"{tmp_path}/csv", store)) <= 1
+    assert bag(store.read("transactions")) == bag(data.transactions)
