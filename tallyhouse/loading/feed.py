@@ -13,6 +13,7 @@ from tallyhouse.loading.cleaning import loadable
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.running import assign_ids
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.schema import ARRIVAL, TRANSACTION_VALUES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import MONTH, ParquetStore, storage_month
@@ -29,8 +30,8 @@ def last_per_reference(messages: DataFrame) -> DataFrame:
 
 
 def _stored_matches(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    # With the stored table on the left, a feed that measures small is broadcast past it.
-    return stored.join(messages.select("reference_id"), "reference_id", "left_semi")
+    likely, _ = Sieve.of(messages, "reference_id").split(stored, "reference_id")
+    return likely.join(messages.select("reference_id"), "reference_id", "left_semi")
 
 
 def append_transactions(store: ParquetStore, feed: DataFrame) -> DataFrame:
@@ -86,14 +87,7 @@ def _upsert(store: ParquetStore, feed: DataFrame) -> DataFrame:
 
     updated = planned.where(F.col("outcome") == "updated").withColumn("id", F.col("stored_id"))
     inserted = assign_ids(planned.where(F.col("outcome") == "inserted"), ARRIVAL, stored)
-
-    def merged(rows: DataFrame) -> DataFrame:
-        return union_all([rows.join(updated, "id", "left_anti"), updated, inserted])
-
-    if store.by_month:
-        store.overwrite_months(months, merged(store.read_months(months)))
-    else:
-        store.overwrite({"transactions": merged(stored)})
+    store.amend(updated, union_all([updated, inserted]), months)
     return planned
 
 

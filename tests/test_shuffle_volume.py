@@ -146,3 +146,8 @@ def test_a_load_of_compressed_extracts_shuffles_them_once(spark, configure, word
     write_extracts(data.raw_bank, f"{tmp_path}/csv", compression="gzip")
     assert times_shuffled(spark, lambda: load_extracts(spark, f"{tmp_path}/csv", store)) <= 1
     assert bag(store.read("transactions")) == bag(data.transactions)
+
+
+def test_an_upsert_does_not_shuffle_the_stored_rows_again(spark, wordy_dir):
+    query = catalogue()["upsert_transactions"]
+    assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 1
