@@ -124,7 +124,8 @@ def export_transaction_pages(
 ) -> DataFrame:
     """Write the whole transaction list in pages of 100, and return the index of the pages."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, target)
-    return lists.export_transaction_pages(data.transactions, data.accounts, f"{folder}/pages")
+    transactions = data.cleaned("transactions", in_place=True)
+    return lists.export_transaction_pages(transactions, data.accounts, f"{folder}/pages")
 
 
 def account_detail(spark: SparkSession, data_dir: str, ids: details.Ids = None) -> DataFrame:

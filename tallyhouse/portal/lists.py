@@ -31,6 +31,7 @@ from tallyhouse.operators.reshape import stack_tables, union_all
 from tallyhouse.operators.running import number_rows
 from tallyhouse.portal.details import with_account, with_customer
 from tallyhouse.schema import STATUSES, TABLES, TYPE_COLUMNS, TYPES, Bank
+from tallyhouse.session import DENSE_FILES, unless_set
 
 PageParameter = int | str | None
 
@@ -183,7 +184,8 @@ def export_transaction_pages(
         An index of the written pages: their sizes and sums, and their first and last rows.
     """
     order = newest_first("transaction_date")
-    numbered = number_rows(with_account(transactions, accounts), order, "list_position")
+    with unless_set(transactions.sparkSession, DENSE_FILES):
+        numbered = number_rows(with_account(transactions, accounts), order, "list_position")
     place = F.col("list_position")
     paged = numbered.withColumns(
         {"page": page_count(place, limit), "position": (place - 1) % limit + 1}

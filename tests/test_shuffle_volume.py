@@ -151,3 +151,8 @@ def test_a_load_of_compressed_extracts_shuffles_them_once(spark, configure, word
 def test_an_upsert_does_not_shuffle_the_stored_rows_again(spark, wordy_dir):
     query = catalogue()["upsert_transactions"]
     assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 1
+
+
+def test_an_export_shuffles_only_to_join_and_to_sort(spark, wordy_dir):
+    query = catalogue()["export_transaction_pages"]
+    assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 2
