@@ -156,3 +156,8 @@ def test_an_upsert_does_not_shuffle_the_stored_rows_again(spark, wordy_dir):
 def test_an_export_shuffles_only_to_join_and_to_sort(spark, wordy_dir):
     query = catalogue()["export_transaction_pages"]
     assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 2
+
+
+def test_reloading_months_does_not_shuffle_their_rows_again(spark, wordy_dir):
+    query = catalogue()["reload_changed_months"]
+    assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 1
