@@ -199,7 +199,8 @@ def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every customer's profile as a JSON document, and return the index of the documents."""
     data, folder = Inputs(spark, data_dir), output_folder(spark, target)
-    documents = profiles.customer_profiles(data.customers, data.accounts, data.transactions)
+    transactions = data.cleaned("transactions", in_place=True)
+    documents = profiles.customer_profiles(data.customers, data.accounts, transactions)
     return profiles.export_profiles(documents, f"{folder}/profiles")
 
 

@@ -161,3 +161,8 @@ def test_an_export_shuffles_only_to_join_and_to_sort(spark, wordy_dir):
 def test_reloading_months_does_not_shuffle_their_rows_again(spark, wordy_dir):
     query = catalogue()["reload_changed_months"]
     assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 1
+
+
+def test_profiles_shuffle_only_by_account_and_by_customer(spark, wordy_dir):
+    query = catalogue()["customer_profile"]
+    assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 2
