@@ -9,8 +9,9 @@ from tallyhouse.functions.basics import any_of, record
 from tallyhouse.functions.text import names_where
 from tallyhouse.loading.cleaning import standardise
 from tallyhouse.operators.dedupe import first_per_key, with_repeats
-from tallyhouse.operators.joins import children_of, with_parent
+from tallyhouse.operators.joins import children_of, orphans, with_parent
 from tallyhouse.operators.reshape import stack_tables
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.quality.constraints import Code, row_faults
 from tallyhouse.schema import BUSINESS_KEYS, LINKS, TABLES, Bank
 from tallyhouse.session import side_by_side
@@ -38,17 +39,22 @@ def _amount_code(table: str) -> Column:
     return F.when(amount.isNull(), Code.NOT_NULL).when(amount <= 0, Code.CHECK)
 
 
+def _contenders(table: str, raw: DataFrame) -> DataFrame:
+    """The standardised rows, with their ``_raw`` selves and the key that they ``_contest``."""
+    rows = standardise(table, raw.withColumn("_raw", F.struct(*raw.columns)))
+    # A row that goes for its amount displaces no other, so it only contests with its own copies.
+    outsider = F.when(_amount_code(table).isNotNull(), F.col("id"))
+    key = record(key=F.col(BUSINESS_KEYS.get(table, "id")), outsider=outsider)
+    return rows.withColumn("_contest", key)
+
+
 def judge_rows(table: str, raw: DataFrame, store: Store, today: date) -> DataFrame:
     """Every raw row as it arrived, with its ``codes``: empty if it is accepted.
 
     Links are checked against the parents in ``store``. ``contested`` marks the rows that share
     their key with another, and only those can be copies of each other.
     """
-    rows = standardise(table, raw.withColumn("_raw", F.struct(*raw.columns)))
-    # A row that goes for its amount displaces no other, so it only contests with its own copies.
-    outsider = F.when(_amount_code(table).isNotNull(), F.col("id"))
-    key = record(key=F.col(BUSINESS_KEYS.get(table, "id")), outsider=outsider)
-    rows = with_repeats(rows.withColumn("_contest", key), "_contest", "left")
+    rows = with_repeats(_contenders(table, raw), "_contest", "left")
 
     faults = row_faults(table, today)
     # A row that cleaning drops has that as its only reason.
@@ -68,6 +74,23 @@ def judge_rows(table: str, raw: DataFrame, store: Store, today: date) -> DataFra
     return rows.select(*raw.columns, codes.alias("codes"), "contested")
 
 
+def _judge_in_place(table: str, raw: DataFrame, store: Store, today: date) -> DataFrame:
+    """``judge_rows`` for a large child table. A row with a parent and no rival is not shuffled."""
+    link, parent = LINKS[table]
+    rows = _contenders(table, raw)
+    unknown = orphans(rows.select(link).distinct(), link, store.read(parent))
+    rows = Sieve.of_repeats(rows, "_contest").mark(rows, "_contest", "_rival")
+    rows = Sieve.of(unknown, link).mark(rows, link, "_orphan")
+    doubtful = F.col("_rival") | F.col("_orphan")
+    own_faults = names_where(dict(sorted(row_faults(table, today).items())))
+    alone = rows.where(~doubtful).select(
+        "_raw.*",
+        F.coalesce(_amount_code(table), own_faults).alias("codes"),
+        F.lit(False).alias("contested"),
+    )
+    return alone.unionByName(judge_rows(table, rows.where(doubtful).select("_raw.*"), store, today))
+
+
 def _once(judged: DataFrame) -> DataFrame:
     """Each row once. Only the few contested rows are shuffled for that."""
     contested = first_per_key(judged.where("contested"), ["id"], ["id"])
@@ -85,7 +108,8 @@ def load_with_quarantine(raw: Bank, store: Store, quarantine: str, today: date)
     """
     rejected = {}
     for table, rows in raw.items():
-        judged = materialize(judge_rows(table, rows, store, today), table)
+        judge = _judge_in_place if table == "transactions" else judge_rows
+        judged = materialize(judge(table, rows, store, today), table)
         store.overwrite({table: standardise(table, _once(judged.where(F.col("codes") == "")))})
         rejected[table] = _once(judged.where(F.col("codes") != ""))
 

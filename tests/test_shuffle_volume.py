@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.loading.full_load import load_extracts
 from tallyhouse.loading.late_extracts import merge_extract
+from tallyhouse.loading.quarantine import load_with_quarantine
 from tallyhouse.operators.cuts import Cuts
 from tallyhouse.operators.dedupe import dedupe_by_key, dedupe_in_place
 from tallyhouse.plans import catalogue
-from tallyhouse.plans.inputs import Inputs
+from tallyhouse.plans.inputs import EXTRACT_DAY, Inputs
 from tallyhouse.plans.sql import statement
+from tallyhouse.schema import Bank
 from tallyhouse.sources.csv_extracts import write_extracts
 from tallyhouse.sources.store import ParquetStore
 from tests.support import assert_same_table, bag, run_sql, shuffled_bytes, tuples, write_landing
@@ -166,3 +168,25 @@ def test_reloading_months_does_not_shuffle_their_rows_again(spark, wordy_dir):
 def test_profiles_shuffle_only_by_account_and_by_customer(spark, wordy_dir):
     query = catalogue()["customer_profile"]
     assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 2
+
+
+def test_rows_with_a_parent_and_no_rival_are_judged_without_a_shuffle(spark, wordy_dir, tmp_path):
+    raw, store = Inputs(spark, wordy_dir).raw_bank, ParquetStore(spark, f"{tmp_path}/store")
+    person = {"name": "A", "phone": "1234567", "date_of_birth": "01/01/1990", "status_code": 1}
+    account = {
+        "account_number": F.col("id").cast("string"),
+        "account_type": F.lit("current"),
+        "balance": F.lit(1).cast("decimal(15,2)"),
+        "status": F.lit("active"),
+        "opened_date": F.lit("2020-01-01").cast("date"),
+    }
+    sound = Bank(
+        raw.customers.fillna(person), raw.accounts.withColumns(account), raw.transactions, raw.loans
+    )
+
+    def load():
+        load_with_quarantine(sound, store, f"{tmp_path}/rejected", EXTRACT_DAY)
+
+    assert times_shuffled(spark, load) == 0
+    assert store.read("accounts").count() == 10
+    assert spark.read.parquet(f"{tmp_path}/rejected/transactions").count() == ROWS
