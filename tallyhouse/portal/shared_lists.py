@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.basics import or_zero
 from tallyhouse.functions.text import comma_list
 from tallyhouse.operators import running
-from tallyhouse.operators.joins import sharing_key, splittable
+from tallyhouse.operators.joins import splittable
 from tallyhouse.operators.paging import ids_on_page, newest_first, page_count
+from tallyhouse.operators.sieve import Sieve
 
 
 def answer_from_lists(questions: DataFrame, entries: DataFrame, shown: Column) -> DataFrame:
@@ -18,7 +19,8 @@ def answer_from_lists(questions: DataFrame, entries: DataFrame, shown: Column) -
         entries: ``id`` and ``dated`` of each row, once for every ``list`` that it is on.
         shown: which entries appear on pages. The others only count towards the totals.
     """
-    wanted = sharing_key(entries, "list", questions)
+    # A join would bring the longest list into one task. The joins below drop any unasked list.
+    wanted, _ = Sieve.of(questions, "list").split(entries, "list")
     lists = running.Sequences.of(wanted, ["list"], newest_first("dated"))
     totals = lists.rows().groupBy(F.col("list").alias("counted")).count()
     placed = lists.where(shown).measure(place=running.count()).rows()

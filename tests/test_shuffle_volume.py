@@ -15,6 +15,7 @@ from tallyhouse.operators.dedupe import dedupe_by_key, dedupe_in_place
 from tallyhouse.plans import catalogue
 from tallyhouse.plans.inputs import EXTRACT_DAY, Inputs
 from tallyhouse.plans.sql import statement
+from tallyhouse.portal.shared_lists import answer_from_lists
 from tallyhouse.schema import Bank
 from tallyhouse.sources.csv_extracts import write_extracts
 from tallyhouse.sources.store import ParquetStore
@@ -190,3 +191,17 @@ def test_rows_with_a_parent_and_no_rival_are_judged_without_a_shuffle(spark, wor
     assert times_shuffled(spark, load) == 0
     assert store.read("accounts").count() == 10
     assert spark.read.parquet(f"{tmp_path}/rejected/transactions").count() == ROWS
+
+
+def test_the_lists_that_nobody_asks_for_are_not_shuffled(spark, tmp_path):
+    folder = write_landing(tmp_path, {"raw_transactions": wordy(range(ROWS))})
+    rows = Inputs(spark, folder).raw("transactions")
+    entries = rows.selectExpr("id", "transaction_date AS dated", "description AS list")
+    questions = entries.where("id = 7").selectExpr(
+        "id AS request_id", "list", "0L AS row_offset", "25 AS page_limit"
+    )
+
+    def answer():
+        assert tuples(answer_from_lists(questions, entries, F.lit(True))) == [(7, 1, 1, "7")]
+
+    assert times_shuffled(spark, answer) == 0
