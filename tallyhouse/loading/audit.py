@@ -9,8 +9,10 @@ from tallyhouse.functions.times import month_start
 from tallyhouse.loading.cleaning import clean, loadable, standardise
 from tallyhouse.operators.dedupe import distinct_rows, dropped_duplicates
 from tallyhouse.operators.joins import with_parent
-from tallyhouse.operators.reshape import findings, stack_tables
+from tallyhouse.operators.reshape import findings, stack_tables, union_all
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.schema import BUSINESS_KEYS, LINKS, Bank
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import Store
 
 
@@ -67,8 +69,11 @@ def _with_new_parent(raw: Bank, table: str) -> DataFrame:
     key = BUSINESS_KEYS[parent]
     # Two rows that both lack a key are not thereby the same customer or account.
     identified = loadable(parent, raw[parent]).where(F.col(key) != "")
-    survivors = dropped_duplicates(identified, key)
-    return with_parent(clean(table, raw[table]), link, survivors, "left", new_parent_id="kept_id")
+    survivors = materialize(dropped_duplicates(identified, key), "survivors")
+    rows = clean(table, raw[table], in_place=table == "transactions")
+    doubtful, sound = Sieve.of(survivors, "id").split(rows, link)
+    checked = with_parent(doubtful, link, survivors, "left", new_parent_id="kept_id")
+    return union_all([checked, sound])
 
 
 def reparent_orphans(raw: Bank, store: Store) -> DataFrame:

@@ -205,3 +205,8 @@ def test_the_lists_that_nobody_asks_for_are_not_shuffled(spark, tmp_path):
         assert tuples(answer_from_lists(questions, entries, F.lit(True))) == [(7, 1, 1, "7")]
 
     assert times_shuffled(spark, answer) == 0
+
+
+def test_repairing_links_shuffles_the_rows_only_to_store_them(spark, wordy_dir):
+    query = catalogue()["reparent_orphans"]
+    assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 1
