@@ -210,3 +210,8 @@ def test_the_lists_that_nobody_asks_for_are_not_shuffled(spark, tmp_path):
 def test_repairing_links_shuffles_the_rows_only_to_store_them(spark, wordy_dir):
     query = catalogue()["reparent_orphans"]
     assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 1
+
+
+def test_an_append_shuffles_the_extract_only_to_store_it(spark, wordy_dir):
+    query = catalogue()["append_transactions"]
+    assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 1
