@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import end_of_day
-from tallyhouse.loading.cleaning import clean, clean_where
+from tallyhouse.loading.cleaning import clean, clean_bank, clean_where
 from tallyhouse.schema import Bank
 from tallyhouse.sources.landing import read_landing
 from tallyhouse.sources.scratch import scratch_folder
@@ -60,6 +60,10 @@ class Inputs:
     def bank(self) -> Bank:
         return Bank.of(self.cleaned)
 
+    def bank_in_place(self) -> Bank:
+        """``bank``, with the repeated references settled now so that no other row is sorted."""
+        return clean_bank(self.raw_bank, in_place=["transactions"])
+
     @property
     def raw_bank(self) -> Bank:
         return Bank.of(self.raw)

@@ -105,7 +105,7 @@ def dq_run_report(
     spark: SparkSession, data_dir: str, target: str | None = None, today: date = EXTRACT_DAY
 ) -> DataFrame:
     """Check all cleaned rows (``dq_bad``) and the acceptable ones (``dq_good``), by category."""
-    bank, suites = Inputs(spark, data_dir).bank, standard_suites(today).values()
+    bank, suites = Inputs(spark, data_dir).bank_in_place(), standard_suites(today).values()
     runs = history.QualityHistory(spark, output_folder(spark, target))
     runs.run(bank, suites, "dq_bad")
     runs.run(acceptable(bank, today), suites, "dq_good")

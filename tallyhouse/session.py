@@ -1,5 +1,6 @@
 """The Spark settings that the jobs are designed for, and helpers around a session."""
 
+import math
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +28,12 @@ TASK_SIZES = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
 }
 
+# A fixed number of shuffle partitions gives each task a fixed share of the table, however large.
+# So shuffles start with a partition for every so many bytes of Parquet, some 500,000 bank rows.
+_BYTES_PER_PARTITION = 8 * 2**20
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_FITTED_PARTITIONS = "spark.tallyhouse.fittedPartitions"
+
 # For jobs that write a large table more than once.
 DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
@@ -90,6 +97,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fit_shuffles(spark: SparkSession, table_bytes: int) -> None:
+    """From now on, start shuffles with enough partitions for a Parquet table of this size.
+
+    The number only rises, since adaptive execution merges the partitions of smaller shuffles. An
+    initial number that the session's owner has chosen stays.
+    """
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    if initial not in (None, spark.conf.get(_FITTED_PARTITIONS, None)):
+        return
+    needed = math.ceil(table_bytes / _BYTES_PER_PARTITION)
+    if initial or needed > shuffle_partitions(spark):
+        fitted = max(needed, int(initial or 0), shuffle_partitions(spark))
+        for name in (_FITTED_PARTITIONS, _INITIAL_PARTITIONS):
+            spark.conf.set(name, fitted)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[str], Result], names: Collection[str]
 ) -> list[Result]:

@@ -29,6 +29,11 @@ class Location:
         """Whether any name in this folder fits a glob ``pattern``."""
         return bool(self._fs.globStatus((self / pattern)._path))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path, which may be a glob; 0 if it is absent."""
+        entries = self._fs.globStatus(self._path) or ()
+        return sum(self._fs.getContentSummary(entry.getPath()).getLength() for entry in entries)
+
     def move_to(self, target: Location) -> None:
         """Rename to a ``target`` that does not exist yet."""
         self._fs.mkdirs(target._path.getParent())

@@ -12,7 +12,8 @@ from tallyhouse.schema import (
     TRANSACTION_VALUES,
     struct_of,
 )
-from tallyhouse.session import TASK_SIZES, set_defaults
+from tallyhouse.session import TASK_SIZES, fit_shuffles, set_defaults
+from tallyhouse.sources.files import Location
 
 LANDING_SCHEMAS = {
     **{f"raw_{name}": schema for name, schema in RAW_SCHEMAS.items()},
@@ -53,7 +54,10 @@ LANDING_SCHEMAS = {
 def read_landing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landing table with its declared schema.
 
-    A session that has no task sizes of its own takes ``TASK_SIZES`` from here on.
+    A session that has no task sizes of its own takes ``TASK_SIZES`` from here on, and its
+    shuffles get enough partitions for the table.
     """
+    table = Location(spark, f"{data_dir}/{name}.parquet")
     set_defaults(spark, TASK_SIZES)
-    return spark.read.schema(LANDING_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    fit_shuffles(spark, table.size())
+    return spark.read.schema(LANDING_SCHEMAS[name]).parquet(table.uri)

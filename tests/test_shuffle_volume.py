@@ -215,3 +215,8 @@ def test_repairing_links_shuffles_the_rows_only_to_store_them(spark, wordy_dir):
 def test_an_append_shuffles_the_extract_only_to_store_it(spark, wordy_dir):
     query = catalogue()["append_transactions"]
     assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) <= 1
+
+
+def test_quality_runs_shuffle_no_whole_rows(spark, wordy_dir):
+    query = catalogue()["dq_run_report"]
+    assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) == 0

@@ -2,9 +2,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.inputs import Inputs
 from tallyhouse.session import TASK_SIZES
 from tallyhouse.sources.landing import read_landing
-from tests.support import arrow_table
+from tests.support import arrow_table, write_landing
+
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @pytest.fixture
@@ -35,3 +38,42 @@ def test_task_sizes_that_the_owner_has_chosen_stay(plain, empty_dir):
     plain.conf.set("spark.sql.files.maxPartitionBytes", "1g")
     read_landing(plain, empty_dir, "raw_transactions")
     assert plain.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+@pytest.fixture
+def miniature(plain, monkeypatch):
+    """A session of two shuffle partitions, in which a few hundred rows fill a task."""
+    monkeypatch.setattr("tallyhouse.session._BYTES_PER_PARTITION", 8000, raising=False)
+    plain.conf.set("spark.sql.shuffle.partitions", "2")
+    plain.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    plain.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    plain.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    return plain
+
+
+def landed(session, folder, count):
+    rows = [{"id": n, "account_id": n, "amount": 1, "reference_id": f"R{n}"} for n in range(count)]
+    return Inputs(session, write_landing(folder / str(count), {"raw_transactions": rows}))
+
+
+def largest_task(rows):
+    return max(task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_the_rows_of_one_shuffle_partition_do_not_grow_with_the_table(miniature, tmp_path):
+    few, many = (largest_task(landed(miniature, tmp_path, n).transactions) for n in (2000, 12_000))
+    assert many < 1.5 * few
+
+
+def test_a_small_table_does_not_undo_the_partitions_of_a_large_one(miniature, tmp_path):
+    data = landed(miniature, tmp_path, 4000)
+    data.raw("transactions")
+    fitted = int(miniature.conf.get(INITIAL_PARTITIONS))
+    data.raw("loans")
+    assert int(miniature.conf.get(INITIAL_PARTITIONS)) == fitted > 2
+
+
+def test_initial_partitions_that_the_owner_has_chosen_stay(miniature, tmp_path):
+    miniature.conf.set(INITIAL_PARTITIONS, "3")
+    landed(miniature, tmp_path, 4000).raw("transactions")
+    assert miniature.conf.get(INITIAL_PARTITIONS) == "3"
