@@ -74,6 +74,15 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Every row whose key occurs more than once, and a few others, without shuffling any row.
+
+    The repeated keys are found now. ``rows`` is read again, and must not change.
+    """
+    contested, _ = Sieve.of_repeats(rows, key).split(rows, key)
+    return contested
+
+
 def with_repeats(
     rows: DataFrame, key: str, how: str = "inner", weight: Column | int = 1
 ) -> DataFrame:

@@ -84,7 +84,8 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_failed_rows(spark: SparkSession, data_dir: str, today: date = EXTRACT_DAY) -> DataFrame:
     """Every row behind every failed rule."""
-    return history.failed_rows(Inputs(spark, data_dir).bank, standard_suites(today).values())
+    bank = Inputs(spark, data_dir).bank_in_place()
+    return history.failed_rows(bank, standard_suites(today).values())
 
 
 def dq_checkpoint(

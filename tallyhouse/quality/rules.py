@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.basics import record, sum_or_zero
 from tallyhouse.functions.text import matches_whole
 from tallyhouse.functions.times import timestamp_literal
-from tallyhouse.operators.dedupe import with_repeats
+from tallyhouse.operators.dedupe import possible_repeats, with_repeats
 from tallyhouse.operators.reshape import findings, union_all
 
 Bound = int | Decimal | date | datetime | str | None
@@ -125,6 +125,10 @@ class Unique(Rule):
     def unexpected(self, flagged: Column) -> Column:
         return sum_or_zero(F.when(flagged > 1, flagged))
 
+    def repeated(self, rows: DataFrame) -> DataFrame:
+        """The rows that share their value with another. The rest are not shuffled."""
+        return with_repeats(possible_repeats(rows, self.column), self.column)
+
 
 @dataclass(frozen=True)
 class RowCount(Rule):
@@ -179,7 +183,7 @@ class Suite:
             for rule in self.rules
         ]
         repeated = [
-            findings(with_repeats(rows, rule.column), ["id"], [(rule.flags(), self._tag(rule))])
+            findings(rule.repeated(rows), ["id"], [(rule.flags(), self._tag(rule))])
             for rule in self.only(Unique).rules
         ]
         failures = union_all([findings(rows, ["id"], by_row), *repeated])

@@ -220,3 +220,25 @@ def test_an_append_shuffles_the_extract_only_to_store_it(spark, wordy_dir):
 def test_quality_runs_shuffle_no_whole_rows(spark, wordy_dir):
     query = catalogue()["dq_run_report"]
     assert times_shuffled(spark, lambda: query(spark, wordy_dir).collect()) == 0
+
+
+@pytest.fixture(scope="module")
+def long_keys_dir(tmp_path_factory):
+    """The wordy transactions with their bulk in the reference, a few repeats and two orphans."""
+    rows = [{**row, "reference_id": row["description"]} for row in wordy(range(ROWS))]
+    rows += [rows[1], {**rows[2], "id": 900}, {**rows[3], "id": 901, "account_id": 77}]
+    rows += [{"id": 902, "account_id": 77, "amount": 1}, {"id": 903, "amount": 1}]
+    rows += [{"id": 904, "account_id": 10, "amount": 1, "reference_id": "R"}]
+    accounts = [{"id": n, "account_number": f"A{n % 10}"} for n in range(11)]
+    tables = {"raw_accounts": accounts, "raw_transactions": rows}
+    return write_landing(tmp_path_factory.mktemp("long_keys"), tables)
+
+
+def assert_right_without_shuffling(spark, folder, name):
+    query, found = catalogue()[name], []
+    assert times_shuffled(spark, lambda: found.append(query(spark, folder).toArrow())) == 0
+    assert_same_table(found[0], run_sql(folder, statement(name)))
+
+
+def test_failed_rows_are_listed_without_shuffling_unique_references(spark, long_keys_dir):
+    assert_right_without_shuffling(spark, long_keys_dir, "dq_failed_rows")
