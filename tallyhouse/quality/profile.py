@@ -9,41 +9,35 @@ from tallyhouse.functions.money import strict_decimal
 from tallyhouse.functions.text import INTEGER, NUMBER, matches_whole
 from tallyhouse.functions.times import ISO_DATE_OR_TIME, strict_timestamp
 from tallyhouse.operators.joins import with_parent
-from tallyhouse.operators.reshape import findings, stack_tables
+from tallyhouse.operators.reshape import findings, stack_tables, union_all
 from tallyhouse.quality.constraints import Code
 from tallyhouse.schema import BUSINESS_KEYS, DATE, LINKS, RAW_SCHEMAS, TABLES, Bank
 from tallyhouse.sources.csv_records import convert, field, split_records
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Exact counts of rows, nulls and distinct values for each column, from one scan.
+    """Exact counts of rows, nulls and distinct values for each column.
 
     Text columns also get the number of values padded with spaces, and the range of lengths.
+    Each column is read and tallied by itself, so that a task holds the values of only one.
     """
-    kinds = F.array(*(record(name=name, is_text=kind == "string") for name, kind in rows.dtypes))
-    cells = F.array(*(F.col(name).cast("string") for name in rows.columns))
-    tallies = rows.select(F.posexplode(cells).alias("place", "value")).groupBy("place", "value")
-    # A tally of zero for each column keeps it in the profile of an empty table.
-    nothing = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("place"), F.lit(None).alias("value"), F.lit(0).alias("count")
-    )
-    value, count, column = F.col("value"), F.col("count"), F.get(kinds, "place")
-    padded = value.startswith(" ") | value.endswith(" ")
-    return (
-        tallies.count()
-        .unionByName(nothing)
-        .groupBy("place")
-        .agg(
-            column["name"].alias("column_name"),
-            F.sum(count).alias("row_count"),
+    value, count = F.col("value"), F.col("count")
+
+    def profile(name: str, is_text: bool) -> DataFrame:
+        text = value if is_text else F.lit(None).cast("string")
+        padded = sum_or_zero(F.when(text.startswith(" ") | text.endswith(" "), count))
+        tallies = rows.groupBy(F.col(name).alias("value")).count()
+        return tallies.agg(
+            F.lit(name).alias("column_name"),
+            sum_or_zero(count).alias("row_count"),
             sum_or_zero(F.when(value.isNull(), count)).alias("null_count"),
             F.count(value).alias("distinct_count"),
-            F.when(column["is_text"], sum_or_zero(F.when(padded, count))).alias("padded_count"),
-            F.when(column["is_text"], F.min(F.length(value))).alias("min_length"),
-            F.when(column["is_text"], F.max(F.length(value))).alias("max_length"),
+            F.when(F.lit(is_text), padded).alias("padded_count"),
+            F.min(F.length(text)).alias("min_length"),
+            F.max(F.length(text)).alias("max_length"),
         )
-        .drop("place")
-    )
+
+    return union_all(profile(name, kind == "string") for name, kind in rows.dtypes)
 
 
 def key_uniqueness(raw: Bank) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyhouse.plans import portal
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.portal import dashboard, details, lists, profiles
 from tallyhouse.portal.stored import Portal
+from tallyhouse.quality import profile
 from tallyhouse.quality.suites import standard_suites
 from tallyhouse.reports import views
 from tallyhouse.sources.store import ParquetStore
@@ -84,6 +85,12 @@ def test_a_suite_shares_one_scan_and_shuffles_only_its_unique_column(bank):
     assert final_plan(standard_suites(TODAY)["loans"].evaluate(bank.loans)).count("FileScan") == 1
 
 
+def test_a_profile_reads_each_column_once_and_by_itself(bank):
+    plan = final_plan(profile.profile_columns(bank.transactions))
+    columns = [f"{name}:{kind}" for name, kind in bank.transactions.dtypes]
+    assert sorted(re.findall("ReadSchema: struct<(.*)>", plan)) == sorted(columns)
+
+
 def test_recent_transactions_are_cut_down_before_both_shuffles(bank):
     recent = profiles.recent_transactions(bank.customers, bank.accounts, bank.transactions)
     assert final_plan(recent).count("row_number(), 50, Partial") == 2
