@@ -8,6 +8,8 @@ execution can split when a single parent has a large share of them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sieve import Sieve
+
 
 def splittable(one: str, other: str) -> Column:
     """A join condition for joining rows to an aggregate by the same key. Nulls match each other.
@@ -50,6 +52,17 @@ def orphans(children: DataFrame, link: str, parents: DataFrame) -> DataFrame:
     return with_parent(children.where(F.col(link).isNotNull()), link, parents, "left_anti")
 
 
+def doubtful_links(children: DataFrame, link: str, parents: DataFrame) -> Sieve:
+    """Gather now the links that do not name exactly one parent, null among them.
+
+    Each task shuffles a link once, however many children have it.
+    """
+    named = children.select(F.col(link).alias("id"), F.lit(0).alias("parents"))
+    present = parents.select("id", F.lit(1).alias("parents"))
+    counted = named.union(present).groupBy("id").agg(F.sum("parents").alias("parents"))
+    return Sieve.of(counted.where(F.isnull("id") | (F.col("parents") != 1)), "id")
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """``parents LEFT JOIN children USING (key)``.
 

@@ -142,7 +142,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded rows whose parent is missing, and why it is."""
     data = Inputs(spark, data_dir)
-    return constraints.orphan_rows(data.bank, data.raw_bank)
+    return constraints.orphan_rows(data.bank_in_place(), data.raw_bank)
 
 
 def cross_table_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.functions.basics import any_of, record
 from tallyhouse.functions.times import end_of_day, timestamp_literal
 from tallyhouse.operators.cleanse import trim_strings
 from tallyhouse.operators.dedupe import distinct_rows, with_repeats
-from tallyhouse.operators.joins import children_of, orphans, splittable, with_parent
+from tallyhouse.operators.joins import children_of, doubtful_links, orphans, splittable, with_parent
 from tallyhouse.operators.reshape import findings, stack_tables, union_all
 from tallyhouse.schema import (
     BUSINESS_KEYS,
@@ -180,11 +180,14 @@ def orphan_rows(bank: Bank, raw: Bank) -> DataFrame:
     """Every child without its parent.
 
     The ``cause`` is ``dropped`` if the raw extract has that parent, and otherwise ``unknown``.
+    The links are looked up now, and only the children of doubtful ones are joined.
     """
 
     def without_parent(table: str) -> DataFrame:
         column, parent = LINKS[table]
-        lost = orphans(bank[table], column, bank[parent]).select("id", column)
+        children = bank[table].select("id", column)
+        doubtful, _ = doubtful_links(children, column, bank[parent]).split(children, column)
+        lost = orphans(doubtful, column, bank[parent])
         delivered = raw[parent].select(F.col("id").alias("delivered")).distinct()
         cause = F.when(F.col("delivered").isNull(), "unknown").otherwise("dropped")
         return lost.join(delivered, splittable(column, "delivered"), "left").select(

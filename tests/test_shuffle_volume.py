@@ -242,3 +242,7 @@ def assert_right_without_shuffling(spark, folder, name):
 
 def test_failed_rows_are_listed_without_shuffling_unique_references(spark, long_keys_dir):
     assert_right_without_shuffling(spark, long_keys_dir, "dq_failed_rows")
+
+
+def test_orphans_are_found_without_shuffling_the_other_children(spark, long_keys_dir):
+    assert_right_without_shuffling(spark, long_keys_dir, "orphan_rows")
