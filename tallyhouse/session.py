@@ -34,8 +34,10 @@ _BYTES_PER_PARTITION = 8 * 2**20
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _FITTED_PARTITIONS = "spark.tallyhouse.fittedPartitions"
 
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+
 # For jobs that write a large table more than once.
-DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+DENSE_FILES = {PARQUET_CODEC: "zstd"}
 
 SETTINGS = {
     **STREAM_SETTINGS,

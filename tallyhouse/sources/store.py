@@ -12,7 +12,7 @@ from tallyhouse.operators.filters import TimeBound, filter_months, filter_time_r
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.sieve import Sieve
 from tallyhouse.schema import STORED_SCHEMAS, TABLES, TEXT
-from tallyhouse.session import side_by_side
+from tallyhouse.session import DENSE_FILES, PARQUET_CODEC, side_by_side
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.swap import FolderSwap
 
@@ -156,8 +156,11 @@ def _writer(table: str, rows: DataFrame, by_month: bool, cluster: bool = True) -
     if table != "transactions":
         return rows.sortWithinPartitions("id").write
     folders = {MONTH: storage_month(F.col("transaction_date"))} if by_month else {}
-    # Ranges of the whole order give even files, also where one month or one account is huge.
-    order = [*folders, "account_id", "transaction_date", "id"]
-    rows = rows.withColumns(folders)
-    clustered = rows.repartitionByRange(*order) if cluster else rows
-    return clustered.sortWithinPartitions(*order).write.partitionBy(*folders)
+    order = ["account_id", "transaction_date", "id"]
+    if cluster:
+        # Ranges of the whole order give even files, also where one month or one account is huge.
+        rows = rows.repartitionByRange(*folders.values(), *order)
+    writer = rows.withColumns(folders).sortWithinPartitions(*folders, *order).write
+    # Every merge writes the changed months anew and keeps the old ones, so dense files pay.
+    codec = rows.sparkSession.conf.get(PARQUET_CODEC, DENSE_FILES[PARQUET_CODEC])
+    return writer.partitionBy(*folders).option("compression", codec)

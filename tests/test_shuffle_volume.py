@@ -4,6 +4,7 @@ import bisect
 import random
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -246,3 +247,13 @@ def test_failed_rows_are_listed_without_shuffling_unique_references(spark, long_
 
 def test_orphans_are_found_without_shuffling_the_other_children(spark, long_keys_dir):
     assert_right_without_shuffling(spark, long_keys_dir, "orphan_rows")
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_months_are_written_densely_unless_the_owner_has_chosen_a_codec(
+    spark, configure, wordy_dir, tmp_path, chosen, codec
+):
+    configure({"spark.sql.parquet.compression.codec": chosen} if chosen else {})
+    catalogue()["reload_changed_months"](spark, wordy_dir, str(tmp_path))
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {codec}
