@@ -69,9 +69,17 @@ def dedupe_selection(selection: DataFrame, key: str, among: DataFrame) -> DataFr
     return dedupe_by_key(selection, key).join(contested, beaten, "left_anti")
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each different row once, with the number of its ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def distinct_rows(rows: DataFrame, sift_by: str | None = None) -> DataFrame:
+    """Each different row once, with the number of its ``copies``.
+
+    Args:
+        sift_by: a column whose values seldom repeat. Its repeats are found now, and only their rows
+            are shuffled and compared. ``rows`` is then read several times, and must not change.
+    """
+    if sift_by is None:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    contested, alone = Sieve.of_repeats(rows, sift_by).split(rows, sift_by)
+    return alone.select("*", F.lit(1).cast("long").alias("copies")).union(distinct_rows(contested))
 
 
 def possible_repeats(rows: DataFrame, key: str) -> DataFrame:

@@ -77,7 +77,7 @@ def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each different row of the transaction extract, with how often it was delivered."""
-    return dedupe.distinct_rows(Inputs(spark, data_dir).raw("transactions"))
+    return dedupe.distinct_rows(Inputs(spark, data_dir).raw("transactions"), sift_by="id")
 
 
 def flag_email(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.loading.full_load import load_extracts
 from tallyhouse.loading.late_extracts import merge_extract
 from tallyhouse.loading.quarantine import load_with_quarantine
 from tallyhouse.operators.cuts import Cuts
-from tallyhouse.operators.dedupe import dedupe_by_key, dedupe_in_place
+from tallyhouse.operators.dedupe import dedupe_by_key, dedupe_in_place, distinct_rows
 from tallyhouse.plans import catalogue
 from tallyhouse.plans.inputs import EXTRACT_DAY, Inputs
 from tallyhouse.plans.sql import statement
@@ -257,3 +257,13 @@ def test_months_are_written_densely_unless_the_owner_has_chosen_a_codec(
     catalogue()["reload_changed_months"](spark, wordy_dir, str(tmp_path))
     files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {codec}
+
+
+def test_rows_that_were_delivered_once_are_not_shuffled(spark, long_keys_dir):
+    assert_right_without_shuffling(spark, long_keys_dir, "distinct_rows")
+
+
+def test_sifting_keeps_different_rows_apart_that_share_or_lack_an_id(spark):
+    pairs = [(1, "a"), (1, "a"), (1, "b"), (2, None), (None, "a"), (None, "a"), (None, None)]
+    rows = spark.createDataFrame(pairs, "id long, text string")
+    assert bag(distinct_rows(rows, sift_by="id")) == bag(distinct_rows(rows))
