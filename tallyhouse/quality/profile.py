@@ -65,21 +65,31 @@ def key_uniqueness(raw: Bank) -> DataFrame:
 
 
 def key_summary(bank: Bank) -> DataFrame:
-    """For each table: its rows, its different ids and business keys, and its orphans."""
+    """For each table: its rows, its different ids and business keys, and its orphans.
 
-    def summary(table: str) -> DataFrame:
-        rows, lost = bank[table], F.lit(False)
-        if table in LINKS:
-            link, parent = LINKS[table]
-            rows = with_parent(rows, link, bank[parent], "left", found_parent="id")
-            lost = F.col("found_parent").isNull()
-        return rows.agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
-            F.count_distinct(BUSINESS_KEYS.get(table, "id")).alias("distinct_keys"),
-            F.count_if(lost).alias("orphan_count"),
+    Ids, keys and links are tallied apart, and only the tally of the links meets the parents.
+    """
+
+    def different(table: str, column: str, name: str) -> DataFrame:
+        return bank[table].agg(F.count_distinct(column).alias(name))
+
+    def linked(table: str) -> DataFrame:
+        if table not in LINKS:
+            return bank[table].agg(F.count("*").alias("row_count"), F.lit(0).alias("orphan_count"))
+        link, parent = LINKS[table]
+        links, count = bank[table].groupBy(link).count(), F.col("count")
+        return with_parent(links, link, bank[parent], "left", found_parent="id").agg(
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(F.isnull("found_parent"), count)).alias("orphan_count"),
         )
 
+    def summary(table: str) -> DataFrame:
+        ids = different(table, "id", "distinct_ids")
+        keys = different(table, BUSINESS_KEYS.get(table, "id"), "distinct_keys")
+        names = ["row_count", "distinct_ids", "distinct_keys", "orphan_count"]
+        totals = (sum_or_zero(name).alias(name) for name in names)
+        return union_all([ids, keys, linked(table)]).agg(*totals)
+
     return stack_tables({table: summary(table) for table in TABLES})
 
 

@@ -18,6 +18,8 @@ from tallyhouse.functions.basics import or_zero, record
 from tallyhouse.functions.text import matches_whole
 from tallyhouse.operators.reshape import stack_tables
 from tallyhouse.operators.sieve import Sieve
+from tallyhouse.session import fit_shuffles
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import materialize
 
 _QUOTED = r'[^"]*+(?:""[^"]*+)*+'
@@ -31,6 +33,9 @@ _CLOSES = rf'{_QUOTED}"(?:,{_FIELD})*+\r?'
 
 _SPLIT = ["file_name", "split_start"]
 
+# About how much larger bank rows are as CSV than as Parquet.
+_CSV_BULK = 4
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -46,6 +51,8 @@ class CsvFiles:
 
 
 def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    listed = [paths] if isinstance(paths, str) else paths
+    fit_shuffles(spark, sum(Location(spark, path).size() for path in listed) // _CSV_BULK)
     text = F.col("value")
     step = record(opens=matches_whole(text, _OPENS), closes=matches_whole(text, _CLOSES))
     return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(

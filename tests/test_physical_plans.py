@@ -91,6 +91,11 @@ def test_a_profile_reads_each_column_once_and_by_itself(bank):
     assert sorted(re.findall("ReadSchema: struct<(.*)>", plan)) == sorted(columns)
 
 
+def test_a_key_summary_gives_no_task_more_than_one_column(bank):
+    scans = re.findall("ReadSchema: struct<(.*)>", final_plan(profile.key_summary(bank)))
+    assert "reference_id:string" in scans and not any("," in scan for scan in scans)
+
+
 def test_recent_transactions_are_cut_down_before_both_shuffles(bank):
     recent = profiles.recent_transactions(bank.customers, bank.accounts, bank.transactions)
     assert final_plan(recent).count("row_number(), 50, Partial") == 2

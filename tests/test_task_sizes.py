@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.session import TASK_SIZES
+from tallyhouse.sources.csv_extracts import read_extract, write_extract
 from tallyhouse.sources.landing import read_landing
 from tests.support import arrow_table, write_landing
 
@@ -77,3 +78,9 @@ def test_initial_partitions_that_the_owner_has_chosen_stay(miniature, tmp_path):
     miniature.conf.set(INITIAL_PARTITIONS, "3")
     landed(miniature, tmp_path, 4000).raw("transactions")
     assert miniature.conf.get(INITIAL_PARTITIONS) == "3"
+
+
+def test_larger_csv_extracts_are_shuffled_in_more_tasks(spark, miniature, tmp_path):
+    rows = landed(spark, tmp_path, 12_000).raw("transactions")
+    write_extract(rows, str(tmp_path), "transactions")
+    assert largest_task(read_extract(miniature, str(tmp_path), "transactions").distinct()) < 2000
