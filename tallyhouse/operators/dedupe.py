@@ -111,9 +111,13 @@ def with_repeats(
 
 
 def dropped_duplicates(rows: DataFrame, key: str) -> DataFrame:
-    """Each id that ``dedupe_by_key`` drops: ``id``, ``key_value`` and the ``kept_id``."""
+    """Each id that ``dedupe_by_key`` drops: ``id``, ``key_value`` and the ``kept_id``.
+
+    The repeated keys are found now, and only their rows are shuffled.
+    """
+    contested = possible_repeats(rows.select("id", key), key)
     return (
-        with_repeats(rows.select("id", key).distinct(), key)
+        with_repeats(materialize(contested.distinct(), "contested"), key)
         .where(F.col("id") != F.col("kept_id"))
         .select("id", F.col(key).alias("key_value"), "kept_id")
     )

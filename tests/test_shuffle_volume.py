@@ -267,3 +267,7 @@ def test_sifting_keeps_different_rows_apart_that_share_or_lack_an_id(spark):
     pairs = [(1, "a"), (1, "a"), (1, "b"), (2, None), (None, "a"), (None, "a"), (None, None)]
     rows = spark.createDataFrame(pairs, "id long, text string")
     assert bag(distinct_rows(rows, sift_by="id")) == bag(distinct_rows(rows))
+
+
+def test_an_audit_shuffles_only_the_references_that_repeat(spark, long_keys_dir):
+    assert_right_without_shuffling(spark, long_keys_dir, "dedupe_audit")
