@@ -8,7 +8,7 @@ from tallyhouse.functions.money import money_sum
 from tallyhouse.functions.times import month_start
 from tallyhouse.loading.cleaning import clean, loadable, standardise
 from tallyhouse.operators.dedupe import distinct_rows, dropped_duplicates
-from tallyhouse.operators.joins import with_parent
+from tallyhouse.operators.joins import doubtful_links, with_parent
 from tallyhouse.operators.reshape import findings, stack_tables, union_all
 from tallyhouse.operators.sieve import Sieve
 from tallyhouse.schema import BUSINESS_KEYS, LINKS, Bank
@@ -26,6 +26,26 @@ def dedupe_audit(raw: Bank) -> DataFrame:
     )
 
 
+def _traced(rows: DataFrame, duplicates: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each different row with its ``copies``, any ``kept_id`` and its ``known_account``.
+
+    A row that came once, is no duplicate and has its account is not shuffled.
+    """
+    marked = Sieve.of_repeats(rows, "id").mark(rows, "id", "_copy")
+    marked = Sieve.of(duplicates, "id").mark(marked, "id", "_dropped")
+    marked = doubtful_links(rows, "account_id", accounts).mark(marked, "account_id", "_orphan")
+    doubtful = F.col("_copy") | F.col("_dropped") | F.col("_orphan")
+    checked = (
+        distinct_rows(marked.where(doubtful).select(*rows.columns))
+        .transform(with_parent, "id", duplicates, "left", kept_id="kept_id")
+        .transform(with_parent, "account_id", accounts, "left", known_account="id")
+    )
+    sound = marked.where(~doubtful).select(
+        *rows.columns, F.lit(1).alias("copies"), F.col("account_id").alias("known_account")
+    )
+    return union_all([checked, sound])
+
+
 def reconcile_transactions(raw_transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Account for every row and cent of the extract, by month, currency and fate.
 
@@ -37,11 +57,7 @@ def reconcile_transactions(raw_transactions: DataFrame, accounts: DataFrame) ->
         "id", "account_id", "amount", "currency", month
     )
     duplicates = dropped_duplicates(loadable("transactions", raw_transactions), "reference_id")
-    rows = (
-        distinct_rows(narrow)
-        .transform(with_parent, "id", duplicates, "left", kept_id="kept_id")
-        .transform(with_parent, "account_id", accounts, "left", known_account="id")
-    )
+    rows = _traced(narrow, duplicates, accounts)
     fate = (
         F.when(F.coalesce(F.col("amount") <= 0, F.lit(True)), "bad_amount")
         .when(F.col("kept_id").isNotNull(), "duplicate_reference")

@@ -271,3 +271,13 @@ def test_sifting_keeps_different_rows_apart_that_share_or_lack_an_id(spark):
 
 def test_an_audit_shuffles_only_the_references_that_repeat(spark, long_keys_dir):
     assert_right_without_shuffling(spark, long_keys_dir, "dedupe_audit")
+
+
+def test_a_reconciliation_shuffles_only_the_doubtful_rows(spark, long_keys_dir, tmp_path):
+    assert_right_without_shuffling(spark, long_keys_dir, "load_reconciliation")
+    # A few long currencies in turn: bulky in a shuffle of rows, but not in one of their totals.
+    currencies = [random.Random(n).randbytes(35_000).hex() for n in range(3)]
+    rows = [{**row, "currency": currencies[row["id"] % 3]} for row in wordy(range(90))]
+    accounts = [{"id": n, "account_number": f"A{n}"} for n in range(10)]
+    folder = write_landing(tmp_path, {"raw_accounts": accounts, "raw_transactions": rows})
+    assert_right_without_shuffling(spark, folder, "load_reconciliation")
