@@ -42,7 +42,8 @@ def append_transactions(store: ParquetStore, feed: DataFrame) -> DataFrame:
     """
     store.recover()
     stored = store.read("transactions")
-    first = first_per_key(postings(feed), ["reference_id"], ARRIVAL)
+    # Written down, so that the sort which picks them does not share a task with the joins' sorts.
+    first = materialize(first_per_key(postings(feed), ["reference_id"], ARRIVAL), "postings")
     new = first.join(_stored_matches(stored, first), "reference_id", "left_anti")
     appended = assign_ids(new, ARRIVAL, stored)
     store.append("transactions", appended)

@@ -12,7 +12,7 @@ from tallyhouse.operators.filters import TimeBound, filter_months, filter_time_r
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.sieve import Sieve
 from tallyhouse.schema import STORED_SCHEMAS, TABLES, TEXT
-from tallyhouse.session import DENSE_FILES, PARQUET_CODEC, side_by_side
+from tallyhouse.session import DENSE_FILES, PARQUET_CODEC, fit_shuffles, side_by_side
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.swap import FolderSwap
 
@@ -143,6 +143,7 @@ class ParquetStore:
         schema = StructType(list(STORED_SCHEMAS[table]))
         if table == "transactions" and self.by_month:
             schema.add(MONTH, TEXT)
+        fit_shuffles(self._spark, (self._root / table).size())
         return self._spark.read.schema(schema).parquet((self._root / table).uri)
 
 

@@ -3,9 +3,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.plans.loading import append_transactions
 from tallyhouse.session import TASK_SIZES
 from tallyhouse.sources.csv_extracts import read_extract, write_extract
 from tallyhouse.sources.landing import read_landing
+from tallyhouse.sources.store import ParquetStore
 from tests.support import arrow_table, write_landing
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -84,3 +86,25 @@ def test_larger_csv_extracts_are_shuffled_in_more_tasks(spark, miniature, tmp_pa
     rows = landed(spark, tmp_path, 12_000).raw("transactions")
     write_extract(rows, str(tmp_path), "transactions")
     assert largest_task(read_extract(miniature, str(tmp_path), "transactions").distinct()) < 2000
+
+
+def largest_file(store):
+    """Each file of stored transactions was sorted by one task."""
+    return max(pq.read_metadata(path).num_rows for path in store.glob("transactions/*.parquet"))
+
+
+def test_an_append_sorts_no_more_rows_in_a_task_for_a_larger_table(miniature, tmp_path):
+    def most_sorted(count):
+        store = tmp_path / f"store{count}"
+        append_transactions(miniature, landed(miniature, tmp_path, count).data_dir, str(store))
+        return largest_file(store)
+
+    assert 1.5 * most_sorted(2000) > most_sorted(12_000)
+
+
+def test_rows_that_come_from_a_store_are_sorted_in_small_tasks_too(spark, miniature, tmp_path):
+    rows = landed(spark, tmp_path, 12_000).transactions
+    ParquetStore(spark, str(tmp_path)).overwrite({"transactions": rows})
+    store = ParquetStore(miniature, str(tmp_path))
+    store.overwrite({"transactions": store.read("transactions")})
+    assert largest_file(tmp_path) < 4000
